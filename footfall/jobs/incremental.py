@@ -69,7 +69,7 @@ class IncrementalLoad:
             seen = seen.where(F.col("run") <= (str(done) if done else _SEED_RUN))
             new = scratch.materialize(firsts.join(seen, list(DEVICE_DAY), "left_anti"))
             self.devices.replace_splits(new)
-            self._seen.replace_splits(new.withColumn("run", F.lit(str(through))))
+            self._seen.replace_splits(new, run=str(through))
         self._progress.append(self._spark.range(1).select(F.lit(through).alias("loaded_through")))
         log.info("loaded through %s", through)
 

@@ -59,7 +59,10 @@ def set_periods(
 
 
 def with_lifetime(
-    openings: DataFrame, periods: DataFrame, ttl_seconds: int = SET_TTL_SECONDS
+    openings: DataFrame,
+    periods: DataFrame,
+    ttl_seconds: int = SET_TTL_SECONDS,
+    periods_bytes: int | None = None,
 ) -> DataFrame:
     """Add to each opening the lifetime of its day's set in which it arrives."""
     return lookup(
@@ -67,6 +70,7 @@ def with_lifetime(
         periods.select("dt", "period", "lifetime"),
         on=["dt", "period"],
         spread_by=["mid", "msg_offset"],
+        table_bytes=periods_bytes,
     ).select(*openings.columns, "lifetime")
 
 

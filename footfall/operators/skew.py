@@ -17,9 +17,9 @@ def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """The size of a table, as the length of its rows in JSON. Runs a job over the table."""
-    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+def size_in_bytes() -> Column:
+    """An aggregate for the size of a table: the length of its rows in JSON."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
 
 
 def lookup(
@@ -28,15 +28,17 @@ def lookup(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    table_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows``, however skewed, to a table with few rows per key.
 
-    The table is measured first and broadcast if it is small. Otherwise the rows of each key are
-    split by ``spread_by``, and the table's entry is copied to the splits that occur.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    The table is measured, unless ``table_bytes`` is known, and broadcast if it is small.
+    Otherwise the rows of each key are split by ``spread_by``, and the table's entry is copied to
+    the splits that occur. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if measured_bytes(table) <= broadcast_bytes:
+    if table_bytes is None:
+        table_bytes = table.agg(size_in_bytes()).first()[0]
+    if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
     salted = _salted(rows, spread_by)
     copies = salted.select(*on, "_salt").distinct().join(table, list(on))

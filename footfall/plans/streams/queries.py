@@ -39,8 +39,8 @@ def _with_store(spark: SparkSession, data_dir: str, output: str | None, **settin
     return StreamSettings(folder, offset_store=store, **settings)
 
 
-def _drain(job: StreamJob, data_dir: str) -> None:
-    with ReplayedLog(read_topic(job.spark, data_dir)) as source:
+def _drain(job: StreamJob, data_dir: str, slices: int = 2) -> None:
+    with ReplayedLog(read_topic(job.spark, data_dir), slices) as source:
         job.drain(source)
 
 
@@ -93,7 +93,7 @@ def dau_crash_recovery_job(
     folder = output or new_folder(spark, "stream")
     settings = _whole_log(spark, folder, offset_store=f"{folder}/offset_store")
     index = IndexJournal(spark, f"{folder}/index")
-    with ReplayedLog(read_topic(spark, data_dir)) as source:
+    with ReplayedLog(read_topic(spark, data_dir), slices=3) as source:
         run_recovery_drill(spark, settings, source, index)
     return index.documents()
 
@@ -156,5 +156,5 @@ def stream_new_devices(spark: SparkSession, data_dir: str, output: str | None =
 def stream_batch_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monitor the main job: each batch's duration, rates, backlog and state, overruns flagged."""
     job = IndexJob(spark, _whole_log(spark, output, monitor=True))
-    _drain(job, data_dir)
+    _drain(job, data_dir, slices=3)
     return job.health.batches()

@@ -17,8 +17,10 @@ def build_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        # Recording the Python call site of every expression adds up in 5-second batches.
+        # Recording each expression's call site, and compiling generated code again because the
+        # default cache cannot hold one batch's worth, both add up in 5-second batches.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config(map=dict(conf or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -32,7 +32,7 @@ class IndexJournal:
         self._table = Table(spark, path, schema, split_by=("index_day", "write_id"))
 
     def upsert(self, documents: DataFrame, write_id: int) -> None:
-        self._table.replace_splits(documents.withColumn("write_id", F.lit(write_id)))
+        self._table.replace_splits(documents, write_id=write_id)
 
     def writes(self, index_days: Iterable[str] | None = None) -> DataFrame:
         return self._table.read() if index_days is None else self._table.read_days(index_days)

@@ -1,11 +1,14 @@
 """The offset store that consumer groups share."""
 
+from collections.abc import Mapping
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.offsets import group_offsets, stored_offsets
 from footfall.schemas import OFFSET_COMMITS
-from footfall.storage.table import Table
+from footfall.storage.table import Table, small_frame
 
 
 class OffsetStore:
@@ -35,15 +38,17 @@ class OffsetStore:
         stored = group_offsets(self.commits(), topic, group)
         return dict(stored.select("partition_id", "until_offset").collect())
 
-    def save(self, group: str, ends: DataFrame) -> None:
-        """Overwrite the group's entries for the (topic, partition_id, until_offset) in ``ends``."""
+    def save(self, topic: str, group: str, offsets: Mapping[int, int]) -> None:
+        """Overwrite a group's entries for some partitions of the topic, as one commit."""
         if self._last_commit is None:
             self._last_commit = self.commits().agg(F.max("commit_id")).first()[0] or 0
         self._last_commit += 1
         commit = {
-            "commit_id": F.lit(self._last_commit),
-            "group_id": F.lit(group),
-            "committed_at": F.current_timestamp(),
+            "commit_id": self._last_commit,
+            "topic": topic,
+            "group_id": group,
+            "committed_at": datetime.now(UTC),
         }
+        rows = (commit | {"partition_id": n, "until_offset": end} for n, end in offsets.items())
         # In a single file, the partitions of a commit appear together or not at all.
-        self._journal.append(ends.withColumns(commit).coalesce(1))
+        self._journal.append(small_frame(self._journal.spark, rows, OFFSET_COMMITS).coalesce(1))

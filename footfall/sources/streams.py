@@ -147,29 +147,38 @@ class ReplayedLog(FolderLog):
 
     ends = True
 
-    def __init__(self, log: DataFrame, slices: int = 3):
+    _SMALLEST_FILE_ROWS = 15_000
+
+    def __init__(self, log: DataFrame, slices: int = 2):
         self._log = log
         self._scratch = Scratch(log.sparkSession, "replay")
         super().__init__(log.sparkSession, f"{self._scratch.path}/delivered")
         self._waiting = f"{self._scratch.path}/waiting"
+        self._undelivered = (f"slice={n}" for n in range(slices))
 
         arrival = F.unix_millis("arrived_at")
-        shares = [n / slices for n in range(1, slices)]
-        cuts = log.select(arrival.alias("ms")).approxQuantile("ms", shares, 0.01) if shares else []
-        span = sum(((arrival > int(cut)).cast("int") for cut in cuts), start=F.lit(0))
-        sliced = log.withColumn("slice", F.format_string("%06d", span))
-        sliced.write.partitionBy("slice").parquet(self._waiting)
+        shares = [n / slices for n in range(1, slices + 1)]
+        rows, ends = log.agg(F.count("*"), F.approx_percentile(arrival, shares, 1000)).first()
+        span = sum(((arrival > end).cast("int") for end in (ends or [])[:-1]), start=F.lit(0))
+        # Even a small span gets enough files to keep every core busy.
+        file_rows = rows // (slices * self._spark.sparkContext.defaultParallelism)
+        (
+            log.withColumn("slice", span)
+            .write.partitionBy("slice")
+            .option("maxRecordsPerFile", max(file_rows, self._SMALLEST_FILE_ROWS))
+            .parquet(self._waiting)
+        )
         files.make_folder(self._spark, self._path)
 
     def _retained(self) -> DataFrame:
         return self._log
 
     def deliver_more(self) -> bool:
-        names = files.names_in(self._spark, self._waiting)
-        name = next((name for name in names if name.startswith("slice=")), None)
-        if name:
-            files.move(self._spark, f"{self._waiting}/{name}", f"{self._path}/{name}")
-        return name is not None
+        for name in self._undelivered:
+            if files.exists(self._spark, f"{self._waiting}/{name}"):
+                files.move(self._spark, f"{self._waiting}/{name}", f"{self._path}/{name}")
+                return True
+        return False
 
     def __enter__(self) -> Self:
         return self

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -34,7 +34,8 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file, which appears under its name only once it is whole."""
-    pending = f"{path}.pending"
+    folder, _, name = path.rpartition("/")
+    pending = f"{folder}/.{name}.pending"
     system, location = _locate(spark, pending)
     stream = system.create(location)
     try:

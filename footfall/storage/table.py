@@ -56,18 +56,22 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
 
-    def replace_splits(self, rows: DataFrame) -> None:
-        """Replace the subfolders that ``rows`` fall in and leave all others alone."""
+    def replace_splits(self, rows: DataFrame, **fixed: str | int | None) -> None:
+        """Replace the subfolders that ``rows`` fall in and leave all others alone.
+
+        ``fixed`` gives the split columns that have one value for all the rows.
+        """
         if not self.split_by:
             raise ValueError(f"{self.path} has no splits to replace")
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, **fixed).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
-        if self.split_by:
+    def _writer(self, rows: DataFrame, **fixed: str | int | None) -> DataFrameWriter:
+        rows = rows.withColumns({name: F.lit(value) for name, value in fixed.items()})
+        rows = rows.selectExpr(*self.columns).to(self._fields)
+        if varying := [name for name in self.split_by if name not in fixed]:
             # Few files for a small split, while a large one is divided among many tasks.
-            rows = rows.hint("rebalance", *self.split_by)
+            rows = rows.hint("rebalance", *varying)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.split_by, *self.sort_by)
         return rows.write.partitionBy(*self.split_by)

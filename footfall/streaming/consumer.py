@@ -1,78 +1,53 @@
 """Jobs that account for every message: ranges recorded, rejects set aside, offsets saved last."""
 
-import logging
 from abc import abstractmethod
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import records
-from footfall.operators.offsets import covered_range
-from footfall.schemas import PARTITION, POSITION, REJECT
+from footfall.schemas import POSITION, REJECT
 from footfall.storage.scratch import cached
-from footfall.storage.snapshots import Snapshots
 from footfall.streaming.job import StreamJob, StreamSettings
+from footfall.streaming.ledger import Ledger, partition_ranges
 from footfall.streaming.tables import BatchTable
 
-log = logging.getLogger(__name__)
-
 
 class OffsetSavingJob(StreamJob):
-    """Records each batch's offset ranges under ``ranges`` and saves its end offsets.
+    """Enters each batch in its ``ledger`` and saves the end offsets in the offset store.
 
     On its own, it moves a consumer group along with the log without looking into the messages.
     """
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        reached = "topic string, partition_id bigint, reached_offset bigint"
-        self._ranges = Snapshots(spark, self.path("ranges"), reached)
+        self.ledger = Ledger(spark, self.path("ledger"))
 
     def plan(self, messages: DataFrame) -> DataFrame:
         return messages.select(*POSITION)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self._save_offsets(self._record_ranges(rows, batch_id))
-
-    def _record_ranges(self, messages: DataFrame, batch_id: int, **tallies: Column) -> DataFrame:
-        """Store the batch's range and ``tallies`` for each partition, from unfiltered messages.
-
-        Every partition read so far has a row with its ``reached_offset``. ``rereads`` tells that
-        the batch went back to offsets below that of the batch before.
-        """
-        if self._ranges.has(batch_id + 1):
-            raise RuntimeError(f"{self.settings.folder} is ahead of its checkpoint; use a new folder")
-        tallies = {"messages": F.count("*"), **tallies}
-        covered = messages.groupBy(*PARTITION).agg(
-            *covered_range(), *(tally.alias(name) for name, tally in tallies.items())
-        )
-        earlier = self._ranges.read(batch_id - 1) if batch_id else self._ranges.read()
-        ranges = covered.join(earlier, list(PARTITION), "full").withColumns(
-            {
-                "rereads": F.col("from_offset") < F.col("reached_offset"),
-                "reached_offset": F.greatest("reached_offset", "until_offset"),
-            }
-        )
-        return self._ranges.write_once(batch_id, ranges)
+        self._commit(batch_id, partition_ranges(rows), {})
 
-    def _save_offsets(self, ranges: DataFrame) -> None:
+    def _commit(self, batch_id: int, ranges: Sequence[Row], counts: Mapping) -> None:
+        reached = self.ledger.record(batch_id, ranges, counts)
         if self.offset_store:
-            ends = ranges.select(*PARTITION, F.col("reached_offset").alias("until_offset"))
-            self.offset_store.save(self.settings.group, ends)
+            self.offset_store.save(self.settings.topic, self.settings.group, reached)
 
 
 @dataclass(frozen=True)
 class Batch:
     """A micro-batch's ``parsed`` messages and facts about them; a replay has the same ones.
 
+    ``rereads`` tells that it goes back to offsets below those that earlier batches reached.
     ``started_ms`` is the wall clock when the batch was first planned. It and ``last_arrival_us``
     are None if the batch has no messages.
     """
 
     id: int
     parsed: DataFrame
-    messages: int
     rejected: int
     openings: int
     rereads: bool
@@ -109,8 +84,11 @@ class RecordJob(OffsetSavingJob):
         self.quarantine = BatchTable(spark, self.path("quarantine"), REJECT)
 
     @abstractmethod
-    def deliver(self, batch: Batch) -> None:
-        """Write a batch's records. If this raises, the batch's offsets are not saved."""
+    def deliver(self, batch: Batch) -> Mapping | None:
+        """Write a batch's records, and return any counts to add to its report.
+
+        If this raises, the batch's offsets are not saved.
+        """
 
     def plan(self, messages: DataFrame) -> DataFrame:
         parsed = records.parse(messages.drop("msg_key"), self.settings.zone)
@@ -122,37 +100,35 @@ class RecordJob(OffsetSavingJob):
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         valid = records.is_valid()
         with cached(rows):
-            ranges = self._record_ranges(
+            ranges = partition_ranges(
                 rows,
-                batch_id,
                 rejected=F.count_if(~valid),
                 openings=F.count_if(valid & records.opens_session()),
-                batch_time=F.max("batch_time"),
-                last_arrival=F.max("arrived_at"),
-            )
-            batch = Batch(batch_id, rows, **_batch_facts(ranges))
-            log.info(
-                "batch %(id)d: %(messages)d messages, %(rejected)d rejected, %(openings)d openings",
-                vars(batch),
+                started_ms=F.unix_millis(F.max("batch_time")),
+                last_arrival_us=F.unix_micros(F.max("arrived_at")),
             )
+            batch = self._describe(batch_id, rows, ranges)
             if batch.rejected:
                 self._reject(rows.where(~valid), batch)
-            self.deliver(batch)
-        self._save_offsets(ranges)
+            counts = {"rejected": batch.rejected, "openings": batch.openings}
+            counts.update(self.deliver(batch) or {})
+        self._commit(batch_id, ranges, counts)
+
+    def _describe(self, batch_id: int, rows: DataFrame, ranges: Sequence[Row]) -> Batch:
+        reached = self.ledger.reached_before(batch_id)
+        seen_before = [row for row in ranges if row.partition_id in reached]
+        return Batch(
+            batch_id,
+            rows,
+            rejected=sum(row.rejected for row in ranges),
+            openings=sum(row.openings for row in ranges),
+            rereads=any(row.from_offset < reached[row.partition_id] for row in seen_before),
+            started_ms=max((row.started_ms for row in ranges), default=None),
+            last_arrival_us=max((row.last_arrival_us for row in ranges), default=None),
+        )
 
     def _reject(self, rejects: DataFrame, batch: Batch) -> None:
         if self.settings.strict:
             first = rejects.select(*POSITION, "reason").orderBy(*POSITION).first()
             raise records.InvalidRecordError(*first)
         write_new_messages(self.quarantine, rejects, batch)
-
-
-def _batch_facts(ranges: DataFrame) -> dict:
-    counts = ("messages", "rejected", "openings")
-    facts = ranges.agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
-        (F.count_if("rereads") > 0).alias("rereads"),
-        F.unix_millis(F.max("batch_time")).alias("started_ms"),
-        F.unix_micros(F.max("last_arrival")).alias("last_arrival_us"),
-    )
-    return facts.first().asDict()

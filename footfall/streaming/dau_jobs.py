@@ -3,6 +3,7 @@
 They differ in what becomes of the openings that pass.
 """
 
+from collections.abc import Mapping
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,8 +31,9 @@ class SeenStateJob(RecordJob):
         super().__init__(spark, settings)
         self.day_sets = DaySets(spark, self.path("day_sets"), settings.set_ttl_seconds)
 
-    def deliver(self, batch: Batch) -> None:
+    def deliver(self, batch: Batch) -> Mapping | None:
         self._first_openings(batch)
+        return None
 
     def stored_state_rows(self) -> int:
         return self.day_sets.size()
@@ -44,8 +46,8 @@ class SeenStateJob(RecordJob):
 class IndexJob(SeenStateJob):
     """The main job: upserts each passing opening into a daily index, under its device's id.
 
-    The index is the job's own ``IndexJournal`` unless another sink is given. ``saved`` reports the
-    documents of each batch and index.
+    The index is the job's own ``IndexJournal`` unless another sink is given. The ledger reports
+    the documents ``saved`` by each batch, per index.
     """
 
     def __init__(
@@ -58,13 +60,12 @@ class IndexJob(SeenStateJob):
         super().__init__(spark, settings)
         self._index_day = index_day
         self.index = index or IndexJournal(spark, self.path("index"))
-        self.saved = BatchTable(spark, self.path("saved"), "index_day string, documents bigint")
 
-    def deliver(self, batch: Batch) -> None:
+    def deliver(self, batch: Batch) -> Mapping:
         documents = indexing.route(self._first_openings(batch, *ACTIVITY_COLUMNS), self._day(batch))
         # Unlike the batch id, the batch's time keeps rising when a job starts over.
         self.index.upsert(documents, write_id=batch.started_ms)
-        self.saved.write(documents.groupBy("index_day").agg(F.count("*").alias("documents")), batch.id)
+        return {"saved": dict(sorted(documents.groupBy("index_day").count().collect()))}
 
     def _day(self, batch: Batch) -> Column:
         instants = {

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from footfall.defaults import SET_TTL_SECONDS
 from footfall.operators.dedup import first_per
 from footfall.operators.expiry import MEMBER, set_periods, with_lifetime
-from footfall.operators.skew import lookup
+from footfall.operators.skew import lookup, size_in_bytes
 from footfall.schemas import ARRIVAL_ORDER
 from footfall.storage.snapshots import Snapshots
 from footfall.streaming.consumer import Batch
@@ -69,7 +69,9 @@ class DaySets:
         """Add a batch's openings to the sets and return those whose device was new."""
         self._release(committed=batch.id - 1)
         periods = self._periods.write_once(batch.id, self._advance(openings, batch))
-        firsts = first_per(with_lifetime(openings, periods, self._ttl_seconds), MEMBER, ARRIVAL_ORDER)
+        periods_bytes, any_lapsed = periods.agg(size_in_bytes(), F.bool_or("lapses")).first()
+        numbered = with_lifetime(openings, periods, self._ttl_seconds, periods_bytes)
+        firsts = first_per(numbered, MEMBER, ARRIVAL_ORDER)
 
         known = self._members(batch.id - 1)
         if batch.openings <= _SMALL_BATCH:
@@ -78,10 +80,9 @@ class DaySets:
             known = known.join(hashes, F.xxhash64("mid") == F.col("_hash"), "left_semi")
         passed = self._added.write_once(batch.id, firsts.join(known, list(MEMBER), "left_anti"))
 
-        overdue = batch.id - self._last_fold(batch.id - 1) >= self._fold_every
-        if overdue or not periods.where("lapses").isEmpty():
+        if any_lapsed or batch.id - self._last_fold(batch.id - 1) >= self._fold_every:
             members, standing = self._members(batch.id), self._standing(batch.id)
-            alive = lookup(members, standing, MEMBER[:2], ["mid"], "left_semi")
+            alive = lookup(members, standing, MEMBER[:2], ["mid"], "left_semi", periods_bytes)
             self._folded.write_once(batch.id, alive)
         return passed.select(*openings.columns)
 

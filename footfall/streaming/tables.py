@@ -19,7 +19,7 @@ class BatchTable:
         self._table = Table(spark, path, f"batch_id bigint, {schema}", (*split_by, "batch_id"))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        self._table.replace_splits(rows.withColumn("batch_id", F.lit(batch_id)))
+        self._table.replace_splits(rows, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self.by_batch().drop("batch_id")
