@@ -69,7 +69,7 @@ def set_fields(text: Column, **fields: Column) -> Column:
     The sender's text is kept as it is unless one of the fields has to be replaced.
     """
     addition = F.substr(F.to_json(F.struct(*(v.alias(k) for k, v in fields.items()))), F.lit(2))
-    line = F.rtrim(on_one_line(text))
+    line = F.rtrim(on_one_line(text), F.lit(" \t"))
     appended = F.concat(F.left(line, F.length(line) - 1), F.lit(","), addition)
 
     others = F.map_filter(

@@ -29,10 +29,13 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def with_definitions(sql: str) -> str:
+    """SQL that may use the shared definitions, such as ``openings``, made complete."""
+    definitions = Path(__file__).with_name("definitions.sql").read_text(encoding="utf-8")
+    return f"{definitions}SELECT * FROM (\n{sql})"
+
+
 def sql_of(query: Query) -> str | None:
-    """A query's SQL over views named as the tables, with the definitions that all queries share."""
+    """A query's SQL over views named as the tables, if it has any."""
     file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not file.exists():
-        return None
-    shared = Path(__file__).with_name("definitions.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
+    return with_definitions(file.read_text(encoding="utf-8")) if file.exists() else None

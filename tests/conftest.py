@@ -1,6 +1,7 @@
-"""Fixtures: one Spark session, the sample tables and a folder of deliberately odd tables."""
+"""Fixtures: one Spark session, sample and deliberately odd tables, and a stream's surroundings."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,9 +9,11 @@ import pytest
 from footfall.operators import ordering, skew
 from footfall.schemas import APP_LOG
 from footfall.session import build_session
+from footfall.sources.streams import FolderLog
 from footfall.storage.table import small_frame
+from footfall.streaming.job import StreamSettings
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import write_parquet, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +69,41 @@ def as_if_large(spark, monkeypatch):
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+class Inbox(FolderLog):
+    """A landing folder that a test adds messages to."""
+
+    def __init__(self, spark, folder: Path):
+        super().__init__(spark, str(folder))
+        self._folder = folder
+        self._files = 0
+
+    def add(self, *messages: dict) -> None:
+        self._files += 1
+        write_parquet(self._folder / f"{self._files}.parquet", messages, APP_LOG)
+
+
+@pytest.fixture
+def inbox(spark, tmp_path) -> Inbox:
+    return Inbox(spark, tmp_path / "inbox")
+
+
+@pytest.fixture
+def settings(tmp_path):
+    """Makes the settings of a job that reads from the beginning and saves its offsets."""
+    return partial(
+        StreamSettings, folder=f"{tmp_path}/job", reset="earliest", offset_store=f"{tmp_path}/offsets"
+    )
+
+
+@pytest.fixture
+def forget_commit(tmp_path):
+    """Leaves the job as if it had died just before Spark committed a batch."""
+
+    def forget(batch_id: int) -> None:
+        commits = tmp_path / "job/checkpoint/commits"
+        (commits / str(batch_id)).unlink()
+        (commits / f".{batch_id}.crc").unlink(missing_ok=True)
+
+    return forget
