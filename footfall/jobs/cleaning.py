@@ -17,8 +17,7 @@ def split_off_rejects(log: DataFrame, output: str) -> DataFrame:
     """Put each position into ``rejects``, split by reason, or ``accepted``; returns the rejects."""
     spark = log.sparkSession
     rejects = Table(spark, f"{output}/rejects", REJECT, split_by=("reason",))
-    invalid = records.parse(log).where(~records.is_valid())
-    rejects.create(invalid.select(*POSITION, "reason", "msg_value").distinct())
+    rejects.create(records.rejects(log).select(*rejects.columns).distinct())
 
     # Leaving out the stored rejects spares a second parse of the whole log.
     accepted = log.dropDuplicates(list(POSITION)).join(rejects.read(), list(POSITION), "left_anti")

@@ -10,12 +10,8 @@ from footfall.defaults import ZONE
 from footfall.jobs.quarantine import openings_of
 from footfall.operators.dedup import first_per
 from footfall.schemas import ACTIVITY, ACTIVITY_COLUMNS, DEVICE_DAY, EVENT_ORDER
-from footfall.storage.scratch import Scratch
 from footfall.storage.table import Table
 
-# Runs are named by their last arrival date; this name sorts before them all.
-_SEED_RUN = "0000-00-00"
-
 log = logging.getLogger(__name__)
 
 
@@ -25,28 +21,29 @@ def _arrived_by_end_of(day: date) -> Column:
 
 
 class IncrementalLoad:
-    """Keeps ``devices``, one row per device-day, together with the seen pairs and its progress.
+    """Keeps one row per device-day, the pairs that count as seen, and its progress.
 
-    A run records its progress last and ignores the seen pairs of runs that did not get that far.
-    Repeating a broken run therefore writes the same subfolders again, and nothing twice.
+    The seen pairs are those it was seeded with and those of its own rows. Both are split by day,
+    so a run reads only the days that its openings fall on. A run is named by where it starts and
+    records its progress last. Repeating a broken one thus replaces that run's own subfolders.
     """
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = ZONE):
-        self._spark = spark
         self._zone = zone
         self._quarantine = f"{folder}/quarantine"
-        self.devices = Table(
-            spark, f"{folder}/devices", f"{ACTIVITY}, load_day string", split_by=("load_day",)
-        )
-        self._seen = Table(
-            spark, f"{folder}/seen", "dt string, mid string, run string", split_by=("dt", "run")
+        self._devices = Table(
+            spark, f"{folder}/devices", f"{ACTIVITY}, load_day string, run string", ("dt", "run")
         )
+        self._seeded = Table(spark, f"{folder}/seeded", "dt string, mid string", ("dt",))
         self._progress = Table(spark, f"{folder}/progress", "loaded_through date")
 
     def seed(self, seen: DataFrame) -> None:
         """Mark the (dt, mid) pairs of ``seen`` as seen before the first run."""
-        pairs = seen.select(*DEVICE_DAY).distinct()
-        self._seen.replace_splits(pairs.withColumn("run", F.lit(_SEED_RUN)))
+        self._seeded.replace_splits(seen.select(*DEVICE_DAY).distinct())
+
+    def devices(self) -> DataFrame:
+        """The activity records loaded so far, each with the arrival date that brought it."""
+        return self._devices.read().drop("run")
 
     def loaded_through(self) -> date | None:
         """The last UTC arrival date that is loaded."""
@@ -62,15 +59,14 @@ class IncrementalLoad:
         if done:
             due = due.where(~_arrived_by_end_of(done))
 
-        with Scratch(self._spark, "load") as scratch:
-            with openings_of(due, self._quarantine, self._zone) as openings:
-                firsts = scratch.materialize(_first_openings(openings))
-            seen = self._seen.read_days(self._seen.days_in(firsts))
-            seen = seen.where(F.col("run") <= (str(done) if done else _SEED_RUN))
-            new = scratch.materialize(firsts.join(seen, list(DEVICE_DAY), "left_anti"))
-            self.devices.replace_splits(new)
-            self._seen.replace_splits(new, run=str(through))
-        self._progress.append(self._spark.range(1).select(F.lit(through).alias("loaded_through")))
+        run = f"after-{done}" if done else "first"
+        with openings_of(due, self._quarantine, self._zone) as openings:
+            days = self._devices.days_in(openings)
+            loaded = self._devices.read_days(days).where(F.col("run") != run)
+            seen = self._seeded.read_days(days).unionByName(loaded.select(*DEVICE_DAY))
+            new = _first_openings(openings).join(seen, list(DEVICE_DAY), "left_anti")
+            self._devices.replace_splits(new, run=run)
+        self._progress.append_few([{"loaded_through": through}])
         log.info("loaded through %s", through)
 
 

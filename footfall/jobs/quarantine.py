@@ -16,10 +16,11 @@ from footfall.storage.table import Table
 def screened(messages: DataFrame, quarantine: Table, zone: str) -> Iterator[DataFrame]:
     """Store the distinct rejects, replacing the splits they fall in, and yield the openings."""
     valid = records.is_valid()
-    needed = records.parse(messages, zone).where(~valid | records.opens_session())
-    with cached(records.without_valid_text(needed)) as parsed:
-        quarantine.replace_splits(parsed.where(~valid).select(*quarantine.columns).distinct())
-        yield parsed.where(valid)
+    parsed = records.parse(messages, zone, openings_only=True)
+    needed = parsed.where(~valid | records.opens_session())
+    with cached(records.without_valid_text(needed)) as kept:
+        quarantine.replace_splits(kept.where(~valid).select(*quarantine.columns).distinct())
+        yield kept.where(valid)
 
 
 def openings_of(

@@ -23,48 +23,29 @@ MEMBER = ("dt", "lifetime", "mid")
 
 
 def _period(ttl_seconds: int) -> Column:
-    return clock.interval_start(F.col("arrived_at"), ttl_seconds)
+    return F.unix_seconds(clock.interval_start(F.col("arrived_at"), ttl_seconds))
 
 
-def set_periods(
-    openings: DataFrame, ttl_seconds: int = SET_TTL_SECONDS, standing: DataFrame | None = None
-) -> DataFrame:
-    """Number the lifetimes of each day's set.
+def _expiry_us(ttl_seconds: int) -> Column:
+    return F.unix_micros(F.max("arrived_at")) + ttl_seconds * 1_000_000
+
+
+def set_periods(openings: DataFrame, ttl_seconds: int) -> DataFrame:
+    """Per ``dt`` and ``period``: its ``openings``, the first arrival and the expiry after the last.
 
-    One row per ``dt`` and ``period`` with its ``lifetime``, its ``first_arrival``, the set's
-    ``expires_at`` after it, and the ``next_arrival`` for that day, null for the last period.
-    ``standing`` holds the (dt, lifetime, expires_at) of sets that exist before the openings;
-    each comes back as a row without a period.
+    ``first_us`` and ``expires_us`` are epoch microseconds.
     """
-    expiry = F.timestamp_micros(F.unix_micros(F.max("arrived_at")) + ttl_seconds * 1_000_000)
-    periods = (
-        openings.groupBy("dt", _period(ttl_seconds).alias("period"))
-        .agg(F.min("arrived_at").alias("first_arrival"), expiry.alias("expires_at"))
-        .withColumn("lifetime", F.lit(None).cast("int"))
-    )
-    if standing is not None:
-        periods = periods.unionByName(standing, allowMissingColumns=True)
-
-    in_order = Window.partitionBy("dt").orderBy(F.asc_nulls_first("period"))
-    still_alive = F.col("first_arrival") < F.lag("expires_at").over(in_order)
-    step = F.coalesce("lifetime", F.when(still_alive, 0).otherwise(1))
-    return periods.withColumn("_step", step).select(
-        "dt",
-        "period",
-        F.sum("_step").over(in_order).cast("int").alias("lifetime"),
-        "first_arrival",
-        "expires_at",
-        F.lead("first_arrival").over(in_order).alias("next_arrival"),
+    return openings.groupBy("dt", _period(ttl_seconds).alias("period")).agg(
+        F.count("*").alias("openings"),
+        F.unix_micros(F.min("arrived_at")).alias("first_us"),
+        _expiry_us(ttl_seconds).alias("expires_us"),
     )
 
 
 def with_lifetime(
-    openings: DataFrame,
-    periods: DataFrame,
-    ttl_seconds: int = SET_TTL_SECONDS,
-    periods_bytes: int | None = None,
+    openings: DataFrame, periods: DataFrame, ttl_seconds: int, periods_bytes: int | None = None
 ) -> DataFrame:
-    """Add to each opening the lifetime of its day's set in which it arrives."""
+    """Add to each opening the ``lifetime`` that ``periods`` give for its day and arrival."""
     return lookup(
         openings.withColumn("period", _period(ttl_seconds)),
         periods.select("dt", "period", "lifetime"),
@@ -74,14 +55,26 @@ def with_lifetime(
     ).select(*openings.columns, "lifetime")
 
 
+def _numbered_periods(openings: DataFrame, ttl_seconds: int) -> DataFrame:
+    """The periods of sets that start empty, each with its ``lifetime``, counted from 1."""
+    in_order = Window.partitionBy("dt").orderBy("period")
+    still_alive = F.col("first_us") < F.lag("expires_us").over(in_order)
+    periods = (
+        set_periods(openings, ttl_seconds)
+        .withColumn("begins", F.when(still_alive, 0).otherwise(1))
+        .withColumn("lifetime", F.sum("begins").over(in_order).cast("int"))
+    )
+    return materialize(periods, "periods")
+
+
 def passing_openings(openings: DataFrame, ttl_seconds: int = SET_TTL_SECONDS) -> DataFrame:
     """The openings that find their device missing from the day's set, as activity records.
 
     ``counted_before`` marks a device that passes again because the set lapsed in between.
     """
     needed = materialize(openings.select(*ACTIVITY_COLUMNS, *ARRIVAL_ORDER), "openings")
-    periods = materialize(set_periods(needed, ttl_seconds), "periods")
-    passing = first_per(with_lifetime(needed, periods, ttl_seconds), MEMBER, ARRIVAL_ORDER)
+    numbered = with_lifetime(needed, _numbered_periods(needed, ttl_seconds), ttl_seconds)
+    passing = first_per(numbered, MEMBER, ARRIVAL_ORDER)
     again = F.col("lifetime") > F.min("lifetime").over(Window.partitionBy(*DEVICE_DAY))
     return passing.select(*ACTIVITY_COLUMNS, "lifetime", again.alias("counted_before"))
 
@@ -89,13 +82,13 @@ def passing_openings(openings: DataFrame, ttl_seconds: int = SET_TTL_SECONDS) ->
 def set_lifetimes(openings: DataFrame, ttl_seconds: int = SET_TTL_SECONDS) -> DataFrame:
     """When each lifetime of each day's set begins and lapses, its openings and its members."""
     once = materialize(openings.select(*DEVICE_DAY, *ARRIVAL_ORDER).distinct(), "openings")
-    periods = materialize(set_periods(once, ttl_seconds), "periods")
-    spans = periods.groupBy("dt", "lifetime").agg(
-        F.min("first_arrival").alias("created_at"), F.max("expires_at").alias("expires_at")
-    )
-    sizes = (
-        with_lifetime(once, periods, ttl_seconds)
+    return (
+        with_lifetime(once, _numbered_periods(once, ttl_seconds), ttl_seconds)
         .groupBy("dt", "lifetime")
-        .agg(F.count("*").alias("openings"), F.count_distinct("mid").alias("members"))
+        .agg(
+            F.min("arrived_at").alias("created_at"),
+            F.timestamp_micros(_expiry_us(ttl_seconds)).alias("expires_at"),
+            F.count("*").alias("openings"),
+            F.count_distinct("mid").alias("members"),
+        )
     )
-    return spans.join(sizes, ["dt", "lifetime"])

@@ -44,7 +44,7 @@ def strict_stops(messages: DataFrame) -> DataFrame:
     The partition's distinct offsets divide into ``records_before`` it, ``invalid_records`` and
     the valid ``blocked_records`` after it.
     """
-    invalid = records.parse(messages).where(~records.is_valid()).select(*POSITION, "reason")
+    invalid = records.rejects(messages).select(*POSITION, "reason")
     stops = first_per(invalid.distinct(), PARTITION, ["msg_offset"], invalid=F.count("*"))
     stops = materialize(stops.withColumnRenamed("msg_offset", "stop_offset"), "stops")
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.defaults import ZONE
-from footfall.functions import clock, json_text
+from footfall.functions import clock, json_text, layout
 from footfall.schemas import MESSAGE_FIELDS
 
 
@@ -22,11 +22,14 @@ class InvalidRecordError(ValueError):
         self.reason = reason
 
 
-def parse(messages: DataFrame, zone: str = ZONE) -> DataFrame:
+def parse(messages: DataFrame, zone: str = ZONE, openings_only: bool = False) -> DataFrame:
     """Add the typed fields of ``msg_value``, with its event day and hour in ``zone``.
 
     ``reason`` is null for a valid record. Otherwise it is the first that applies of ``empty``,
     ``not_object``, ``bad_ts``, ``no_mid`` and ``bad_page``, and the fields mean nothing.
+
+    A caller that looks only at openings and rejects can say so with ``openings_only``. Other
+    valid records may then come back unparsed: without a page, and with null in every field.
     """
     text, envelope = F.col("msg_value"), F.col("_envelope")
     fields = json_text.content(envelope)
@@ -42,9 +45,13 @@ def parse(messages: DataFrame, zone: str = ZONE) -> DataFrame:
         .when(~has_mid, "no_mid")
         .otherwise("bad_page")
     )
+    parsed = json_text.parse_envelope(text, MESSAGE_FIELDS)
+    if openings_only:
+        parsed = F.when(~layout.is_routine(text), parsed)
+        valid |= envelope.isNull() & text.isNotNull()
     # As a plain column, the parse would be copied into every filter on one of its fields.
     # Filters do not pass a generator, so exploding a list of one parses each message once.
-    parsed_once = F.explode(F.array(json_text.parse_envelope(text, MESSAGE_FIELDS)))
+    parsed_once = F.explode(F.array(parsed))
     epoch_ms = F.when(fields["ts"].rlike(r"\A[0-9]{1,13}\z"), fields["ts"].try_cast("bigint"))
     return (
         messages.withColumn("_envelope", parsed_once)
@@ -84,7 +91,14 @@ def valid_records(messages: DataFrame, zone: str = ZONE) -> DataFrame:
 
 def openings(messages: DataFrame, zone: str = ZONE) -> DataFrame:
     """The records that open a session. Repeated rows stay repeated."""
-    return valid_records(messages, zone).where(opens_session())
+    parsed = parse(messages, zone, openings_only=True)
+    return parsed.where(is_valid() & opens_session()).drop("reason")
+
+
+def rejects(messages: DataFrame) -> DataFrame:
+    """The messages that cannot be used, each with its ``reason``. Repeated rows stay repeated."""
+    parsed = parse(messages, openings_only=True)
+    return parsed.where(~is_valid()).select(*messages.columns, "reason")
 
 
 def without_valid_text(parsed: DataFrame) -> DataFrame:

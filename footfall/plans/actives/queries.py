@@ -37,7 +37,7 @@ def dau_incremental_job(spark: SparkSession, data_dir: str, output: str | None =
     load.seed(read_table(spark, data_dir, "seen_devices"))
     for through in _run_ends(messages):
         load.run(messages, through)
-    return load.devices.read()
+    return load.devices()
 
 
 def first_seen_flags(spark: SparkSession, data_dir: str) -> DataFrame:

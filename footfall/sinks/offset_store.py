@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.offsets import group_offsets, stored_offsets
 from footfall.schemas import OFFSET_COMMITS
-from footfall.storage.table import Table, small_frame
+from footfall.storage.table import Table
 
 
 class OffsetStore:
@@ -50,5 +50,4 @@ class OffsetStore:
             "committed_at": datetime.now(UTC),
         }
         rows = (commit | {"partition_id": n, "until_offset": end} for n, end in offsets.items())
-        # In a single file, the partitions of a commit appear together or not at all.
-        self._journal.append(small_frame(self._journal.spark, rows, OFFSET_COMMITS).coalesce(1))
+        self._journal.append_few(rows)

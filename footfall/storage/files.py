@@ -14,11 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of the entries of a folder; none if it does not exist."""
+    """Sorted names of a folder's entries, less those that Spark hides; none without a folder."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith((".", "_")))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -27,24 +28,30 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a name that is not taken."""
     system, location = _locate(spark, source)
-    if not system.rename(location, _locate(spark, target)[1]):
+    destination = _locate(spark, target)[1]
+    if system.exists(destination) or not system.rename(location, destination):
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file, which appears under its name only once it is whole."""
     folder, _, name = path.rpartition("/")
     pending = f"{folder}/.{name}.pending"
     system, location = _locate(spark, pending)
     stream = system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, pending, path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -68,6 +75,12 @@ class OwnFolders:
             self._made.add(folder)
         return folder
 
+    def rename(self, folder: str, target: str) -> None:
+        """Give a folder that ``make`` created another name."""
+        move(self._spark, folder, target)
+        self._made.remove(folder)
+        self._made.add(target)
+
     def remove(self, folder: str) -> None:
         """Remove a folder if ``make`` created it, and leave it alone otherwise."""
         if folder in self._made:

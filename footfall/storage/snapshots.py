@@ -1,15 +1,20 @@
 """Numbered versions of a table, for state that a replayed batch must find as it was."""
 
+import json
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.storage import files
 from footfall.storage.table import small_frame
 
 _PREFIX = "version="
+_NOTE = "_note.json"
 
 
 class Snapshots:
-    """One Parquet folder per version. A version counts once its write has finished."""
+    """One Parquet folder per version, which gets its name only once it is whole."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
@@ -18,12 +23,10 @@ class Snapshots:
         self._own = files.OwnFolders(spark)
 
     def has(self, version: int) -> bool:
-        return files.exists(self._spark, f"{self._folder(version)}/_SUCCESS")
+        return files.exists(self._spark, self._folder(version))
 
-    def latest(self, up_to: int | None = None) -> int | None:
-        """The highest finished version, or the highest that does not exceed ``up_to``."""
-        candidates = [version for version in self._started() if up_to is None or version <= up_to]
-        return next(filter(self.has, reversed(candidates)), None)
+    def latest(self) -> int | None:
+        return max(self._versions(), default=None)
 
     def read(self, *versions: int) -> DataFrame:
         """The rows of all the given versions; no versions, no rows."""
@@ -32,31 +35,40 @@ class Snapshots:
         reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", "true")
         return reader.parquet(*map(self._folder, versions))
 
-    def read_latest(self, up_to: int | None = None) -> DataFrame:
-        version = self.latest(up_to)
+    def read_latest(self) -> DataFrame:
+        version = self.latest()
         return self.read() if version is None else self.read(version)
 
     def stream(self, version: int) -> DataFrame:
         """A version as a stream that delivers all its rows in the first batch."""
         return self._spark.readStream.schema(self._schema).parquet(self._folder(version))
 
-    def write_once(self, version: int, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` unless that version is already finished, and return what is stored."""
+    def note(self, version: int) -> dict:
+        """The few facts that were stored with a version's rows."""
+        return json.loads(files.read_text(self._spark, f"{self._folder(version)}/{_NOTE}"))
+
+    def write_once(self, version: int, rows: DataFrame, note: Mapping | None = None) -> DataFrame:
+        """Store ``rows`` and a ``note`` unless that version exists; returns what is stored."""
         folder = self._folder(version)
         if not self.has(version):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.mode("overwrite").parquet(self._own.make(folder))
+            draft = self._own.make(f"{self._path}/_draft-{uuid.uuid4().hex}")
+            try:
+                rows.write.mode("append").parquet(draft)
+                if note is not None:
+                    files.write_text(self._spark, f"{draft}/{_NOTE}", json.dumps(note))
+                self._own.rename(draft, folder)
+            finally:
+                self._own.remove(draft)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
     def release(self, before: int) -> None:
         """Remove the older versions that this object wrote. Those of earlier runs stay."""
-        for version in self._started():
+        for version in self._versions():
             if version < before:
                 self._own.remove(self._folder(version))
 
-    def _started(self) -> list[int]:
-        names = files.names_in(self._spark, self._path)
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+    def _versions(self) -> list[int]:
+        return [int(name.removeprefix(_PREFIX)) for name in files.names_in(self._spark, self._path)]
 
     def _folder(self, version: int) -> str:
         return f"{self._path}/{_PREFIX}{version}"

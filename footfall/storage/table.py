@@ -1,9 +1,12 @@
 """Parquet tables with a declared schema."""
 
+import io
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -12,10 +15,14 @@ from pyspark.sql.types import StringType, StructType
 from footfall.storage import files
 
 
+def _to_arrow(rows: Iterable[Mapping], fields: StructType) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(fields))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A DataFrame of a few settings or metrics. Going through Arrow starts no Python worker."""
     fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(_to_arrow(rows, fields), fields)
 
 
 @dataclass
@@ -56,6 +63,13 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
 
+    def append_few(self, rows: Iterable[Mapping]) -> None:
+        """Add a few rows of bookkeeping to a table without splits, all at once and without a job."""
+        content = io.BytesIO()
+        pq.write_table(_to_arrow(rows, self._fields), content)
+        file = f"{self.path}/part-{uuid.uuid4().hex}.parquet"
+        files.write_bytes(self.spark, file, content.getvalue())
+
     def replace_splits(self, rows: DataFrame, **fixed: str | int | None) -> None:
         """Replace the subfolders that ``rows`` fall in and leave all others alone.
 

@@ -76,8 +76,10 @@ def write_new_messages(table: BatchTable, rows: DataFrame, batch: Batch) -> None
 class RecordJob(OffsetSavingJob):
     """Parses each batch once, quarantines its rejects, delivers its records, then saves offsets."""
 
-    # Whether valid records reach ``deliver`` with their raw text.
+    # Whether valid records reach ``deliver`` with their raw text, and whether it reads the
+    # fields of openings only (see ``records.parse``).
     needs_text = False
+    openings_only = False
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
@@ -91,7 +93,7 @@ class RecordJob(OffsetSavingJob):
         """
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        parsed = records.parse(messages.drop("msg_key"), self.settings.zone)
+        parsed = records.parse(messages.drop("msg_key"), self.settings.zone, self.openings_only)
         if not self.needs_text:
             parsed = records.without_valid_text(parsed)
         # In a stream the current time is the batch's, which the checkpoint keeps for a replay.

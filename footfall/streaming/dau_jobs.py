@@ -27,6 +27,8 @@ IndexDay = Literal["event", "arrival", "clock"]
 class SeenStateJob(RecordJob):
     """Keeps the day sets up to date and discards the records."""
 
+    openings_only = True
+
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
         self.day_sets = DaySets(spark, self.path("day_sets"), settings.set_ttl_seconds)
@@ -36,7 +38,7 @@ class SeenStateJob(RecordJob):
         return None
 
     def stored_state_rows(self) -> int:
-        return self.day_sets.size()
+        return self.day_sets.dump().count()
 
     def _first_openings(self, batch: Batch, *columns: str) -> DataFrame:
         needed = dict.fromkeys((*DEVICE_DAY, *ARRIVAL_ORDER, *columns))

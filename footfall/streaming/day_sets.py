@@ -1,38 +1,86 @@
 """The expiring day sets of seen devices, carried from batch to batch.
 
 Spark's state store expires each key on its own, whereas any opening of a day keeps that day's
-whole set alive (see ``operators.expiry``). One state key per day would put the day in one task.
-So the sets are tables, versioned by batch:
+whole set alive (see ``operators.expiry``), and one state key per day would put the day in one
+task. So the members are tables that each batch joins with and adds to:
 
-* ``periods``: the lifetime and expiry of each set, a few rows per day;
 * ``added``: the openings that passed in a batch, which are its new members;
-* ``folded``: all members at some batch, which supersedes everything before it.
+* ``folded``: the members of all standing sets at some batch, which supersede what came before.
 
-A batch reads only the versions before its own. A device is therefore never marked as seen by a
-batch that failed: the replay lets it pass again.
+Beside them, each batch notes when each set expires. Like offsets, which have one entry per
+partition, that note does not grow with the traffic: it has one entry per day, and a ``ts`` can
+name only 115,741 days.
+
+A batch looks only at what earlier batches added, and its replay returns the same openings again.
+So a crash cannot leave a device marked as seen whose record was never delivered.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple, Self
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.defaults import SET_TTL_SECONDS
 from footfall.operators.dedup import first_per
 from footfall.operators.expiry import MEMBER, set_periods, with_lifetime
-from footfall.operators.skew import lookup, size_in_bytes
 from footfall.schemas import ARRIVAL_ORDER
 from footfall.storage.snapshots import Snapshots
+from footfall.storage.table import small_frame
 from footfall.streaming.consumer import Batch
 
+_MEMBERS = "dt string, lifetime bigint, mid string"
 _SEED = -1
-_MEMBERS = "dt string, lifetime int, mid string"
-_PERIODS = "dt string, lifetime int, expires_at timestamp, standing boolean"
 
 # Up to this many openings, the 8-byte hashes of a batch's devices are broadcast.
 _SMALL_BATCH = 2_000_000
 
+# No less than one day or period takes in a broadcast.
+_ENTRY_BYTES = 64
+
+
+class _Set(NamedTuple):
+    """A lifetime is named by its first arrival, so a lapsed member never matches a later one."""
+
+    lifetime: int
+    expires_us: int
+    openings: int
+
+
+@dataclass
+class _State:
+    """The standing ``sets`` after a batch, and the versions that hold their members."""
+
+    sets: dict[str, _Set] = field(default_factory=dict)
+    folded: list[int] = field(default_factory=list)
+    added: list[int] = field(default_factory=list)
+    stored_openings: int = 0
+
+    @classmethod
+    def from_note(cls, note: dict) -> Self:
+        return cls(**note | {"sets": {dt: _Set(*entry) for dt, entry in note["sets"].items()}})
+
+    def standing_openings(self) -> int:
+        return sum(day.openings for day in self.sets.values())
+
+    def advance(self, periods: Iterable[Row], now_us: int | None) -> list[dict]:
+        """Take in a batch's periods, let sets lapse, and return each period's lifetime."""
+        lifetimes = []
+        for dt, period, openings, first_us, expires_us in sorted(periods):
+            day = self.sets.get(dt)
+            if day is None or day.expires_us <= first_us:
+                day = _Set(first_us, expires_us, 0)
+            self.sets[dt] = _Set(day.lifetime, expires_us, day.openings + openings)
+            self.stored_openings += openings
+            lifetimes.append({"dt": dt, "period": period, "lifetime": day.lifetime})
+        if now_us is not None:
+            self.sets = {dt: day for dt, day in self.sets.items() if day.expires_us > now_us}
+        return lifetimes
+
 
 class DaySets:
-    """Members are folded whenever a set lapses, and at least every ``fold_every`` batches."""
+    """Members are folded once most of them may have lapsed, and every ``fold_every`` batches."""
 
     def __init__(
         self,
@@ -41,76 +89,71 @@ class DaySets:
         ttl_seconds: int = SET_TTL_SECONDS,
         fold_every: int = 24,
     ):
+        self._spark = spark
         self._ttl_seconds = ttl_seconds
         self._fold_every = fold_every
-        self._periods = Snapshots(spark, f"{path}/periods", _PERIODS)
         self._added = Snapshots(spark, f"{path}/added", _MEMBERS)
         self._folded = Snapshots(spark, f"{path}/folded", _MEMBERS)
 
     def seed(self, seen: DataFrame) -> None:
         """Start from a dump of (dt, mid, expires_at), unless there is state already."""
-        if self._periods.latest() is not None:
+        if self._added.latest() is not None:
             return
-        members = seen.withColumns({"lifetime": F.lit(1), "standing": F.lit(True)})
-        sets = members.groupBy("dt", "lifetime", "standing")
-        self._folded.write_once(_SEED, members.select(*MEMBER).distinct())
-        self._periods.write_once(_SEED, sets.agg(F.max("expires_at").alias("expires_at")))
+        days = seen.groupBy("dt").agg(F.unix_micros(F.max("expires_at")), F.count("*")).collect()
+        state = _State({dt: _Set(_SEED, expiry, rows) for dt, expiry, rows in days}, added=[_SEED])
+        state.stored_openings = state.standing_openings()
+        members = seen.select("dt", F.lit(_SEED).cast("bigint").alias("lifetime"), "mid")
+        self._added.write_once(_SEED, members.distinct(), asdict(state))
 
     def dump(self) -> DataFrame:
         """The (dt, mid, expires_at) of the members of all sets that have not lapsed."""
-        version = self._version()
-        members = lookup(self._members(version), self._standing(version), MEMBER[:2], ["mid"])
-        return members.select("dt", "mid", "expires_at")
-
-    def size(self) -> int:
-        return self._members(self._version()).count()
+        members = self._standing_members(self._state(self._added.latest()))
+        return members.select("dt", "mid", F.timestamp_micros("expires_us").alias("expires_at"))
 
     def admit(self, openings: DataFrame, batch: Batch) -> DataFrame:
         """Add a batch's openings to the sets and return those whose device was new."""
-        self._release(committed=batch.id - 1)
-        periods = self._periods.write_once(batch.id, self._advance(openings, batch))
-        periods_bytes, any_lapsed = periods.agg(size_in_bytes(), F.bool_or("lapses")).first()
-        numbered = with_lifetime(openings, periods, self._ttl_seconds, periods_bytes)
-        firsts = first_per(numbered, MEMBER, ARRIVAL_ORDER)
-
-        known = self._members(batch.id - 1)
+        state = self._state(batch.id - 1)
+        known = self._members(state)
+        periods = set_periods(openings, self._ttl_seconds).collect()
+        lifetimes = state.advance(periods, batch.last_arrival_us)
+        numbered = with_lifetime(
+            openings,
+            small_frame(self._spark, lifetimes, "dt string, period bigint, lifetime bigint"),
+            self._ttl_seconds,
+            periods_bytes=len(lifetimes) * _ENTRY_BYTES,
+        )
         if batch.openings <= _SMALL_BATCH:
             # The sets dwarf a short batch; this way they are scanned but not shuffled.
             hashes = F.broadcast(openings.select(F.xxhash64("mid").alias("_hash")))
             known = known.join(hashes, F.xxhash64("mid") == F.col("_hash"), "left_semi")
-        passed = self._added.write_once(batch.id, firsts.join(known, list(MEMBER), "left_anti"))
+        new = first_per(numbered, MEMBER, ARRIVAL_ORDER).join(known, list(MEMBER), "left_anti")
 
-        if any_lapsed or batch.id - self._last_fold(batch.id - 1) >= self._fold_every:
-            members, standing = self._members(batch.id), self._standing(batch.id)
-            alive = lookup(members, standing, MEMBER[:2], ["mid"], "left_semi", periods_bytes)
-            self._folded.write_once(batch.id, alive)
+        state.added.append(batch.id)
+        passed = self._added.write_once(batch.id, new, asdict(state))
+        mostly_lapsed = state.stored_openings > 2 * state.standing_openings()
+        if mostly_lapsed or len(state.added) >= self._fold_every:
+            self._folded.write_once(batch.id, self._standing_members(state).select(*MEMBER))
+        self._release(committed=batch.id - 1)
         return passed.select(*openings.columns)
 
-    def _advance(self, openings: DataFrame, batch: Batch) -> DataFrame:
-        """The batch's periods; which end in a lapse, and which leave their set standing."""
-        periods = set_periods(openings, self._ttl_seconds, self._standing(batch.id - 1))
-        now = F.timestamp_micros(F.lit(batch.last_arrival_us).cast("bigint"))
-        lapses = (F.col("expires_at") <= F.coalesce("next_arrival", now)).eqNullSafe(True)
-        standing = F.col("next_arrival").isNull() & ~lapses
-        return periods.withColumns({"lapses": lapses, "standing": standing})
-
-    def _version(self) -> int:
-        latest = (self._added.latest(), self._folded.latest(), _SEED)
-        return max(version for version in latest if version is not None)
-
-    def _last_fold(self, version: int) -> int:
-        fold = self._folded.latest(up_to=version)
-        return _SEED if fold is None else fold
+    def _state(self, version: int | None) -> _State:
+        if version is None or (version == _SEED and not self._added.has(_SEED)):
+            return _State()
+        state = _State.from_note(self._added.note(version))
+        if self._folded.has(version):
+            return _State(state.sets, [version], [], state.standing_openings())
+        return state
 
-    def _standing(self, version: int) -> DataFrame:
-        return self._periods.read_latest(up_to=version).where("standing").drop("standing")
+    def _members(self, state: _State) -> DataFrame:
+        return self._folded.read(*state.folded).unionByName(self._added.read(*state.added))
 
-    def _members(self, version: int) -> DataFrame:
-        since = range(self._last_fold(version) + 1, version + 1)
-        return self._folded.read_latest(up_to=version).unionByName(self._added.read(*since))
+    def _standing_members(self, state: _State) -> DataFrame:
+        days = ({"dt": dt, **day._asdict()} for dt, day in state.sets.items())
+        standing = small_frame(self._spark, days, "dt string, lifetime bigint, expires_us bigint")
+        return self._members(state).join(F.broadcast(standing), ["dt", "lifetime"])
 
     def _release(self, committed: int) -> None:
-        fold = self._last_fold(committed)
-        self._periods.release(before=committed)
-        self._folded.release(before=fold)
-        self._added.release(before=fold + 1)
+        """Remove what the last committed batch no longer needs, as only later ones can replay."""
+        for fold in self._state(committed).folded:
+            self._folded.release(before=fold)
+            self._added.release(before=min(fold + 1, committed))

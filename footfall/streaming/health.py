@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.sources.streams import LogSource, Offsets
-from footfall.storage.table import Table, small_frame
+from footfall.storage.table import Table
 
 BATCH_HEALTH = (
     "batch_id bigint, started_at timestamp, duration_ms bigint, messages bigint, "
@@ -62,7 +62,7 @@ class HealthMonitor:
                 if row["overran"]:
                     log.warning("batch %(batch_id)d took %(duration_ms)d ms, %(backlog)d wait", row)
         if rows:
-            self._table.append(small_frame(self._table.spark, rows, BATCH_HEALTH).coalesce(1))
+            self._table.append_few(rows)
         self._recorded = (last_batch, read)
 
     def _totals(self) -> tuple[int, int]:

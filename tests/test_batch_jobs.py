@@ -68,14 +68,14 @@ def test_incremental_load_survives_broken_and_repeated_runs(spark, log_of, tmp_p
         raise OSError("could not record progress")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "append", fail)
+        patch.setattr(Table, "append_few", fail)
         load.run(log, date(2024, 3, 3))
     assert load.loaded_through() == date(2024, 3, 1)
 
     for day in (2, 2, 3, 1):
         load.run(log, date(2024, 3, day))
     assert load.loaded_through() == date(2024, 3, 3)
-    assert rows_of(load.devices.read(), "mid", "hr", "load_day") == [
+    assert rows_of(load.devices(), "mid", "hr", "load_day") == [
         ("a", "05", "2024-03-01"),
         ("b", "03", "2024-03-02"),
         ("c", "00", "2024-03-03"),
