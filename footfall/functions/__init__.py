@@ -1 +1 @@
-"""Column expressions: clocks, JSON text, search terms and app versions."""
+"""Column expressions: clocks, JSON text, sets of offsets, search terms and app versions."""

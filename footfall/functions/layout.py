@@ -1,15 +1,18 @@
 """Recognising routine messages without parsing them.
 
 Two messages in three are valid, open no session and are laid out exactly as the app writes them.
-Matching that layout costs a tenth of a JSON parse (see Palkar et al., "Filter Before You Parse",
+Matching that layout costs a fifth of a JSON parse (see Palkar et al., "Filter Before You Parse",
 VLDB 2018). Every other text goes to the parser, so a change of layout costs only time.
 """
 
 from pyspark.sql import Column
 
+# Listed one by one, these are looked up in a table, which is faster than testing a range.
+_CONTROLS = "".join(rf"\x{code:02x}" for code in range(32))
+
 # Without escapes, two names are equal only if they are written alike. That lets the lookaheads
 # rule out a second field of a name that matters.
-_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_TEXT = rf'"[^"\\{_CONTROLS}]*"'
 _FIELD = rf'(?!"mid"|"last_page_id"){_TEXT}:(?:{_TEXT}|[1-9][0-9]*+|0|true|false|null)'
 _OBJECT = rf"\{{{_FIELD}(?:,{_FIELD})*+\}}"
 

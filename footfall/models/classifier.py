@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.storage.scratch import materialize
 from footfall.storage.table import small_frame
 
 _CATEGORY_SLOTS = 256
@@ -43,7 +44,8 @@ def fit(
         inputs.append("hashed")
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
     stages.append(LogisticRegression(weightCol="weight", regParam=shrinkage, family="binomial"))
-    return Pipeline(stages=stages).fit(rows)
+    # Fitting looks at its input several times before it caches it.
+    return Pipeline(stages=stages).fit(materialize(rows, "examples"))
 
 
 def score(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.defaults import BATCH_SECONDS, ZONE
-from footfall.functions import clock, json_text
+from footfall.functions import clock, json_text, offset_bits
 from footfall.operators import records
 from footfall.operators.dedup import first_per
 from footfall.operators.ordering import top_within, with_previous
@@ -18,22 +18,19 @@ def daily_quality(messages: DataFrame, zone: str = ZONE) -> DataFrame:
     valid = records.is_valid()
     arrival, event = clock.arrival_day(zone), clock.day_of(F.col("ts"), zone)
     kinds = {
+        "records": F.lit(True),
         "invalid": ~valid,
         "earlier_day": valid & (event < arrival),
         "later_day": valid & (event > arrival),
         "openings": valid & records.opens_session(),
     }
+    counts = (offset_bits.count(kind).alias(name) for name, kind in kinds.items())
     return (
         records.parse(messages, zone)
-        .withColumns({"arrival_day": arrival, **kinds})
-        .groupBy(*POSITION, "arrival_day", *kinds)
-        .count()
-        .groupBy(clock.day_text(F.col("arrival_day")).alias("arrival_day"))
-        .agg(
-            F.sum("count").alias("deliveries"),
-            F.count("*").alias("records"),
-            *(F.count_if(kind).alias(kind) for kind in kinds),
-        )
+        .groupBy(*PARTITION, offset_bits.word(), arrival.alias("day"))
+        .agg(F.count("*").alias("deliveries"), *counts)
+        .groupBy(clock.day_text(F.col("day")).alias("arrival_day"))
+        .agg(*(F.sum(name).alias(name) for name in ("deliveries", *kinds)))
     )
 
 
@@ -48,17 +45,20 @@ def strict_stops(messages: DataFrame) -> DataFrame:
     stops = first_per(invalid.distinct(), PARTITION, ["msg_offset"], invalid=F.count("*"))
     stops = materialize(stops.withColumnRenamed("msg_offset", "stop_offset"), "stops")
 
-    positions = messages.select(*POSITION).distinct()
-    before = F.count_if(F.coalesce(F.col("msg_offset") < F.col("stop_offset"), F.lit(True)))
-    invalid_records = F.coalesce(F.max("invalid"), F.lit(0))
+    stop = [*PARTITION, "stop_offset", "reason", "invalid"]
+    stopped = F.col("msg_offset") >= F.col("stop_offset")
+    invalid_records = F.coalesce("invalid", F.lit(0))
     return (
-        lookup(positions, stops, PARTITION, spread_by=["msg_offset"], how="left")
-        .groupBy(*PARTITION, "stop_offset", "reason")
+        lookup(messages.select(*POSITION), stops, PARTITION, spread_by=["msg_offset"], how="left")
+        .groupBy(*stop, offset_bits.word())
+        .agg(offset_bits.count().alias("all"), offset_bits.count(stopped).alias("stopped"))
+        .groupBy(*stop)
         .agg(
-            before.alias("records_before"),
+            (F.sum("all") - F.sum("stopped")).alias("records_before"),
             invalid_records.alias("invalid_records"),
-            (F.count("*") - before - invalid_records).alias("blocked_records"),
+            (F.sum("stopped") - invalid_records).alias("blocked_records"),
         )
+        .drop("invalid")
     )
 
 
@@ -100,14 +100,15 @@ def field_census(messages: DataFrame) -> DataFrame:
 
 def offset_gaps(log: DataFrame) -> DataFrame:
     """Every run of offsets missing between two messages of a partition."""
-    positions = log.select(*POSITION).distinct()
+    present = (
+        log.groupBy(*PARTITION, offset_bits.word())
+        .agg(offset_bits.bits().alias("bits"))
+        .select(*PARTITION, F.inline(offset_bits.runs(F.col("word"), F.col("bits"))))
+        .toDF(*PARTITION, "start", "end")
+    )
     return (
-        with_previous(positions, PARTITION, "msg_offset", "msg_offset", "previous")
-        .select(
-            *PARTITION,
-            (F.col("previous") + 1).alias("from_offset"),
-            F.col("msg_offset").alias("until_offset"),
-        )
+        with_previous(materialize(present, "runs"), PARTITION, "start", "end", "from_offset")
+        .select(*PARTITION, "from_offset", F.col("start").alias("until_offset"))
         .withColumn("missing", F.col("until_offset") - F.col("from_offset"))
         .where(F.col("missing") > 0)
     )

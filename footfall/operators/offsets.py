@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.defaults import BATCH_SECONDS
-from footfall.functions import clock
+from footfall.functions import clock, offset_bits
 from footfall.operators.dedup import last_per
 from footfall.operators.ordering import block_of, with_previous
 from footfall.operators.skew import lookup
@@ -29,8 +29,16 @@ def partition_bounds(log: DataFrame) -> DataFrame:
 def batch_ranges(log: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
     """The range and the distinct messages that each interval of arrival covers per partition."""
     batch_start = clock.interval_start(F.col("arrived_at"), batch_seconds).alias("batch_start")
-    records = F.count_distinct("msg_offset").alias("records")
-    return log.groupBy(batch_start, *PARTITION).agg(*covered_range(), records)
+    return (
+        log.groupBy(batch_start, *PARTITION, offset_bits.word())
+        .agg(*covered_range(), offset_bits.count().alias("records"))
+        .groupBy("batch_start", *PARTITION)
+        .agg(
+            F.min("from_offset").alias("from_offset"),
+            F.max("until_offset").alias("until_offset"),
+            F.sum("records").alias("records"),
+        )
+    )
 
 
 def stored_offsets(commits: DataFrame) -> DataFrame:
@@ -92,18 +100,30 @@ def unread_messages(log: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def _cells(log: DataFrame, marks: DataFrame) -> DataFrame:
+    """The log as a ``_count`` and an earliest arrival per word, or per offset in a marked word."""
+    marked = marks.select(*PARTITION, offset_bits.word(), F.lit(True).alias("marked")).distinct()
+    messages = log.select(*POSITION, "arrived_at", offset_bits.word())
+    cell = F.when(F.col("marked"), F.col("msg_offset")).otherwise(F.col("word"))
+    return (
+        lookup(messages, marked, [*PARTITION, "word"], spread_by=["msg_offset"], how="left")
+        .groupBy(*PARTITION, cell.alias("cell"))
+        .agg(offset_bits.count().alias("_count"), F.min("arrived_at").alias("arrived_at"))
+        .withColumnRenamed("cell", "msg_offset")
+    )
+
+
 def log_tails(log: DataFrame, marks: DataFrame) -> DataFrame:
     """What the log holds at and after each distinct position in ``marks``.
 
     Adds ``tail_records``, the distinct offsets, and ``oldest_arrival``, null if there are none.
     Marks are sorted in among the messages, so the cost is that of the log plus the marks, not
-    their product. Only the blocks of offsets that hold a mark are looked at row by row.
+    their product. Only the blocks of offsets that hold a mark are looked into.
     """
     block = [*PARTITION, "_block"]
-    messages = log.select(*POSITION, "arrived_at").distinct().withColumn("_count", F.lit(1))
-    points = messages.unionByName(
-        marks.select(*POSITION).distinct().withColumn("_count", F.lit(0)), allowMissingColumns=True
-    ).withColumn("_block", block_of("msg_offset"))
+    marks = marks.select(*POSITION).distinct().withColumn("_count", F.lit(0))
+    points = _cells(log, marks).unionByName(marks, allowMissingColumns=True)
+    points = materialize(points, "cells").withColumn("_block", block_of("msg_offset"))
 
     def after_this(window) -> tuple[Column, Column]:
         frame = window.rowsBetween(Window.unboundedPreceding, -1)

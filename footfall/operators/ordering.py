@@ -117,20 +117,21 @@ def split_into_runs(
     """
     piece = [*key, "_chunk"]
     rest = [name for name in rows.columns if name not in (*key, *order)]
-    chunked = _in_chunks(rows, [*key, *order]).select(
-        *piece, "_place", F.struct(*order, *rest).alias("_row")
+    chunked = rows.repartitionByRange(*key, *order).select(
+        *key, F.spark_partition_id().alias("_chunk"), *order, F.struct(*order, *rest).alias("_row")
     )
 
     def begins(previous: Column, current: Column) -> Column:
         return F.when(previous.isNull() | begins_run(previous, current), 1).otherwise(0)
 
-    in_piece = Window.partitionBy(*piece).orderBy("_place")
+    in_piece = Window.partitionBy(*piece).orderBy(*order)
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fragments = (
-        chunked.withColumn("_begins", begins(F.lag("_row").over(in_piece), F.col("_row")))
-        .withColumn("run_no", F.sum("_begins").over(so_far))
+    fragments = materialize(
+        chunked.withColumn("_previous", F.lag("_row").over(in_piece))
+        .withColumn("run_no", F.sum(begins(F.col("_previous"), F.col("_row"))).over(so_far))
         .groupBy(*piece, "run_no")
-        .agg(F.min("_row").alias("first"), F.max("_row").alias("last"), F.count("*").alias("size"))
+        .agg(F.min("_row").alias("first"), F.max("_row").alias("last"), F.count("*").alias("size")),
+        "fragments",
     )
 
     # A piece's first fragment may continue the run that ended the piece before. Only a chunk's

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALTS = 1024
+SALT_BITS = 10
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 # An aggregate function that can be applied again to its own results (sum, min, max), and its input.
@@ -14,7 +14,7 @@ Total = tuple[Callable[[Column | str], Column], Column | str]
 
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     # A salt derived from the row, not from chance, sends a retried task's rows the same way.
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
+    return rows.withColumn("_salt", F.shiftright(F.xxhash64(*spread_by), 64 - SALT_BITS))
 
 
 def size_in_bytes() -> Column:
