@@ -98,7 +98,9 @@ def _add_source_options(parser: ArgumentParser) -> None:
     source.add_argument("--brokers", metavar="SERVERS", help="read from Kafka")
     source.add_argument("--log-folder", metavar="FOLDER", help="read Parquet files as they land")
     source.add_argument("--replay", metavar="TABLE", help="play a stored log back in arrival order")
-    options.add_argument("--partitions", type=int, help="with --brokers: the topic's partitions")
+    options.add_argument(
+        "--partitions", type=int, help="with --brokers: how many, if some have no stored offset"
+    )
     options.add_argument("--slices", type=int, default=2, help="with --replay: how many batches")
     _add_pass_through(options, "--source-option", "an option of Spark's Kafka or file source")
 
@@ -140,8 +142,6 @@ def _source(spark: SparkSession, args: Namespace) -> AbstractContextManager[LogS
         return ReplayedLog(log.where(log.topic == args.topic), args.slices)
     if args.log_folder:
         return nullcontext(FolderLog(spark, args.log_folder, dict(args.source_option)))
-    if not args.partitions:
-        raise SystemExit("--brokers needs --partitions")
     return nullcontext(BrokerLog(spark, args.brokers, args.partitions, dict(args.source_option)))
 
 

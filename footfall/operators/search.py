@@ -82,55 +82,71 @@ def postings(documents: DataFrame) -> DataFrame:
     return with_group_totals(entries, ["term"], spread_by=["doc_id"], term_movies=(F.sum, F.lit(1)))
 
 
-def _request_terms(requests: DataFrame) -> DataFrame:
-    """One row per answerable request and distinct term; ``depth`` is the last place it takes."""
+def _with_search_id(requests: DataFrame) -> DataFrame:
+    """The answerable requests. Those that ask the same share a ``search_id``, their lowest id.
+
+    ``depth`` is the last place that a request takes.
+    """
     skip = F.coalesce("page_from", F.lit(0)).cast("bigint")
     size = F.coalesce("page_size", F.lit(PAGE_SIZE))
-    return requests.where((skip >= 0) & (size > 0)).select(
+    asked = requests.where((skip >= 0) & (size > 0) & F.col("query_text").isNotNull()).select(
         "request_id",
+        F.sort_array(F.array_distinct(terms(F.col("query_text")))).alias("terms"),
         F.col("sort_order").eqNullSafe("asc").alias("ascending"),
         skip.alias("skip"),
         (skip + size).alias("depth"),
-        F.explode(F.array_distinct(terms(F.col("query_text")))).alias("term"),
     )
+    search = ["terms", "ascending", "skip", "depth"]
+    return with_group_totals(asked, search, ["request_id"], search_id=(F.min, "request_id"))
 
 
-def answer_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
-    """The page of hits of every request, each with its own phrase, sort order and page.
+def _pages(searches: DataFrame, documents: DataFrame) -> DataFrame:
+    """The hits of every search.
 
-    A document among a request's first n hits is among the first n of one of its terms. So each
-    term's documents are ranked once, and a request meets only as many of them as it pages
-    through, however common its words are.
+    A document among a search's first n hits is among the first n of one of its terms. So each
+    term's documents are ranked once, and a search meets only as many of them as it pages through,
+    however common its words are.
     """
-    asked = materialize(_request_terms(requests), "request-terms")
-    deepest = asked.agg(F.max("depth")).first()[0] or 0
+    deepest = searches.agg(F.max("depth")).first()[0] or 0
     order = _hit_order(F.col("ascending"))
+    asked = searches.withColumn("term", F.explode("terms")).drop("terms")
 
     wanted = asked.groupBy("term", "ascending").agg(F.max("depth").alias("wanted"))
     term = F.explode(F.array_distinct(terms(F.col("name")))).alias("term")
     listed = lookup(documents.select("doc_id", "score", term), wanted, ["term"], ["doc_id"])
 
-    # Places are joined in tiers that double in size, so that one deep request does not make the
-    # shallow requests for the same term walk its whole list.
+    # Places are joined in tiers that double in size, so that one deep search does not make the
+    # shallow ones for the same term walk its whole list.
     def tier(place: str) -> Column:
         return F.length(F.bin(place))
 
     heads = (
         top_within(listed, ["term", "ascending"], order, deepest, "place")
         .where(F.col("place") <= F.col("wanted"))
-        .withColumn("tier", tier("place"))
+        .select("term", "ascending", tier("place").alias("tier"), "place", "doc_id", "score")
     )
+    tiers = asked.withColumn("tier", F.explode(F.sequence(F.lit(1), tier("depth"))))
     candidates = (
-        asked.withColumn("tier", F.explode(F.sequence(F.lit(1), tier("depth"))))
-        .join(heads, ["term", "ascending", "tier"])
+        lookup(tiers, materialize(heads, "heads"), ["term", "ascending", "tier"], ["search_id"])
         .where(F.col("place") <= F.col("depth"))
-        .select("request_id", "ascending", "skip", "depth", "doc_id", "score")
+        .select("search_id", "ascending", "skip", "depth", "doc_id", "score")
         .distinct()
     )
     return (
-        top_within(candidates, ["request_id"], order, deepest, "hit")
+        top_within(candidates, ["search_id"], order, deepest, "hit")
         .where((F.col("hit") > F.col("skip")) & (F.col("hit") <= F.col("depth")))
-        .select("request_id", "hit", "doc_id")
-        .join(documents, "doc_id")
-        .select("request_id", "hit", *HIT_FIELDS)
+        .select("search_id", "hit", "doc_id")
+        .join(documents.select(*HIT_FIELDS), "doc_id")
     )
+
+
+def answer_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
+    """The page of hits of every request, each with its own phrase, sort order and page.
+
+    A popular search is answered once, and its page copied to all who asked for it.
+    """
+    asked = materialize(_with_search_id(requests), "requests")
+    searches = asked.where(F.col("request_id") == F.col("search_id")).drop("request_id")
+    pages = materialize(_pages(searches, documents), "pages")
+    answers = lookup(asked.select("request_id", "search_id"), pages, ["search_id"], ["request_id"])
+    return answers.select("request_id", "hit", *HIT_FIELDS)

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(
     app_name: str = "footfall", master: str | None = None, conf: Mapping[str, str] | None = None
@@ -21,6 +23,9 @@ def build_session(
         # default cache cannot hold one batch's worth, both add up in 5-second batches.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
+        # State with a row per device outgrows the heap, and only its changes need uploading.
+        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .config(map=dict(conf or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

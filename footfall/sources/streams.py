@@ -6,6 +6,8 @@ All three deliver the columns of ``schemas.APP_LOG``, so every job runs on any o
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import datetime
 from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +26,22 @@ Offsets = dict[int, int]
 Reset = Literal["earliest", "latest"]
 
 
-def offsets_json(topic: str, offsets: Offsets) -> str:
-    """Offsets in the JSON form that Spark's Kafka source reads and reports."""
-    return json.dumps({topic: dict(sorted(offsets.items()))})
+@dataclass(frozen=True)
+class Start:
+    """Where a consumer starts in a topic: at ``offsets``, and by ``reset`` in other partitions."""
 
+    topic: str
+    offsets: Offsets
+    reset: Reset
 
-def parse_offsets(topic: str, text: str) -> Offsets:
-    return {int(partition): offset for partition, offset in json.loads(text)[topic].items()}
+    def to_json(self) -> str:
+        return json.dumps(vars(self), sort_keys=True)
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        fields = json.loads(text)
+        offsets = {int(partition): offset for partition, offset in fields["offsets"].items()}
+        return cls(fields["topic"], offsets, fields["reset"])
 
 
 class LogSource(ABC):
@@ -38,17 +49,17 @@ class LogSource(ABC):
 
     ends = False
 
-    @abstractmethod
-    def start_offsets(self, topic: str, stored: Offsets, reset: Reset) -> Offsets:
-        """Where a new consumer starts. Partitions that are left out start at their beginning."""
+    def pin(self, start: Start) -> Start:
+        """``start`` in a form that means the same after the log has grown."""
+        return start
 
     @abstractmethod
-    def stream(self, topic: str, start: Offsets) -> DataFrame:
-        """The topic's messages from ``start`` on, as a streaming DataFrame."""
+    def stream(self, start: Start) -> DataFrame:
+        """The topic's messages from a pinned ``start`` on, as a streaming DataFrame."""
 
     @abstractmethod
-    def backlog(self, topic: str, start: Offsets, read: int, progress: Mapping) -> int:
-        """The messages still waiting once ``read`` were read and the source reported ``progress``."""
+    def backlog(self, start: Start, progress: Mapping, last_arrival: datetime | None) -> int:
+        """The messages left waiting, given the source's ``progress`` and the last arrival read."""
 
     def deliver_more(self) -> bool:
         """Make further messages available, if the source holds any back."""
@@ -58,8 +69,9 @@ class LogSource(ABC):
 class BrokerLog(LogSource):
     """A Kafka topic. The ``spark-sql-kafka`` package must be on the class path.
 
-    ``partitions`` is the topic's number of partitions: Spark wants all of them listed when it is
-    given start offsets. ``options`` go to the source, for security settings or a rate limit.
+    Given any start offset, Spark wants one for every partition. ``partitions``, their number, is
+    needed only if the topic has more than the stored offsets suggest. ``options`` go to the
+    source, for security settings or a rate limit.
     """
 
     # Kafka's stand-ins for a partition's first offset and for its end.
@@ -69,19 +81,25 @@ class BrokerLog(LogSource):
         self,
         spark: SparkSession,
         servers: str,
-        partitions: int,
+        partitions: int | None = None,
         options: Mapping[str, str] | None = None,
     ):
         self._spark = spark
         self._partitions = partitions
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def start_offsets(self, topic: str, stored: Offsets, reset: Reset) -> Offsets:
-        return {n: stored.get(n, self._RESET_OFFSETS[reset]) for n in range(self._partitions)}
+    def starting_offsets(self, start: Start) -> str:
+        """The value of the source's ``startingOffsets`` option."""
+        if not start.offsets:
+            return start.reset
+        partitions = range(self._partitions or max(start.offsets) + 1)
+        reset = self._RESET_OFFSETS[start.reset]
+        return json.dumps({start.topic: {n: start.offsets.get(n, reset) for n in partitions}})
 
-    def stream(self, topic: str, start: Offsets) -> DataFrame:
+    def stream(self, start: Start) -> DataFrame:
         reader = self._spark.readStream.format("kafka").options(**self._options)
-        return reader.load(subscribe=topic, startingOffsets=offsets_json(topic, start)).select(
+        messages = reader.load(subscribe=start.topic, startingOffsets=self.starting_offsets(start))
+        return messages.select(
             "topic",
             F.col("partition").cast("bigint").alias("partition_id"),
             F.col("offset").alias("msg_offset"),
@@ -90,9 +108,9 @@ class BrokerLog(LogSource):
             F.col("timestamp").alias("arrived_at"),
         )
 
-    def backlog(self, topic: str, start: Offsets, read: int, progress: Mapping) -> int:
-        reached = progress["endOffset"][topic]
-        latest = (progress.get("latestOffset") or {}).get(topic, {})
+    def backlog(self, start: Start, progress: Mapping, last_arrival: datetime | None) -> int:
+        reached = progress["endOffset"][start.topic]
+        latest = (progress.get("latestOffset") or {}).get(start.topic, {})
         return sum(max(end - reached.get(partition, end), 0) for partition, end in latest.items())
 
 
@@ -107,14 +125,31 @@ class FolderLog(LogSource):
         self._path = path
         self._options = {"recursiveFileLookup": "true", **(options or {})}
 
+    def pin(self, start: Start) -> Start:
+        if start.reset == "earliest":
+            return start
+        bounds = partition_bounds(self._retained().where(F.col("topic") == start.topic))
+        ends = dict(bounds.select("partition_id", "until_offset").collect())
+        # All of a partition that appears later is new.
+        return Start(start.topic, ends | start.offsets, "earliest")
+
+    def stream(self, start: Start) -> DataFrame:
+        reader = self._spark.readStream.schema(APP_LOG).options(**self._options)
+        return self._from(reader.parquet(self._path), start)
+
+    def backlog(self, start: Start, progress: Mapping, last_arrival: datetime | None) -> int:
+        log = self._from(self._retained(), start)
+        # The files' statistics spare this count everything that has been read already.
+        return (log.where(F.col("arrived_at") > last_arrival) if last_arrival else log).count()
+
     def _retained(self) -> DataFrame:
         return self._spark.read.schema(APP_LOG).options(**self._options).parquet(self._path)
 
-    def _from(self, log: DataFrame, topic: str, start: Offsets) -> DataFrame:
-        messages = log.where(F.col("topic") == topic)
-        if not start:
+    def _from(self, log: DataFrame, start: Start) -> DataFrame:
+        messages = log.where(F.col("topic") == start.topic)
+        if not start.offsets:
             return messages
-        rows = ({"partition_id": partition, "start": first} for partition, first in start.items())
+        rows = ({"partition_id": n, "start": first} for n, first in start.offsets.items())
         starts = small_frame(self._spark, rows, "partition_id bigint, start bigint")
         # The broadcast has one row per partition of the topic.
         return (
@@ -123,19 +158,6 @@ class FolderLog(LogSource):
             .select(*log.columns)
         )
 
-    def start_offsets(self, topic: str, stored: Offsets, reset: Reset) -> Offsets:
-        if reset == "earliest":
-            return stored
-        bounds = partition_bounds(self._from(self._retained(), topic, {}))
-        return {**dict(bounds.select("partition_id", "until_offset").collect()), **stored}
-
-    def stream(self, topic: str, start: Offsets) -> DataFrame:
-        reader = self._spark.readStream.schema(APP_LOG).options(**self._options)
-        return self._from(reader.parquet(self._path), topic, start)
-
-    def backlog(self, topic: str, start: Offsets, read: int, progress: Mapping) -> int:
-        return max(self._from(self._retained(), topic, start).count() - read, 0)
-
 
 class ReplayedLog(FolderLog):
     """A stored log played back in order of arrival, whatever the order of its rows and files.

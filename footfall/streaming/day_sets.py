@@ -107,12 +107,14 @@ class DaySets:
 
     def dump(self) -> DataFrame:
         """The (dt, mid, expires_at) of the members of all sets that have not lapsed."""
-        members = self._standing_members(self._state(self._added.latest()))
+        latest = self._added.latest()
+        members = self._standing_members(self._state(_SEED if latest is None else latest))
         return members.select("dt", "mid", F.timestamp_micros("expires_us").alias("expires_at"))
 
     def admit(self, openings: DataFrame, batch: Batch) -> DataFrame:
         """Add a batch's openings to the sets and return those whose device was new."""
         state = self._state(batch.id - 1)
+        self._release(committed=state)
         known = self._members(state)
         periods = set_periods(openings, self._ttl_seconds).collect()
         lifetimes = state.advance(periods, batch.last_arrival_us)
@@ -132,17 +134,19 @@ class DaySets:
         passed = self._added.write_once(batch.id, new, asdict(state))
         mostly_lapsed = state.stored_openings > 2 * state.standing_openings()
         if mostly_lapsed or len(state.added) >= self._fold_every:
-            self._folded.write_once(batch.id, self._standing_members(state).select(*MEMBER))
-        self._release(committed=batch.id - 1)
+            self._fold(state, batch.id)
         return passed.select(*openings.columns)
 
-    def _state(self, version: int | None) -> _State:
-        if version is None or (version == _SEED and not self._added.has(_SEED)):
+    def _state(self, version: int) -> _State:
+        versions = self._folded if self._folded.has(version) else self._added
+        if version == _SEED and not versions.has(_SEED):
             return _State()
-        state = _State.from_note(self._added.note(version))
-        if self._folded.has(version):
-            return _State(state.sets, [version], [], state.standing_openings())
-        return state
+        return _State.from_note(versions.note(version))
+
+    def _fold(self, state: _State, version: int) -> None:
+        folded = _State(state.sets, folded=[version], stored_openings=state.standing_openings())
+        members = self._standing_members(state).select(*MEMBER)
+        self._folded.write_once(version, members, asdict(folded))
 
     def _members(self, state: _State) -> DataFrame:
         return self._folded.read(*state.folded).unionByName(self._added.read(*state.added))
@@ -152,8 +156,8 @@ class DaySets:
         standing = small_frame(self._spark, days, "dt string, lifetime bigint, expires_us bigint")
         return self._members(state).join(F.broadcast(standing), ["dt", "lifetime"])
 
-    def _release(self, committed: int) -> None:
-        """Remove what the last committed batch no longer needs, as only later ones can replay."""
-        for fold in self._state(committed).folded:
+    def _release(self, committed: _State) -> None:
+        """Remove what a committed batch's fold superseded. Only later batches can be replayed."""
+        for fold in committed.folded:
             self._folded.release(before=fold)
-            self._added.release(before=min(fold + 1, committed))
+            self._added.release(before=fold + 1)

@@ -2,24 +2,25 @@
 
 import json
 import logging
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.sources.streams import LogSource, Offsets
+from footfall.sources.streams import LogSource, Start
 from footfall.storage.table import Table
 
 BATCH_HEALTH = (
     "batch_id bigint, started_at timestamp, duration_ms bigint, messages bigint, "
-    "input_per_second double, processed_per_second double, backlog bigint, state_rows bigint, "
-    "dropped_as_late bigint, overran boolean"
+    "last_arrival timestamp, input_per_second double, processed_per_second double, "
+    "backlog bigint, state_rows bigint, dropped_as_late bigint, overran boolean"
 )
 
 # Spark remembers the progress of its last 100 batches; they are fetched well before that.
 _BATCHES_PER_POLL = 12
 _OBSERVATION = "input"
+_EPOCH = datetime.fromtimestamp(0, UTC)
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +36,7 @@ class HealthMonitor:
         self._table = Table(spark, path, BATCH_HEALTH)
         self._interval_ms = batch_seconds * 1000
         self._stored_state: dict[int, int] = {}
-        self._recorded: tuple[int, int] | None = None
+        self._recorded: tuple[int, datetime | None] | None = None
         self.poll_seconds = batch_seconds * _BATCHES_PER_POLL
 
     def batches(self) -> DataFrame:
@@ -43,36 +44,41 @@ class HealthMonitor:
 
     def observe(self, messages: DataFrame) -> DataFrame:
         """Count the messages as they pass, without a second look at them."""
-        span = F.unix_millis(F.max("arrived_at")) - F.unix_millis(F.min("arrived_at"))
-        return messages.observe(_OBSERVATION, F.count("*").alias("messages"), span.alias("span_ms"))
+        return messages.observe(
+            _OBSERVATION,
+            F.count("*").alias("messages"),
+            F.unix_micros(F.min("arrived_at")).alias("first_us"),
+            F.unix_micros(F.max("arrived_at")).alias("last_us"),
+        )
 
     def note_stored_state(self, batch_id: int, rows: int) -> None:
         self._stored_state[batch_id] = rows
 
-    def record(self, query: StreamingQuery, source: LogSource, topic: str, start: Offsets) -> None:
+    def record(self, query: StreamingQuery, source: LogSource, start: Start) -> None:
         """Add the batches that the query has finished since the last call."""
-        last_batch, read = self._recorded or self._totals()
+        last_batch, last_arrival = self._recorded or self._last_stored()
         rows = []
         for progress in (json.loads(update.json) for update in query.recentProgress):
             if progress["batchId"] > last_batch and "addBatch" in progress["durationMs"]:
                 row = self._describe(progress)
-                last_batch, read = row["batch_id"], read + row["messages"]
-                row["backlog"] = source.backlog(topic, start, read, progress["sources"][0])
+                last_batch, last_arrival = row["batch_id"], row["last_arrival"] or last_arrival
+                row["backlog"] = source.backlog(start, progress["sources"][0], last_arrival)
                 rows.append(row)
                 if row["overran"]:
                     log.warning("batch %(batch_id)d took %(duration_ms)d ms, %(backlog)d wait", row)
         if rows:
             self._table.append_few(rows)
-        self._recorded = (last_batch, read)
+        self._recorded = (last_batch, last_arrival)
 
-    def _totals(self) -> tuple[int, int]:
-        last_batch, read = self.batches().agg(F.max("batch_id"), F.sum("messages")).first()
-        return (-1, 0) if last_batch is None else (last_batch, read)
+    def _last_stored(self) -> tuple[int, datetime | None]:
+        latest = self.batches().agg(F.max("batch_id"), F.unix_micros(F.max("last_arrival")))
+        last_batch, last_us = latest.first()
+        return -1 if last_batch is None else last_batch, _instant(last_us)
 
     def _describe(self, progress: dict) -> dict:
         observed = progress.get("observedMetrics", {}).get(_OBSERVATION, {})
         messages = observed.get("messages", 0)
-        span_ms = max(observed.get("span_ms") or 0, self._interval_ms)
+        span_ms = (observed["last_us"] - observed["first_us"]) / 1000 if messages else 0
         duration_ms = progress["durationMs"]["triggerExecution"]
         state = progress["stateOperators"]
         stored_state = self._stored_state.pop(progress["batchId"], 0)
@@ -81,9 +87,14 @@ class HealthMonitor:
             "started_at": datetime.fromisoformat(progress["timestamp"]),
             "duration_ms": duration_ms,
             "messages": messages,
-            "input_per_second": 1000 * messages / span_ms,
+            "last_arrival": _instant(observed.get("last_us")),
+            "input_per_second": 1000 * messages / max(span_ms, self._interval_ms),
             "processed_per_second": 1000 * messages / max(duration_ms, 1),
             "state_rows": stored_state + sum(operator["numRowsTotal"] for operator in state),
             "dropped_as_late": sum(operator["numRowsDroppedByWatermark"] for operator in state),
             "overran": duration_ms > self._interval_ms,
         }
+
+
+def _instant(epoch_us: int | None) -> datetime | None:
+    return None if epoch_us is None else _EPOCH + timedelta(microseconds=epoch_us)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall import defaults
 from footfall.sinks.offset_store import OffsetStore
-from footfall.sources.streams import LogSource, Offsets, Reset, offsets_json, parse_offsets
+from footfall.sources.streams import LogSource, Reset, Start
 from footfall.storage import files
 from footfall.streaming.health import HealthMonitor
 
@@ -94,7 +94,7 @@ class StreamJob(ABC):
 
     def start(self, source: LogSource, available_now: bool = False) -> StreamingQuery:
         """Start the job in the background, for callers that manage the query themselves."""
-        messages = source.stream(self.settings.topic, self._start_offsets(source))
+        messages = source.stream(self._first_start(source))
         if self.settings.monitor:
             messages = self.health.observe(messages)
         interval = {"processingTime": f"{self.settings.batch_seconds} seconds"}
@@ -107,19 +107,22 @@ class StreamJob(ABC):
             .start()
         )
 
-    def _start_offsets(self, source: LogSource) -> Offsets:
+    def _first_start(self, source: LogSource) -> Start:
         """Where the job first started. It is decided once; from then on the checkpoint leads.
 
         Deciding anew would skip what arrived during a stop, and would empty the replay of a batch
         that saved its offsets just before a crash.
         """
-        topic, pinned = self.settings.topic, self.path("start_offsets.json")
+        topic, pinned = self.settings.topic, self.path("start.json")
         if not files.exists(self.spark, pinned):
             resumes = self.offset_store and self.settings.resume
             stored = self.offset_store.load(topic, self.settings.group) if resumes else {}
-            start = source.start_offsets(topic, stored, self.settings.reset)
-            files.write_text(self.spark, pinned, offsets_json(topic, start))
-        return parse_offsets(topic, files.read_text(self.spark, pinned))
+            start = source.pin(Start(topic, stored, self.settings.reset))
+            files.write_text(self.spark, pinned, start.to_json())
+        start = Start.from_json(files.read_text(self.spark, pinned))
+        if start.topic != topic:
+            raise ValueError(f"{self.settings.folder} belongs to a job on topic {start.topic}")
+        return start
 
     def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.write_batch(rows, batch_id)
@@ -136,4 +139,4 @@ class StreamJob(ABC):
 
     def _record_health(self, query: StreamingQuery, source: LogSource) -> None:
         if self.settings.monitor:
-            self.health.record(query, source, self.settings.topic, self._start_offsets(source))
+            self.health.record(query, source, self._first_start(source))

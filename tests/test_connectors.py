@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from footfall.cli import main
 from footfall.defaults import GROUP, TOPIC
 from footfall.sinks.offset_store import OffsetStore
-from footfall.sources.streams import BrokerLog
+from footfall.sources.streams import BrokerLog, Start
 from tests.support import at, rows_of, view, write_parquet
 
 KAFKA_ROW = (
@@ -76,10 +76,16 @@ def test_index_job_from_a_broker_into_a_search_cluster(spark, tmp_path, monkeypa
 
 @pytest.mark.parametrize(("reset", "stand_in_offset"), [("latest", -1), ("earliest", -2)])
 def test_broker_start_lists_every_partition(spark, reset, stand_in_offset):
-    start = BrokerLog(spark, "", partitions=2).start_offsets(TOPIC, {1: 7, 5: 9}, reset)
-    assert start == {0: stand_in_offset, 1: 7}
+    def listed(offsets: dict, partitions: int | None = None) -> dict:
+        option = BrokerLog(spark, "", partitions).starting_offsets(Start(TOPIC, offsets, reset))
+        return json.loads(option)[TOPIC]
+
+    assert listed({1: 7, 5: 9}, partitions=2) == {"0": stand_in_offset, "1": 7}
+    assert listed({0: 7}, partitions=2) == {"0": 7, "1": stand_in_offset}
+    assert listed({1: 7}) == {"0": stand_in_offset, "1": 7}
+    assert BrokerLog(spark, "").starting_offsets(Start(TOPIC, {}, reset)) == reset
 
 
 def test_broker_backlog_is_the_distance_to_the_latest_offsets(spark):
     progress = {"endOffset": {TOPIC: {"0": 5, "1": 9}}, "latestOffset": {TOPIC: {"0": 8, "1": 9}}}
-    assert BrokerLog(spark, "", partitions=2).backlog(TOPIC, {}, 0, progress) == 3
+    assert BrokerLog(spark, "").backlog(Start(TOPIC, {}, "latest"), progress, None) == 3

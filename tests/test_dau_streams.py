@@ -11,7 +11,7 @@ from footfall.plans.streams import queries
 from footfall.schemas import ACTIVITY_COLUMNS, SEEN_DEVICES
 from footfall.sinks.daily_index import IndexJournal
 from footfall.sinks.offset_store import OffsetStore
-from footfall.sources.catalog import read_topic
+from footfall.sources.catalog import read_table, read_topic
 from footfall.sources.streams import ReplayedLog
 from footfall.storage.table import small_frame
 from footfall.streaming.dau_jobs import BatchCountJob, EmitJob, IndexJob, SeenStateJob
@@ -126,13 +126,46 @@ def test_superseded_and_lapsed_state_is_released(spark, inbox, settings, tmp_pat
     for offset, (mid, hours) in enumerate([("a", 1), ("b", 2), ("c", 3), ("d", 30), ("d", 31)]):
         inbox.add(message(offset, view(mid, hours), hours))
         job.drain(inbox)
-        sizes.append(job.day_sets.size())
+        sizes.append(job.day_sets.dump().count())
 
     assert sizes == [1, 2, 3, 1, 1]
     stored = spark.read.schema("mid string").parquet(str(tmp_path / "sets"), recursiveFileLookup=True)
     assert rows_of(stored.dropna()) == [("d",)]
 
 
+def test_lapsed_members_that_are_still_stored_do_not_count_as_seen(spark, inbox, settings):
+    job = EmitJob(spark, settings())
+    today = [message(n, view(f"m{n}", 30), 30) for n in range(1, 6)]
+    inbox.add(message(0, view("a", 1), 1), *today)
+    job.drain(inbox)
+    for offset in (6, 7):
+        inbox.add(message(offset, view("a", 1), 31))
+        job.drain(inbox)
+    assert rows_of(job.emitted.read().where("mid = 'a'"), "msg_offset") == [(0,), (6,)]
+
+
+@pytest.mark.parametrize("slices", [1, 7])
+def test_day_sets_do_not_depend_on_how_the_log_is_cut(spark, odd_rows, odd_data, settings, slices):
+    log = [row for row in odd_rows["app_log"] if row["topic"] == TOPIC]
+    sets = brute_force.DaySets(odd_rows["seen_devices"])
+    passing = filter(sets.admit, brute_force.openings(log))
+    expected = sorted((row["partition_id"], row["msg_offset"]) for row in passing)
+
+    job = EmitJob(spark, settings())
+    job.day_sets.seed(read_table(spark, odd_data, "seen_devices"))
+    with ReplayedLog(read_topic(spark, odd_data), slices) as source:
+        job.drain(source)
+    assert rows_of(job.emitted.read(), "partition_id", "msg_offset") == expected
+    assert rows_of(job.day_sets.dump()) == sets.dump(max(row["arrived_at"] for row in log))
+
+
+def test_folder_of_one_topic_is_refused_for_another(spark, inbox, settings):
+    inbox.add(message(0, view("a", 1), 1))
+    SeenStateJob(spark, settings()).drain(inbox)
+    with pytest.raises(ValueError, match=f"belongs to a job on topic {TOPIC}"):
+        SeenStateJob(spark, settings(topic="OTHER")).drain(inbox)
+
+
 def test_new_job_takes_over_from_saved_offsets_and_dumped_sets(spark, inbox, settings, tmp_path):
     inbox.add(message(0, view("a", 1), 1))
     old = IndexJob(spark, settings())

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.functions import json_text
+from footfall.functions import json_text, layout
 from footfall.operators import log_audit, records
 from tests import brute_force
 from tests.support import message, rows_of, view
@@ -50,10 +50,18 @@ REASONS = [
 ]
 
 
-def damaged_texts(count: int) -> list[str]:
-    """Good messages with a character or two inserted, replaced or removed."""
+UNUSUAL = (
+    '{"common":{"mid":"\\u006d\\"1","uid":-12.5e3},"page":{"a: 1":[true,null]},"ts":"17","b":0}'
+)
+ROUTINE = (
+    '{"common":{"mid":"m","uid":null},"page":{"page_id":"a","last_page_id":"b","n":10},'
+    '"taps":[{"ts":0},{"x":true}],"ts":1709251200000}'
+)
+
+
+def damaged_texts(count: int, good: str = UNUSUAL) -> list[str]:
+    """Copies of a good message with a character or two inserted, replaced or removed."""
     rng = random.Random(0)
-    good = '{"common":{"mid":"\\u006d\\"1","uid":-12.5e3},"page":{"a: 1":[true,null]},"ts":"17","b":0}'
     texts = []
     for _ in range(count):
         text = good
@@ -81,6 +89,30 @@ def test_damaged_messages_are_judged_as_a_strict_parser_judges_them(log_with):
     assert judged == [(text, brute_force.reason(text)) for text, _ in judged]
 
 
+def test_skipping_routine_messages_loses_no_opening_and_no_reject(log_with):
+    lookalikes = [
+        ROUTINE.replace('"b"', '""'),
+        ROUTINE.replace('"n":10', '"last_page_id":null'),
+        ROUTINE.replace('"n":10', '"last_page_i\\u0064":""'),
+        ROUTINE.replace('"uid"', '"mid"'),
+        ROUTINE.replace('"taps"', '"page"'),
+        ROUTINE.replace('"taps"', '"common"'),
+        ROUTINE.replace('"taps":[{"ts":0},{"x":true}]', '"page":{"x":1}'),
+        ROUTINE.replace('"m"', '"\t"'),
+        ROUTINE + "\n{}",
+    ]
+    texts = [ROUTINE, *lookalikes, *damaged_texts(12_000, ROUTINE), *(text for text, _ in REASONS)]
+    log = log_with(texts)
+    routine = log.where(layout.is_routine(F.col("msg_value")))
+    assert rows_of(routine, "msg_offset")[0] == (0,) and routine.count() > 1000
+
+    parsed = records.parse(log)
+    openings = parsed.where(records.is_valid() & records.opens_session()).drop("reason")
+    assert rows_of(records.openings(log)) == rows_of(openings) != []
+    rejects = [(n, reason) for n, text in enumerate(texts) if (reason := brute_force.reason(text))]
+    assert rows_of(records.rejects(log), "msg_offset", "reason") == rejects
+
+
 def test_fields_keep_their_text_and_other_values_become_their_json(log_with):
     text = '{"common":{"mid":"\\u006d 1 ","uid":12,"ar":true,"ch":["x"],"VC":"v"},"ts":"86399999"}'
     parsed = records.valid_records(log_with([text]))

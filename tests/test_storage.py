@@ -4,12 +4,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from footfall.storage import files
 from footfall.storage.scratch import Scratch, shared_root
 from footfall.storage.snapshots import Snapshots
 from footfall.storage.table import Table, small_frame
-from tests.support import rows_of
+from tests.support import at, rows_of
 
 
 def test_split_values_come_back_as_they_were_written(spark, tmp_path):
@@ -24,6 +25,15 @@ def test_split_values_come_back_as_they_were_written(spark, tmp_path):
     assert rows_of(table.read_days(["007", "008"])) == [("007", 1)]
 
 
+def test_few_rows_are_appended_beside_those_that_spark_wrote(spark, tmp_path):
+    schema = "n bigint, at timestamp"
+    table = Table(spark, f"{tmp_path}/table", schema)
+    table.append_few([{"n": 1, "at": at(0.0000001)}])
+    table.append(small_frame(spark, [{"n": 2, "at": at(2)}], schema))
+    table.append_few([{"n": 3}])
+    assert rows_of(table.read()) == [(1, at(0.0000001)), (2, at(2)), (3, None)]
+
+
 def test_table_without_splits_is_never_overwritten(spark, tmp_path):
     with pytest.raises(ValueError, match="no splits"):
         Table(spark, str(tmp_path), "id bigint").replace_splits(spark.range(1))
@@ -32,12 +42,14 @@ def test_table_without_splits_is_never_overwritten(spark, tmp_path):
 def test_finished_version_is_kept_and_an_unfinished_one_is_redone(spark, tmp_path):
     versions = Snapshots(spark, str(tmp_path), "id bigint")
     versions.write_once(0, spark.range(1))
-    (tmp_path / "version=1").mkdir()
+    with pytest.raises(SparkRuntimeException, match="disk full"):
+        versions.write_once(1, spark.range(1).where("raise_error('disk full') IS NULL"))
 
     assert versions.latest() == 0
+    assert [entry.name for entry in tmp_path.iterdir()] == ["version=0"]
     assert versions.write_once(0, spark.range(5)).count() == 1
-    assert versions.write_once(1, spark.range(5)).count() == 5
-    assert (versions.latest(), versions.latest(up_to=0), versions.latest(up_to=-1)) == (1, 0, None)
+    assert versions.write_once(1, spark.range(5), note={"rows": 5}).count() == 5
+    assert (versions.latest(), versions.note(1)) == (1, {"rows": 5})
 
 
 def test_release_removes_only_what_this_run_wrote(spark, tmp_path):
