@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall import defaults, schemas
 from footfall.jobs import daily_table
 from footfall.jobs.incremental import IncrementalLoad
+from footfall.operators.offsets import offsets_since
 from footfall.operators.search import HIT_FIELDS
 from footfall.plans import all_queries
 from footfall.plans.search.queries import movie_search_job
 from footfall.sinks import daily_index
+from footfall.sinks.offset_store import OffsetStore
 from footfall.sources.archive import write_archive
 from footfall.streaming.day_sets import DaySets
 
@@ -54,6 +56,13 @@ def add_commands(commands) -> None:
     dump.add_argument("--day-sets", required=True, metavar="FOLDER")
     dump.add_argument("--output", required=True, metavar="TABLE")
 
+    rewind = add("rewind", _rewind)
+    rewind.add_argument("--log", required=True, metavar="TABLE")
+    rewind.add_argument("--topic", default=defaults.TOPIC)
+    rewind.add_argument("--group", default=defaults.GROUP)
+    rewind.add_argument("--offset-store", required=True, metavar="TABLE")
+    rewind.add_argument("--to", required=True, type=date.fromisoformat, metavar="DATE")
+
     search = add("search", _search)
     search.add_argument("--data", required=True, metavar="FOLDER")
     search.add_argument("--output", required=True, metavar="TABLE", help="takes the submissions")
@@ -110,6 +119,12 @@ def _dump_day_sets(spark: SparkSession, args: Namespace) -> None:
     DaySets(spark, args.day_sets).dump().write.parquet(args.output)
 
 
+def _rewind(spark: SparkSession, args: Namespace) -> None:
+    """Set a group's offsets so that a new job reads the log again from an arrival date."""
+    starts = offsets_since(_messages(spark, args), args.to).select("partition_id", "from_offset")
+    OffsetStore(spark, args.offset_store).save(args.topic, args.group, dict(starts.collect()))
+
+
 def _search(spark: SparkSession, args: Namespace) -> None:
     """Show a page of the movies that match a phrase, then append the submissions."""
     page = (args.phrase, args.order == "asc", args.skip, args.size, args.fields)

@@ -7,6 +7,7 @@ from footfall.defaults import ZONE
 
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
+DAY_SECONDS = DAY_MS // 1000
 
 
 def _wall_clock_ms(epoch_ms: Column, zone: str) -> Column:
@@ -50,6 +51,12 @@ def calendar_day(text: Column) -> Column:
     return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
+def expand_day(text: Column) -> Column:
+    """The date that ``text`` spells as exactly yyyyMMdd, else null."""
+    dashed = F.regexp_replace(text, r"\A([0-9]{4})([0-9]{2})([0-9]{2})\z", "$1-$2-$3")
+    return F.when(F.length(text) == 8, calendar_day(dashed))
+
+
 def interval_start(instant: Column, seconds: int) -> Column:
     """The start of the epoch-aligned interval of ``seconds`` that holds a timestamp."""
     elapsed = F.unix_seconds(instant)

@@ -5,12 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.defaults import ZONE
 from footfall.functions import clock
 from footfall.operators.records import account
 from footfall.schemas import DEVICE_DAY, POSITION
 
 WAIT_HOURS = (0, 1, 6, 24, 72, 168)
 
+# No record arrives before it is made, and a device that is offline gives up on it after a week.
+CLOCK_AHEAD_HOURS = 1
+CLOCK_BEHIND_HOURS = 7 * 24
+
 
 def daily_totals(openings: DataFrame) -> DataFrame:
     """Per day: openings, devices, signed-in accounts and the devices that never signed in."""
@@ -95,3 +100,32 @@ def lateness_tradeoff(openings: DataFrame, wait_hours: Sequence[int] = WAIT_HOUR
         .withColumn("completeness", F.col("counted") / F.col("devices"))
         .drop("devices")
     )
+
+
+def clock_repair(openings: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Daily devices as their clocks tell, and with wrong clocks replaced by the time of arrival.
+
+    A clock is wrong if it dates an opening more than ``CLOCK_AHEAD_HOURS`` after its arrival or
+    more than ``CLOCK_BEHIND_HOURS`` before it. The repair moves device-days to another day:
+    ``gained`` and ``lost`` count those that a day has only after it and only before it.
+    """
+    delay = F.unix_millis("arrived_at") - F.col("ts")
+    is_right = delay.between(-CLOCK_AHEAD_HOURS * clock.HOUR_MS, CLOCK_BEHIND_HOURS * clock.HOUR_MS)
+    repaired_day = F.when(is_right, F.col("dt")).otherwise(clock.day_text(clock.arrival_day(zone)))
+    readings = F.array(
+        F.struct("dt", F.lit(False).alias("repaired")),
+        F.struct(repaired_day.alias("dt"), F.lit(True).alias("repaired")),
+    )
+    before, after = F.col("before"), F.col("after")
+    return (
+        openings.select("mid", F.inline(readings))
+        .groupBy(*DEVICE_DAY)
+        .agg(F.bool_or(~F.col("repaired")).alias("before"), F.bool_or("repaired").alias("after"))
+        .groupBy("dt")
+        .agg(
+            F.count_if(before).alias("reported_devices"),
+            F.count_if(after).alias("repaired_devices"),
+            F.count_if(after & ~before).alias("gained"),
+            F.count_if(before & ~after).alias("lost"),
+        )
+    )

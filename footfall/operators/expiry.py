@@ -9,6 +9,9 @@ between two arrivals of one *period*, an interval as long as the time to live, s
 last arrival of each period decide everything and only those are ordered.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from footfall.schemas import ACTIVITY_COLUMNS, ARRIVAL_ORDER, DEVICE_DAY
 from footfall.storage.scratch import materialize
 
 MEMBER = ("dt", "lifetime", "mid")
+TTL_HOURS = (6, 24, 72)
 
 
 def _period(ttl_seconds: int) -> Column:
@@ -92,3 +96,30 @@ def set_lifetimes(openings: DataFrame, ttl_seconds: int = SET_TTL_SECONDS) -> Da
             F.count_distinct("mid").alias("members"),
         )
     )
+
+
+def expiry_tradeoff(openings: DataFrame, ttl_hours: Sequence[int] = TTL_HOURS) -> DataFrame:
+    """For each time to live: the lifetimes that sets have, and the device-days that pass again.
+
+    A short one keeps little state, but lets a set lapse before the day's late records are in.
+    """
+    needed = materialize(openings.select(*DEVICE_DAY, *ARRIVAL_ORDER), "openings")
+
+    def members(hours: int) -> DataFrame:
+        seconds = hours * 3600
+        numbered = with_lifetime(needed, _numbered_periods(needed, seconds), seconds)
+        return numbered.select(F.lit(hours).alias("ttl_hours"), *MEMBER)
+
+    passes = F.col("passes")
+    return (
+        reduce(lambda some, more: some.unionByName(more), map(members, ttl_hours))
+        .groupBy("ttl_hours", *DEVICE_DAY)
+        .agg(F.count_distinct("lifetime").alias("passes"), F.max("lifetime").alias("lifetime"))
+        .groupBy("ttl_hours", "dt")
+        .agg(
+            F.max("lifetime").alias("lifetimes"),
+            F.count("*").alias("devices"),
+            F.sum(passes).alias("passed"),
+            F.count_if(passes > 1).alias("counted_again"),
+        )
+    )

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.defaults import SET_TTL_SECONDS
 from footfall.functions import clock
 from footfall.operators.dedup import first_per, last_per
 from footfall.operators.skew import lookup
 from footfall.schemas import ACTIVITY_COLUMNS, ARRIVAL_ORDER, DEVICE_DAY, DOCUMENT_KEY
+from footfall.storage.scratch import materialize
 
 DOCUMENT_COLUMNS = ("index_day", *ACTIVITY_COLUMNS)
 
@@ -109,3 +111,20 @@ def reconcile(seen: DataFrame, writes: DataFrame) -> DataFrame:
     )
     problem = F.when(F.bool_and("marked"), "not_written").when(~F.bool_or("marked"), "not_marked")
     return sides.groupBy(*DEVICE_DAY).agg(problem.alias("problem")).dropna(subset="problem")
+
+
+def rebuild_day_sets(writes: DataFrame, ttl_seconds: int = SET_TTL_SECONDS) -> DataFrame:
+    """The (dt, mid, expires_at) of day sets that stand in for lost ones, from what was indexed.
+
+    The indexes must be named by the UTC day of writing. That day is all they tell of an arrival,
+    so a set expires as if its last write came at midnight, and is kept unless it had lapsed when
+    the last index began.
+    """
+    index_day = clock.expand_day(F.col("index_day"))
+    written_on = F.unix_date(index_day).cast("bigint") * clock.DAY_SECONDS
+    days = materialize(writes.groupBy("dt").agg(F.max(written_on).alias("written_on")), "days")
+    (now,) = days.agg(F.max("written_on")).first()
+    expiry = F.col("written_on") + clock.DAY_SECONDS + ttl_seconds
+    standing = days.where(expiry > F.lit(now)).select("dt", F.timestamp_seconds(expiry))
+    members = lookup(writes, standing.toDF("dt", "expires_at"), ["dt"], spread_by=["write_id"])
+    return members.select(*DEVICE_DAY, "expires_at").distinct()

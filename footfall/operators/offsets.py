@@ -4,6 +4,8 @@ A stored offset is the next one to read, so a range runs from ``from_offset`` up
 including, ``until_offset``.
 """
 
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -193,6 +195,33 @@ def rewinds(log: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def offsets_since(log: DataFrame, day: date) -> DataFrame:
+    """Per partition, as ``from_offset``, the lowest that arrived on a UTC ``day`` or later."""
+    since = log.where(F.col("arrived_at") >= datetime.combine(day, time(), UTC))
+    return partition_bounds(since).drop("until_offset")
+
+
+def replay_points(log: DataFrame) -> DataFrame:
+    """Per partition and UTC arrival day: the offset to rewind to in order to read the day again.
+
+    ``start_offset`` is the lowest offset that arrived on that day or later, and
+    ``replayed_records`` is how much a consumer reads from there to the end of the log.
+    """
+    from_then_on = Window.partitionBy(*PARTITION).orderBy(F.desc("day"))
+    points = (
+        log.groupBy(*PARTITION, clock.arrival_day().alias("day"))
+        .agg(F.min("msg_offset").alias("msg_offset"))
+        .withColumn("msg_offset", F.min("msg_offset").over(from_then_on))
+    )
+    points = materialize(points, "replay-points")
+    return points.join(log_tails(log, points), list(POSITION)).select(
+        *PARTITION,
+        clock.day_text(F.col("day")).alias("arrival_day"),
+        F.col("msg_offset").alias("start_offset"),
+        F.col("tail_records").alias("replayed_records"),
+    )
+
+
 def lost_device_days(openings: DataFrame, stored: DataFrame, written: DataFrame) -> DataFrame:
     """The device-days not yet ``written`` whose openings a start at ``stored`` would all skip."""
     once = openings.select(*POSITION, *DEVICE_DAY, "ts").distinct()

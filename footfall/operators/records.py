@@ -3,6 +3,8 @@
 Everything here works row by row, on tables and on streams alike.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,19 +24,21 @@ class InvalidRecordError(ValueError):
         self.reason = reason
 
 
-def parse(messages: DataFrame, zone: str = ZONE, openings_only: bool = False) -> DataFrame:
+def parse(
+    messages: DataFrame, zone: str = ZONE, openings_only: bool = False, also: Sequence[str] = ()
+) -> DataFrame:
     """Add the typed fields of ``msg_value``, with its event day and hour in ``zone``.
 
     ``reason`` is null for a valid record. Otherwise it is the first that applies of ``empty``,
     ``not_object``, ``bad_ts``, ``no_mid`` and ``bad_page``, and the fields mean nothing.
+    ``also`` names further top-level fields to add, as text.
 
     A caller that looks only at openings and rejects can say so with ``openings_only``. Other
     valid records may then come back unparsed: without a page, and with null in every field.
     """
-    text, envelope = F.col("msg_value"), F.col("_envelope")
+    text, envelope, ts = F.col("msg_value"), F.col("_envelope"), F.col("ts")
     fields = json_text.content(envelope)
     common, page = fields["common"], fields["page"]
-    ts = F.col("ts")
 
     sealed, has_mid = json_text.is_sealed(envelope), common["mid"].isNotNull()
     valid = sealed & ~json_text.has_flaw(envelope) & has_mid & ts.isNotNull()
@@ -45,10 +49,12 @@ def parse(messages: DataFrame, zone: str = ZONE, openings_only: bool = False) ->
         .when(~has_mid, "no_mid")
         .otherwise("bad_page")
     )
-    parsed = json_text.parse_envelope(text, MESSAGE_FIELDS)
+    schema = ", ".join([MESSAGE_FIELDS, *(f"`{name}` string" for name in also)])
+    parsed = json_text.parse_envelope(text, schema)
     if openings_only:
         parsed = F.when(~layout.is_routine(text), parsed)
         valid |= envelope.isNull() & text.isNotNull()
+
     # As a plain column, the parse would be copied into every filter on one of its fields.
     # Filters do not pass a generator, so exploding a list of one parses each message once.
     parsed_once = F.explode(F.array(parsed))
@@ -65,6 +71,7 @@ def parse(messages: DataFrame, zone: str = ZONE, openings_only: bool = False) ->
             ts,
             clock.day_text(clock.day_of(ts, zone)).alias("dt"),
             clock.hour_text(clock.hour_of(ts, zone)).alias("hr"),
+            *(fields[name].alias(name) for name in also),
         )
     )
 
@@ -84,9 +91,9 @@ def account() -> Column:
     return F.nullif("uid", F.lit(""))
 
 
-def valid_records(messages: DataFrame, zone: str = ZONE) -> DataFrame:
+def valid_records(messages: DataFrame, zone: str = ZONE, also: Sequence[str] = ()) -> DataFrame:
     """The usable records among ``messages``. Repeated rows stay repeated."""
-    return parse(messages, zone).where(is_valid()).drop("reason")
+    return parse(messages, zone, also=also).where(is_valid()).drop("reason")
 
 
 def openings(messages: DataFrame, zone: str = ZONE) -> DataFrame:

@@ -23,6 +23,10 @@ def _hit_order(ascending: Column | bool) -> list[Column]:
     return [F.when(F.lit(ascending), score).otherwise(-score).asc_nulls_last(), F.asc("doc_id")]
 
 
+def _distinct_terms(text: str) -> Column:
+    return F.sort_array(F.array_distinct(terms(F.col(text))))
+
+
 def match(documents: DataFrame, phrase: str) -> DataFrame:
     """The matching documents, with the number of ``matched_terms``."""
     matched = documents.withColumn("matched_terms", shared_terms(F.col("name"), F.lit(phrase)))
@@ -91,7 +95,7 @@ def _with_search_id(requests: DataFrame) -> DataFrame:
     size = F.coalesce("page_size", F.lit(PAGE_SIZE))
     asked = requests.where((skip >= 0) & (size > 0) & F.col("query_text").isNotNull()).select(
         "request_id",
-        F.sort_array(F.array_distinct(terms(F.col("query_text")))).alias("terms"),
+        _distinct_terms("query_text").alias("terms"),
         F.col("sort_order").eqNullSafe("asc").alias("ascending"),
         skip.alias("skip"),
         (skip + size).alias("depth"),
@@ -112,7 +116,7 @@ def _pages(searches: DataFrame, documents: DataFrame) -> DataFrame:
     asked = searches.withColumn("term", F.explode("terms")).drop("terms")
 
     wanted = asked.groupBy("term", "ascending").agg(F.max("depth").alias("wanted"))
-    term = F.explode(F.array_distinct(terms(F.col("name")))).alias("term")
+    term = F.explode(_distinct_terms("name")).alias("term")
     listed = lookup(documents.select("doc_id", "score", term), wanted, ["term"], ["doc_id"])
 
     # Places are joined in tiers that double in size, so that one deep search does not make the
@@ -150,3 +154,19 @@ def answer_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
     pages = materialize(_pages(searches, documents), "pages")
     answers = lookup(asked.select("request_id", "search_id"), pages, ["search_id"], ["request_id"])
     return answers.select("request_id", "hit", *HIT_FIELDS)
+
+
+def unanswered_phrases(requests: DataFrame, documents: DataFrame) -> DataFrame:
+    """The phrases that match no document, with the ``requests`` for each.
+
+    A phrase is a text's distinct terms in alphabetical order; it is empty for a text without any.
+    """
+    phrase = F.coalesce(F.array_join(_distinct_terms("query_text"), " "), F.lit(""))
+    phrases = requests.groupBy(phrase.alias("phrase")).agg(
+        F.min("request_id").alias("phrase_id"), F.count("*").alias("requests")
+    )
+    phrases = materialize(phrases, "phrases")
+    asked = phrases.select("phrase_id", F.explode(F.split("phrase", " ")).alias("term"))
+    known = documents.select(F.explode(terms(F.col("name"))).alias("term")).distinct()
+    answered = lookup(asked, materialize(known, "terms"), ["term"], ["phrase_id"], "left_semi")
+    return phrases.join(answered, "phrase_id", "left_anti").drop("phrase_id")

@@ -1,4 +1,6 @@
-"""Page views, the sessions they form and the paths that visitors take."""
+"""Page views, the sessions they form, the paths that visitors take and the errors they meet."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,9 +8,10 @@ from pyspark.sql import functions as F
 from footfall.operators.dedup import first_per
 from footfall.operators.ordering import split_into_runs
 from footfall.operators.records import opens_session
-from footfall.schemas import EVENT_ORDER
+from footfall.schemas import DEVICE_DAY, EVENT_ORDER
 
 IDLE_MINUTES = 30
+CHECKOUT_STEPS = ("product", "cart", "checkout", "payment", "receipt")
 
 
 def _distinct_views(valid_records: DataFrame, *columns: Column | str) -> DataFrame:
@@ -52,3 +55,43 @@ def transitions(valid_records: DataFrame) -> DataFrame:
     )
     leaving = F.sum("views").over(Window.partitionBy("dt", "from_page"))
     return moves.withColumn("share", F.col("views") / leaving)
+
+
+def funnel(valid_records: DataFrame, steps: Sequence[str] = CHECKOUT_STEPS) -> DataFrame:
+    """Per day and step: the devices that viewed its page and those of all earlier steps.
+
+    Only days with a view of any step appear. ``kept`` is the share of the step before's devices.
+    """
+    step = F.array_position(F.lit(list(steps)), F.col("page_id"))
+    reached = [F.col("viewed").bitwiseAND(2**n - 1) == 2**n - 1 for n in range(1, len(steps) + 1)]
+    days = (
+        valid_records.where(step > 0)
+        .groupBy(*DEVICE_DAY)
+        .agg(F.bit_or(F.pow(2, step - 1).cast("bigint")).alias("viewed"))
+        .groupBy("dt")
+        .agg(F.array(*map(F.count_if, reached)).alias("counts"))
+    )
+    place = F.col("place")
+    return days.select("*", F.posexplode("counts").alias("place", "devices")).select(
+        "dt",
+        (place + 1).alias("step"),
+        F.get(F.lit(list(steps)), place).alias("page_id"),
+        "devices",
+        F.try_divide("devices", F.get("counts", place - 1)).alias("kept"),
+    )
+
+
+def error_rates(valid_records: DataFrame) -> DataFrame:
+    """Per day and app version: its devices, those that reported an ``err``, and their reports."""
+    report = F.when(F.col("err").isNotNull(), F.struct("partition_id", "msg_offset"))
+    return (
+        valid_records.groupBy("dt", "vc", "mid")
+        .agg(F.count_distinct(report).alias("reports"))
+        .groupBy("dt", "vc")
+        .agg(
+            F.count("*").alias("devices"),
+            F.count_if(F.col("reports") > 0).alias("failing_devices"),
+            F.sum("reports").alias("reports"),
+        )
+        .withColumn("error_free_share", 1 - F.col("failing_devices") / F.col("devices"))
+    )

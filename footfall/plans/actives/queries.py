@@ -78,3 +78,13 @@ def dau_lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_active_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily active people: devices that share personal accounts count as one."""
     return identity.active_people(_openings(spark, data_dir))
+
+
+def dau_clock_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's devices before and after openings with a wrong clock are dated by arrival."""
+    return activity.clock_repair(_openings(spark, data_dir))
+
+
+def dau_expiry_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a day's devices each expiry time would count twice, to choose one."""
+    return expiry.expiry_tradeoff(_openings(spark, data_dir))

@@ -61,3 +61,8 @@ def index_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def seen_index_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device-days on which the day sets and the indexes disagree."""
     return indexing.reconcile(read_table(spark, data_dir, "seen_devices"), _writes(spark, data_dir))
+
+
+def seen_set_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day sets for a job that lost its own, so that it does not index a device-day again."""
+    return indexing.rebuild_day_sets(_writes(spark, data_dir))

@@ -63,3 +63,8 @@ def skipped_device_days(spark: SparkSession, data_dir: str) -> DataFrame:
         _job_offsets(spark, data_dir),
         read_table(spark, data_dir, "index_writes"),
     )
+
+
+def offset_replay_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offset to rewind each partition to in order to process the log again from some day."""
+    return offsets.replay_points(read_table(spark, data_dir, "app_log"))

@@ -65,3 +65,9 @@ def movie_search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page of hits for every stored search request."""
     requests = read_table(spark, data_dir, "search_requests")
     return search.answer_requests(requests, _movies(spark, data_dir))
+
+
+def movie_search_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The searched phrases that find no movie, and how often each was asked."""
+    requests = read_table(spark, data_dir, "search_requests")
+    return search.unanswered_phrases(requests, _movies(spark, data_dir))

@@ -14,3 +14,13 @@ def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: where sessions start and how visitors move from page to page."""
     return visits.transitions(records.valid_records(read_topic(spark, data_dir)))
+
+
+def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: how many devices get from a product page through each step to a receipt."""
+    return visits.funnel(records.valid_records(read_topic(spark, data_dir)))
+
+
+def app_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and app version: the share of devices that reported no error."""
+    return visits.error_rates(records.valid_records(read_topic(spark, data_dir), also=["err"]))

@@ -20,7 +20,8 @@ from tests.support import write_parquet, write_tables
 def spark():
     session = build_session(
         "footfall-tests",
-        master="local[*]",
+        # As on a cluster, a task that fails is tried again.
+        master="local[*,2]",
         conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

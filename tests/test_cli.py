@@ -1,8 +1,11 @@
 """The command line, end to end."""
 
+from pathlib import Path
+
 import pytest
 
 from footfall.cli import build_parser, main
+from footfall.plans import all_queries
 from footfall.schemas import APP_LOG
 from tests.support import message, rows_of, view, write_parquet
 
@@ -38,6 +41,14 @@ def test_batch_jobs_take_topic_and_zone(spark, log, tmp_path, command):
     assert stored(spark, f"{tmp_path}/out/devices") == [("2024-03-01", "a"), ("2024-03-02", "a")]
 
 
+def test_rewound_group_reads_the_log_again_in_a_new_job(spark, log, tmp_path):
+    options = f"--topic T --offset-store {tmp_path}/offsets"
+    run(f"stream offsets {options} --log-folder {log} --folder {tmp_path}/old --reset earliest --drain")
+    run(f"rewind {options} --log {log} --to 2024-03-01")
+    run(f"stream landing {options} --log-folder {log} --folder {tmp_path}/new --drain")
+    assert stored(spark, f"{tmp_path}/new/landed") == [("2024-03-01", "a")] * 2
+
+
 def test_archive_and_replay(spark, log, tmp_path):
     run(f"archive --log {log} --topic T --output {tmp_path}/archive")
     run(f"replay-archive --archive {tmp_path}/archive --output {tmp_path}/out")
@@ -80,3 +91,8 @@ def test_query_saves_its_result(spark, odd_data, tmp_path):
 def test_wrong_usage_is_refused(command):
     with pytest.raises(SystemExit):
         build_parser().parse_args(command.split())
+
+
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "docs/queries.md").read_text("utf-8")
+    assert [name for name in all_queries() if f"| `{name}`" not in listed] == []

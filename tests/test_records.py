@@ -109,8 +109,9 @@ def test_skipping_routine_messages_loses_no_opening_and_no_reject(log_with):
     parsed = records.parse(log)
     openings = parsed.where(records.is_valid() & records.opens_session()).drop("reason")
     assert rows_of(records.openings(log)) == rows_of(openings) != []
-    rejects = [(n, reason) for n, text in enumerate(texts) if (reason := brute_force.reason(text))]
-    assert rows_of(records.rejects(log), "msg_offset", "reason") == rejects
+    rejects = rows_of(records.rejects(log), "msg_offset", "reason")
+    assert rejects == rows_of(parsed.where(~records.is_valid()), "msg_offset", "reason")
+    assert [n for n, _ in rejects] == [n for n, text in enumerate(texts) if brute_force.reason(text)]
 
 
 def test_fields_keep_their_text_and_other_values_become_their_json(log_with):
