@@ -111,7 +111,8 @@ def _replay_archive(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Store the current documents of the index job's journal as a plain table."""
-    daily_index.compact(daily_index.IndexJournal(spark, args.journal).writes(args.days), args.output)
+    journal = daily_index.IndexJournal(spark, args.journal)
+    daily_index.compact(journal.writes(args.days), args.output)
 
 
 def _dump_day_sets(spark: SparkSession, args: Namespace) -> None:

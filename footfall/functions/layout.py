@@ -1,7 +1,7 @@
 """Recognising routine messages without parsing them.
 
 Two messages in three are valid, open no session and are laid out exactly as the app writes them.
-Matching that layout costs a fifth of a JSON parse (see Palkar et al., "Filter Before You Parse",
+Matching that layout costs a quarter of a JSON parse (see Palkar et al., "Filter Before You Parse",
 VLDB 2018). Every other text goes to the parser, so a change of layout costs only time.
 """
 

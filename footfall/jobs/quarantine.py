@@ -16,7 +16,7 @@ from footfall.storage.table import Table
 def screened(messages: DataFrame, quarantine: Table, zone: str) -> Iterator[DataFrame]:
     """Store the distinct rejects, replacing the splits they fall in, and yield the openings."""
     valid = records.is_valid()
-    parsed = records.parse(messages, zone, openings_only=True)
+    parsed = records.parse(records.without_routine(messages), zone)
     needed = parsed.where(~valid | records.opens_session())
     with cached(records.without_valid_text(needed)) as kept:
         quarantine.replace_splits(kept.where(~valid).select(*quarantine.columns).distinct())
@@ -27,6 +27,7 @@ def openings_of(
     messages: DataFrame, quarantine: str, zone: str
 ) -> AbstractContextManager[DataFrame]:
     """``screened`` for log rows. Rejects are split by the UTC ``arrival_day``, which is added."""
-    table = Table(messages.sparkSession, quarantine, f"{REJECT}, arrival_day string", ("arrival_day",))
+    schema = f"{REJECT}, arrival_day string"
+    table = Table(messages.sparkSession, quarantine, schema, split_by=("arrival_day",))
     dated = messages.drop("msg_key").withColumn("arrival_day", clock.day_text(clock.arrival_day()))
     return screened(dated, table, zone)

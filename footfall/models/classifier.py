@@ -38,9 +38,8 @@ def fit(
     )
     stages, inputs = [], list(numbers)
     if categories:
-        stages.append(
-            FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=_CATEGORY_SLOTS)
-        )
+        hasher = FeatureHasher(inputCols=list(categories), outputCol="hashed")
+        stages.append(hasher.setNumFeatures(_CATEGORY_SLOTS))
         inputs.append("hashed")
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
     stages.append(LogisticRegression(weightCol="weight", regParam=shrinkage, family="binomial"))

@@ -55,7 +55,9 @@ def assign_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 def describe_segments(assigned: DataFrame) -> DataFrame:
     """Each segment's number of devices and their mean profile."""
     mean = F.array(*(F.avg(F.col("profile")[n]) for n in range(DAY_PARTS)))
-    return assigned.groupBy("segment").agg(F.count("*").alias("devices"), mean.alias("mean_profile"))
+    return assigned.groupBy("segment").agg(
+        F.count("*").alias("devices"), mean.alias("mean_profile")
+    )
 
 
 def with_distance(assigned: DataFrame, described: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ def _with_anchor(logins: DataFrame) -> DataFrame:
 
 def _with_group(devices: DataFrame, anchored_logins: DataFrame) -> DataFrame:
     groups = connected_components(anchored_logins.select("mid", "anchor")).toDF("mid", "group_mid")
-    return devices.join(groups, "mid", "left").withColumn("group_mid", F.coalesce("group_mid", "mid"))
+    labelled = devices.join(groups, "mid", "left")
+    return labelled.withColumn("group_mid", F.coalesce("group_mid", "mid"))
 
 
 def identity_groups(sightings: DataFrame) -> DataFrame:

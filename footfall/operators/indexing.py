@@ -72,7 +72,8 @@ def bulk_report(writes: DataFrame) -> DataFrame:
 
 def reroute_by_event_day(writes: DataFrame) -> DataFrame:
     """Every device-day ever written, once and under its own day, with where it used to be."""
-    journal = writes.select(*ACTIVITY_COLUMNS, "write_id", F.col("index_day").alias("old_index_day"))
+    old_index_day = F.col("index_day").alias("old_index_day")
+    journal = writes.select(*ACTIVITY_COLUMNS, "write_id", old_index_day)
     old_indexes = F.count_distinct("old_index_day")
     firsts = first_per(journal, DEVICE_DAY, ["ts", "write_id"], old_indexes=old_indexes)
     return under_event_day(firsts.drop("write_id"))

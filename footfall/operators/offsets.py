@@ -6,7 +6,7 @@ including, ``until_offset``.
 
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footfall.defaults import BATCH_SECONDS
@@ -127,11 +127,12 @@ def log_tails(log: DataFrame, marks: DataFrame) -> DataFrame:
     points = _cells(log, marks).unionByName(marks, allowMissingColumns=True)
     points = materialize(points, "cells").withColumn("_block", block_of("msg_offset"))
 
-    def after_this(window) -> tuple[Column, Column]:
+    def after_this(window: WindowSpec) -> tuple[Column, Column]:
         frame = window.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum("_count").over(frame), F.lit(0)), F.min("arrived_at").over(frame)
 
-    later_count, later_arrival = after_this(Window.partitionBy(*PARTITION).orderBy(F.desc("_block")))
+    blocks_from_end = Window.partitionBy(*PARTITION).orderBy(F.desc("_block"))
+    later_count, later_arrival = after_this(blocks_from_end)
     marked_blocks = (
         points.groupBy(*block)
         .agg(

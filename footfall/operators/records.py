@@ -25,7 +25,7 @@ class InvalidRecordError(ValueError):
 
 
 def parse(
-    messages: DataFrame, zone: str = ZONE, openings_only: bool = False, also: Sequence[str] = ()
+    messages: DataFrame, zone: str = ZONE, skip_routine: bool = False, also: Sequence[str] = ()
 ) -> DataFrame:
     """Add the typed fields of ``msg_value``, with its event day and hour in ``zone``.
 
@@ -33,8 +33,8 @@ def parse(
     ``not_object``, ``bad_ts``, ``no_mid`` and ``bad_page``, and the fields mean nothing.
     ``also`` names further top-level fields to add, as text.
 
-    A caller that looks only at openings and rejects can say so with ``openings_only``. Other
-    valid records may then come back unparsed: without a page, and with null in every field.
+    With ``skip_routine``, messages that are plainly valid and no opening are not parsed. They
+    come back without a page and with null in every field, for callers that only count them.
     """
     text, envelope, ts = F.col("msg_value"), F.col("_envelope"), F.col("ts")
     fields = json_text.content(envelope)
@@ -51,7 +51,7 @@ def parse(
     )
     schema = ", ".join([MESSAGE_FIELDS, *(f"`{name}` string" for name in also)])
     parsed = json_text.parse_envelope(text, schema)
-    if openings_only:
+    if skip_routine:
         parsed = F.when(~layout.is_routine(text), parsed)
         valid |= envelope.isNull() & text.isNotNull()
 
@@ -91,6 +91,11 @@ def account() -> Column:
     return F.nullif("uid", F.lit(""))
 
 
+def without_routine(messages: DataFrame) -> DataFrame:
+    """Leave out most messages that are neither an opening nor a reject, without parsing any."""
+    return messages.where(~layout.is_routine(F.col("msg_value")).eqNullSafe(True))
+
+
 def valid_records(messages: DataFrame, zone: str = ZONE, also: Sequence[str] = ()) -> DataFrame:
     """The usable records among ``messages``. Repeated rows stay repeated."""
     return parse(messages, zone, also=also).where(is_valid()).drop("reason")
@@ -98,14 +103,12 @@ def valid_records(messages: DataFrame, zone: str = ZONE, also: Sequence[str] = (
 
 def openings(messages: DataFrame, zone: str = ZONE) -> DataFrame:
     """The records that open a session. Repeated rows stay repeated."""
-    parsed = parse(messages, zone, openings_only=True)
-    return parsed.where(is_valid() & opens_session()).drop("reason")
+    return valid_records(without_routine(messages), zone).where(opens_session())
 
 
 def rejects(messages: DataFrame) -> DataFrame:
     """The messages that cannot be used, each with its ``reason``. Repeated rows stay repeated."""
-    parsed = parse(messages, openings_only=True)
-    return parsed.where(~is_valid()).select(*messages.columns, "reason")
+    return parse(without_routine(messages)).where(~is_valid()).select(*messages.columns, "reason")
 
 
 def without_valid_text(parsed: DataFrame) -> DataFrame:

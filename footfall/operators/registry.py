@@ -54,4 +54,6 @@ def combine(entries: DataFrame, others: DataFrame) -> DataFrame:
 def profiles(entries: DataFrame) -> DataFrame:
     """Entries without their bookkeeping."""
     active_days = F.array_size("days").cast("bigint").alias("active_days")
-    return entries.select("mid", "first_ts", "last_ts", active_days, "first_ch", "last_vc", "last_uid")
+    return entries.select(
+        "mid", "first_ts", "last_ts", active_days, "first_ch", "last_vc", "last_uid"
+    )

@@ -51,13 +51,17 @@ def page_of_hits(
     return numbered.where(F.col("hit") > skip).select("hit", *fields)
 
 
+def _numbered_hits(documents: DataFrame, phrase: str, ascending: bool) -> tuple[DataFrame, int]:
+    # Sorting samples its input first, which would search the names a second time.
+    hits = materialize(match(documents, phrase).select(*HIT_FIELDS), "hits")
+    return number_rows(hits, _hit_order(ascending), "hit")
+
+
 def all_pages(
     documents: DataFrame, phrase: str, ascending: bool = False, size: int = PAGE_SIZE
 ) -> DataFrame:
     """Every hit with its place, its page and the number of hits."""
-    hits, total = number_rows(
-        match(documents, phrase).select(*HIT_FIELDS), _hit_order(ascending), "hit"
-    )
+    hits, total = _numbered_hits(documents, phrase, ascending)
     page_no = F.ceil(F.col("hit") / size).alias("page_no")
     return hits.select("hit", page_no, F.lit(total).cast("bigint").alias("total_hits"), *HIT_FIELDS)
 
@@ -69,7 +73,7 @@ def highlighted_hits(
     tags: tuple[str, str] = HIGHLIGHT_TAGS,
 ) -> DataFrame:
     """Every hit with its place, and its name with ``tags`` around the matching words."""
-    hits, _ = number_rows(match(documents, phrase).select(*HIT_FIELDS), _hit_order(ascending), "hit")
+    hits, _ = _numbered_hits(documents, phrase, ascending)
     return hits.withColumn("highlighted", highlight(F.col("name"), F.lit(phrase), tags))
 
 

@@ -38,7 +38,7 @@ def build(pairs: DataFrame) -> DataFrame:
 
 
 def probe(seen_filter: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each distinct (dt, mid) with ``maybe_seen``, which is never false for a pair in the filter."""
+    """Each distinct (dt, mid) with ``maybe_seen``, never false for a pair in the filter."""
     header = seen_filter.select("words").first()
     all_set = F.col("bits").bitwiseAND(_mask()).eqNullSafe(_mask())
     return (

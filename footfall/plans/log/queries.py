@@ -16,7 +16,8 @@ log = logging.getLogger(__name__)
 
 def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message as a typed row with its event day and hour."""
-    return records.valid_records(read_topic(spark, data_dir)).select(StructType.fromDDL(RECORD).names)
+    columns = StructType.fromDDL(RECORD).names
+    return records.valid_records(read_topic(spark, data_dir)).select(columns)
 
 
 def session_openings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def device_usage_segments(
 ) -> DataFrame:
     """Cluster devices by when in the day they first open the app, and store the segments."""
     profiles = segments.usage_profiles(read_table(spark, data_dir, "index_writes"))
-    assigned = segments.assign_segments(materialize(profiles, "profiles"))
+    assigned = materialize(segments.assign_segments(materialize(profiles, "profiles")), "segments")
     table = Table(spark, output or new_folder(spark, "segments"), segments.SEGMENT)
     table.create(segments.describe_segments(assigned))
     return segments.with_distance(assigned, table.read())

@@ -41,10 +41,13 @@ def movie_append(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def movie_match(spark: SparkSession, data_dir: str, phrase: str = SEARCH_PHRASE) -> DataFrame:
     """Every movie whose name holds a term of the phrase, and how many of them."""
-    return search.match(_movies(spark, data_dir), phrase).select(*search.HIT_FIELDS, "matched_terms")
+    matches = search.match(_movies(spark, data_dir), phrase)
+    return matches.select(*search.HIT_FIELDS, "matched_terms")
 
 
-def movie_search_pages(spark: SparkSession, data_dir: str, phrase: str = SEARCH_PHRASE) -> DataFrame:
+def movie_search_pages(
+    spark: SparkSession, data_dir: str, phrase: str = SEARCH_PHRASE
+) -> DataFrame:
     """All hits of the phrase, best score first, with their page numbers."""
     return search.all_pages(_movies(spark, data_dir), phrase)
 

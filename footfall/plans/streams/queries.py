@@ -31,7 +31,9 @@ def _whole_log(spark: SparkSession, output: str | None, **settings) -> StreamSet
     return StreamSettings(output or new_folder(spark, "stream"), reset="earliest", **settings)
 
 
-def _with_store(spark: SparkSession, data_dir: str, output: str | None, **settings) -> StreamSettings:
+def _with_store(
+    spark: SparkSession, data_dir: str, output: str | None, **settings
+) -> StreamSettings:
     """Settings whose offset store starts as a copy of the data folder's, which stays untouched."""
     folder = output or new_folder(spark, "stream")
     store = f"{folder}/offset_store"
@@ -74,7 +76,9 @@ def dau_batch_count_job(spark: SparkSession, data_dir: str, output: str | None =
     return job.counts()
 
 
-def dau_live_service_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def dau_live_service_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The main job as a service: a batch every 5 seconds, into indexes named by the wall clock.
 
     Here the stored log stands in for the broker and a Parquet journal for the search cluster, so
@@ -129,7 +133,9 @@ def stream_dau_late_cutoff(
     return job.devices.read()
 
 
-def stream_dau_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_dau_dashboard(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a dashboard's counts of active devices by day, hour, area and channel."""
     job = DashboardJob(spark, _whole_log(spark, output))
     _drain(job, data_dir)

@@ -42,7 +42,7 @@ class IndexJournal:
 
 
 def compact(writes: DataFrame, path: str) -> DataFrame:
-    """Store the current documents of ``writes``, replacing the days they cover; returns the table."""
+    """Store the current documents of ``writes`` over the days they cover; returns the table."""
     schema = f"{INDEX_DOCUMENT}, write_id bigint, version bigint"
     table = Table(writes.sparkSession, path, schema, split_by=("index_day",))
     table.replace_splits(indexing.current_documents(writes))

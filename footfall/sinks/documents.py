@@ -30,7 +30,8 @@ class TermTable:
     """
 
     _SCHEMA = (
-        "term string, doc_id bigint, occurrences int, first_place int, term_movies bigint, shard int"
+        "term string, doc_id bigint, occurrences int, first_place int, term_movies bigint, "
+        "shard int"
     )
 
     def __init__(self, spark: SparkSession, path: str, shards: int = 32):
@@ -42,7 +43,8 @@ class TermTable:
 
     def build(self, documents: DataFrame) -> None:
         """Write the table, which must not exist yet."""
-        self._table.create(search.postings(documents).withColumn("shard", self._shard(F.col("term"))))
+        postings = search.postings(documents)
+        self._table.create(postings.withColumn("shard", self._shard(F.col("term"))))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("shard")

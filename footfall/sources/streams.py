@@ -4,13 +4,14 @@ All three deliver the columns of ``schemas.APP_LOG``, so every job runs on any o
 """
 
 import json
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Literal, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.offsets import partition_bounds
@@ -162,39 +163,35 @@ class FolderLog(LogSource):
 class ReplayedLog(FolderLog):
     """A stored log played back in order of arrival, whatever the order of its rows and files.
 
-    The log is copied once, without a shuffle, into ``slices`` spans of arrival time with similar
-    numbers of rows. Each ``deliver_more`` hands the next span to the stream. Use it in a ``with``
-    block, which removes the copy.
+    The log is copied once, without a shuffle, into spans of arrival time with similar numbers of
+    rows: ``slices`` of them, or more if that keeps a batch within what the cores can cache. Each
+    ``deliver_more`` hands the next span to the stream. Use it in a ``with`` block, which removes
+    the copy.
     """
 
     ends = True
 
-    _SMALLEST_FILE_ROWS = 15_000
+    # Limits on a span's rows per core, which make up one file.
+    _FEWEST_FILE_ROWS = 15_000
+    _MOST_FILE_ROWS = 4_000_000
 
     def __init__(self, log: DataFrame, slices: int = 2):
         self._log = log
         self._scratch = Scratch(log.sparkSession, "replay")
         super().__init__(log.sparkSession, f"{self._scratch.path}/delivered")
         self._waiting = f"{self._scratch.path}/waiting"
-        self._undelivered = (f"slice={n}" for n in range(slices))
 
-        arrival = F.unix_millis("arrived_at")
-        shares = [n / slices for n in range(1, slices + 1)]
-        rows, ends = log.agg(F.count("*"), F.approx_percentile(arrival, shares, 1000)).first()
-        span = sum(((arrival > end).cast("int") for end in (ends or [])[:-1]), start=F.lit(0))
-        # Even a small span gets enough files to keep every core busy.
-        file_rows = rows // (slices * self._spark.sparkContext.defaultParallelism)
+        rows_per_core = log.count() // self._spark.sparkContext.defaultParallelism
+        slices = max(slices, math.ceil(rows_per_core / self._MOST_FILE_ROWS))
+        self._undelivered = (f"slice={n}" for n in range(slices))
         (
-            log.withColumn("slice", span)
+            log.withColumn("slice", self._span_of_arrival(slices))
             .write.partitionBy("slice")
-            .option("maxRecordsPerFile", max(file_rows, self._SMALLEST_FILE_ROWS))
+            .option("maxRecordsPerFile", max(rows_per_core // slices, self._FEWEST_FILE_ROWS))
             .parquet(self._waiting)
         )
         files.make_folder(self._spark, self._path)
 
-    def _retained(self) -> DataFrame:
-        return self._log
-
     def deliver_more(self) -> bool:
         for name in self._undelivered:
             if files.exists(self._spark, f"{self._waiting}/{name}"):
@@ -207,3 +204,14 @@ class ReplayedLog(FolderLog):
 
     def __exit__(self, *failure) -> None:
         self._scratch.close()
+
+    def _retained(self) -> DataFrame:
+        return self._log
+
+    def _span_of_arrival(self, slices: int) -> Column:
+        """The number of a row's span. Rows that arrived in the same millisecond share one."""
+        if slices == 1:
+            return F.lit(0)
+        arrival, shares = F.unix_millis("arrived_at"), [n / slices for n in range(1, slices)]
+        (ends,) = self._log.agg(F.approx_percentile(arrival, shares, 100 * slices)).first()
+        return F.array_size(F.filter(F.lit(ends or []), lambda end: end < arrival))

@@ -64,7 +64,7 @@ class Table:
         self._writer(rows).mode("append").parquet(self.path)
 
     def append_few(self, rows: Iterable[Mapping]) -> None:
-        """Add a few rows of bookkeeping to a table without splits, all at once and without a job."""
+        """Add a few rows of bookkeeping to a table without splits: atomically, and in no job."""
         content = io.BytesIO()
         pq.write_table(_to_arrow(rows, self._fields), content)
         file = f"{self.path}/part-{uuid.uuid4().hex}.parquet"

@@ -76,8 +76,8 @@ def write_new_messages(table: BatchTable, rows: DataFrame, batch: Batch) -> None
 class RecordJob(OffsetSavingJob):
     """Parses each batch once, quarantines its rejects, delivers its records, then saves offsets."""
 
-    # Whether valid records reach ``deliver`` with their raw text, and whether it reads the
-    # fields of openings only (see ``records.parse``).
+    # Whether valid records reach ``deliver`` with their raw text, and whether it reads only the
+    # fields of openings, so that routine messages need no parsing.
     needs_text = False
     openings_only = False
 

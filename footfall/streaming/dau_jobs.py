@@ -91,7 +91,8 @@ class EmitJob(SeenStateJob):
         super().__init__(spark, settings)
         self._to_console = to_console
         schema = (
-            "partition_id bigint, msg_offset bigint, mid string, dt string, hr string, record string"
+            "partition_id bigint, msg_offset bigint, mid string, dt string, hr string, "
+            "record string"
         )
         self.emitted = BatchTable(spark, self.path("emitted"), schema)
 

@@ -12,7 +12,8 @@ from footfall.sources.streams import Offsets
 from footfall.storage import files
 
 BATCH_REPORT = (
-    "batch_id bigint, messages bigint, rejected bigint, openings bigint, saved map<string, bigint>, "
+    "batch_id bigint, messages bigint, rejected bigint, openings bigint, "
+    "saved map<string, bigint>, "
     "ranges array<struct<partition_id bigint, from_offset bigint, until_offset bigint>>, "
     "reached map<string, bigint>"
 )

@@ -99,7 +99,8 @@ class DashboardJob(StreamJob):
 
     def plan(self, messages: DataFrame) -> DataFrame:
         openings = records.openings(messages, self.settings.zone)
-        return first_arrivals(openings.select(*DEVICE_DAY, *ARRIVAL_ORDER, "hr", "ar", "ch"), DEVICE_DAY)
+        needed = openings.select(*DEVICE_DAY, *ARRIVAL_ORDER, "hr", "ar", "ch")
+        return first_arrivals(needed, DEVICE_DAY)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         self.counts.add(rows, batch_id)
@@ -162,7 +163,8 @@ class NewDevicesJob(StreamJob):
         self.announced = BatchTable(
             spark,
             self.path("announced"),
-            "mid string, ar string, ch string, vc string, dt string, ts bigint, arrived_at timestamp",
+            "mid string, ar string, ch string, vc string, dt string, ts bigint, "
+            "arrived_at timestamp",
         )
 
     def plan(self, messages: DataFrame) -> DataFrame:

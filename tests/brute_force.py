@@ -1,9 +1,11 @@
-"""The rules of the jobs in plain Python, one message at a time, to check Spark's results against."""
+"""The rules of the jobs in plain Python, one message at a time, to check results against."""
 
 import json
+import math
 import re
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
+from operator import itemgetter
 
 from footfall.defaults import GROUP, TOPIC
 from tests.support import EPOCH
@@ -50,7 +52,7 @@ def openings(log: Iterable[Mapping]) -> list[dict]:
             dt, hr = f"{EPOCH + timedelta(milliseconds=ts):%Y-%m-%d %H}".split()
             common = {name: record["common"].get(name) for name in ("mid", "uid", "ar", "ch", "vc")}
             found.append({**row, **common, "dt": dt, "hr": hr, "ts": ts})
-    return sorted(found, key=lambda row: (row["arrived_at"], row["partition_id"], row["msg_offset"]))
+    return sorted(found, key=itemgetter("arrived_at", "partition_id", "msg_offset"))
 
 
 def unread(log: Iterable[Mapping], commits: Iterable[Mapping]) -> list[Mapping]:
@@ -59,7 +61,7 @@ def unread(log: Iterable[Mapping], commits: Iterable[Mapping]) -> list[Mapping]:
         for commit in sorted(commits, key=lambda commit: commit["commit_id"])
         if (commit["topic"], commit["group_id"]) == (TOPIC, GROUP)
     }
-    return [row for row in log if row["msg_offset"] >= stored.get(row["partition_id"], float("inf"))]
+    return [row for row in log if row["msg_offset"] >= stored.get(row["partition_id"], math.inf)]
 
 
 class DaySets:

@@ -93,9 +93,8 @@ def inbox(spark, tmp_path) -> Inbox:
 @pytest.fixture
 def settings(tmp_path):
     """Makes the settings of a job that reads from the beginning and saves its offsets."""
-    return partial(
-        StreamSettings, folder=f"{tmp_path}/job", reset="earliest", offset_store=f"{tmp_path}/offsets"
-    )
+    folders = {"folder": f"{tmp_path}/job", "offset_store": f"{tmp_path}/offsets"}
+    return partial(StreamSettings, reset="earliest", **folders)
 
 
 @pytest.fixture

@@ -16,6 +16,7 @@ CHANNELS = [None, "", "web", "Web", "web ", "应用市场"]
 VERSIONS = [None, "", "v2.9.3", "v2.10.0", "v02.10.0", "v2.10", "v3.0.0\n", "v1.2.9999999999"]
 PAGES = [None, "", " ", "null", "home", "cart", 404]
 WORDS = ["Red", "RED", "sea", "sea's", "Operation", "redwood", "Réd", "Ｒｅｄ", "海风", "2", "the"]
+ODD_DAYS = ["2031-01-03", "2024-02-30", "2024-2-3", "2024-02-03 ", ""]
 BROKEN = [
     None,
     "",
@@ -53,9 +54,7 @@ def generate(seed: int) -> dict[str, list[dict]]:
         "index_writes": _with_repeats(rng, [_write(rng, n) for n in rng.sample(range(9999), 900)]),
         "device_labels": _with_repeats(rng, [_label(rng) for _ in range(50)]),
         "movies": [_movie(rng, n) for n in rng.sample(range(-50, 999), 120)],
-        "movie_submissions": _with_repeats(
-            rng, [{"id": rng.choice([None, "", "007"]), "movie_name": _name(rng)} for _ in range(30)]
-        ),
+        "movie_submissions": _with_repeats(rng, [_submission(rng) for _ in range(30)]),
         "search_requests": [_request(rng, n) for n in range(60)],
     }
 
@@ -87,11 +86,13 @@ def _record(rng: random.Random, arrival_hours: float) -> str:
     }
     record = {"common": {"mid": mid, **dict(rng.sample(list(common.items()), 3))}, "ts": ts}
     last_page = rng.choice([None, "", rng.choice(PAGES)])
-    page = {"page_id": rng.choice(PAGES), "last_page_id": last_page, "stay_ms": rng.randint(-5, 9999)}
+    page = {"page_id": rng.choice(PAGES), "last_page_id": last_page}
+    page["stay_ms"] = rng.randint(-5, 9999)
     record["page"] = rng.choice([page] * 8 + [{}, None])
     record |= rng.choice([{}, {}, {"dt": "1999"}, {"err": {"ts": 1.25, "ok": False, "at": [1]}}])
     fields = rng.sample(list(record.items()), len(record))
-    return json.dumps(dict(fields), indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5)
+    spacing = rng.choice([{"separators": (",", ":")}, {"indent": 1}])
+    return json.dumps(dict(fields), ensure_ascii=rng.random() < 0.5, **spacing)
 
 
 def _app_log(rng: random.Random) -> list[dict]:
@@ -131,15 +132,14 @@ def _offset_commits(rng: random.Random) -> list[dict]:
 
 
 def _seen_device(rng: random.Random) -> dict:
-    dt, expiry = rng.choice(
-        [(_day(0), 24), (_day(-24), 6), (_day(-48), -6), (_day(48), 9000), ("2000-01-01", 30), ("", 1)]
-    )
+    recent = [(_day(0), 24), (_day(-24), 6), (_day(-48), -6), (_day(48), 9000)]
+    dt, expiry = rng.choice([*recent, ("2000-01-01", 30), ("", 1)])
     return {"dt": dt, "mid": _device(rng), "expires_at": at(expiry - rng.choice([0, 6]))}
 
 
 def _write(rng: random.Random, write_id: int) -> dict:
-    hours = rng.choice([24 * rng.randint(-64, 2), 24 * rng.randint(-20, 2)]) + rng.choice([0, 9, 23])
-    dt = rng.choice([_day(hours)] * 40 + ["2031-01-03", "2024-02-30", "2024-2-3", "2024-02-03 ", ""])
+    hours = 24 * rng.choice([rng.randint(-64, 2), rng.randint(-20, 2)]) + rng.choice([0, 9, 23])
+    dt = rng.choice([_day(hours)] * 40 + ODD_DAYS)
     index_day = _day(hours + rng.choice([0, 0, 24])).replace("-", "")
     return {
         "write_id": write_id,
@@ -166,7 +166,8 @@ def _label(rng: random.Random) -> dict:
 
 def _name(rng: random.Random) -> str | None:
     words = rng.choices(WORDS, k=rng.randint(1, 4))
-    return rng.choice([rng.choice([" ", "-", "_", "\t", " 🌊 "]).join(words)] * 9 + [None, "", "?!"])
+    name = rng.choice([" ", "-", "_", "\t", " 🌊 "]).join(words)
+    return rng.choice([name] * 9 + [None, "", "?!"])
 
 
 def _movie(rng: random.Random, doc_id: int) -> dict:
@@ -174,6 +175,10 @@ def _movie(rng: random.Random, doc_id: int) -> dict:
     return {"doc_id": doc_id, "name": _name(rng), "score": score, "synopsis": "red sea"}
 
 
+def _submission(rng: random.Random) -> dict:
+    return {"id": rng.choice([None, "", "007"]), "movie_name": _name(rng)}
+
+
 def _request(rng: random.Random, request_id: int) -> dict:
     return {
         "request_id": request_id,

@@ -28,7 +28,8 @@ def stored(spark, path: str) -> list[tuple]:
 def test_stream_from_a_settings_file_then_compact_and_dump(spark, log, tmp_path):
     (tmp_path / "settings").write_text("# the Shanghai job\n--topic T\n--zone Asia/Shanghai\n")
     job = f"{tmp_path}/job"
-    run(f"stream index @{tmp_path}/settings --log-folder {log} --folder {job} --reset earliest --drain")
+    source = f"--log-folder {log} --reset earliest --drain"
+    run(f"stream index @{tmp_path}/settings {source} --folder {job}")
     run(f"compact --journal {job}/index --days 20240302 --output {tmp_path}/current")
     run(f"dump-day-sets --day-sets {job}/day_sets --output {tmp_path}/sets")
     assert stored(spark, f"{tmp_path}/current") == [("2024-03-02", "a")]
@@ -43,9 +44,10 @@ def test_batch_jobs_take_topic_and_zone(spark, log, tmp_path, command):
 
 def test_rewound_group_reads_the_log_again_in_a_new_job(spark, log, tmp_path):
     options = f"--topic T --offset-store {tmp_path}/offsets"
-    run(f"stream offsets {options} --log-folder {log} --folder {tmp_path}/old --reset earliest --drain")
+    source = f"--log-folder {log} --drain"
+    run(f"stream offsets {options} {source} --folder {tmp_path}/old --reset earliest")
     run(f"rewind {options} --log {log} --to 2024-03-01")
-    run(f"stream landing {options} --log-folder {log} --folder {tmp_path}/new --drain")
+    run(f"stream landing {options} {source} --folder {tmp_path}/new")
     assert stored(spark, f"{tmp_path}/new/landed") == [("2024-03-01", "a")] * 2
 
 

@@ -25,11 +25,12 @@ def stand_in(monkeypatch, builder: type, finisher: str, finish) -> dict:
         given.update(options)
         return self
 
+    def note_and_finish(self, path=None, **options):
+        return finish(note(self, path=path, **options))
+
     monkeypatch.setattr(builder, "format", lambda self, name: note(self, format=name))
     monkeypatch.setattr(builder, "options", note)
-    monkeypatch.setattr(
-        builder, finisher, lambda self, path=None, **options: finish(note(self, path=path, **options))
-    )
+    monkeypatch.setattr(builder, finisher, note_and_finish)
     return given
 
 
@@ -44,7 +45,8 @@ def test_index_job_from_a_broker_into_a_search_cluster(spark, tmp_path, monkeypa
         "load",
         lambda reader: reader.schema(KAFKA_ROW).parquet(f"{tmp_path}/topic"),
     )
-    sink = stand_in(monkeypatch, DataFrameWriter, "save", lambda writer: writer.json(f"{tmp_path}/sent"))
+    sent = f"{tmp_path}/sent"
+    sink = stand_in(monkeypatch, DataFrameWriter, "save", lambda writer: writer.json(sent))
 
     # The host names are made up for the test.
     main(
@@ -70,7 +72,7 @@ def test_index_job_from_a_broker_into_a_search_cluster(spark, tmp_path, monkeypa
         "es.mapping.id": "mid",
         "es.mapping.exclude": "index_day",
     }
-    assert rows_of(spark.read.json(f"{tmp_path}/sent"), "index_day", "mid") == [("20240301", "设备")]
+    assert rows_of(spark.read.json(sent), "index_day", "mid") == [("20240301", "设备")]
     assert store.load(TOPIC, GROUP) == {1: 41}
 
 

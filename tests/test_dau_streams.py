@@ -111,7 +111,7 @@ def test_any_opening_keeps_its_set_alive_and_a_full_day_of_silence_empties_it(
     job.day_sets.seed(small_frame(spark, seen, SEEN_DEVICES))
     inbox.add(message(0, view("b", 1), 1), message(1, view("b", 1), 24.9))
     job.drain(inbox)
-    inbox.add(message(2, view("a", 1), 48), message(3, view("a", 2), 72), message(4, view("a", 3), 73))
+    inbox.add(*(message(n, view("a", n - 1), hours) for n, hours in enumerate([48, 72, 73], 2)))
     job.drain(inbox)
 
     assert rows_of(job.emitted.read(), "msg_offset") == [(3,)]
@@ -129,7 +129,7 @@ def test_superseded_and_lapsed_state_is_released(spark, inbox, settings, tmp_pat
         sizes.append(job.day_sets.dump().count())
 
     assert sizes == [1, 2, 3, 1, 1]
-    stored = spark.read.schema("mid string").parquet(str(tmp_path / "sets"), recursiveFileLookup=True)
+    stored = spark.read.schema("mid string").parquet(f"{tmp_path}/sets", recursiveFileLookup=True)
     assert rows_of(stored.dropna()) == [("d",)]
 
 
@@ -184,7 +184,7 @@ def test_latest_skips_what_is_there_at_the_first_start_and_nothing_after(spark,
     inbox.add(*(message(n, view(f"{p}:{n}", 1), 1, partition=p) for p in (0, 1) for n in (10, 11)))
     EmitJob(spark, settings(reset="latest")).drain(inbox)
 
-    inbox.add(message(12, view("1:12", 2), 2, partition=1), message(0, view("2:0", 2), 2, partition=2))
+    inbox.add(*(message(n, view(f"{p}:{n}", 2), 2, partition=p) for p, n in [(1, 12), (2, 0)]))
     job = EmitJob(spark, settings(reset="latest"))
     job.drain(inbox)
     assert rows_of(job.emitted.read(), "mid") == [("0:11",), ("1:12",), ("2:0",)]

@@ -22,7 +22,8 @@ def is_close(estimate: int, count: int) -> bool:
 
 
 def test_devices_by_channel(spark, data_dir):
-    sql = "SELECT dt, grouping(ch) = 1, ch, count(DISTINCT mid) FROM openings GROUP BY dt, CUBE (ch)"
+    sql = """
+        SELECT dt, grouping(ch) = 1, ch, count(DISTINCT mid) FROM openings GROUP BY dt, CUBE (ch)"""
     counts = {row[:3]: row[3] for row in exact(data_dir, sql)}
     estimates = rows_of(queries.approx_dau_by_channel(spark, data_dir))
     assert len(estimates) == len(counts)
@@ -67,7 +68,8 @@ def test_seen_filter_misses_nothing_and_rarely_errs(spark, data_dir):
     sql = """
         SELECT DISTINCT dt, mid, seen IS NOT NULL
         FROM openings LEFT JOIN (
-            SELECT dt, mid, true AS seen FROM seen_devices UNION SELECT dt, mid, true FROM index_writes
+            SELECT dt, mid, true AS seen FROM seen_devices
+            UNION SELECT dt, mid, true FROM index_writes
         ) USING (dt, mid)"""
     truth = sorted(exact(data_dir, sql))
     answers = rows_of(queries.approx_seen_filter(spark, data_dir))

@@ -74,12 +74,12 @@ def test_bot_scores_ignore_held_out_labels(spark, odd_rows, odd_data, tmp_path):
     assert dict(rows_of(scored, "mid", "bot_score")) == pytest.approx(without, abs=1e-7)
 
 
-@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
-def test_segments_are_tight_and_stable(spark, samples, tmp_path, size):
-    data_dir = str(samples / size)
+@pytest.mark.parametrize("size", ["odd", "sf0.001", "sf0.01"])
+def test_segments_are_tight_and_stable(spark, samples, odd_data, tmp_path, size):
+    data_dir = odd_data if size == "odd" else str(samples / size)
     sql = """
-        SELECT mid, len(parts) AS days, [len([p FOR p IN parts IF p = n]) / len(parts) FOR n IN range(6)]
-            AS profile
+        SELECT mid, len(parts) AS days,
+            [len([p FOR p IN parts IF p = n]) / len(parts) FOR n IN range(6)] AS profile
         FROM (SELECT mid, list(ts // 14400000 % 6) AS parts FROM device_days GROUP BY mid)"""
     truth = by_device(data_dir, sql)
     result = queries.device_usage_segments(spark, data_dir, f"{tmp_path}/segments")

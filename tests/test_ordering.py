@@ -65,7 +65,9 @@ def test_split_into_runs(frame, skewed):
 
 
 def test_with_group_totals(frame, skewed):
-    totals = skew.with_group_totals(frame, ["key"], ["step"], sum=(F.sum, "value"), low=(F.min, "step"))
+    totals = skew.with_group_totals(
+        frame, ["key"], ["step"], sum=(F.sum, "value"), low=(F.min, "step")
+    )
     assert rows_of(totals) == [
         (*row, sum(value for _, _, value in group), group[0][1])
         for group in groups(skewed, 0)
@@ -90,7 +92,8 @@ def test_connected_components_of_long_chains_a_hub_and_a_ring(spark):
         5000: [(5001, 5002), (5002, 5000), (5000, 5001), (5001, 5000), (5001, 5001)],
     }
     links = [{"a": a, "b": b} for edges in components.values() for a, b in edges]
-    found = connected_components(small_frame(spark, [*links, {"a": 9000, "b": 9000}], "a int, b int"))
+    links.append({"a": 9000, "b": 9000})
+    found = connected_components(small_frame(spark, links, "a int, b int"))
     assert rows_of(found) == sorted(
         (node, lowest)
         for lowest, edges in components.items()

@@ -29,7 +29,8 @@ def test_landing_takes_a_redelivered_message_once_and_a_straggler_too(
     job.drain(inbox)
     landed = rows_of(job.landed.read(), "msg_offset", "kind")
     assert landed == [(2, "view"), (5, "opening"), (7, "opening")]
-    assert rows_of(job.quarantine.read(), "msg_offset", "reason", "msg_value") == [(6, "bad_ts", "{}")]
+    rejects = rows_of(job.quarantine.read(), "msg_offset", "reason", "msg_value")
+    assert rejects == [(6, "bad_ts", "{}")]
 
 
 def test_replayed_dashboard_batch_counts_no_device_twice(spark, inbox, settings, forget_commit):
@@ -78,9 +79,11 @@ def test_online_counts_are_published_while_open_and_closed_windows_released(spar
     job.drain(inbox)
     assert rows_of(job.counts.read(), "window_start", "devices") == [(at(11 / 12), 1), (at(1), 1)]
 
-    inbox.add(message(2, view("a", 1), 2), message(3, view("b", 1), 2), message(4, view("a", 20), 20))
+    late = [message(2, view("a", 1), 2), message(3, view("b", 1), 2)]
+    inbox.add(*late, message(4, view("a", 20), 20))
     job.drain(inbox)
-    assert [count for _, count in rows_of(job.counts.read(), "window_start", "devices")] == [2, 2, 1, 1]
+    counts = rows_of(job.counts.read(), "window_start", "devices")
+    assert [count for _, count in counts] == [2, 2, 1, 1]
     assert final_health(job).state_rows == 2
 
 

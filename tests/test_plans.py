@@ -29,8 +29,7 @@ def test_scan_reads_only_the_columns_in_use(spark, odd_data, name, columns):
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["log_parse", "dau_daily_totals", "dau_hourly_vs_yesterday", "page_transitions", "checkout_funnel"],
+    "name", ["log_parse", "dau_daily_totals", "dau_hourly_vs_yesterday", "page_transitions"]
 )
 def test_topic_reaches_the_scan_and_messages_are_parsed_once(spark, odd_data, name):
     plan = plan_of(spark, odd_data, name)

@@ -111,7 +111,13 @@ def test_skipping_routine_messages_loses_no_opening_and_no_reject(log_with):
     assert rows_of(records.openings(log)) == rows_of(openings) != []
     rejects = rows_of(records.rejects(log), "msg_offset", "reason")
     assert rejects == rows_of(parsed.where(~records.is_valid()), "msg_offset", "reason")
-    assert [n for n, _ in rejects] == [n for n, text in enumerate(texts) if brute_force.reason(text)]
+    assert [texts[n] for n, _ in rejects] == list(filter(brute_force.reason, texts))
+
+    def outcomes(rows):
+        is_opening = records.is_valid() & records.opens_session()
+        return rows_of(rows.select("msg_offset", "reason", is_opening.alias("opens")))
+
+    assert outcomes(records.parse(log, skip_routine=True)) == outcomes(parsed)
 
 
 def test_fields_keep_their_text_and_other_values_become_their_json(log_with):
@@ -125,7 +131,8 @@ def test_fields_keep_their_text_and_other_values_become_their_json(log_with):
 def test_only_a_page_without_a_last_page_opens_a_session(log_with):
     opening = [{}, {"last_page_id": None}, {"last_page_id": ""}]
     other = [None, {"last_page_id": " "}, {"last_page_id": 0}, {"last_page_id": "null"}]
-    texts = [json.dumps({"common": {"mid": "a"}, "page": page, "ts": 1}) for page in opening + other]
+    pages = opening + other
+    texts = [json.dumps({"common": {"mid": "a"}, "page": page, "ts": 1}) for page in pages]
     assert rows_of(records.openings(log_with(texts)), "msg_offset") == [(0,), (1,), (2,)]
 
 

@@ -28,7 +28,8 @@ def test_bulk_files_hold_whole_pairs_of_lines(spark, writes, tmp_path):
         assert len(lines) in (2, 4, 6)
         index_name = file.parent.name.removeprefix("index_name=")
         for action, document in zip(lines[::2], lines[1::2]):
-            assert action == {"index": {"_index": index_name, "_type": "_doc", "_id": document["mid"]}}
+            target = {"_index": index_name, "_type": "_doc", "_id": document["mid"]}
+            assert action == {"index": target}
             assert None not in document.values() and isinstance(document["ts"], int)
             pairs += 1
     assert pairs == documents.count() == read_bulk_files(spark, f"{tmp_path}/bulk").count()
