@@ -2,14 +2,15 @@
 
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
-from contextlib import AbstractContextManager, nullcontext
 from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
 from footfall import defaults, schemas
 from footfall.sinks.search_cluster import SearchCluster
-from footfall.sources.streams import BrokerLog, FolderLog, LogSource, ReplayedLog
+from footfall.sources.broker import BrokerLog
+from footfall.sources.folder import FolderLog
+from footfall.sources.streams import LogSource
 from footfall.streaming.consumer import OffsetSavingJob, RecordJob
 from footfall.streaming.dau_jobs import BatchCountJob, EmitJob, IndexJob, SeenStateJob
 from footfall.streaming.job import StreamJob, StreamSettings
@@ -136,13 +137,13 @@ def _index_arguments(spark: SparkSession, args: Namespace) -> dict:
     return {"index_day": args.index_day, "index": cluster}
 
 
-def _source(spark: SparkSession, args: Namespace) -> AbstractContextManager[LogSource]:
+def _source(job: StreamJob, args: Namespace) -> LogSource:
+    spark, options = job.spark, dict(args.source_option)
     if args.replay:
-        log = spark.read.schema(schemas.APP_LOG).parquet(args.replay)
-        return ReplayedLog(log.where(log.topic == args.topic), args.slices)
+        return job.replay_of(spark.read.schema(schemas.APP_LOG).parquet(args.replay), args.slices)
     if args.log_folder:
-        return nullcontext(FolderLog(spark, args.log_folder, dict(args.source_option)))
-    return nullcontext(BrokerLog(spark, args.brokers, args.partitions, dict(args.source_option)))
+        return FolderLog(spark, args.log_folder, options)
+    return BrokerLog(spark, args.brokers, args.partitions, options)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -152,8 +153,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     job = args.job(spark, settings, **arguments)
     if getattr(args, "seen_devices", None):
         job.day_sets.seed(spark.read.schema(schemas.SEEN_DEVICES).parquet(args.seen_devices))
-    with _source(spark, args) as source:
-        if args.drain:
-            job.drain(source)
-        else:
-            job.serve(source)
+    if args.drain:
+        job.drain(_source(job, args))
+    else:
+        job.serve(_source(job, args))

@@ -11,8 +11,8 @@ from footfall.operators.offsets import stored_offsets
 from footfall.schemas import OFFSET_ENTRY
 from footfall.sinks.daily_index import IndexJournal
 from footfall.sinks.offset_store import OffsetStore
-from footfall.sources.catalog import read_table, read_topic
-from footfall.sources.streams import ReplayedLog
+from footfall.sources.catalog import read_table
+from footfall.sources.replay import ReplayedLog
 from footfall.storage.scratch import new_folder
 from footfall.streaming.consumer import OffsetSavingJob
 from footfall.streaming.dau_jobs import BatchCountJob, EmitJob, IndexJob, SeenStateJob
@@ -42,8 +42,7 @@ def _with_store(
 
 
 def _drain(job: StreamJob, data_dir: str, slices: int = 2) -> None:
-    with ReplayedLog(read_topic(job.spark, data_dir), slices) as source:
-        job.drain(source)
+    job.drain(job.replay_of(read_table(job.spark, data_dir, "app_log"), slices))
 
 
 def dau_index_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -85,8 +84,7 @@ def dau_live_service_job(
     the service ends with the log. ``footfall stream index`` connects the same job to both.
     """
     job = IndexJob(spark, _with_store(spark, data_dir, output), index_day="clock")
-    with ReplayedLog(read_topic(spark, data_dir), slices=1) as source:
-        job.serve(source)
+    job.serve(job.replay_of(read_table(spark, data_dir, "app_log"), slices=1))
     return job.index.documents()
 
 
@@ -97,8 +95,8 @@ def dau_crash_recovery_job(
     folder = output or new_folder(spark, "stream")
     settings = _whole_log(spark, folder, offset_store=f"{folder}/offset_store")
     index = IndexJournal(spark, f"{folder}/index")
-    with ReplayedLog(read_topic(spark, data_dir), slices=3) as source:
-        run_recovery_drill(spark, settings, source, index)
+    source = ReplayedLog(read_table(spark, data_dir, "app_log"), f"{folder}/replay", slices=3)
+    run_recovery_drill(spark, settings, source, index)
     return index.documents()
 
 

@@ -1,24 +1,17 @@
-"""The log as a stream: from a broker, from a landing folder, or replayed from a table.
+"""What a streaming job needs of the log, wherever it comes from.
 
-All three deliver the columns of ``schemas.APP_LOG``, so every job runs on any of them.
+A broker, a landing folder and a replayed table all deliver the columns of ``schemas.APP_LOG``, so
+every job runs on any of them.
 """
 
 import json
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Literal, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from footfall.operators.offsets import partition_bounds
-from footfall.schemas import APP_LOG
-from footfall.storage import files
-from footfall.storage.scratch import Scratch
-from footfall.storage.table import small_frame
+from pyspark.sql import DataFrame
 
 # The next offset to read in each partition of one topic.
 Offsets = dict[int, int]
@@ -66,152 +59,5 @@ class LogSource(ABC):
         """Make further messages available, if the source holds any back."""
         return False
 
-
-class BrokerLog(LogSource):
-    """A Kafka topic. The ``spark-sql-kafka`` package must be on the class path.
-
-    Given any start offset, Spark wants one for every partition. ``partitions``, their number, is
-    needed only if the topic has more than the stored offsets suggest. ``options`` go to the
-    source, for security settings or a rate limit.
-    """
-
-    # Kafka's stand-ins for a partition's first offset and for its end.
-    _RESET_OFFSETS = {"earliest": -2, "latest": -1}
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        servers: str,
-        partitions: int | None = None,
-        options: Mapping[str, str] | None = None,
-    ):
-        self._spark = spark
-        self._partitions = partitions
-        self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
-
-    def starting_offsets(self, start: Start) -> str:
-        """The value of the source's ``startingOffsets`` option."""
-        if not start.offsets:
-            return start.reset
-        partitions = range(self._partitions or max(start.offsets) + 1)
-        reset = self._RESET_OFFSETS[start.reset]
-        return json.dumps({start.topic: {n: start.offsets.get(n, reset) for n in partitions}})
-
-    def stream(self, start: Start) -> DataFrame:
-        reader = self._spark.readStream.format("kafka").options(**self._options)
-        messages = reader.load(subscribe=start.topic, startingOffsets=self.starting_offsets(start))
-        return messages.select(
-            "topic",
-            F.col("partition").cast("bigint").alias("partition_id"),
-            F.col("offset").alias("msg_offset"),
-            F.col("key").cast("string").alias("msg_key"),
-            F.col("value").cast("string").alias("msg_value"),
-            F.col("timestamp").alias("arrived_at"),
-        )
-
-    def backlog(self, start: Start, progress: Mapping, last_arrival: datetime | None) -> int:
-        reached = progress["endOffset"][start.topic]
-        latest = (progress.get("latestOffset") or {}).get(start.topic, {})
-        return sum(max(end - reached.get(partition, end), 0) for partition, end in latest.items())
-
-
-class FolderLog(LogSource):
-    """Parquet files of log rows that a collector adds to a folder, in order of arrival.
-
-    ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
-        self._spark = spark
-        self._path = path
-        self._options = {"recursiveFileLookup": "true", **(options or {})}
-
-    def pin(self, start: Start) -> Start:
-        if start.reset == "earliest":
-            return start
-        bounds = partition_bounds(self._retained().where(F.col("topic") == start.topic))
-        ends = dict(bounds.select("partition_id", "until_offset").collect())
-        # All of a partition that appears later is new.
-        return Start(start.topic, ends | start.offsets, "earliest")
-
-    def stream(self, start: Start) -> DataFrame:
-        reader = self._spark.readStream.schema(APP_LOG).options(**self._options)
-        return self._from(reader.parquet(self._path), start)
-
-    def backlog(self, start: Start, progress: Mapping, last_arrival: datetime | None) -> int:
-        log = self._from(self._retained(), start)
-        # The files' statistics spare this count everything that has been read already.
-        return (log.where(F.col("arrived_at") > last_arrival) if last_arrival else log).count()
-
-    def _retained(self) -> DataFrame:
-        return self._spark.read.schema(APP_LOG).options(**self._options).parquet(self._path)
-
-    def _from(self, log: DataFrame, start: Start) -> DataFrame:
-        messages = log.where(F.col("topic") == start.topic)
-        if not start.offsets:
-            return messages
-        rows = ({"partition_id": n, "start": first} for n, first in start.offsets.items())
-        starts = small_frame(self._spark, rows, "partition_id bigint, start bigint")
-        # The broadcast has one row per partition of the topic.
-        return (
-            messages.join(F.broadcast(starts), "partition_id", "left")
-            .where(F.col("start").isNull() | (F.col("msg_offset") >= F.col("start")))
-            .select(*log.columns)
-        )
-
-
-class ReplayedLog(FolderLog):
-    """A stored log played back in order of arrival, whatever the order of its rows and files.
-
-    The log is copied once, without a shuffle, into spans of arrival time with similar numbers of
-    rows: ``slices`` of them, or more if that keeps a batch within what the cores can cache. Each
-    ``deliver_more`` hands the next span to the stream. Use it in a ``with`` block, which removes
-    the copy.
-    """
-
-    ends = True
-
-    # Limits on a span's rows per core, which make up one file.
-    _FEWEST_FILE_ROWS = 15_000
-    _MOST_FILE_ROWS = 4_000_000
-
-    def __init__(self, log: DataFrame, slices: int = 2):
-        self._log = log
-        self._scratch = Scratch(log.sparkSession, "replay")
-        super().__init__(log.sparkSession, f"{self._scratch.path}/delivered")
-        self._waiting = f"{self._scratch.path}/waiting"
-
-        rows_per_core = log.count() // self._spark.sparkContext.defaultParallelism
-        slices = max(slices, math.ceil(rows_per_core / self._MOST_FILE_ROWS))
-        self._undelivered = (f"slice={n}" for n in range(slices))
-        (
-            log.withColumn("slice", self._span_of_arrival(slices))
-            .write.partitionBy("slice")
-            .option("maxRecordsPerFile", max(rows_per_core // slices, self._FEWEST_FILE_ROWS))
-            .parquet(self._waiting)
-        )
-        files.make_folder(self._spark, self._path)
-
-    def deliver_more(self) -> bool:
-        for name in self._undelivered:
-            if files.exists(self._spark, f"{self._waiting}/{name}"):
-                files.move(self._spark, f"{self._waiting}/{name}", f"{self._path}/{name}")
-                return True
-        return False
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *failure) -> None:
-        self._scratch.close()
-
-    def _retained(self) -> DataFrame:
-        return self._log
-
-    def _span_of_arrival(self, slices: int) -> Column:
-        """The number of a row's span. Rows that arrived in the same millisecond share one."""
-        if slices == 1:
-            return F.lit(0)
-        arrival, shares = F.unix_millis("arrived_at"), [n / slices for n in range(1, slices)]
-        (ends,) = self._log.agg(F.approx_percentile(arrival, shares, 100 * slices)).first()
-        return F.array_size(F.filter(F.lit(ends or []), lambda end: end < arrival))
+    def release(self) -> None:
+        """Free what the source keeps for a job, which has now read all that there is."""

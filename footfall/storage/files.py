@@ -1,5 +1,9 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -75,11 +79,16 @@ class OwnFolders:
             self._made.add(folder)
         return folder
 
-    def rename(self, folder: str, target: str) -> None:
-        """Give a folder that ``make`` created another name."""
-        move(self._spark, folder, target)
-        self._made.remove(folder)
-        self._made.add(target)
+    @contextmanager
+    def drafting(self, folder: str) -> Iterator[str]:
+        """A hidden folder to fill, which becomes ``folder`` only if the block succeeds."""
+        draft = self.make(f"{folder.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        try:
+            yield draft
+            move(self._spark, draft, folder)
+            self._made.add(folder)
+        finally:
+            self.remove(draft)
 
     def remove(self, folder: str) -> None:
         """Remove a folder if ``make`` created it, and leave it alone otherwise."""

@@ -1,7 +1,6 @@
 """Numbered versions of a table, for state that a replayed batch must find as it was."""
 
 import json
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,14 +50,10 @@ class Snapshots:
         """Store ``rows`` and a ``note`` unless that version exists; returns what is stored."""
         folder = self._folder(version)
         if not self.has(version):
-            draft = self._own.make(f"{self._path}/_draft-{uuid.uuid4().hex}")
-            try:
+            with self._own.drafting(folder) as draft:
                 rows.write.mode("append").parquet(draft)
                 if note is not None:
                     files.write_text(self._spark, f"{draft}/{_NOTE}", json.dumps(note))
-                self._own.rename(draft, folder)
-            finally:
-                self._own.remove(draft)
         return self._spark.read.schema(rows.schema).parquet(folder)
 
     def release(self, before: int) -> None:

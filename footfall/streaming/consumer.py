@@ -21,6 +21,8 @@ class OffsetSavingJob(StreamJob):
     On its own, it moves a consumer group along with the log without looking into the messages.
     """
 
+    reads = (*POSITION, "arrived_at")
+
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
         self.ledger = Ledger(spark, self.path("ledger"))
@@ -76,6 +78,8 @@ def write_new_messages(table: BatchTable, rows: DataFrame, batch: Batch) -> None
 class RecordJob(OffsetSavingJob):
     """Parses each batch once, quarantines its rejects, delivers its records, then saves offsets."""
 
+    reads = StreamJob.reads
+
     # Whether valid records reach ``deliver`` with their raw text, and whether it reads only the
     # fields of openings, so that routine messages need no parsing.
     needs_text = False
@@ -93,7 +97,7 @@ class RecordJob(OffsetSavingJob):
         """
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        parsed = records.parse(messages.drop("msg_key"), self.settings.zone, self.openings_only)
+        parsed = records.parse(messages, self.settings.zone, self.openings_only)
         if not self.needs_text:
             parsed = records.without_valid_text(parsed)
         # In a stream the current time is the batch's, which the checkpoint keeps for a replay.

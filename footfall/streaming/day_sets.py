@@ -33,8 +33,10 @@ from footfall.streaming.consumer import Batch
 _MEMBERS = "dt string, lifetime bigint, mid string"
 _SEED = -1
 
-# Up to this many openings, the 8-byte hashes of a batch's devices are broadcast.
+# The 8-byte hashes of a batch's devices are broadcast if it has at most this many openings, and
+# the stored sets are made of so many times more.
 _SMALL_BATCH = 2_000_000
+_LARGER_BY = 4
 
 # No less than one day or period takes in a broadcast.
 _ENTRY_BYTES = 64
@@ -46,6 +48,15 @@ class _Set(NamedTuple):
     lifetime: int
     expires_us: int
     openings: int
+    seeded: bool = False
+
+    def renewed(self, expires_us: int, openings: int) -> "_Set":
+        """The set after more openings. Their expiry replaces a seeded one, whatever that was.
+
+        Otherwise it only moves on, so that a partition which trails the others cannot shorten it.
+        """
+        expiry = expires_us if self.seeded else max(expires_us, self.expires_us)
+        return _Set(self.lifetime, expiry, self.openings + openings)
 
 
 @dataclass
@@ -71,7 +82,7 @@ class _State:
             day = self.sets.get(dt)
             if day is None or day.expires_us <= first_us:
                 day = _Set(first_us, expires_us, 0)
-            self.sets[dt] = _Set(day.lifetime, expires_us, day.openings + openings)
+            self.sets[dt] = day.renewed(expires_us, openings)
             self.stored_openings += openings
             lifetimes.append({"dt": dt, "period": period, "lifetime": day.lifetime})
         if now_us is not None:
@@ -100,7 +111,8 @@ class DaySets:
         if self._added.latest() is not None:
             return
         days = seen.groupBy("dt").agg(F.unix_micros(F.max("expires_at")), F.count("*")).collect()
-        state = _State({dt: _Set(_SEED, expiry, rows) for dt, expiry, rows in days}, added=[_SEED])
+        sets = {dt: _Set(_SEED, expiry, rows, seeded=True) for dt, expiry, rows in days}
+        state = _State(sets, added=[_SEED])
         state.stored_openings = state.standing_openings()
         members = seen.select("dt", F.lit(_SEED).cast("bigint").alias("lifetime"), "mid")
         self._added.write_once(_SEED, members.distinct(), asdict(state))
@@ -116,6 +128,10 @@ class DaySets:
         state = self._state(batch.id - 1)
         self._release(committed=state)
         known = self._members(state)
+        if batch.openings <= min(_SMALL_BATCH, state.stored_openings // _LARGER_BY):
+            # The sets dwarf a short batch; this way they are scanned but not shuffled.
+            hashes = F.broadcast(openings.select(F.xxhash64("mid").alias("_hash")))
+            known = known.join(hashes, F.xxhash64("mid") == F.col("_hash"), "left_semi")
         periods = set_periods(openings, self._ttl_seconds).collect()
         lifetimes = state.advance(periods, batch.last_arrival_us)
         numbered = with_lifetime(
@@ -124,10 +140,6 @@ class DaySets:
             self._ttl_seconds,
             periods_bytes=len(lifetimes) * _ENTRY_BYTES,
         )
-        if batch.openings <= _SMALL_BATCH:
-            # The sets dwarf a short batch; this way they are scanned but not shuffled.
-            hashes = F.broadcast(openings.select(F.xxhash64("mid").alias("_hash")))
-            known = known.join(hashes, F.xxhash64("mid") == F.col("_hash"), "left_semi")
         new = first_per(numbered, MEMBER, ARRIVAL_ORDER).join(known, list(MEMBER), "left_anti")
 
         state.added.append(batch.id)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall import defaults
+from footfall.schemas import POSITION
 from footfall.sinks.offset_store import OffsetStore
+from footfall.sources.replay import ReplayedLog
 from footfall.sources.streams import LogSource, Reset, Start
 from footfall.storage import files
 from footfall.streaming.health import HealthMonitor
@@ -45,6 +47,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # The columns of the log that the job reads.
+    reads = (*POSITION, "arrived_at", "msg_value")
+
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         self.spark = spark
         self.settings = settings
@@ -67,17 +72,19 @@ class StreamJob(ABC):
         """Rows of state that the job keeps outside Spark's state store."""
         return 0
 
+    def replay_of(self, log: DataFrame, slices: int = 2) -> ReplayedLog:
+        """A stored log as a source for this job, which keeps its progress in the job's folder."""
+        return ReplayedLog(log.select(*self.reads), self.path("replay"), slices)
+
     def drain(self, source: LogSource) -> None:
         """Process all that the log holds, continuing where the job last stopped, and return."""
-        source.deliver_more()
-        while True:
+        self._await(self.start(source, available_now=True), source)
+        while source.deliver_more():
             self._await(self.start(source, available_now=True), source)
-            if not source.deliver_more():
-                return
+        source.release()
 
     def serve(self, source: LogSource) -> None:
         """Process a batch every ``batch_seconds`` until stopped, or until the log ends."""
-        source.deliver_more()
         query = self.start(source)
         try:
             if not source.ends:
@@ -94,7 +101,7 @@ class StreamJob(ABC):
 
     def start(self, source: LogSource, available_now: bool = False) -> StreamingQuery:
         """Start the job in the background, for callers that manage the query themselves."""
-        messages = source.stream(self._first_start(source))
+        messages = source.stream(self._first_start(source)).select(*self.reads)
         if self.settings.monitor:
             messages = self.health.observe(messages)
         interval = {"processingTime": f"{self.settings.batch_seconds} seconds"}

@@ -9,7 +9,7 @@ import pytest
 from footfall.operators import ordering, skew
 from footfall.schemas import APP_LOG
 from footfall.session import build_session
-from footfall.sources.streams import FolderLog
+from footfall.sources.folder import FolderLog
 from footfall.storage.table import small_frame
 from footfall.streaming.job import StreamSettings
 from tests import odd_tables

@@ -3,10 +3,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from footfall.cli import build_parser, main
 from footfall.plans import all_queries
 from footfall.schemas import APP_LOG
+from footfall.streaming.ledger import Ledger
 from tests.support import message, rows_of, view, write_parquet
 
 
@@ -36,6 +38,23 @@ def test_stream_from_a_settings_file_then_compact_and_dump(spark, log, tmp_path)
     assert stored(spark, f"{tmp_path}/sets") == [("2024-03-01", "a"), ("2024-03-02", "a")]
 
 
+def test_replay_goes_on_after_a_crash_and_reads_nothing_twice(spark, log, tmp_path, monkeypatch):
+    job = f"{tmp_path}/job"
+    command = f"stream offsets --replay {log} --topic T --reset earliest --drain --folder {job}"
+
+    def crash(*arguments):
+        raise OSError("disk full")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(Ledger, "record", crash)
+        with pytest.raises(StreamingQueryException, match="disk full"):
+            run(command)
+    run(command)
+    run(command)
+    reports = Ledger(spark, f"{job}/ledger").reports()
+    assert rows_of(reports, "batch_id", "messages") == [(0, 1), (1, 1)]
+
+
 @pytest.mark.parametrize("command", ["backfill", "load --through 2024-03-01"])
 def test_batch_jobs_take_topic_and_zone(spark, log, tmp_path, command):
     run(f"{command} --log {log} --topic T --zone Asia/Shanghai --output {tmp_path}/out")

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamReader
 from footfall.cli import main
 from footfall.defaults import GROUP, TOPIC
 from footfall.sinks.offset_store import OffsetStore
-from footfall.sources.streams import BrokerLog, Start
+from footfall.sources.broker import BrokerLog
+from footfall.sources.streams import Start
 from tests.support import at, rows_of, view, write_parquet
 
 KAFKA_ROW = (

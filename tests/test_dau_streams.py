@@ -12,7 +12,7 @@ from footfall.schemas import ACTIVITY_COLUMNS, SEEN_DEVICES
 from footfall.sinks.daily_index import IndexJournal
 from footfall.sinks.offset_store import OffsetStore
 from footfall.sources.catalog import read_table, read_topic
-from footfall.sources.streams import ReplayedLog
+from footfall.sources.replay import ReplayedLog
 from footfall.storage.table import small_frame
 from footfall.streaming.dau_jobs import BatchCountJob, EmitJob, IndexJob, SeenStateJob
 from footfall.streaming.day_sets import DaySets
@@ -40,8 +40,8 @@ def test_resumed_job_emits_the_openings_that_pass_one_by_one(spark, odd_rows, od
 
 def test_recovery_drill_leaves_every_device_day_stored_once(spark, odd_rows, odd_data, settings):
     index = IndexJournal(spark, f"{settings().folder}/index")
-    with ReplayedLog(read_topic(spark, odd_data), slices=3) as source:
-        assert run_recovery_drill(spark, settings(), source, index) == 2
+    source = ReplayedLog(read_topic(spark, odd_data), f"{settings().folder}/replay", slices=3)
+    assert run_recovery_drill(spark, settings(), source, index) == 2
 
     log = [row for row in odd_rows["app_log"] if row["topic"] == TOPIC]
     openings = brute_force.openings(log)
@@ -119,6 +119,16 @@ def test_any_opening_keeps_its_set_alive_and_a_full_day_of_silence_empties_it(
     assert rows_of(job.offset_store.commits(), "until_offset") == [(2,), (5,)]
 
 
+def test_opening_from_a_trailing_partition_does_not_bring_the_expiry_forward(
+    spark, inbox, settings
+):
+    job = SeenStateJob(spark, settings())
+    for partition, hours in enumerate([10, 4]):
+        inbox.add(message(0, view("a", 1), hours, partition))
+        job.drain(inbox)
+    assert rows_of(job.day_sets.dump()) == [("2024-03-01", "a", at(34))]
+
+
 def test_superseded_and_lapsed_state_is_released(spark, inbox, settings, tmp_path):
     job = SeenStateJob(spark, settings())
     job.day_sets = DaySets(spark, str(tmp_path / "sets"), fold_every=2)
@@ -153,8 +163,7 @@ def test_day_sets_do_not_depend_on_how_the_log_is_cut(spark, odd_rows, odd_data,
 
     job = EmitJob(spark, settings())
     job.day_sets.seed(read_table(spark, odd_data, "seen_devices"))
-    with ReplayedLog(read_topic(spark, odd_data), slices) as source:
-        job.drain(source)
+    job.drain(job.replay_of(read_topic(spark, odd_data), slices))
     assert rows_of(job.emitted.read(), "partition_id", "msg_offset") == expected
     assert rows_of(job.day_sets.dump()) == sets.dump(max(row["arrived_at"] for row in log))
 
