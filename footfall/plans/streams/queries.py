@@ -1,7 +1,7 @@
 """Queries that run a streaming job over a replay of the stored log and return what it stored.
 
-The replay delivers the log in a few spans of arrival time. The job drains each span, stops, and
-restarts from its checkpoint for the next.
+The replay delivers the log in a few spans of arrival time, one per batch. Some queries stop their
+job after the first span and restart it from its checkpoint, as a deployment would.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,15 +41,21 @@ def _with_store(
     return StreamSettings(folder, offset_store=store, **settings)
 
 
-def _drain(job: StreamJob, data_dir: str, slices: int = 2) -> None:
-    job.drain(job.replay_of(read_table(job.spark, data_dir, "app_log"), slices))
+def _replay(job: StreamJob, data_dir: str, slices: int = 2) -> ReplayedLog:
+    return job.replay_of(read_table(job.spark, data_dir, "app_log"), slices)
+
+
+def _drain_with_restart(job: StreamJob, data_dir: str) -> None:
+    source = _replay(job, data_dir)
+    job.step(source)
+    job.drain(source)
 
 
 def dau_index_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main job: from the stored offsets and day sets into indexes named by arrival day."""
     job = IndexJob(spark, _with_store(spark, data_dir, output), index_day="arrival")
     job.day_sets.seed(read_table(spark, data_dir, "seen_devices"))
-    _drain(job, data_dir)
+    _drain_with_restart(job, data_dir)
     return job.index.documents()
 
 
@@ -57,21 +63,21 @@ def dau_resume_job(spark: SparkSession, data_dir: str, output: str | None = None
     """From the stored offsets and day sets, emit each device's first opening per day as JSON."""
     job = EmitJob(spark, _with_store(spark, data_dir, output))
     job.day_sets.seed(read_table(spark, data_dir, "seen_devices"))
-    _drain(job, data_dir)
+    _drain_with_restart(job, data_dir)
     return job.emitted.read()
 
 
 def dau_seen_state_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the day sets over the whole log; returns the members of those that have not lapsed."""
     job = SeenStateJob(spark, _whole_log(spark, output))
-    _drain(job, data_dir)
+    job.drain(_replay(job, data_dir))
     return job.day_sets.dump()
 
 
 def dau_batch_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count the openings and the newly seen devices of every 5-second batch."""
     job = BatchCountJob(spark, _whole_log(spark, output))
-    _drain(job, data_dir)
+    job.drain(_replay(job, data_dir))
     return job.counts()
 
 
@@ -84,7 +90,7 @@ def dau_live_service_job(
     the service ends with the log. ``footfall stream index`` connects the same job to both.
     """
     job = IndexJob(spark, _with_store(spark, data_dir, output), index_day="clock")
-    job.serve(job.replay_of(read_table(spark, data_dir, "app_log"), slices=1))
+    job.serve(_replay(job, data_dir, slices=1))
     return job.index.documents()
 
 
@@ -104,7 +110,7 @@ def offset_save_merge(spark: SparkSession, data_dir: str, output: str | None = N
     """Read the whole log, saving the group's offsets; returns the store beside its old values."""
     settings = _with_store(spark, data_dir, output, resume=False, reset="earliest")
     job = OffsetSavingJob(spark, settings)
-    _drain(job, data_dir)
+    job.drain(_replay(job, data_dir))
     before = stored_offsets(read_table(spark, data_dir, "offset_commits")).select(
         *OFFSET_ENTRY,
         F.col("until_offset").alias("previous_offset"),
@@ -118,7 +124,7 @@ def offset_save_merge(spark: SparkSession, data_dir: str, output: str | None = N
 def stream_log_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land every valid message exactly once in a typed table split by event day."""
     job = LandingJob(spark, _whole_log(spark, output))
-    _drain(job, data_dir)
+    _drain_with_restart(job, data_dir)
     return job.landed.read()
 
 
@@ -127,7 +133,7 @@ def stream_dau_late_cutoff(
 ) -> DataFrame:
     """Daily active devices when a day closes after one day's wait; late openings are diverted."""
     job = LateCutoffJob(spark, _whole_log(spark, output))
-    _drain(job, data_dir)
+    job.drain(_replay(job, data_dir))
     return job.devices.read()
 
 
@@ -136,7 +142,7 @@ def stream_dau_dashboard(
 ) -> DataFrame:
     """Keep a dashboard's counts of active devices by day, hour, area and channel."""
     job = DashboardJob(spark, _whole_log(spark, output))
-    _drain(job, data_dir)
+    job.drain(_replay(job, data_dir))
     return job.counts.read()
 
 
@@ -145,7 +151,7 @@ def stream_online_devices(
 ) -> DataFrame:
     """Count the devices online in ten-minute windows that begin every five minutes."""
     job = OnlineDevicesJob(spark, _whole_log(spark, output))
-    _drain(job, data_dir)
+    job.drain(_replay(job, data_dir))
     return job.counts.read().drop("dt")
 
 
@@ -153,12 +159,12 @@ def stream_new_devices(spark: SparkSession, data_dir: str, output: str | None =
     """Announce each device that no index has ever held, with the channel that brought it."""
     known = read_table(spark, data_dir, "index_writes")
     job = NewDevicesJob(spark, _whole_log(spark, output), known)
-    _drain(job, data_dir)
+    _drain_with_restart(job, data_dir)
     return job.announced.read()
 
 
 def stream_batch_health(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monitor the main job: each batch's duration, rates, backlog and state, overruns flagged."""
     job = IndexJob(spark, _whole_log(spark, output, monitor=True))
-    _drain(job, data_dir, slices=3)
+    job.drain(_replay(job, data_dir, slices=3))
     return job.health.batches()

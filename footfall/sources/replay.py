@@ -23,7 +23,7 @@ class ReplayedLog(FolderLog):
 
     At the job's first start, the messages that it has to read are copied into ``folder``, without
     a shuffle, as spans of arrival time with similar numbers of rows: ``slices`` of them, or more
-    if that keeps a batch within what the cores can cache. They are delivered one at a time. The
+    if that keeps a batch within what the cores can cache. Each batch reads one of them. The
     copy outlives a crash, so a restarted job goes on with the spans that its checkpoint names.
     """
 
@@ -46,13 +46,10 @@ class ReplayedLog(FolderLog):
             self.deliver_more()
         return self._landing()
 
-    def deliver_more(self) -> bool:
-        spans = files.names_in(self._spark, self._waiting)
-        if not spans:
-            return False
-        first = min(spans, key=lambda name: int(name.removeprefix("span=")))
-        files.move(self._spark, f"{self._waiting}/{first}", f"{self._path}/{first}")
-        return True
+    def deliver_more(self) -> None:
+        if spans := files.names_in(self._spark, self._waiting):
+            first = min(spans, key=lambda name: int(name.removeprefix("span=")))
+            files.move(self._spark, f"{self._waiting}/{first}", f"{self._path}/{first}")
 
     def release(self) -> None:
         # The empty folder of waiting spans stays, and tells a rerun that the replay is over.

@@ -55,9 +55,8 @@ class LogSource(ABC):
     def backlog(self, start: Start, progress: Mapping, last_arrival: datetime | None) -> int:
         """The messages left waiting, given the source's ``progress`` and the last arrival read."""
 
-    def deliver_more(self) -> bool:
-        """Make further messages available, if the source holds any back."""
-        return False
+    def deliver_more(self) -> None:
+        """Make further messages available after a batch, if the source holds any back."""
 
     def release(self) -> None:
         """Free what the source keeps for a job, which has now read all that there is."""

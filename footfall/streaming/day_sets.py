@@ -5,7 +5,7 @@ whole set alive (see ``operators.expiry``), and one state key per day would put
 task. So the members are tables that each batch joins with and adds to:
 
 * ``added``: the openings that passed in a batch, which are its new members;
-* ``folded``: the members of all standing sets at some batch, which supersede what came before.
+* ``folded``: the members of many earlier versions, which it supersedes.
 
 Beside them, each batch notes when each set expires. Like offsets, which have one entry per
 partition, that note does not grow with the traffic: it has one entry per day, and a ``ts`` can
@@ -16,7 +16,7 @@ So a crash cannot leave a device marked as seen whose record was never delivered
 """
 
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -75,6 +75,9 @@ class _State:
     def standing_openings(self) -> int:
         return sum(day.openings for day in self.sets.values())
 
+    def mostly_lapsed(self) -> bool:
+        return self.stored_openings > 2 * self.standing_openings()
+
     def advance(self, periods: Iterable[Row], now_us: int | None) -> list[dict]:
         """Take in a batch's periods, let sets lapse, and return each period's lifetime."""
         lifetimes = []
@@ -91,7 +94,11 @@ class _State:
 
 
 class DaySets:
-    """Members are folded once most of them may have lapsed, and every ``fold_every`` batches."""
+    """The day sets of one job.
+
+    Every ``fold_every`` batches, their additions are folded into one version. All members are
+    rewritten only after as many such folds, or once most of them may have lapsed.
+    """
 
     def __init__(
         self,
@@ -144,9 +151,10 @@ class DaySets:
 
         state.added.append(batch.id)
         passed = self._added.write_once(batch.id, new, asdict(state))
-        mostly_lapsed = state.stored_openings > 2 * state.standing_openings()
-        if mostly_lapsed or len(state.added) >= self._fold_every:
-            self._fold(state, batch.id)
+        if state.mostly_lapsed() or len(state.folded) > self._fold_every:
+            self._fold_all(state, batch.id)
+        elif len(state.added) >= self._fold_every:
+            self._fold_additions(state, batch.id)
         return passed.select(*openings.columns)
 
     def _state(self, version: int) -> _State:
@@ -155,10 +163,15 @@ class DaySets:
             return _State()
         return _State.from_note(versions.note(version))
 
-    def _fold(self, state: _State, version: int) -> None:
-        folded = _State(state.sets, folded=[version], stored_openings=state.standing_openings())
+    def _fold_all(self, state: _State, version: int) -> None:
+        after = _State(state.sets, folded=[version], stored_openings=state.standing_openings())
         members = self._standing_members(state).select(*MEMBER)
-        self._folded.write_once(version, members, asdict(folded))
+        self._folded.write_once(version, members, asdict(after))
+
+    def _fold_additions(self, state: _State, version: int) -> None:
+        after = replace(state, folded=[*state.folded, version], added=[])
+        members = self._added.read(*state.added).hint("rebalance")
+        self._folded.write_once(version, members, asdict(after))
 
     def _members(self, state: _State) -> DataFrame:
         return self._folded.read(*state.folded).unionByName(self._added.read(*state.added))
@@ -170,6 +183,6 @@ class DaySets:
 
     def _release(self, committed: _State) -> None:
         """Remove what a committed batch's fold superseded. Only later batches can be replayed."""
-        for fold in committed.folded:
-            self._folded.release(before=fold)
-            self._added.release(before=fold + 1)
+        if committed.folded:
+            self._folded.release(before=committed.folded[0])
+            self._added.release(before=committed.folded[-1] + 1)

@@ -1,7 +1,10 @@
 """What all streaming jobs share: settings, the start position, and running them."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from concurrent import futures
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -76,41 +79,33 @@ class StreamJob(ABC):
         """A stored log as a source for this job, which keeps its progress in the job's folder."""
         return ReplayedLog(log.select(*self.reads), self.path("replay"), slices)
 
+    def step(self, source: LogSource) -> None:
+        """Process what the source offers at this moment, and stop. A replay offers one span."""
+        query = self.start(source, availableNow=True)
+        self._supervise(query, source, query.awaitTermination)
+
     def drain(self, source: LogSource) -> None:
         """Process all that the log holds, continuing where the job last stopped, and return."""
-        self._await(self.start(source, available_now=True), source)
-        while source.deliver_more():
-            self._await(self.start(source, available_now=True), source)
-        source.release()
+        if source.ends:
+            self._follow(source, interval_seconds=0)
+        else:
+            self.step(source)
 
     def serve(self, source: LogSource) -> None:
         """Process a batch every ``batch_seconds`` until stopped, or until the log ends."""
-        query = self.start(source)
-        try:
-            if not source.ends:
-                self._await(query, source)
-                return
-            query.processAllAvailable()
-            while source.deliver_more():
-                query.processAllAvailable()
-            self._record_health(query, source)
-        finally:
-            query.stop()
-        # The query can report itself idle from a look at the log just before the last delivery.
-        self.drain(source)
-
-    def start(self, source: LogSource, available_now: bool = False) -> StreamingQuery:
-        """Start the job in the background, for callers that manage the query themselves."""
+        self._follow(source, self.settings.batch_seconds)
+
+    def start(self, source: LogSource, **trigger: str | bool) -> StreamingQuery:
+        """Start the job with one of Spark's triggers, for callers that manage the query."""
         messages = source.stream(self._first_start(source)).select(*self.reads)
         if self.settings.monitor:
             messages = self.health.observe(messages)
-        interval = {"processingTime": f"{self.settings.batch_seconds} seconds"}
         return (
             self.plan(messages)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.path("checkpoint"))
-            .trigger(**({"availableNow": True} if available_now else interval))
-            .foreachBatch(self._run_batch)
+            .trigger(**trigger)
+            .foreachBatch(partial(self._run_batch, source))
             .start()
         )
 
@@ -131,18 +126,36 @@ class StreamJob(ABC):
             raise ValueError(f"{self.settings.folder} belongs to a job on topic {start.topic}")
         return start
 
-    def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
+    def _run_batch(self, source: LogSource, rows: DataFrame, batch_id: int) -> None:
         self.write_batch(rows, batch_id)
         if self.settings.monitor:
             self.health.note_stored_state(batch_id, self.stored_state_rows())
+        # Done before the batch commits, this leaves the query idle only at the end of the log.
+        source.deliver_more()
 
-    def _await(self, query: StreamingQuery, source: LogSource) -> None:
-        try:
-            while not query.awaitTermination(self.health.poll_seconds):
+    def _follow(self, source: LogSource, interval_seconds: int) -> None:
+        query = self.start(source, processingTime=f"{interval_seconds} seconds")
+
+        def reach_the_end() -> None:
+            query.processAllAvailable()
+            # A query that somebody else stopped may have left messages unread.
+            if query.isActive:
+                query.stop()
+                source.release()
+
+        self._supervise(query, source, reach_the_end if source.ends else query.awaitTermination)
+
+    def _supervise(self, query: StreamingQuery, source: LogSource, wait: Callable) -> None:
+        """Record the query's health until ``wait`` returns, and leave the query stopped."""
+        with futures.ThreadPoolExecutor(max_workers=1) as thread:
+            waiting = thread.submit(wait)
+            try:
+                while not futures.wait([waiting], self.health.poll_seconds).done:
+                    self._record_health(query, source)
+                waiting.result()
+            finally:
+                query.stop()
                 self._record_health(query, source)
-        finally:
-            query.stop()
-            self._record_health(query, source)
 
     def _record_health(self, query: StreamingQuery, source: LogSource) -> None:
         if self.settings.monitor:

@@ -143,6 +143,25 @@ def test_superseded_and_lapsed_state_is_released(spark, inbox, settings, tmp_pat
     assert rows_of(stored.dropna()) == [("d",)]
 
 
+def test_regular_folds_rewrite_only_recent_members_and_forget_none(
+    spark, log_of, settings, tmp_path
+):
+    job = EmitJob(spark, settings())
+    job.day_sets = DaySets(spark, str(tmp_path / "sets"), fold_every=2)
+    log = log_of(*(message(n, view(mid, n), n) for n, mid in enumerate("abcdaebcd")))
+    source = job.replay_of(log, slices=9)
+
+    def folds() -> list[tuple]:
+        return rows_of(spark.read.parquet(f"{tmp_path}/sets/folded"), "version", "mid")
+
+    for _ in range(4):
+        job.step(source)
+    assert folds() == [(1, "a"), (1, "b"), (3, "c"), (3, "d")]
+    job.drain(source)
+    assert folds() == [(6, mid) for mid in "abcde"]
+    assert rows_of(job.emitted.read(), "mid") == [(mid,) for mid in "abcde"]
+
+
 def test_lapsed_members_that_are_still_stored_do_not_count_as_seen(spark, inbox, settings):
     job = EmitJob(spark, settings())
     today = [message(n, view(f"m{n}", 30), 30) for n in range(1, 6)]

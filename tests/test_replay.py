@@ -2,7 +2,7 @@
 
 import pytest
 
-from footfall.defaults import TOPIC
+from footfall.defaults import GROUP, TOPIC
 from footfall.sources import replay
 from footfall.sources.streams import Start
 from footfall.streaming.consumer import OffsetSavingJob
@@ -25,16 +25,21 @@ def test_large_log_comes_in_more_spans_and_in_order_of_arrival(
     log = log_of(*(message(n, "{}", hours=n) for n in reversed(range(rows))))
     source = replay.ReplayedLog(log, str(tmp_path))
     source.stream(Start(TOPIC, {}, "earliest"))
-    assert source.deliver_more() and source.deliver_more()
+    source.deliver_more()
+    source.deliver_more()
 
     delivered = spark.read.parquet(f"{tmp_path}/delivered")
     assert rows_of(delivered, "msg_offset") == [(n,) for n in range(rows // 4)]
 
 
-def test_copy_is_removed_once_the_job_has_read_it(spark, log_of, settings, tmp_path):
+def test_copy_outlasts_a_stop_and_is_removed_once_it_is_read(spark, log_of, settings, tmp_path):
     job = OffsetSavingJob(spark, settings())
-    job.drain(job.replay_of(log_of(message(0, "{}", 1), message(1, "{}", 2))))
-    assert rows_of(job.ledger.reports(), "messages") == [(1,), (1,)]
+    source = job.replay_of(log_of(*(message(n, "{}", hours=n) for n in range(3))), slices=3)
+    job.step(source)
+    assert job.offset_store.load(TOPIC, GROUP) == {0: 1}
+
+    job.drain(source)
+    assert rows_of(job.ledger.reports(), "batch_id", "messages") == [(0, 1), (1, 1), (2, 1)]
     assert list(tmp_path.glob("job/replay/**/*.parquet")) == []
 
 
