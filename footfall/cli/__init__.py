@@ -5,7 +5,7 @@ import logging
 import shlex
 from collections.abc import Sequence
 
-from footfall.cli import batch, stream
+from footfall.cli import batch, scoring, search, stream, upkeep
 from footfall.session import build_session
 
 
@@ -22,8 +22,8 @@ def build_parser() -> argparse.ArgumentParser:
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    stream.add_commands(commands)
-    batch.add_commands(commands)
+    for group in (stream, batch, upkeep, search, scoring):
+        group.add_commands(commands)
     return parser
 
 

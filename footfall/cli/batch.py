@@ -1,78 +1,44 @@
-"""The batch commands of ``footfall``."""
+"""The commands of ``footfall`` that build tables from a stored log or run a query."""
 
 import inspect
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from footfall import defaults, schemas
+from footfall.cli.options import add_command, add_log_options, read_messages
+from footfall.functions import clock
 from footfall.jobs import daily_table
+from footfall.jobs.days import ALL_DAYS, DayRange
 from footfall.jobs.incremental import IncrementalLoad
-from footfall.operators.offsets import offsets_since
-from footfall.operators.search import HIT_FIELDS
 from footfall.plans import all_queries
-from footfall.plans.search.queries import movie_search_job
-from footfall.sinks import daily_index
-from footfall.sinks.offset_store import OffsetStore
 from footfall.sources.archive import write_archive
-from footfall.streaming.day_sets import DaySets
 
 
 def add_commands(commands) -> None:
-    def add(name: str, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
-        parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        parser.set_defaults(run=run)
-        return parser
-
-    def add_log_job(name: str, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
-        parser = add(name, run)
-        parser.add_argument("--log", required=True, metavar="TABLE")
-        parser.add_argument("--topic", default=defaults.TOPIC)
-        parser.add_argument("--output", required=True, metavar="FOLDER")
-        return parser
-
-    add_log_job("backfill", _backfill).add_argument("--zone", default=defaults.ZONE)
-
-    load = add_log_job("load", _load)
+    backfill = add_command(commands, "backfill", _backfill)
+    add_log_options(backfill)
+    _add_output_options(backfill, "event day")
+    backfill.add_argument("--zone", default=defaults.ZONE)
+
+    load = add_command(commands, "load", _load)
+    add_log_options(load)
+    load.add_argument("--output", required=True, metavar="FOLDER")
     load.add_argument("--through", required=True, type=date.fromisoformat, metavar="DATE")
     load.add_argument("--seen-devices", metavar="TABLE", help="device-days to count as seen")
     load.add_argument("--zone", default=defaults.ZONE)
 
-    add_log_job("archive", _archive)
+    archive = add_command(commands, "archive", _archive)
+    add_log_options(archive)
+    _add_output_options(archive, "UTC arrival date")
 
-    replay = add("replay-archive", _replay_archive)
+    replay = add_command(commands, "replay-archive", _replay_archive)
     replay.add_argument("--archive", required=True, metavar="FOLDER")
-    replay.add_argument("--output", required=True, metavar="FOLDER")
+    _add_output_options(replay, "event day")
     replay.add_argument("--zone", default=defaults.ZONE)
 
-    compact = add("compact", _compact)
-    compact.add_argument("--journal", required=True, metavar="TABLE")
-    compact.add_argument("--output", required=True, metavar="TABLE")
-    compact.add_argument("--days", nargs="+", metavar="YYYYMMDD", help="default: all")
-
-    dump = add("dump-day-sets", _dump_day_sets)
-    dump.add_argument("--day-sets", required=True, metavar="FOLDER")
-    dump.add_argument("--output", required=True, metavar="TABLE")
-
-    rewind = add("rewind", _rewind)
-    rewind.add_argument("--log", required=True, metavar="TABLE")
-    rewind.add_argument("--topic", default=defaults.TOPIC)
-    rewind.add_argument("--group", default=defaults.GROUP)
-    rewind.add_argument("--offset-store", required=True, metavar="TABLE")
-    rewind.add_argument("--to", required=True, type=date.fromisoformat, metavar="DATE")
-
-    search = add("search", _search)
-    search.add_argument("--data", required=True, metavar="FOLDER")
-    search.add_argument("--output", required=True, metavar="TABLE", help="takes the submissions")
-    search.add_argument("--phrase", default=defaults.SEARCH_PHRASE)
-    search.add_argument("--order", choices=["desc", "asc"], default="desc")
-    search.add_argument("--from", dest="skip", type=int, default=0)
-    search.add_argument("--size", type=int, default=defaults.PAGE_SIZE)
-    search.add_argument("--fields", nargs="+", choices=HIT_FIELDS, default=HIT_FIELDS)
-
-    query = add("query", _query)
+    query = add_command(commands, "query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("--data", required=True, metavar="FOLDER")
     query.add_argument("--output", metavar="FOLDER", help="for the tables that the query stores")
@@ -81,14 +47,22 @@ def add_commands(commands) -> None:
     result.add_argument("--discard", action="store_true", help="compute the result and drop it")
 
 
-def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
-    log = spark.read.schema(schemas.APP_LOG).parquet(args.log)
-    return log.where(log.topic == args.topic)
+def _add_output_options(parser: ArgumentParser, day: str) -> None:
+    parser.add_argument("--output", required=True, metavar="FOLDER")
+    for end, default in vars(ALL_DAYS).items():
+        purpose = f"the {end} {day} to replace (default: no limit)"
+        parser.add_argument(
+            f"--{end}-day", type=date.fromisoformat, default=default, metavar="DATE", help=purpose
+        )
+
+
+def _days(args: Namespace) -> DayRange:
+    return DayRange(args.first_day, args.last_day)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the daily active devices from a stored log."""
-    daily_table.backfill(_messages(spark, args), args.output, args.zone)
+    daily_table.backfill(read_messages(spark, args), args.output, args.zone, _days(args))
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -96,40 +70,18 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     load = IncrementalLoad(spark, args.output, args.zone)
     if args.seen_devices:
         load.seed(spark.read.schema(schemas.SEEN_DEVICES).parquet(args.seen_devices))
-    load.run(_messages(spark, args), args.through)
+    load.run(read_messages(spark, args), args.through)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Archive a stored log as JSON lines, one folder per arrival date."""
-    write_archive(_messages(spark, args), args.output)
+    due = _days(args).holds(clock.arrival_day())
+    write_archive(read_messages(spark, args).where(due), args.output)
 
 
 def _replay_archive(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the daily active devices from an archive."""
-    daily_table.replay_archive(spark, args.archive, args.output, args.zone)
-
-
-def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Store the current documents of the index job's journal as a plain table."""
-    journal = daily_index.IndexJournal(spark, args.journal)
-    daily_index.compact(journal.writes(args.days), args.output)
-
-
-def _dump_day_sets(spark: SparkSession, args: Namespace) -> None:
-    """Write a drained job's day sets as a table that a new job can start with."""
-    DaySets(spark, args.day_sets).dump().write.parquet(args.output)
-
-
-def _rewind(spark: SparkSession, args: Namespace) -> None:
-    """Set a group's offsets so that a new job reads the log again from an arrival date."""
-    starts = offsets_since(_messages(spark, args), args.to).select("partition_id", "from_offset")
-    OffsetStore(spark, args.offset_store).save(args.topic, args.group, dict(starts.collect()))
-
-
-def _search(spark: SparkSession, args: Namespace) -> None:
-    """Show a page of the movies that match a phrase, then append the submissions."""
-    page = (args.phrase, args.order == "asc", args.skip, args.size, args.fields)
-    movie_search_job(spark, args.data, args.output, *page).show(args.size, truncate=False)
+    daily_table.replay_archive(spark, args.archive, args.output, args.zone, _days(args))
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

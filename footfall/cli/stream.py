@@ -1,12 +1,13 @@
 """``footfall stream JOB``: the streaming jobs."""
 
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
 from footfall import defaults, schemas
+from footfall.cli.options import add_pass_through
 from footfall.sinks.search_cluster import SearchCluster
 from footfall.sources.broker import BrokerLog
 from footfall.sources.folder import FolderLog
@@ -46,7 +47,7 @@ def add_commands(commands) -> None:
     )
     index.add_argument("--search-cluster", metavar="NODES", help="write there, not to Parquet")
     index.add_argument("--index-prefix", default=defaults.INDEX_PREFIX)
-    _add_pass_through(index, "--cluster-option", "an option of the search cluster's connector")
+    add_pass_through(index, "--cluster-option", "an option of the search cluster's connector")
 
     emit = add(
         "emit",
@@ -80,19 +81,6 @@ def add_commands(commands) -> None:
     new.add_argument("--known", required=True, metavar="TABLE", help="any table of known mids")
 
 
-def _key_and_value(text: str) -> tuple[str, str]:
-    key, separator, value = text.partition("=")
-    if not separator:
-        raise ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
-    return key, value
-
-
-def _add_pass_through(parser, flag: str, purpose: str) -> None:
-    parser.add_argument(
-        flag, type=_key_and_value, action="append", default=[], metavar="KEY=VALUE", help=purpose
-    )
-
-
 def _add_source_options(parser: ArgumentParser) -> None:
     options = parser.add_argument_group("source")
     source = options.add_mutually_exclusive_group(required=True)
@@ -103,7 +91,7 @@ def _add_source_options(parser: ArgumentParser) -> None:
         "--partitions", type=int, help="with --brokers: how many, if some have no stored offset"
     )
     options.add_argument("--slices", type=int, default=2, help="with --replay: how many batches")
-    _add_pass_through(options, "--source-option", "an option of Spark's Kafka or file source")
+    add_pass_through(options, "--source-option", "an option of Spark's Kafka or file source")
 
 
 def _add_job_options(parser: ArgumentParser, job: type[StreamJob]) -> None:

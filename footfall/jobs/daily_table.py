@@ -1,13 +1,14 @@
 """Building the table of daily active devices in one go, from the log or from its archive.
 
 Both jobs keep ``devices``, split by day, and ``quarantine`` in their output folder. A rerun
-replaces the days it covers and leaves the others alone.
+replaces the event days it covers, as far as they are among ``days``, and leaves the others alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.defaults import ZONE
+from footfall.jobs.days import ALL_DAYS, DayRange
 from footfall.jobs.quarantine import openings_of, screened
 from footfall.operators.dedup import daily_actives
 from footfall.schemas import ACTIVITY
@@ -18,23 +19,27 @@ from footfall.storage.table import Table
 _CONTENT_ORDER = ("ts", "uid", "ar", "ch", "vc")
 
 
-def _store(actives: DataFrame, output: str) -> DataFrame:
+def _store(actives: DataFrame, output: str, days: DayRange) -> DataFrame:
     devices = Table(actives.sparkSession, f"{output}/devices", ACTIVITY, split_by=("dt",))
-    devices.replace_splits(actives)
+    devices.replace_splits(actives.where(days.holds(F.col("dt"))))
     return devices.read()
 
 
-def backfill(messages: DataFrame, output: str, zone: str = ZONE) -> DataFrame:
+def backfill(
+    messages: DataFrame, output: str, zone: str = ZONE, days: DayRange = ALL_DAYS
+) -> DataFrame:
     """Store each device's earliest opening per day in a topic's messages; returns the table."""
     with openings_of(messages, f"{output}/quarantine", zone) as openings:
-        return _store(daily_actives(openings), output)
+        return _store(daily_actives(openings), output, days)
 
 
-def replay_archive(spark: SparkSession, archive: str, output: str, zone: str = ZONE) -> DataFrame:
+def replay_archive(
+    spark: SparkSession, archive: str, output: str, zone: str = ZONE, days: DayRange = ALL_DAYS
+) -> DataFrame:
     """As ``backfill``, from JSON-lines files. Rejected lines keep the name of their file."""
     schema = "file_name string, reason string, msg_value string, folder string"
     quarantine = Table(spark, f"{output}/quarantine", schema, split_by=("folder",))
     folder = F.split_part("file_name", F.lit("/"), F.lit(-2))
     lines = read_archive(spark, archive).withColumn("folder", folder)
     with screened(lines, quarantine, zone) as openings:
-        return _store(daily_actives(openings, _CONTENT_ORDER), output)
+        return _store(daily_actives(openings, _CONTENT_ORDER), output, days)

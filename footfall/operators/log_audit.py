@@ -34,6 +34,39 @@ def daily_quality(messages: DataFrame, zone: str = ZONE) -> DataFrame:
     )
 
 
+def reject_impact(messages: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Per day: the active ``devices``, and how many more the day's ``rejects`` may have hidden.
+
+    A reject's text cannot be trusted, so its device is taken to be its ``msg_key`` and its day that
+    of its arrival. ``hidden_devices`` sent a reject but no opening for the day. ``unkeyed_rejects``
+    name no device, so each may hide one more.
+    """
+    valid = records.is_valid()
+    sightings = (
+        records.parse(records.without_routine(messages), zone)
+        .where(~valid | records.opens_session())
+        .select(
+            F.when(valid, F.col("dt")).otherwise(clock.day_text(clock.arrival_day(zone))),
+            F.when(valid, F.col("mid")).otherwise(F.col("msg_key")),
+            F.when(~valid, F.struct(*POSITION)),
+        )
+        .toDF("dt", "mid", "reject")
+    )
+    active, keyed = F.col("active"), F.col("mid").isNotNull()
+    return (
+        sightings.distinct()
+        .groupBy("dt", "mid")
+        .agg(F.bool_or(F.col("reject").isNull()).alias("active"), F.count("reject").alias("sent"))
+        .groupBy("dt")
+        .agg(
+            F.count_if(active).alias("devices"),
+            F.sum("sent").alias("rejects"),
+            F.count_if(keyed & ~active).alias("hidden_devices"),
+            F.sum(F.when(keyed, 0).otherwise(F.col("sent"))).alias("unkeyed_rejects"),
+        )
+    )
+
+
 def strict_stops(messages: DataFrame) -> DataFrame:
     """Where a consumer that dies on a bad record would stop in each partition.
 

@@ -17,6 +17,9 @@ from footfall.operators.skew import lookup
 from footfall.schemas import DEVICE_DAY, OFFSET_ENTRY, PARTITION, POSITION
 from footfall.storage.scratch import materialize
 
+# A consumer that saves nothing for this long counts as stalled.
+STALL_MINUTES = 60
+
 
 def covered_range() -> tuple[Column, Column]:
     """The aggregates ``from_offset`` and ``until_offset`` of a group of messages."""
@@ -176,24 +179,53 @@ def lag_behind(log: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def _with_records_between(
+    rows: DataFrame, log: DataFrame, from_offset: str, until_offset: str, name: str
+) -> DataFrame:
+    """Add to distinct ``rows`` how many offsets the log holds in their range, if it is one."""
+    # A range is the log's tail from its start less the tail from its end.
+    ends = materialize(rows, "ranges").select(
+        "*", F.posexplode(F.array(from_offset, until_offset)).alias("_end", "msg_offset")
+    )
+    records = F.sum(F.when(F.col("_end") == 0, 1).otherwise(-1) * F.col("tail_records"))
+    return (
+        ends.join(log_tails(log, ends), list(POSITION))
+        .groupBy(*rows.columns)
+        .agg(F.greatest(records, F.lit(0)).alias(name))
+    )
+
+
 def rewinds(log: DataFrame, commits: DataFrame) -> DataFrame:
     """The commits that moved an entry backwards, and the messages each one makes it read again."""
-    columns = ["commit_id", *OFFSET_ENTRY, "previous_offset", "until_offset"]
-    backwards = (
+    moves = (
         with_previous(commits, OFFSET_ENTRY, "commit_id", "until_offset", "previous_offset")
         .where(F.col("until_offset") < F.col("previous_offset"))
-        .select(*columns)
+        .select("commit_id", *OFFSET_ENTRY, "previous_offset", "until_offset")
     )
-    # The replayed range is the log's tail from the new offset less its tail from the old one.
-    ends = materialize(backwards, "rewinds").withColumn(
-        "msg_offset", F.explode(F.array("until_offset", "previous_offset"))
-    )
-    sign = F.when(F.col("msg_offset") == F.col("until_offset"), 1).otherwise(-1)
-    return (
-        ends.join(log_tails(log, ends), list(POSITION))
-        .groupBy(*columns)
-        .agg(F.sum(sign * F.col("tail_records")).alias("replayed_records"))
+    return _with_records_between(moves, log, "until_offset", "previous_offset", "replayed_records")
+
+
+def stalls(log: DataFrame, commits: DataFrame, minutes: int = STALL_MINUTES) -> DataFrame:
+    """The commits that came ``minutes`` or more after the one before them to the same entry.
+
+    ``caught_up_records`` are the messages that such a commit moved past. They tell a consumer that
+    was down or stuck from one whose partition was merely quiet.
+    """
+    saves = commits.withColumn("save", F.struct("committed_at", "until_offset"))
+    stalled_at, resumed_at = F.col("previous.committed_at"), F.col("committed_at")
+    resumed = (
+        with_previous(saves, OFFSET_ENTRY, "commit_id", "save", "previous")
+        .where(F.unix_micros(resumed_at) - F.unix_micros(stalled_at) >= minutes * 60_000_000)
+        .select(
+            "commit_id",
+            *OFFSET_ENTRY,
+            stalled_at.alias("stalled_at"),
+            resumed_at.alias("resumed_at"),
+            F.col("previous.until_offset").alias("from_offset"),
+            "until_offset",
+        )
     )
+    return _with_records_between(resumed, log, "from_offset", "until_offset", "caught_up_records")
 
 
 def offsets_since(log: DataFrame, day: date) -> DataFrame:

@@ -72,6 +72,16 @@ def number_rows(
     return chunked.join(F.broadcast(shifts), "_chunk").select(number, *rows.columns), before[-1]
 
 
+def top_rows(rows: DataFrame, order: Sequence[Column | str], depth: int, name: str) -> DataFrame:
+    """The first ``depth`` of all rows by a total ``order``, numbered from 1."""
+    if depth > _PRUNED_DEPTH:
+        numbered, _ = number_rows(rows, order, name)
+        return numbered.where(F.col(name) <= depth)
+    # Each task keeps only its best rows, and only the best of those are numbered.
+    place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return rows.orderBy(*order).limit(depth).select(place.alias(name), "*")
+
+
 def _sum_of_earlier_chunks(value: Column | str, key: Sequence[str]) -> Column:
     chunks = Window.partitionBy(*key).orderBy("_chunk")
     return F.sum(value).over(chunks.rowsBetween(Window.unboundedPreceding, -1))

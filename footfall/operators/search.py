@@ -6,12 +6,12 @@ relevance, with missing scores last and ties by ``doc_id``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.defaults import HIGHLIGHT_TAGS, PAGE_SIZE
 from footfall.functions.terms import highlight, shared_terms, terms
-from footfall.operators.ordering import number_rows, top_within
+from footfall.operators.ordering import number_rows, top_rows, top_within
 from footfall.operators.skew import lookup, with_group_totals
 from footfall.storage.scratch import materialize
 
@@ -41,14 +41,19 @@ def page_of_hits(
     size: int = PAGE_SIZE,
     fields: Sequence[str] = HIT_FIELDS,
 ) -> DataFrame:
-    """``fields`` of the ``size`` hits after the first ``skip``, each with its place as ``hit``."""
+    """``fields`` of the ``size`` hits after the first ``skip``, each with its place as ``hit``.
+
+    Besides the documents' own fields there is ``highlighted``, the name with its matches marked.
+    """
     if skip < 0 or size < 0:
         raise ValueError("a page cannot have a negative start or size")
-    order = _hit_order(ascending)
-    # Each task keeps only its best skip + size hits; only those of all tasks are numbered.
-    best = match(documents, phrase).orderBy(*order).limit(skip + size)
-    numbered = best.withColumn("hit", F.row_number().over(Window.orderBy(*order)))
-    return numbered.where(F.col("hit") > skip).select("hit", *fields)
+    hits = match(documents, phrase).select(*HIT_FIELDS)
+    return (
+        top_rows(hits, _hit_order(ascending), skip + size, "hit")
+        .where(F.col("hit") > skip)
+        .withColumn("highlighted", highlight(F.col("name"), F.lit(phrase)))
+        .select(F.col("hit").cast("int"), *fields)
+    )
 
 
 def _numbered_hits(documents: DataFrame, phrase: str, ascending: bool) -> tuple[DataFrame, int]:

@@ -73,3 +73,8 @@ def partition_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def busiest_devices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten device ids with the most records, usually placeholders and scripts."""
     return log_audit.busiest_devices(records.valid_records(read_topic(spark, data_dir)))
+
+
+def log_reject_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many active devices each day's count may lack because their messages were rejected."""
+    return log_audit.reject_impact(read_topic(spark, data_dir))

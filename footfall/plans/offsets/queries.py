@@ -68,3 +68,8 @@ def skipped_device_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def offset_replay_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset to rewind each partition to in order to process the log again from some day."""
     return offsets.replay_points(read_table(spark, data_dir, "app_log"))
+
+
+def consumer_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times a group saved no offset for an hour or more, and what it then had to catch up."""
+    return offsets.stalls(*_log_and_commits(spark, data_dir))

@@ -28,10 +28,12 @@ class OffsetStore:
     def entries(self) -> DataFrame:
         return stored_offsets(self.commits())
 
-    def seed(self, commits: DataFrame) -> None:
-        """Fill an empty store with the current entries of another journal."""
-        if self.commits().isEmpty():
+    def seed(self, commits: DataFrame) -> bool:
+        """Fill an empty store with the current entries of another journal; tells if it did."""
+        empty = self.commits().isEmpty()
+        if empty:
             self._journal.append(stored_offsets(commits))
+        return empty
 
     def load(self, topic: str, group: str) -> dict[int, int]:
         """A group's offsets by partition of the topic; empty if it never saved any."""

@@ -1,19 +1,20 @@
-"""Daily indexes in an Elasticsearch cluster, written through its Spark connector."""
+"""An Elasticsearch cluster, read and written through its Spark connector."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.defaults import INDEX_PREFIX
 
 
 @dataclass(frozen=True)
 class SearchCluster:
-    """An index sink. The ``elasticsearch-spark`` package must be on the class path.
+    """Every task talks to the cluster itself, in bulk requests. ``options`` go to the connector.
 
-    Every task sends its documents in bulk requests. The device is the document id, so a retried
-    task or a replayed batch overwrites what it sent before. ``options`` go to the connector.
+    The ``elasticsearch-spark`` package must be on the class path.
     """
 
     nodes: str
@@ -21,13 +22,36 @@ class SearchCluster:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def upsert(self, documents: DataFrame, write_id: int) -> None:
-        """Index the documents. The cluster orders writes itself and needs no ``write_id``."""
-        options = {
-            "es.nodes": self.nodes,
-            "es.write.operation": "index",
-            "es.mapping.id": "mid",
-            "es.mapping.exclude": "index_day",
-            **self.options,
-        }
-        writer = documents.write.format("es").options(**options).mode("append")
-        writer.save(self.index_prefix + "{index_day}")
+        """Put documents into their daily indexes. The cluster orders writes without ``write_id``.
+
+        The device is the document id, so a retried task or a replayed batch overwrites what it
+        sent before.
+        """
+        keyed = {"es.mapping.id": "mid", "es.mapping.exclude": "index_day"}
+        self._write(documents, self.index_prefix + "{index_day}", keyed)
+
+    def append(self, documents: DataFrame, index: str) -> None:
+        """Add documents that have no id to an index.
+
+        Ids that the cluster chose would store the rows of a retried task twice. Spark's are fixed
+        when the write is planned, so a task that reads the same rows again repeats them.
+        """
+        keyed = {"es.mapping.id": "doc_id", "es.mapping.exclude": "doc_id"}
+        self._write(documents.withColumn("doc_id", F.uuid()), index, keyed)
+
+    def matching(
+        self, spark: SparkSession, index: str, phrase: str, score_field: str = "score"
+    ) -> DataFrame:
+        """The (doc_id, name, score) of the documents whose name the cluster matches to a phrase."""
+        query = json.dumps({"query": {"match": {"name": phrase}}})
+        options = self._options({"es.query": query, "es.read.metadata": "true"})
+        found = spark.read.format("es").options(**options).load(index)
+        score = F.col(score_field).cast("double").alias("score")
+        return found.select(F.col("_metadata")["_id"].alias("doc_id"), "name", score)
+
+    def _write(self, documents: DataFrame, index: str, mapping: Mapping[str, str]) -> None:
+        options = self._options({"es.write.operation": "index", **mapping})
+        documents.write.format("es").options(**options).mode("append").save(index)
+
+    def _options(self, needed: Mapping[str, str]) -> dict[str, str]:
+        return {"es.nodes": self.nodes, **needed, **self.options}

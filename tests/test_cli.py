@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from footfall.cli import build_parser, main
 from footfall.plans import all_queries
 from footfall.schemas import APP_LOG
+from footfall.sinks.offset_store import OffsetStore
 from footfall.streaming.ledger import Ledger
 from tests.support import message, rows_of, view, write_parquet
 
@@ -76,6 +77,57 @@ def test_archive_and_replay(spark, log, tmp_path):
     assert stored(spark, f"{tmp_path}/out/devices") == [("2024-03-01", "a")]
 
 
+def test_days_outside_the_range_are_not_replaced_by_a_partial_log(spark, log, tmp_path):
+    run(f"backfill --log {log} --topic T --output {tmp_path}/out")
+    views = [view("late", 23), view("b", 25), view("ahead", 49)]
+    newer = [message(n, text, 25) for n, text in enumerate(views)]
+    write_parquet(tmp_path / "newer/0.parquet", newer, APP_LOG)
+
+    days = "--first-day 2024-03-02 --last-day 2024-03-02"
+    run(f"backfill --log {tmp_path}/newer --output {tmp_path}/out {days}")
+    assert stored(spark, f"{tmp_path}/out/devices") == [("2024-03-01", "a"), ("2024-03-02", "b")]
+    run(f"archive --log {log} --topic T --output {tmp_path}/archive {days}")
+    assert list(tmp_path.glob("archive/arrival_day=*")) == []
+
+
+def test_compacted_offset_store_holds_the_last_commit_of_each_entry(spark, tmp_path):
+    old = OffsetStore(spark, f"{tmp_path}/old")
+    old.save("T", "g", {0: 9, 1: 4})
+    old.save("T", "g", {0: 2})
+    command = f"compact-offsets --offset-store {tmp_path}/old --output {tmp_path}/new"
+    run(command)
+    commits = OffsetStore(spark, f"{tmp_path}/new").commits()
+    assert rows_of(commits, "partition_id", "until_offset") == [(0, 2), (1, 4)]
+    with pytest.raises(SystemExit, match="holds offsets already"):
+        run(command)
+
+
+@pytest.mark.parametrize(
+    ("query", "score", "command"),
+    [
+        (
+            "bot_device_model",
+            "bot_score",
+            "score-bots --model {fitted}/model --log {data}/app_log.parquet",
+        ),
+        (
+            "device_return_model",
+            "p_return",
+            "score-returns --model {fitted} --cutoff 2024-02-18 "
+            "--activity {data}/index_writes.parquet",
+        ),
+    ],
+)
+def test_stored_model_scores_as_it_did_when_fitted(
+    spark, odd_data, tmp_path, query, score, command
+):
+    run(f"query {query} --data {odd_data} --output {tmp_path}/fitted --save {tmp_path}/then")
+    run(command.format(fitted=f"{tmp_path}/fitted", data=odd_data) + f" --output {tmp_path}/now")
+    then, now = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("then", "now"))
+    assert dict(rows_of(now)) == pytest.approx(dict(rows_of(then, "mid", score)))
+    assert now.count() > 30
+
+
 def test_search_shows_the_asked_page_and_appends_the_submissions(
     spark, odd_rows, odd_data, tmp_path, capsys
 ):

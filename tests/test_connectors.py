@@ -1,16 +1,18 @@
-"""The broker source and the search-cluster sink, against stand-ins for their Spark connectors."""
+"""The broker source and the search cluster, against stand-ins for their Spark connectors."""
 
 import json
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from footfall.cli import main
 from footfall.defaults import GROUP, TOPIC
+from footfall.schemas import MOVIE_SUBMISSIONS
 from footfall.sinks.offset_store import OffsetStore
 from footfall.sources.broker import BrokerLog
 from footfall.sources.streams import Start
+from footfall.storage.table import small_frame
 from tests.support import at, rows_of, view, write_parquet
 
 KAFKA_ROW = (
@@ -77,6 +79,32 @@ def test_index_job_from_a_broker_into_a_search_cluster(spark, tmp_path, monkeypa
     assert store.load(TOPIC, GROUP) == {1: 41}
 
 
+def test_search_of_a_cluster_shows_its_best_hit_and_appends_under_new_ids(
+    spark, tmp_path, monkeypatch, capsys
+):
+    found = [
+        {"name": "Red Sea", "rating": 8.5, "_metadata": {"_id": "x"}},
+        {"name": "Sea", "rating": 2.0, "_metadata": {"_id": "y"}},
+    ]
+    movies = small_frame(spark, found, "name string, rating float, _metadata map<string, string>")
+    source = stand_in(monkeypatch, DataFrameReader, "load", lambda reader: movies)
+    sent = f"{tmp_path}/sent"
+    sink = stand_in(monkeypatch, DataFrameWriter, "save", lambda writer: writer.json(sent))
+    write_parquet(tmp_path / "new/0", [{"id": "007", "movie_name": "海"}] * 2, MOVIE_SUBMISSIONS)
+
+    # The host name is made up for the test.
+    main(
+        f"""search-cluster --nodes search.example --index movies --score-field rating
+        --phrase sea --size 1 --fields doc_id highlighted --append {tmp_path}/new added""".split()
+    )
+
+    assert json.loads(source["es.query"]) == {"query": {"match": {"name": "sea"}}}
+    assert (source["path"], sink["path"], sink["es.mapping.id"]) == ("movies", "added", "doc_id")
+    shown = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert shown[1:] == ["|1  |x     |Red <span color='red'>Sea</span>|"]
+    assert len(set(rows_of(spark.read.json(sent).where("id = '007'"), "doc_id"))) == 2
+
+
 @pytest.mark.parametrize(("reset", "stand_in_offset"), [("latest", -1), ("earliest", -2)])
 def test_broker_start_lists_every_partition(spark, reset, stand_in_offset):
     def listed(offsets: dict, partitions: int | None = None) -> dict:

@@ -2,8 +2,18 @@
 
 import json
 
-from footfall.operators import activity, expiry, indexing, offsets, records, search, visits
-from footfall.schemas import INDEX_WRITES, MOVIES, SEARCH_REQUESTS
+from footfall.defaults import GROUP, TOPIC
+from footfall.operators import (
+    activity,
+    expiry,
+    indexing,
+    log_audit,
+    offsets,
+    records,
+    search,
+    visits,
+)
+from footfall.schemas import INDEX_WRITES, MOVIES, OFFSET_COMMITS, SEARCH_REQUESTS
 from footfall.storage.table import small_frame
 from footfall.streaming.dau_jobs import EmitJob
 from tests.support import at, message, rows_of, view
@@ -55,6 +65,26 @@ def test_replay_point_goes_back_far_enough_for_a_straggler(log_of):
     ]
 
 
+def test_stall_counts_the_messages_caught_up_and_none_for_a_rewind(spark, log_of):
+    entry = {"topic": TOPIC, "group_id": GROUP, "partition_id": 0}
+    saves = [(0, 0), (0.99, 1), (2, 5), (3, 5), (9, 2)]
+    commits = (
+        entry | {"commit_id": n, "committed_at": at(hours), "until_offset": offset}
+        for n, (hours, offset) in enumerate(saves)
+    )
+    log = log_of(*(message(offset, None) for offset in (0, 1, 1, 4, 5)))
+    stalls = offsets.stalls(log, small_frame(spark, commits, OFFSET_COMMITS))
+    assert rows_of(stalls, "commit_id", "caught_up_records") == [(2, 2), (3, 0), (4, 0)]
+
+
+def test_reject_hides_a_device_only_if_it_has_no_opening_that_day(log_of):
+    keys = ["active", "browsing", "browsing", None]
+    rejects = [message(n, "{}", 2) | {"msg_key": key} for n, key in enumerate(keys)]
+    views = [message(4, view("active", 1), 30), message(5, view("browsing", 1, "home"), 1)]
+    impact = log_audit.reject_impact(log_of(*rejects, *rejects, *views))
+    assert rows_of(impact) == [("2024-03-01", 1, 4, 1, 1)]
+
+
 def test_funnel_counts_a_step_only_after_all_before_it(log_of):
     paths = {"buyer": "abc", "browser": "aa", "skipper": "ac", "stray": "x"}
     views = [view(mid, 1, page=page) for mid, pages in paths.items() for page in pages]
