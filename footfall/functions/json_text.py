@@ -16,8 +16,13 @@ _STRICT = {
     "columnNameOfCorruptRecord": "flaw",
 }
 
-# The tokens of JSON's grammar (RFC 8259): the inside of a string, and a number.
-_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+# Listed one by one, characters are looked up in a table, which is faster than testing a range.
+_CONTROLS = "".join(rf"\x{code:02x}" for code in range(32))
+
+# Patterns of JSON's grammar (RFC 8259): a character that a string holds without an escape, the
+# inside of a string, and a number.
+PLAIN_CHARACTER = rf'[^"\\{_CONTROLS}]'
+_CHARACTERS = rf'{PLAIN_CHARACTER}*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){PLAIN_CHARACTER}*+)*+'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 
 # Stands for any value in an outline: read as a number outside quotes, as text inside them.
@@ -84,18 +89,21 @@ def set_fields(text: Column, **fields: Column) -> Column:
 def outline(text: Column) -> Column:
     """A JSON text with its strings and numbers blanked, so that records of one shape are equal.
 
-    ``{"a":"x","b":17}`` becomes ``{"a 0":" 0","b 0": 0}``. An outline is well-formed exactly if
-    the text was; ``outline_fields`` reads it.
+    ``{"a":"x","b":17}`` becomes ``{"a":" 0","b": 0}``. An outline is well-formed exactly if the
+    text was; ``outline_fields`` reads it.
     """
-    name_or_string = rf'("(?:{_CHARACTERS}(?="\s*+:))?+){_CHARACTERS}(")'
-    return F.regexp_replace(text, f"{name_or_string}|{_NUMBER}", f"$1{_FILLER}$2")
+    # Each match takes up where the last one ended, so none begins inside a string.
+    punctuation = r'[^"\-0123456789]*+'
+    up_to_a_value = rf'\G({punctuation}(?:"{_CHARACTERS}"\s*+:{punctuation})*+)'
+    value = f'(?:("){_CHARACTERS}"|{_NUMBER})'
+    return F.regexp_replace(text, up_to_a_value + value, f"$1$2{_FILLER}$2")
 
 
 def outline_fields(outlined_object: Column) -> Column:
     """The (name, json_type, outline) of each top-level field of an object's outline."""
 
     def describe(field: Column) -> Column:
-        name, value = field["key"], field["value"]
+        value = field["value"]
         json_type = (
             F.when(value.isNull(), "null")
             .when(value == _FILLER, "string")
@@ -105,9 +113,7 @@ def outline_fields(outlined_object: Column) -> Column:
             .otherwise("number")
         )
         return F.struct(
-            F.left(name, F.length(name) - len(_FILLER)).alias("name"),
-            json_type.alias("json_type"),
-            value.alias("outline"),
+            field["key"].alias("name"), json_type.alias("json_type"), value.alias("outline")
         )
 
     return F.transform(F.map_entries(F.from_json(outlined_object, "map<string, string>")), describe)

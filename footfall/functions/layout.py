@@ -7,12 +7,11 @@ VLDB 2018). Every other text goes to the parser, so a change of layout costs onl
 
 from pyspark.sql import Column
 
-# Listed one by one, these are looked up in a table, which is faster than testing a range.
-_CONTROLS = "".join(rf"\x{code:02x}" for code in range(32))
+from footfall.functions.json_text import PLAIN_CHARACTER
 
 # Without escapes, two names are equal only if they are written alike. That lets the lookaheads
 # rule out a second field of a name that matters.
-_TEXT = rf'"[^"\\{_CONTROLS}]*"'
+_TEXT = f'"{PLAIN_CHARACTER}*"'
 _FIELD = rf'(?!"mid"|"last_page_id"){_TEXT}:(?:{_TEXT}|[1-9][0-9]*+|0|true|false|null)'
 _OBJECT = rf"\{{{_FIELD}(?:,{_FIELD})*+\}}"
 

@@ -24,6 +24,13 @@ def count(where: Column | None = None) -> Column:
     return F.bit_count(bits(where))
 
 
+def total(size: Column) -> Column:
+    """An aggregate over rows of one word: the sum of a message's ``size``, each offset once."""
+    # Rows at one offset are copies, so the set has at most 64 entries.
+    sizes = F.collect_set(size.cast("bigint") * 64 + F.col("msg_offset").bitwiseAND(63))
+    return F.aggregate(sizes, F.lit(0).cast("bigint"), lambda sum_, n: sum_ + F.shiftright(n, 6))
+
+
 def runs(first_offset: Column, present: Column) -> Column:
     """The (from_offset, until_offset) of each run of consecutive offsets in a word's bits."""
 

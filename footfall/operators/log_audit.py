@@ -100,10 +100,21 @@ def field_census(messages: DataFrame) -> DataFrame:
 
     Messages are grouped by outline first, so each shape of record is parsed only once.
     """
-    shapes = messages.groupBy(json_text.outline(F.col("msg_value")).alias("shape")).agg(
-        F.count_distinct(*POSITION).alias("records"),
-        F.min("arrived_at").alias("first_arrival"),
-        F.max("arrived_at").alias("last_arrival"),
+    totals = (
+        F.sum("records").alias("records"),
+        F.min("first_arrival").alias("first_arrival"),
+        F.max("last_arrival").alias("last_arrival"),
+    )
+    shapes = (
+        messages.withColumn("shape", json_text.outline(F.col("msg_value")))
+        .groupBy("shape", *PARTITION, offset_bits.word())
+        .agg(
+            offset_bits.count().alias("records"),
+            F.min("arrived_at").alias("first_arrival"),
+            F.max("arrived_at").alias("last_arrival"),
+        )
+        .groupBy("shape")
+        .agg(*totals)
     )
 
     def path(name, field):
@@ -120,15 +131,7 @@ def field_census(messages: DataFrame) -> DataFrame:
     shape = F.col("shape")
     fields = F.when(json_text.is_object(shape), json_text.outline_fields(shape))
     paths = F.array_distinct(F.flatten(F.transform(fields, with_inner_paths)))
-    return (
-        shapes.select("*", F.inline(paths))
-        .groupBy("path", "json_type")
-        .agg(
-            F.sum("records").alias("records"),
-            F.min("first_arrival").alias("first_arrival"),
-            F.max("last_arrival").alias("last_arrival"),
-        )
-    )
+    return shapes.select("*", F.inline(paths)).groupBy("path", "json_type").agg(*totals)
 
 
 def offset_gaps(log: DataFrame) -> DataFrame:
@@ -149,14 +152,17 @@ def offset_gaps(log: DataFrame) -> DataFrame:
 
 def hourly_load(log: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
     """Per partition and hour: records, bytes, the fullest batch and the share of the topic."""
-    once = log.select(
-        *POSITION,
-        clock.interval_start(F.col("arrived_at"), 3600).alias("hour_start"),
-        clock.interval_start(F.col("arrived_at"), batch_seconds).alias("batch_start"),
-        F.coalesce(F.octet_length("msg_value"), F.lit(0)).alias("value_bytes"),
-    ).distinct()
-    batches = once.groupBy(*PARTITION, "hour_start", "batch_start").agg(
-        F.count("*").alias("batch_records"), F.sum("value_bytes").alias("value_bytes")
+    batch = [*PARTITION, "hour_start", "batch_start"]
+    batches = (
+        log.withColumn("hour_start", clock.interval_start(F.col("arrived_at"), 3600))
+        .withColumn("batch_start", clock.interval_start(F.col("arrived_at"), batch_seconds))
+        .groupBy(*batch, offset_bits.word())
+        .agg(
+            offset_bits.count().alias("records"),
+            offset_bits.total(F.octet_length("msg_value")).alias("value_bytes"),
+        )
+        .groupBy(*batch)
+        .agg(F.sum("records").alias("batch_records"), F.sum("value_bytes").alias("value_bytes"))
     )
     hours = batches.groupBy(*PARTITION, "hour_start").agg(
         F.sum("batch_records").alias("records"),

@@ -40,6 +40,12 @@ def test_number_rows(frame, skewed):
     assert rows_of(numbered) == [(n, *row) for n, row in enumerate(skewed, 1)]
 
 
+@pytest.mark.parametrize("depth", [0, 70, 10_000])
+def test_top_rows(frame, skewed, depth):
+    top = ordering.top_rows(frame, ["key", "step"], depth, "n")
+    assert rows_of(top) == [(n, *row) for n, row in enumerate(skewed[:depth], 1)]
+
+
 @pytest.mark.parametrize("depth", [0, 70, 10_000])
 def test_top_within(frame, skewed, depth):
     assert rows_of(ordering.top_within(frame, ["key"], ["step"], depth, "n")) == [
