@@ -13,7 +13,7 @@ from footfall.defaults import BATCH_SECONDS
 from footfall.functions import clock, offset_bits
 from footfall.operators.dedup import last_per
 from footfall.operators.ordering import block_of, with_previous
-from footfall.operators.skew import lookup
+from footfall.operators.skew import lookup, salted_join
 from footfall.schemas import DEVICE_DAY, OFFSET_ENTRY, PARTITION, POSITION
 from footfall.storage.scratch import materialize
 
@@ -180,17 +180,17 @@ def lag_behind(log: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def _with_records_between(
-    rows: DataFrame, log: DataFrame, from_offset: str, until_offset: str, name: str
+    commits: DataFrame, log: DataFrame, from_offset: str, until_offset: str, name: str
 ) -> DataFrame:
-    """Add to distinct ``rows`` how many offsets the log holds in their range, if it is one."""
+    """Add to each commit how many offsets of its range the log holds; none if it runs backwards."""
     # A range is the log's tail from its start less the tail from its end.
-    ends = materialize(rows, "ranges").select(
+    ends = materialize(commits, "ranges").select(
         "*", F.posexplode(F.array(from_offset, until_offset)).alias("_end", "msg_offset")
     )
     records = F.sum(F.when(F.col("_end") == 0, 1).otherwise(-1) * F.col("tail_records"))
     return (
-        ends.join(log_tails(log, ends), list(POSITION))
-        .groupBy(*rows.columns)
+        salted_join(ends, log_tails(log, ends), POSITION, spread_by=["commit_id"])
+        .groupBy(*commits.columns)
         .agg(F.greatest(records, F.lit(0)).alias(name))
     )
 

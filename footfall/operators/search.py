@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from footfall.defaults import HIGHLIGHT_TAGS, PAGE_SIZE
 from footfall.functions.terms import highlight, shared_terms, terms
 from footfall.operators.ordering import number_rows, top_rows, top_within
-from footfall.operators.skew import lookup, with_group_totals
+from footfall.operators.skew import lookup, salted_join, with_group_totals
 from footfall.storage.scratch import materialize
 
 HIT_FIELDS = ("doc_id", "name", "score")
@@ -114,7 +114,7 @@ def _with_search_id(requests: DataFrame) -> DataFrame:
 
 
 def _pages(searches: DataFrame, documents: DataFrame) -> DataFrame:
-    """The hits of every search.
+    """The (search_id, hit, doc_id) of the hits of every search.
 
     A document among a search's first n hits is among the first n of one of its terms. So each
     term's documents are ranked once, and a search meets only as many of them as it pages through,
@@ -149,7 +149,6 @@ def _pages(searches: DataFrame, documents: DataFrame) -> DataFrame:
         top_within(candidates, ["search_id"], order, deepest, "hit")
         .where((F.col("hit") > F.col("skip")) & (F.col("hit") <= F.col("depth")))
         .select("search_id", "hit", "doc_id")
-        .join(documents.select(*HIT_FIELDS), "doc_id")
     )
 
 
@@ -162,7 +161,9 @@ def answer_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
     searches = asked.where(F.col("request_id") == F.col("search_id")).drop("request_id")
     pages = materialize(_pages(searches, documents), "pages")
     answers = lookup(asked.select("request_id", "search_id"), pages, ["search_id"], ["request_id"])
-    return answers.select("request_id", "hit", *HIT_FIELDS)
+    # The best movie for a common word is on the pages of many different searches.
+    shown = salted_join(answers, documents.select(*HIT_FIELDS), ["doc_id"], ["request_id"])
+    return shown.select("request_id", "hit", *HIT_FIELDS)
 
 
 def unanswered_phrases(requests: DataFrame, documents: DataFrame) -> DataFrame:

@@ -22,6 +22,23 @@ def size_in_bytes() -> Column:
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows``, however skewed, to a table of any size with few rows per key.
+
+    The rows of each key are split by ``spread_by``, and the table's entry is copied to the splits
+    that occur. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    salted = _salted(rows, spread_by)
+    copies = salted.select(*on, "_salt").distinct().join(table, list(on))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -30,19 +47,15 @@ def lookup(
     how: str = "inner",
     table_bytes: int | None = None,
 ) -> DataFrame:
-    """Join ``rows``, however skewed, to a table with few rows per key.
+    """As ``salted_join``, for a table that is usually small enough to broadcast instead.
 
-    The table is measured, unless ``table_bytes`` is known, and broadcast if it is small.
-    Otherwise the rows of each key are split by ``spread_by``, and the table's entry is copied to
-    the splits that occur. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    The table is measured to decide that, unless ``table_bytes`` is known.
     """
     if table_bytes is None:
         table_bytes = table.agg(size_in_bytes()).first()[0]
     if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
-    salted = _salted(rows, spread_by)
-    copies = salted.select(*on, "_salt").distinct().join(table, list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return salted_join(rows, table, on, spread_by, how)
 
 
 def with_group_totals(

@@ -15,6 +15,7 @@ A batch looks only at what earlier batches added, and its replay returns the sam
 So a crash cannot leave a device marked as seen whose record was never delivered.
 """
 
+import itertools
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple, Self
@@ -112,6 +113,7 @@ class DaySets:
         self._fold_every = fold_every
         self._added = Snapshots(spark, f"{path}/added", _MEMBERS)
         self._folded = Snapshots(spark, f"{path}/folded", _MEMBERS)
+        self._counts: dict[tuple[Snapshots, int], list[Row]] = {}
 
     def seed(self, seen: DataFrame) -> None:
         """Start from a dump of (dt, mid, expires_at), unless there is state already."""
@@ -126,10 +128,19 @@ class DaySets:
 
     def dump(self) -> DataFrame:
         """The (dt, mid, expires_at) of the members of all sets that have not lapsed."""
-        latest = self._added.latest()
-        members = self._standing_members(self._state(_SEED if latest is None else latest))
+        members = self._standing_members(self._latest_state())
         return members.select("dt", "mid", F.timestamp_micros("expires_us").alias("expires_at"))
 
+    def size(self) -> int:
+        """The number of rows in a ``dump``. A version never changes, so it is counted only once."""
+        state = self._latest_state()
+        versions = [(self._folded, n) for n in state.folded]
+        versions += [(self._added, n) for n in state.added]
+        self._counts = {version: self._count(*version) for version in versions}
+        standing = {(dt, day.lifetime) for dt, day in state.sets.items()}
+        counts = itertools.chain.from_iterable(self._counts.values())
+        return sum(members for dt, lifetime, members in counts if (dt, lifetime) in standing)
+
     def admit(self, openings: DataFrame, batch: Batch) -> DataFrame:
         """Add a batch's openings to the sets and return those whose device was new."""
         state = self._state(batch.id - 1)
@@ -163,6 +174,15 @@ class DaySets:
             return _State()
         return _State.from_note(versions.note(version))
 
+    def _latest_state(self) -> _State:
+        latest = self._added.latest()
+        return self._state(_SEED if latest is None else latest)
+
+    def _count(self, versions: Snapshots, number: int) -> list[Row]:
+        if (versions, number) in self._counts:
+            return self._counts[versions, number]
+        return versions.read(number).groupBy("dt", "lifetime").count().collect()
+
     def _fold_all(self, state: _State, version: int) -> None:
         after = _State(state.sets, folded=[version], stored_openings=state.standing_openings())
         members = self._standing_members(state).select(*MEMBER)

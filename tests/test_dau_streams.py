@@ -137,6 +137,7 @@ def test_superseded_and_lapsed_state_is_released(spark, inbox, settings, tmp_pat
         inbox.add(message(offset, view(mid, hours), hours))
         job.drain(inbox)
         sizes.append(job.day_sets.dump().count())
+        assert job.day_sets.size() == sizes[-1]
 
     assert sizes == [1, 2, 3, 1, 1]
     stored = spark.read.schema("mid string").parquet(f"{tmp_path}/sets", recursiveFileLookup=True)
@@ -171,6 +172,7 @@ def test_lapsed_members_that_are_still_stored_do_not_count_as_seen(spark, inbox,
         inbox.add(message(offset, view("a", 1), 31))
         job.drain(inbox)
     assert rows_of(job.emitted.read().where("mid = 'a'"), "msg_offset") == [(0,), (6,)]
+    assert job.day_sets.size() == 6
 
 
 @pytest.mark.parametrize("slices", [1, 7])
