@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 from footfall import defaults, schemas
 from footfall.cli.options import add_command, add_log_options, read_messages
-from footfall.functions import clock
 from footfall.jobs import daily_table
 from footfall.jobs.days import ALL_DAYS, DayRange
 from footfall.jobs.incremental import IncrementalLoad
@@ -75,8 +74,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Archive a stored log as JSON lines, one folder per arrival date."""
-    due = _days(args).holds(clock.arrival_day())
-    write_archive(read_messages(spark, args).where(due), args.output)
+    write_archive(read_messages(spark, args).where(_days(args).holds_arrival()), args.output)
 
 
 def _replay_archive(spark: SparkSession, args: Namespace) -> None:

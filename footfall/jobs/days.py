@@ -1,9 +1,10 @@
-"""The days that a job may replace."""
+"""The days that a job reads or may replace."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -25,5 +26,12 @@ class DayRange:
         """Whether a date, or its yyyy-MM-dd text, is in the range."""
         return day.cast("string").between(self.first.isoformat(), self.last.isoformat())
 
+    def holds_arrival(self) -> Column:
+        """Whether a message's UTC arrival date is in the range."""
+        # Comparing the column itself with constants lets the scan skip the other dates' files.
+        return F.col("arrived_at").between(
+            datetime.combine(self.first, time.min, UTC), datetime.combine(self.last, time.max, UTC)
+        )
+
 
 ALL_DAYS = DayRange()

@@ -1,12 +1,13 @@
 """Loading the log in scheduled runs, each adding only the device-days that are new."""
 
 import logging
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.defaults import ZONE
+from footfall.jobs.days import DayRange
 from footfall.jobs.quarantine import openings_of
 from footfall.operators.dedup import first_per
 from footfall.schemas import ACTIVITY, ACTIVITY_COLUMNS, DEVICE_DAY, EVENT_ORDER
@@ -15,11 +16,6 @@ from footfall.storage.table import Table
 log = logging.getLogger(__name__)
 
 
-def _arrived_by_end_of(day: date) -> Column:
-    # Comparing the column itself with a constant lets the scan skip the other dates' files.
-    return F.col("arrived_at") < datetime.combine(day + timedelta(days=1), time(), UTC)
-
-
 class IncrementalLoad:
     """Keeps one row per device-day, the pairs that count as seen, and its progress.
 
@@ -55,9 +51,8 @@ class IncrementalLoad:
         if done and through <= done:
             log.info("nothing to do: loaded through %s", done)
             return
-        due = messages.where(_arrived_by_end_of(through))
-        if done:
-            due = due.where(~_arrived_by_end_of(done))
+        first = done + timedelta(days=1) if done else date.min
+        due = messages.where(DayRange(first, through).holds_arrival())
 
         run = f"after-{done}" if done else "first"
         with openings_of(due, self._quarantine, self._zone) as openings:

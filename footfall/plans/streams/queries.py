@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from footfall.operators.offsets import stored_offsets
 from footfall.schemas import OFFSET_ENTRY
-from footfall.sinks.daily_index import IndexJournal
 from footfall.sinks.offset_store import OffsetStore
 from footfall.sources.catalog import read_table
 from footfall.sources.replay import ReplayedLog
@@ -100,10 +99,9 @@ def dau_crash_recovery_job(
     """Index the whole log by event day through two forced crashes; returns the final index."""
     folder = output or new_folder(spark, "stream")
     settings = _whole_log(spark, folder, offset_store=f"{folder}/offset_store")
-    index = IndexJournal(spark, f"{folder}/index")
-    source = ReplayedLog(read_table(spark, data_dir, "app_log"), f"{folder}/replay", slices=3)
-    run_recovery_drill(spark, settings, source, index)
-    return index.documents()
+    job = IndexJob(spark, settings)
+    run_recovery_drill(spark, settings, _replay(job, data_dir, slices=3), job.index)
+    return job.index.documents()
 
 
 def offset_save_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

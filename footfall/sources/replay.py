@@ -9,9 +9,12 @@ from footfall.sources.folder import FolderLog
 from footfall.sources.streams import Start
 from footfall.storage import files
 
-# Limits on a span's rows per core, which make up one file.
-FEWEST_FILE_ROWS = 15_000
-MOST_FILE_ROWS = 4_000_000
+# The most rows of a span that one core has to cache.
+MOST_ROWS_PER_CORE = 4_000_000
+
+# Spark packs whole files into tasks. With one file per core, a few would run in a second wave.
+_FILES_PER_CORE = 4
+_FEWEST_FILE_ROWS = 12_000
 
 
 def _arrival_ms() -> Column:
@@ -39,9 +42,11 @@ class ReplayedLog(FolderLog):
         self._own = files.OwnFolders(self._spark)
 
     def stream(self, start: Start) -> DataFrame:
-        self._own.make(self._path)
         if not files.exists(self._spark, self._waiting):
+            # Only the run that makes the copy may remove it.
+            self._own.make(self._path)
             self._copy(self._from(self._log, start))
+        files.make_folder(self._spark, self._path)
         if not files.names_in(self._spark, self._path):
             self.deliver_more()
         return self._landing()
@@ -71,6 +76,7 @@ class ReplayedLog(FolderLog):
         quantiles = F.approx_percentile(_arrival_ms(), shares, 100 * slices)
         rows, ends = messages.agg(F.count("*"), quantiles).first()
         rows_per_core = rows // self._spark.sparkContext.defaultParallelism
-        if (needed := math.ceil(rows_per_core / MOST_FILE_ROWS)) > slices:
+        if (needed := math.ceil(rows_per_core / MOST_ROWS_PER_CORE)) > slices:
             return self._spans(messages, needed)
-        return (ends or [])[:-1], max(rows_per_core // slices, FEWEST_FILE_ROWS)
+        file_rows = rows_per_core // (slices * _FILES_PER_CORE)
+        return (ends or [])[:-1], max(file_rows, _FEWEST_FILE_ROWS)

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from footfall.jobs import cleaning, daily_table
+from footfall.jobs.days import ALL_DAYS, DayRange
 from footfall.jobs.incremental import IncrementalLoad
 from footfall.jobs.index_merge import merge_log
 from footfall.operators import indexing, records
@@ -23,6 +24,17 @@ def names_in(folder) -> list[str]:
     return sorted(entry.name for entry in folder.glob("[!._]*"))
 
 
+def test_day_range_includes_both_of_its_days_to_the_microsecond(log_of):
+    microsecond = 1 / 3_600_000_000
+    arrivals = [-microsecond, 0, 48 - microsecond, 48]
+    log = log_of(*(message(n, None, hours) for n, hours in enumerate(arrivals)))
+    days = DayRange(date(2024, 3, 1), date(2024, 3, 2))
+    assert rows_of(log.where(days.holds_arrival()), "msg_offset") == [(1,), (2,)]
+    assert log.where(ALL_DAYS.holds_arrival()).count() == 4
+    with pytest.raises(ValueError, match="after the last"):
+        DayRange(days.last, days.first)
+
+
 def test_backfill_replaces_the_days_it_covers_and_no_others(spark, log_of, tmp_path):
     first = log_of(message(0, view("a", 1)), message(1, view("b", 25)), message(2, "{}"))
     daily_table.backfill(first, str(tmp_path))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from footfall.defaults import GROUP, TOPIC
+from footfall.plans.actives.queries import dau_backfill_job
 from footfall.plans.streams import queries
 from footfall.schemas import ACTIVITY_COLUMNS, SEEN_DEVICES
 from footfall.sinks.daily_index import IndexJournal
@@ -61,6 +62,13 @@ def test_recovery_drill_leaves_every_device_day_stored_once(spark, odd_rows, odd
     )
 
 
+def test_query_that_crashes_twice_gives_the_keys_of_a_backfill(spark, samples, tmp_path):
+    data_dir = str(samples / "sf0.001")
+    recovered = queries.dau_crash_recovery_job(spark, data_dir, str(tmp_path))
+    backfilled = dau_backfill_job(spark, data_dir)
+    assert rows_of(recovered, "dt", "mid") == rows_of(backfilled, "dt", "mid")
+
+
 def test_batch_that_fails_saves_no_offsets_and_its_replay_doubles_nothing(
     spark, inbox, settings, monkeypatch
 ):

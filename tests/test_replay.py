@@ -20,7 +20,7 @@ def test_only_messages_from_the_start_on_are_copied(spark, log_of, tmp_path):
 def test_large_log_comes_in_more_spans_and_in_order_of_arrival(
     spark, log_of, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(replay, "MOST_FILE_ROWS", 1)
+    monkeypatch.setattr(replay, "MOST_ROWS_PER_CORE", 1)
     rows = 12 * spark.sparkContext.defaultParallelism
     log = log_of(*(message(n, "{}", hours=n) for n in reversed(range(rows))))
     source = replay.ReplayedLog(log, str(tmp_path))
