@@ -143,7 +143,7 @@ def offset_gaps(log: DataFrame) -> DataFrame:
         .toDF(*PARTITION, "start", "end")
     )
     return (
-        with_previous(materialize(present, "runs"), PARTITION, "start", "end", "from_offset")
+        with_previous(present, PARTITION, "start", "end", "from_offset")
         .select(*PARTITION, "from_offset", F.col("start").alias("until_offset"))
         .withColumn("missing", F.col("until_offset") - F.col("from_offset"))
         .where(F.col("missing") > 0)

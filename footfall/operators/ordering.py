@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from footfall.storage.scratch import materialize
 from footfall.storage.table import small_frame
 
-# Unique integers such as offsets are cut into blocks of 2 ** BLOCK_BITS values.
+# Nearly consecutive integers such as offsets are cut into blocks of 2 ** BLOCK_BITS values.
 BLOCK_BITS = 16
 
 # Up to this depth Spark cuts a ranking down within each task before it shuffles.
@@ -25,22 +25,6 @@ def block_of(sequence: str) -> Column:
     return F.shiftright(sequence, BLOCK_BITS)
 
 
-def with_previous(
-    rows: DataFrame, key: Sequence[str], sequence: str, value: str, name: str
-) -> DataFrame:
-    """Add as ``name`` the non-null ``value`` of the key's row before, by a unique ``sequence``."""
-    block = [*key, "_block"]
-    blocked = rows.withColumn("_block", block_of(sequence))
-    handed_on = (
-        blocked.groupBy(*block)
-        .agg(F.max_by(value, sequence).alias("_last"))
-        .withColumn("_last", F.lag("_last").over(Window.partitionBy(*key).orderBy("_block")))
-    )
-    within = F.lag(value).over(Window.partitionBy(*block).orderBy(sequence))
-    previous = F.coalesce(within, "_last").alias(name)
-    return blocked.join(handed_on, block).select(*rows.columns, previous)
-
-
 def _in_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort ``rows`` into chunks of similar size; ``_chunk`` and ``_place`` rise with ``order``."""
     chunked = (
@@ -52,6 +36,36 @@ def _in_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(chunked, "chunks")
 
 
+def _task_per_chunk(chunked: DataFrame) -> DataFrame:
+    """Prepare for a window within chunks. Its own shuffle would hash several into one task."""
+    chunks = int(chunked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return chunked.repartitionById(chunks, "_chunk")
+
+
+def with_previous(
+    rows: DataFrame, key: Sequence[str], sequence: str, value: str, name: str
+) -> DataFrame:
+    """Add as ``name`` the ``value`` of the key's row before, by a unique ``sequence``.
+
+    Neither keys nor values may be null.
+    """
+    piece = [*key, "_chunk"]
+    chunked = _in_chunks(rows, [*key, sequence])
+    # Only a chunk's first key can have begun earlier, so this has at most one row per chunk.
+    handed_on = (
+        chunked.groupBy(*piece)
+        .agg(F.max_by(value, sequence).alias("_last"))
+        .withColumn("_last", F.lag("_last").over(Window.partitionBy(*key).orderBy("_chunk")))
+        .where(F.col("_last").isNotNull())
+    )
+    within = F.lag(value).over(Window.partitionBy(*piece).orderBy(sequence))
+    return (
+        _task_per_chunk(chunked)
+        .join(F.broadcast(handed_on), piece, "left")
+        .select(*rows.columns, F.coalesce(within, "_last").alias(name))
+    )
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str
 ) -> tuple[DataFrame, int]:
@@ -107,7 +121,8 @@ def top_within(
     )
     within = F.row_number().over(Window.partitionBy(*piece).orderBy("_place"))
     return (
-        chunked.join(F.broadcast(continued), piece, "left")
+        _task_per_chunk(chunked)
+        .join(F.broadcast(continued), piece, "left")
         .select(*rows.columns, (F.coalesce("_before", F.lit(0)) + within).alias(name))
         .where(F.col(name) <= depth)
     )
@@ -137,7 +152,8 @@ def split_into_runs(
     in_piece = Window.partitionBy(*piece).orderBy(*order)
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     fragments = materialize(
-        chunked.withColumn("_previous", F.lag("_row").over(in_piece))
+        _task_per_chunk(chunked)
+        .withColumn("_previous", F.lag("_row").over(in_piece))
         .withColumn("run_no", F.sum(begins(F.col("_previous"), F.col("_row"))).over(so_far))
         .groupBy(*piece, "run_no")
         .agg(F.min("_row").alias("first"), F.max("_row").alias("last"), F.count("*").alias("size")),
