@@ -101,33 +101,45 @@ def _sum_of_earlier_chunks(value: Column | str, key: Sequence[str]) -> Column:
     return F.sum(value).over(chunks.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def top_within(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], depth: int, name: str
+def with_sum_before(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+    value: Column | str,
+    name: str,
 ) -> DataFrame:
-    """The first ``depth`` rows of each non-null key by a total ``order``, numbered from 1."""
-    if depth <= _PRUNED_DEPTH:
-        place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-        top = rows.withColumn(name, place).where(F.col(name) <= depth)
-        return top.withColumn(name, F.col(name).cast("bigint"))
-
+    """Add as ``name`` the sum of ``value`` over the earlier rows of the same non-null key."""
     piece = [*key, "_chunk"]
     chunked = _in_chunks(rows, [*key, *order])
     # Only a chunk's first key can have begun earlier, so this has at most one row per chunk.
     continued = (
         chunked.groupBy(*piece)
-        .count()
-        .select(*piece, _sum_of_earlier_chunks("count", key).alias("_before"))
+        .agg(F.sum(value).alias("_sum"))
+        .select(*piece, _sum_of_earlier_chunks("_sum", key).alias("_before"))
         .where(F.col("_before").isNotNull())
     )
-    within = F.row_number().over(Window.partitionBy(*piece).orderBy("_place"))
+    in_piece = Window.partitionBy(*piece).orderBy("_place")
+    within = F.sum(value).over(in_piece.rowsBetween(Window.unboundedPreceding, -1))
+    total = F.coalesce("_before", F.lit(0)) + F.coalesce(within, F.lit(0))
     return (
         _task_per_chunk(chunked)
         .join(F.broadcast(continued), piece, "left")
-        .select(*rows.columns, (F.coalesce("_before", F.lit(0)) + within).alias(name))
-        .where(F.col(name) <= depth)
+        .select(*rows.columns, total.alias(name))
     )
 
 
+def top_within(
+    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], depth: int, name: str
+) -> DataFrame:
+    """The first ``depth`` rows of each non-null key by a total ``order``, numbered from 1."""
+    if depth <= _PRUNED_DEPTH:
+        place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+        top = rows.withColumn(name, place).where(F.col(name) <= depth)
+        return top.withColumn(name, F.col(name).cast("bigint"))
+    counted = with_sum_before(rows, key, order, F.lit(1), name)
+    return counted.withColumn(name, F.col(name) + 1).where(F.col(name) <= depth)
+
+
 def split_into_runs(
     rows: DataFrame,
     key: Sequence[str],
