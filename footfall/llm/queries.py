@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm import language_model, near_duplicates, repeats
+from footfall.llm import (
+    decontamination,
+    embedding_duplicates,
+    language_model,
+    licenses,
+    mixing,
+    near_duplicates,
+    repeats,
+    token_counts,
+    toxicity,
+)
 from footfall.llm.corpus import read_table
 
 
@@ -12,6 +22,50 @@ def _fold() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
 
 
+def plan_training_mix(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Sources weigh 3, 1 and 2 in turn and share 150% of the words, for two epochs at most.
+
+    A document labelled good is drawn twice as readily as an unlabelled one, a bad one half as.
+    """
+    quality = F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5)
+    return mixing.plan_mix(
+        documents,
+        mixing.weights_in_turn([3, 1, 2]),
+        budget_share=1.5,
+        max_epochs=2.0,
+        qualities=labels.select("doc_id", quality.alias("quality")),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A classifier fitted to the labelled documents, but for the fifth that is held out."""
+    labels = read_table(spark, data_dir, "labels").where(_fold() != 0)
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words the training mix takes."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return plan_training_mix(documents, labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    documents = read_table(spark, data_dir, "documents")
+    return toxicity.score_toxicity(documents, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        (_fold() == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which benchmark items each document gives away."""
+    documents, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(documents, items)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once all repeated strings of 200 bytes are gone."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
@@ -23,6 +77,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens under the byte-level vocabulary, and whether they exceed 512."""
+    documents = read_table(spark, data_dir, "documents")
+    counts = token_counts.count_tokens(documents, "byte_bpe_50k.json")
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.95 or more."""
+    return embedding_duplicates.embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80% of their shingles of four words."""
     documents = read_table(spark, data_dir, "documents")
