@@ -32,22 +32,27 @@ from footfall.storage.table import small_frame
 WINDOW_WORDS, WINDOW_STRIDE = 32, 24
 
 _KINDS = ("words", "grams")
-_GRAM_BYTES = (4, 5)
+# Short n-grams are taken from all over a word, and long ones, its stems, from its beginning.
+_GRAM_BYTES, _STEM_BYTES = (4, 5), (6, 7, 8)
 _EMBEDDING_SIZE, _UNITS = 8, 8
 _WINDOWS_AT_ONCE = 1024
 # A vocabulary has the features that tell the classes apart best by the G-test, and the commonest.
-_LEAST_G, _TELLING_FEATURES, _COMMON_FEATURES = 16.0, 20_000, 100
+_LEAST_G, _TELLING_FEATURES, _COMMON_FEATURES = 12.0, 20_000, 30
+_CLEAN_WEIGHT = 20
 _ROUNDS, _STEPS_PER_ROUND, _BATCH_WINDOWS = 3, 60, 96
-_NETWORK_RATE, _EMBEDDING_RATE = 0.03, 0.003
+_NETWORK_RATE, _EMBEDDING_RATE = 0.03, 0.005
+# The chance that a text is labelled toxic for nothing that its windows show. Allowing for it keeps
+# such labels from being pinned on harmless words.
+_UNEXPLAINED = 0.1
 
 
 def _features(words: Words, chosen: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """The keys of the features of some words, and which of those words has each."""
     starts, sizes, lanes = words.starts[chosen], words.sizes[chosen], eight_bytes_at(words.data)
     keys, holders = [], []
-    for length in _GRAM_BYTES:
+    for length in _GRAM_BYTES + _STEM_BYTES:
         # The spaces around a word count, so that beginnings and endings stand out.
-        counts = np.maximum(sizes + 3 - length, 0)
+        counts = np.clip(sizes + 3 - length, 0, 1 if length in _STEM_BYTES else None)
         keys.append(lanes[ranges(starts - 1, counts)] & np.uint64((1 << 8 * length) - 1))
         holders.append(owners_of(counts))
     return {
@@ -161,15 +166,19 @@ def _choose_features(texts: pa.Array, toxic: np.ndarray, kind: str) -> tuple[np.
     telling = np.argsort(-g_statistic, kind="stable")[:_TELLING_FEATURES]
     common = np.argsort(-held.sum(axis=0), kind="stable")[:_COMMON_FEATURES]
     chosen = np.union1d(telling[g_statistic[telling] >= _LEAST_G], common)
-    rates = held[:, chosen] / sizes + 1 / len(toxic)
-    return keys[chosen], np.maximum(np.log(rates[1] / rates[0]) - 2, 0)
+    # One window can condemn a text, so a feature must be all but absent from clean ones.
+    in_clean, in_toxic = held[:, chosen] / sizes
+    ratios = (in_toxic + 1 / len(toxic)) / (_CLEAN_WEIGHT * in_clean + 1 / len(toxic))
+    return keys[chosen], np.maximum(np.log(ratios), 0)
 
 
 def _learn(encoded: _Encoded, windows: Windows, toxic: np.ndarray, weights: Weights) -> Weights:
     """The gradients of the cross-entropy on some windows."""
     words, places = np.unique(encoded.words_in(windows), return_inverse=True)
     run = Pass(weights, encoded.embed(weights, words)[places], windows.lengths, learning=True)
-    gradients, to_inputs = run.gradients((sigmoid(run.logits) - toxic) / len(toxic))
+    scores = sigmoid(run.logits)
+    explained = scores / (scores + _UNEXPLAINED * (1 - scores))
+    gradients, to_inputs = run.gradients((scores - toxic * explained) / len(toxic))
     to_words = np.stack([np.bincount(places.ravel(), f.T.ravel()) for f in to_inputs.T], axis=1)
     for kind, to_part in zip(_KINDS, np.split(to_words.astype(np.float32), len(_KINDS), axis=1)):
         holders, features = encoded.entries(kind, words)
@@ -178,8 +187,11 @@ def _learn(encoded: _Encoded, windows: Windows, toxic: np.ndarray, weights: Weig
     return gradients
 
 
-def train(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
-    """Fit the network to labelled texts. Unless both classes occur, it gives one score to all."""
+def train(texts: pa.Array, toxic: np.ndarray, odds: float = 1.0, seed: int = 0) -> ToxicityModel:
+    """Fit the network to labelled texts, for a corpus in which texts are toxic at these ``odds``.
+
+    Unless both classes occur, all texts get the same score.
+    """
     random = np.random.default_rng(seed)
     weights = initial_weights(len(_KINDS) * _EMBEDDING_SIZE, _UNITS, random)
     rates = dict.fromkeys(weights, _NETWORK_RATE) | dict.fromkeys(_KINDS, _EMBEDDING_RATE)
@@ -208,6 +220,8 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
         for _ in range(_STEPS_PER_ROUND):
             batch = np.concatenate([random.choice(pool, _BATCH_WINDOWS // 3) for pool in pools])
             optimiser.step(_learn(encoded, encoded.windows[batch], labels[batch], weights), slowed)
+    # A third of each batch was toxic.
+    weights["offset"] += np.log(2 * odds)
     return ToxicityModel(vocabularies, weights)
 
 
@@ -233,6 +247,7 @@ def fit_toxicity(
     )
     chosen = []
     with cached(candidates):
+        sizes = dict(candidates.groupBy("toxic").count().collect())
         for side in (F.col("toxic"), ~F.col("toxic")):
             room = max_bytes // 2
             for row in candidates.where(side).orderBy("draw").take(max_documents // 2):
@@ -241,7 +256,8 @@ def fit_toxicity(
                     chosen.append({"draw": row["draw"], "toxic": row["toxic"]})
     wanted = F.broadcast(small_frame(documents.sparkSession, chosen, "draw bigint, toxic boolean"))
     sample = texts.join(wanted, "draw").drop("doc_id").distinct().toArrow().sort_by("draw")
-    return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool), seed)
+    odds = sizes.get(True, 1) / sizes.get(False, 1)
+    return train(sample["text"].combine_chunks(), np.array(sample["toxic"], bool), odds, seed)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
