@@ -47,16 +47,17 @@ class Criteria:
         return overlap >= (self.paraphrased if answered else self.copied)
 
 
-def common_length(pattern: Sequence[int], text: Sequence[int]) -> int:
-    """The length of the longest common subsequence, with a row of its table in one integer."""
+def common_lengths(pattern: Sequence[int], texts: Iterable[Sequence[int]]) -> Iterator[int]:
+    """The length of the longest common subsequence with each text, a table row per integer."""
     places: dict[int, int] = {}
     for place, word in enumerate(pattern):
         places[word] = places.get(word, 0) | 1 << place
-    row = full = (1 << len(pattern)) - 1
-    for mask in filter(None, map(places.get, text)):
-        matched = row & mask
-        row = (row + matched | row - matched) & full
-    return len(pattern) - row.bit_count()
+    for text in texts:
+        row = full = (1 << len(pattern)) - 1
+        for mask in filter(None, map(places.get, text)):
+            matched = row & mask
+            row = (row + matched | row - matched) & full
+        yield len(pattern) - row.bit_count()
 
 
 def _split(texts: Iterable[str | None]) -> Words:
@@ -67,19 +68,22 @@ def _by_text(words: Words) -> list[np.ndarray]:
     return np.split(words.hashes, starts_of(words.counts)[1:])
 
 
-def _inspect(item: list, answer: list, text: np.ndarray, near: int) -> tuple[float, float]:
+def _inspect(
+    item: list, answer: list, text: np.ndarray, near: int, least: float
+) -> tuple[float, float]:
     """The most of an item that a stretch of twice its length has, and how much of the answer.
 
-    The item would begin at about ``near``.
+    The item would begin at about ``near``. Less than ``least`` of it may be reported as none.
     """
     slack = PASSAGE_WORDS + len(item) // 2
     starts = range(max(near - slack, 0), max(near, 0) + slack, max(len(item) // 2, 1))
-    common, start = max(
-        (common_length(item, text[start : start + 2 * len(item)].tolist()), start)
-        for start in starts
-    )
-    around = text[start : start + 2 * (len(item) + len(answer))].tolist()
-    return common / len(item), common_length(answer, around) / len(answer)
+    [anywhere] = common_lengths(item, [text[starts[0] : starts[-1] + 2 * len(item)].tolist()])
+    if anywhere < least * len(item):
+        return 0.0, 0.0
+    stretches = (text[start : start + 2 * len(item)].tolist() for start in starts)
+    common, start = max(zip(common_lengths(item, stretches), starts))
+    [given] = common_lengths(answer, [text[start : start + 2 * (len(item) + len(answer))].tolist()])
+    return common / len(item), given / len(answer)
 
 
 def _find_leaks(
@@ -88,6 +92,7 @@ def _find_leaks(
     sought = _split(item.text for item in items)
     item_starts, questions = starts_of(sought.counts), _by_text(sought)
     answers = _by_text(_split(item.answer for item in items))
+    least = min(criteria.paraphrased, criteria.copied)
     for chunk in in_chunks(batches):
         words = split_words(chunk["text"], AT_PUNCTUATION)
         here, there = index.search(words, criteria.cosine)
@@ -98,7 +103,7 @@ def _find_leaks(
         for (row, item), group in itertools.groupby(candidates.T.tolist(), lambda c: c[:2]):
             question = questions[item].tolist()
             answer = answers[item].tolist() or question[-max(len(question) // 4, 4) :]
-            findings = (_inspect(question, answer, texts[row], near) for _, _, near in group)
+            findings = (_inspect(question, answer, texts[row], near, least) for *_, near in group)
             judged = ((overlap, given >= criteria.answered) for overlap, given in findings)
             if passed := [finding for finding in judged if criteria.met_by(*finding)]:
                 leaks.append((chunk["doc_id"][row].as_py(), items[item].item_id, *max(passed)))

@@ -14,13 +14,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from footfall.llm.arrays import binaries_as_rows, in_chunks, rows_as_binaries, runs_of
+from footfall.llm.arrays import (
+    binaries_as_rows,
+    in_chunks,
+    owners_of,
+    ranges,
+    rows_as_binaries,
+    runs_of,
+)
 from footfall.llm.words import AT_PUNCTUATION, Windows, Words, split_words, windows_over
 
 # Corpus passages overlap by half, so a sought passage, which is half as long, fits into one.
 PASSAGE_WORDS, SOUGHT_WORDS = 32, 16
 
 _TERM_BUCKETS = 1 << 19
+_TRACE = 0.1
 _PAGE_CELLS = 512
 _OVERSAMPLING = 8
 _SCORES_AT_ONCE = 1 << 18
@@ -58,67 +66,81 @@ def sum_over_texts(
     return total.ravel()[:cells]
 
 
-def _sorted_buckets(words: Words, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
-    """The passages' hashed terms end to end, and where each run of a term in a passage begins."""
-    buckets = (words.hashes & np.uint64(_TERM_BUCKETS - 1)).astype(np.int32)
-    terms = np.sort(windows.of(buckets, _TERM_BUCKETS), axis=1)
-    begins = np.ones(terms.shape, bool)
-    begins[:, 1:] = terms[:, 1:] != terms[:, :-1]
-    return terms.ravel(), np.flatnonzero(begins)
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return hashes.astype(np.int32) & _TERM_BUCKETS - 1
 
 
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
-    """The IDF of every hashed term over all passages of the corpus, and a last zero for padding."""
+    """The weight of every hashed term, from all passages of the corpus.
+
+    It is the IDF squared. A latent space favours common words, and this holds them back.
+    """
 
     def count(words: Words, total: np.ndarray) -> None:
         windows = windows_over(words.counts, PASSAGE_WORDS, PASSAGE_WORDS)
-        terms, runs = _sorted_buckets(words, windows)
-        total += np.bincount(terms[runs], minlength=len(total))
+        terms = np.sort(windows.of(_buckets(words.hashes), _TERM_BUCKETS), axis=1)
+        terms[:, 1:][terms[:, 1:] == terms[:, :-1]] = _TERM_BUCKETS
+        np.add.at(total, terms.ravel(), 1.0)
         total[-1] += len(windows)
 
+    # After the terms come a cell for padding and repeats, and one for the number of passages.
     counts = sum_over_texts(texts, _TERM_BUCKETS + 2, count)
-    return np.append(1 + np.log((1 + counts[-1]) / (1 + counts[:-2])), 0).astype(np.float32)
+    return (np.log((2 + counts[-1]) / (1 + counts[:-2])) ** 2).astype(np.float32)
 
 
 @dataclass
 class _Terms:
-    """The columns of the matrix: the hashes of the sought passages' words."""
+    """The columns of the matrix, as hashes of words."""
 
     hashes: np.ndarray
     idf: np.ndarray
 
     def weights(self) -> np.ndarray:
-        return self.idf[self.hashes & np.uint64(_TERM_BUCKETS - 1)]
+        return self.idf[_buckets(self.hashes)]
 
     def scaled(self, matrix: np.ndarray) -> np.ndarray:
-        """A row per term times its weight, and a row of zeros for all other words."""
-        return np.pad(matrix * self.weights()[:, None], ((0, 1), (0, 0))).astype(np.float32)
+        """A matrix with a row per term, each times the term's weight."""
+        return (matrix * self.weights()[:, None]).astype(np.float32)
 
 
 class _Passages:
-    """Rows of the matrix, of unit length. Words outside the columns count towards the length."""
+    """Rows of the matrix. A term counts once, and all words count towards a row's unit length."""
 
     def __init__(self, words: Words, windows: Windows, terms: _Terms):
         self._terms = terms
-        other = len(terms.hashes)
-        found = pc.index_in(words.hashes, pa.array(terms.hashes)).fill_null(other).to_numpy()
-        self._columns = windows.of(found, other)
-        buckets, runs = _sorted_buckets(words, windows)
-        weights = terms.idf[buckets[runs]] * np.diff(runs, append=len(buckets))
-        squares = np.bincount(runs // windows.size, weights**2)
-        self.norms = np.sqrt(np.maximum(squares, 1)).astype(np.float32)
+        bounds = windows.starts, windows.starts + windows.lengths
+        squares = np.append(0, np.cumsum(terms.idf.take(_buckets(words.hashes)) ** 2, dtype=float))
+        self.norms = np.sqrt(squares[bounds[1]] - squares[bounds[0]] + 1e-12).astype(np.float32)
+
+        found = pc.index_in(words.hashes, pa.array(terms.hashes)).fill_null(-1).to_numpy()
+        known = np.flatnonzero(found >= 0)
+        first, beyond = (np.searchsorted(known, bound) for bound in bounds)
+        columns = found[known][ranges(first, beyond - first)]
+        entries = np.sort(owners_of(beyond - first) << 32 | columns)
+        entries = entries[runs_of(entries)[0]]
+        self._rows, self._columns = entries >> 32, entries & 0xFFFFFFFF
+
+    def telling_terms(self) -> _Terms:
+        """The terms that are more than a trace of some passage."""
+        shares = self._terms.weights()[self._columns] / self.norms[self._rows]
+        telling = np.unique(self._columns[shares >= _TRACE])
+        return _Terms(self._terms.hashes[telling], self._terms.idf)
 
     def times(self, scaled: np.ndarray) -> np.ndarray:
         """The product with a matrix that ``_Terms.scaled`` has prepared."""
+        starts, counts = runs_of(self._rows)
+        fullest = np.argsort(-counts, kind="stable")
+        starts, counts = starts[fullest], counts[fullest]
+        sums = np.zeros((len(starts), scaled.shape[1]), np.float32)
+        for step in range(counts.max(initial=0)):
+            rows = np.count_nonzero(counts > step)
+            sums[:rows] += scaled.take(self._columns[starts[:rows] + step], axis=0)
         product = np.zeros((len(self.norms), scaled.shape[1]), np.float32)
-        for start in range(0, len(product), 1024):
-            for columns in self._columns[start : start + 1024].T:
-                product[start : start + 1024] += scaled.take(columns, axis=0)
+        product[self._rows[starts]] = sums
         return product / self.norms[:, None]
 
     def transposed_times(self, matrix: np.ndarray) -> np.ndarray:
-        rows, steps = np.nonzero(self._columns < len(self._terms.hashes))
-        entries = np.sort(self._columns[rows, steps].astype(np.int64) << 32 | rows)
+        entries = np.sort(self._columns << 32 | self._rows)
         columns, rows = entries >> 32, entries & 0xFFFFFFFF
         starts, _ = runs_of(columns)
         factors = np.ascontiguousarray(matrix.T / self.norms)
@@ -142,6 +164,13 @@ def _gram_product(texts: DataFrame, terms: _Terms, thin: np.ndarray) -> np.ndarr
     return total[:-1].reshape(thin.shape) / max(total[-1], 1)
 
 
+def _nystrom_factor(thin: np.ndarray, product: np.ndarray) -> np.ndarray:
+    """A root of the Gram matrix whose ``product`` with ``thin`` is known, without another pass."""
+    values, vectors = np.linalg.eigh(thin.T @ product)
+    sound = values > max(1e-5 * values.max(), 1e-12)
+    return product @ (vectors[:, sound] / np.sqrt(values[sound]))
+
+
 class LatentIndex:
     """The ``passages`` of some sought texts, in a latent space fitted to them and to a corpus."""
 
@@ -149,7 +178,8 @@ class LatentIndex:
         self, sought: Words, texts: DataFrame, idf: np.ndarray, rank: int, passes: int = 1
     ):
         self.passages = windows_over(sought.counts, SOUGHT_WORDS, SOUGHT_WORDS)
-        self._terms = terms = _Terms(np.unique(sought.hashes), idf)
+        every_term = _Terms(np.unique(sought.hashes), idf)
+        self._terms = terms = _Passages(sought, self.passages, every_term).telling_terms()
         rows = _Passages(sought, self.passages, terms)
         width = min(rank + _OVERSAMPLING, len(self.passages))
         draws = np.random.default_rng(0).normal(size=(len(self.passages), width))
@@ -157,18 +187,19 @@ class LatentIndex:
         for _ in range(passes):
             thin, _ = np.linalg.qr(sample)
             # The corpus weighs as ``rank`` passages in all, lest it crowd out the sought ones.
-            sample = rank * _gram_product(texts, terms, thin)
-            sample += rows.transposed_times(rows.times(terms.scaled(thin)))
-        # Nystrom's approximation gets the singular vectors without another pass over the corpus.
-        values, vectors = np.linalg.eigh(thin.T @ sample)
-        sound = values > 1e-5 * values.max()
-        factor = sample @ (vectors[:, sound] / np.sqrt(values[sound]))
-        self._basis = terms.scaled(np.linalg.svd(factor, full_matrices=False)[0][:, :rank])
-
-        # Making up for what the space loses of a passage gives it a cosine of 1 with itself.
+            of_corpus = rank * _gram_product(texts, terms, thin)
+            sample = of_corpus + rows.transposed_times(rows.times(terms.scaled(thin)))
+        basis = np.linalg.svd(_nystrom_factor(thin, sample), full_matrices=False).U[:, :rank]
+        self._basis = terms.scaled(basis)
+
+        # Directions count less the more the corpus varies along them. A sought passage is then
+        # scaled up for what the space loses of it, which gives it a cosine of 1 with itself.
+        factor = basis.T @ _nystrom_factor(thin, of_corpus)
+        floor = np.trace(thin.T @ of_corpus) / thin.shape[1] / 2 + 1e-9
         latent = rows.times(self._basis)
-        self._probes = latent / np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-9)
-        self._norms = rows.norms
+        probes = np.linalg.solve(factor @ factor.T + floor * np.eye(len(factor)), latent.T).T
+        own = np.maximum((probes * latent).sum(axis=1, keepdims=True), 1e-12)
+        self._probes, self._norms = (probes / own).astype(np.float32), rows.norms
 
     def search(self, words: Words, least: float) -> tuple[Windows, Windows]:
         """Pairs of a passage of ``words`` and a sought one.

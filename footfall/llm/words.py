@@ -89,11 +89,12 @@ class Windows:
 
     def of(self, values: np.ndarray, padding: int) -> np.ndarray:
         """A matrix with each window's share of ``values``, which has one for every word."""
-        steps = np.arange(self.size)
-        places = np.where(steps < self.lengths[:, None], self.starts[:, None] + steps, -1)
         if len(values) == 0:
-            return np.full(places.shape, padding, values.dtype)
-        return np.where(places < 0, padding, values[places])
+            return np.full((len(self), self.size), padding, values.dtype)
+        steps = np.arange(self.size)
+        matrix = values.take(self.starts[:, None] + steps, mode="clip")
+        matrix[steps >= self.lengths[:, None]] = padding
+        return matrix
 
 
 def windows_over(counts: np.ndarray, size: int, stride: int) -> Windows:
