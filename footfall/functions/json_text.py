@@ -1,6 +1,7 @@
 """Strict reading and light editing of JSON text with Spark's built-in functions."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,10 +21,11 @@ _STRICT = {
 _CONTROLS = "".join(rf"\x{code:02x}" for code in range(32))
 
 # Patterns of JSON's grammar (RFC 8259): a character that a string holds without an escape, the
-# inside of a string, and a number.
+# inside of a string, a number, and white space.
 PLAIN_CHARACTER = rf'[^"\\{_CONTROLS}]'
 _CHARACTERS = rf'{PLAIN_CHARACTER}*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){PLAIN_CHARACTER}*+)*+'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_SPACE = r"[ \t\r\n]*+"
 
 # Stands for any value in an outline: read as a number outside quotes, as text inside them.
 _FILLER = " 0"
@@ -68,22 +70,53 @@ def on_one_line(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
+def _name_pattern(names: Iterable[str]) -> str:
+    """Any of some plain ASCII names in quotes, however its letters are escaped."""
+    spellings = ("".join(rf"(?:{c}|\\u(?i:{ord(c):04x}))" for c in name) for name in names)
+    return f'"(?:{"|".join(spellings)})"'
+
+
+def with_exact_numbers(text: Column, names: Iterable[str]) -> Column:
+    """Put the numbers of the named fields in quotes where the parser would spell them its own way.
+
+    That is all but integers of up to 38 digits. No text becomes more or less well-formed by it.
+    """
+    unusual = r"(?:-0|-?+[0-9]{1,38}+[.eE0-9])"
+    field = rf"({_name_pattern(names)}{_SPACE}:{_SPACE})(?={unusual})({_NUMBER})"
+    quoted = F.regexp_replace(text, field, '$1"$2"')
+    return F.when(text.rlike(f":{_SPACE}{unusual}"), quoted).otherwise(text)
+
+
+def _without_members(members: Column, names: Iterable[str]) -> Column:
+    """The members of an object, each after a comma, less those that have one of the ``names``."""
+    string = f'"{_CHARACTERS}"'
+    token_pattern = rf'(?:,{_SPACE})?{string}|[{{}}\[\],]|[^"{{}}\[\],]++'
+
+    def read(state: Column, token: Column) -> Column:
+        begins_member = (state["depth"] == 0) & token.startswith(",")
+        unwanted = token.rlike(rf"\A,{_SPACE}{_name_pattern(names)}\z")
+        skips = F.when(begins_member, unwanted).otherwise(state["skips"])
+        step = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        kept = F.when(skips, state["kept"]).otherwise(F.concat(state["kept"], token))
+        depth = state["depth"] + step
+        return F.struct(depth.alias("depth"), skips.alias("skips"), kept.alias("kept"))
+
+    tokens = F.regexp_extract_all(members, F.lit(token_pattern), 0)
+    start = F.expr("named_struct('depth', 0, 'skips', false, 'kept', '')")
+    return F.aggregate(tokens, start, read, lambda state: state["kept"])
+
+
 def set_fields(text: Column, **fields: Column) -> Column:
     """A non-empty JSON object on one line, with ``fields`` set at its top level.
 
-    The sender's text is kept as it is unless one of the fields has to be replaced.
+    All other members keep the sender's text.
     """
     addition = F.substr(F.to_json(F.struct(*(v.alias(k) for k, v in fields.items()))), F.lit(2))
-    line = F.rtrim(on_one_line(text), F.lit(" \t"))
-    appended = F.concat(F.left(line, F.length(line) - 1), F.lit(","), addition)
-
-    others = F.map_filter(
-        F.from_json(text, "map<string, variant>"), lambda name, _: ~name.isin(*fields)
-    )
-    names = F.array(*map(F.lit, fields))
-    values = F.array(*(value.cast("variant") for value in fields.values()))
-    replaced = F.to_json(F.map_concat(others, F.map_from_arrays(names, values)))
-    return F.coalesce(F.when(F.arrays_overlap(F.json_object_keys(text), names), replaced), appended)
+    line = F.trim(on_one_line(text), F.lit(" \t"))
+    members = F.concat(F.lit(","), F.substr(line, F.lit(2), F.length(line) - 2))
+    others = F.when(text.rlike(_name_pattern(fields)), _without_members(members, fields))
+    listed = F.concat(others.otherwise(members), F.lit(","), addition)
+    return F.concat(F.lit("{"), F.substr(listed, F.lit(2)))
 
 
 def outline(text: Column) -> Column:

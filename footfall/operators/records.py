@@ -3,6 +3,7 @@
 Everything here works row by row, on tables and on streams alike.
 """
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.defaults import ZONE
 from footfall.functions import clock, json_text, layout
-from footfall.schemas import MESSAGE_FIELDS
+from footfall.schemas import COMMON_FIELDS, PAGE_FIELDS
 
 
 class InvalidRecordError(ValueError):
@@ -24,6 +25,10 @@ class InvalidRecordError(ValueError):
         self.reason = reason
 
 
+def _as_texts(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}` string" for name in names)
+
+
 def parse(
     messages: DataFrame, zone: str = ZONE, skip_routine: bool = False, also: Sequence[str] = ()
 ) -> DataFrame:
@@ -31,7 +36,7 @@ def parse(
 
     ``reason`` is null for a valid record. Otherwise it is the first that applies of ``empty``,
     ``not_object``, ``bad_ts``, ``no_mid`` and ``bad_page``, and the fields mean nothing.
-    ``also`` names further top-level fields to add, as text.
+    ``also`` names further fields to add as text, such as ``err`` or ``page.stay_ms``.
 
     With ``skip_routine``, messages that are plainly valid and no opening are not parsed. They
     come back without a page and with null in every field, for callers that only count them.
@@ -49,8 +54,14 @@ def parse(
         .when(~has_mid, "no_mid")
         .otherwise("bad_page")
     )
-    schema = ", ".join([MESSAGE_FIELDS, *(f"`{name}` string" for name in also)])
-    parsed = json_text.parse_envelope(text, schema)
+    # Even ts is read as text, because devices send it quoted or bare.
+    names = {"common": [*COMMON_FIELDS], "page": [*PAGE_FIELDS], "": ["ts"]}
+    further = [path.rpartition(".")[::2] for path in also]
+    for parent, name in further:
+        names[parent].append(name)
+    schema = "common struct<{}>, page struct<{}>, {}".format(*map(_as_texts, names.values()))
+    exact = json_text.with_exact_numbers(text, itertools.chain(*names.values()))
+    parsed = json_text.parse_envelope(exact, schema)
     if skip_routine:
         parsed = F.when(~layout.is_routine(text), parsed)
         valid |= envelope.isNull() & text.isNotNull()
@@ -65,13 +76,13 @@ def parse(
         .select(
             *messages.columns,
             F.when(~valid, diagnosis).alias("reason"),
-            *(common[name].alias(name) for name in ("mid", "uid", "ar", "ch", "vc")),
+            *(common[name].alias(name) for name in COMMON_FIELDS),
             page.isNotNull().alias("has_page"),
-            *(page[name].alias(name) for name in ("page_id", "last_page_id")),
+            *(page[name].alias(name) for name in PAGE_FIELDS),
             ts,
             clock.day_text(clock.day_of(ts, zone)).alias("dt"),
             clock.hour_text(clock.hour_of(ts, zone)).alias("hr"),
-            *(fields[name].alias(name) for name in also),
+            *((fields[part] if part else fields)[name].alias(name) for part, name in further),
         )
     )
 

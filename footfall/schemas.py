@@ -34,12 +34,9 @@ RECORD = (
     "hr string"
 )
 
-# The fields read from a message's JSON. ts is text because devices send it quoted or bare.
-MESSAGE_FIELDS = (
-    "common struct<mid string, uid string, ar string, ch string, vc string>, "
-    "page struct<page_id string, last_page_id string>, "
-    "ts string"
-)
+# The fields read from the objects "common" and "page" of a message's JSON.
+COMMON_FIELDS = ("mid", "uid", "ar", "ch", "vc")
+PAGE_FIELDS = ("page_id", "last_page_id")
 
 # Keys.
 PARTITION = ("topic", "partition_id")

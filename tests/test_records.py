@@ -32,6 +32,7 @@ REASONS = [
     ("{}", "bad_ts"),
     ('{"common":{"mid":"a"},"TS":1}', "bad_ts"),
     ('{"common":{"mid":"a"},"ts":-1}', "bad_ts"),
+    ('{"common":{"mid":"a"},"ts":-0}', "bad_ts"),
     ('{"common":{"mid":"a"},"ts":1.0}', "bad_ts"),
     ('{"common":{"mid":"a"},"ts":1e3}', "bad_ts"),
     ('{"common":{"mid":"a"},"ts":"1\\n"}', "bad_ts"),
@@ -128,6 +129,15 @@ def test_fields_keep_their_text_and_other_values_become_their_json(log_with):
     ]
 
 
+def test_numbers_keep_their_digits(log_with):
+    common = '"mid":1.50,"uid" : 1e3,"ar":-0,"c\\u0068":10000000.0,"vc":2.10,"x":"\\"vc\\":1.0"'
+    text = f'{{"common":{{{common}}},"page":{{"page_id":{"9" * 42},"stay_ms":1E-7}},"ts":1}}'
+    parsed = records.valid_records(log_with([text]), also=["page.stay_ms"])
+    assert rows_of(parsed, "mid", "uid", "ar", "ch", "vc", "page_id", "stay_ms") == [
+        ("1.50", "1e3", "-0", "10000000.0", "2.10", "9" * 42, "1E-7")
+    ]
+
+
 def test_only_a_page_without_a_last_page_opens_a_session(log_with):
     opening = [{}, {"last_page_id": None}, {"last_page_id": ""}]
     other = [None, {"last_page_id": " "}, {"last_page_id": 0}, {"last_page_id": "null"}]
@@ -160,6 +170,16 @@ def test_set_fields_adds_or_replaces_and_keeps_the_rest_on_one_line(log_with):
     assert not any("\n" in line or "old" in line for line in lines)
 
 
+def test_set_fields_leaves_the_text_of_all_other_members_alone(log_with):
+    others = f'"big":{"1" * 42}, "x":[1e400,{{"dt":2.10}},"hr"],"s":",\\"dt\\":{{"'
+    log = log_with([f' {{"d\\u0074":{{"a":[1,"}}"]}},{others}, "hr" :5,"dt":null}}', '{"dt":1}'])
+    edited = json_text.set_fields(F.col("msg_value"), dt=F.lit("D"), hr=F.lit("H"))
+    assert rows_of(log.select("msg_offset", edited.alias("line"))) == [
+        (0, f'{{{others},"dt":"D","hr":"H"}}'),
+        (1, '{"dt":"D","hr":"H"}'),
+    ]
+
+
 def test_field_census_agrees_with_a_strict_parser(log_with):
     types = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
     texts = [*damaged_texts(3000), '{"a.b":1,"a":{"b":2,"":{"c":"{}"}},"s":"true","s":" 0"}']
