@@ -206,26 +206,64 @@ def rewinds(log: DataFrame, commits: DataFrame) -> DataFrame:
 
 
 def stalls(log: DataFrame, commits: DataFrame, minutes: int = STALL_MINUTES) -> DataFrame:
-    """The commits that came ``minutes`` or more after the one before them to the same entry.
+    """The times a group saved no offset of a topic for ``minutes`` or more.
 
-    ``caught_up_records`` are the messages that such a commit moved past. They tell a consumer that
-    was down or stuck from one whose partition was merely quiet.
+    ``resumed_at`` is null if the stall lasts to the latest message or commit. ``catch_up_records``
+    are the messages that the first saves after it moved past, or else those that still wait. They
+    tell a consumer that was down or stuck from one whose topic was merely quiet.
     """
-    saves = commits.withColumn("save", F.struct("committed_at", "until_offset"))
-    stalled_at, resumed_at = F.col("previous.committed_at"), F.col("committed_at")
-    resumed = (
-        with_previous(saves, OFFSET_ENTRY, "commit_id", "save", "previous")
-        .where(F.unix_micros(resumed_at) - F.unix_micros(stalled_at) >= minutes * 60_000_000)
+    group, longest_us = ["topic", "group_id"], minutes * 60_000_000
+    times = log.select("arrived_at").union(commits.select("committed_at"))
+    (now_us,) = times.agg(F.unix_micros(F.max("arrived_at"))).first()
+
+    # No stall fits into a period of its own length, so only the periods' ends are put in order.
+    save = F.struct("committed_at", "commit_id", "until_offset")
+    ends = (F.min("first").alias("first"), F.max("last").alias("last"))
+    period = clock.interval_start(F.col("committed_at"), minutes * 60).alias("period")
+    saves = commits.withColumns({"first": save, "last": save}).groupBy(*OFFSET_ENTRY, period)
+    saves = materialize(saves.agg(*ends), "saves")
+
+    by_period = Window.partitionBy(*group).orderBy("period")
+    stalled_at, resumed_at = F.col("last.committed_at"), F.col("resumed_at")
+    silence_us = F.coalesce(F.unix_micros(resumed_at), F.lit(now_us)) - F.unix_micros(stalled_at)
+    earlier = by_period.rowsBetween(Window.unboundedPreceding, -1)
+    periods = (
+        saves.groupBy(*group, "period")
+        .agg(*ends)
+        .withColumn("resumed_at", F.lead("first.committed_at").over(by_period))
+        .withColumn("stalled_at", F.when(silence_us >= longest_us, stalled_at))
+        .withColumn("stall", F.count("stalled_at").over(earlier))
+    )
+
+    # A partition's saves between two stalls make a run, named by the stall that ends it.
+    by_stall = Window.partitionBy(*OFFSET_ENTRY).orderBy("stall")
+    is_open = resumed_at.isNull() & F.col("stalled_at").isNotNull()
+    open_stall = F.max(F.when(is_open, F.col("stall"))).over(Window.partitionBy(*group))
+    runs = periods.select(*group, "period", "stall", open_stall.alias("open_stall"))
+    moves = (
+        saves.join(runs, [*group, "period"])
+        .groupBy(*OFFSET_ENTRY, "stall", "open_stall")
+        .agg(*ends)
         .select(
-            "commit_id",
             *OFFSET_ENTRY,
-            stalled_at.alias("stalled_at"),
-            resumed_at.alias("resumed_at"),
-            F.col("previous.until_offset").alias("from_offset"),
-            "until_offset",
+            "last.commit_id",
+            F.coalesce(F.lead("stall").over(by_stall) - 1, "open_stall").alias("ended"),
+            F.col("last.until_offset").alias("from_offset"),
+            F.lead("first.until_offset", 1, 2**63 - 1).over(by_stall).alias("until_offset"),
         )
+        .dropna(subset="ended")
+    )
+    catch_up = (
+        _with_records_between(moves, log, "from_offset", "until_offset", "records")
+        .groupBy(*group, F.col("ended").alias("stall"))
+        .agg(F.sum("records").alias("catch_up_records"))
+    )
+    return (
+        periods.dropna(subset="stalled_at")
+        .join(catch_up, [*group, "stall"], "left")
+        .fillna({"catch_up_records": 0})
+        .select(*group, "stalled_at", "resumed_at", "catch_up_records")
     )
-    return _with_records_between(resumed, log, "from_offset", "until_offset", "caught_up_records")
 
 
 def offsets_since(log: DataFrame, day: date) -> DataFrame:

@@ -58,16 +58,29 @@ def transitions(valid_records: DataFrame) -> DataFrame:
 
 
 def funnel(valid_records: DataFrame, steps: Sequence[str] = CHECKOUT_STEPS) -> DataFrame:
-    """Per day and step: the devices that viewed its page and those of all earlier steps.
+    """Per day and step: the devices that viewed its page and, before, those of all earlier steps.
 
-    Only days with a view of any step appear. ``kept`` is the share of the step before's devices.
+    Views of one instant count as in order. Only days with a view of any step appear. ``kept`` is
+    the share of the step before's devices.
+
+    Each minute of a device is summed up as where it leads from every step, and a day's minutes are
+    then chained. So no list outgrows the instants of a minute, however busy the device is.
     """
-    step = F.array_position(F.lit(list(steps)), F.col("page_id"))
-    reached = [F.col("viewed").bitwiseAND(2**n - 1) == 2**n - 1 for n in range(1, len(steps) + 1)]
+    step = F.array_position(F.lit(list(steps)), F.col("page_id")).cast("int")
+
+    def walk(done: Column, view: Column) -> Column:
+        return F.when(view["step"] == done + 1, done + 1).otherwise(done)
+
+    leads_to = F.array(*(F.aggregate("views", F.lit(n), walk) for n in range(len(steps) + 1)))
+    minutes = F.sort_array(F.collect_list(F.struct("minute", leads_to.alias("leads_to"))))
+    furthest = F.aggregate(minutes, F.lit(0), lambda done, minute: minute["leads_to"][done])
+    reached = [F.col("furthest") >= n for n in range(1, len(steps) + 1)]
     days = (
         valid_records.where(step > 0)
+        .groupBy(*DEVICE_DAY, F.floor(F.col("ts") / 60_000).alias("minute"))
+        .agg(F.sort_array(F.collect_set(F.struct("ts", step.alias("step")))).alias("views"))
         .groupBy(*DEVICE_DAY)
-        .agg(F.bit_or(F.pow(2, step - 1).cast("bigint")).alias("viewed"))
+        .agg(furthest.alias("furthest"))
         .groupBy("dt")
         .agg(F.array(*map(F.count_if, reached)).alias("counts"))
     )

@@ -71,5 +71,5 @@ def offset_replay_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumer_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times a group saved no offset for an hour or more, and what it then had to catch up."""
+    """The times a group saved no offset for an hour or more, ended or not, with the catch-up."""
     return offsets.stalls(*_log_and_commits(spark, data_dir))

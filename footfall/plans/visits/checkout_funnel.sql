@@ -1,11 +1,14 @@
-WITH visitors AS (
-    SELECT dt, ['product', 'cart', 'checkout', 'payment', 'receipt'] AS steps, list(page_id) AS pages
-    FROM records
-    GROUP BY dt, mid
-    HAVING list_has_any(pages, steps)
+WITH RECURSIVE steps(step, page_id) AS (
+    VALUES (1, 'product'), (2, 'cart'), (3, 'checkout'), (4, 'payment'), (5, 'receipt')
+), views AS (
+    SELECT dt, mid, ts, step FROM records JOIN steps USING (page_id)
+), reached AS (
+    SELECT * FROM views WHERE step = 1
+    UNION
+    SELECT views.* FROM views JOIN reached USING (dt, mid)
+    WHERE views.step = reached.step + 1 AND views.ts >= reached.ts
 )
-SELECT dt, step, steps[step] AS page_id,
-    count(*) FILTER (list_has_all(pages, steps[1:step])) AS devices,
+SELECT dt, step, page_id, count(DISTINCT mid) AS devices,
     devices / nullif(lag(devices) OVER (PARTITION BY dt ORDER BY step), 0) AS kept
-FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS step FROM visitors)
-GROUP BY dt, step, steps
+FROM (SELECT DISTINCT dt FROM views) CROSS JOIN steps LEFT JOIN reached USING (dt, step)
+GROUP BY dt, step, page_id

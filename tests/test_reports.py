@@ -65,16 +65,21 @@ def test_replay_point_goes_back_far_enough_for_a_straggler(log_of):
     ]
 
 
-def test_stall_counts_the_messages_caught_up_and_none_for_a_rewind(spark, log_of):
-    entry = {"topic": TOPIC, "group_id": GROUP, "partition_id": 0}
-    saves = [(0, 0), (0.99, 1), (2, 5), (3, 5), (9, 2)]
-    commits = (
-        entry | {"commit_id": n, "committed_at": at(hours), "until_offset": offset}
-        for n, (hours, offset) in enumerate(saves)
-    )
-    log = log_of(*(message(offset, None) for offset in (0, 1, 1, 4, 5)))
+def test_stalls_are_a_groups_silences_ended_or_not_with_the_catch_up_summed(spark, log_of):
+    saves = [(GROUP, *save) for save in [(0, 0), (0.99, 1), (2, 5), (3, 5), (9, 2)]]
+    saves += [("just up", 9.01, 0), ("down", 1, 6)]
+    names = ("topic", "group_id", "committed_at", "until_offset", "partition_id")
+    rows = [(TOPIC, group, at(hours), offset, n) for group, hours, offset in saves for n in (0, 1)]
+    commits = (dict(zip(names, row), commit_id=n) for n, row in enumerate(rows))
+    log = log_of(*(message(offset, None) for offset in (0, 1, 1, 4, 5)), message(3, None, 10, 1))
     stalls = offsets.stalls(log, small_frame(spark, commits, OFFSET_COMMITS))
-    assert rows_of(stalls, "commit_id", "caught_up_records") == [(2, 2), (3, 0), (4, 0)]
+    assert rows_of(stalls.drop("topic")) == [
+        (GROUP, at(0.99), at(2), 3),
+        (GROUP, at(2), at(3), 0),
+        (GROUP, at(3), at(9), 0),
+        (GROUP, at(9), None, 3),
+        ("down", at(1), None, 0),
+    ]
 
 
 def test_reject_hides_a_device_only_if_it_has_no_opening_that_day(log_of):
@@ -97,6 +102,19 @@ def test_funnel_counts_a_step_only_after_all_before_it(log_of):
     ]
 
 
+def test_funnel_follows_the_order_of_time_within_and_across_minutes(log_of):
+    paths = {"backwards": "cba", "second try": "bacbc", "too early": "acb"}
+    views = [
+        view(f"{mid} {pace}", 1 + n * pace, page=page)
+        for pace in (0.001, 0.01, 1)
+        for mid, pages in paths.items()
+        for n, page in enumerate(pages)
+    ]
+    log = log_of(*(message(n, text) for n, text in enumerate(reversed(views))))
+    reached = rows_of(visits.funnel(records.valid_records(log), "abc"), "step", "devices")
+    assert reached == [(1, 9), (2, 6), (3, 3)]
+
+
 def test_error_rates_count_a_redelivered_report_once(log_of):
     report = message(0, json.dumps({"common": {"mid": "a", "vc": "v1"}, "err": {}, "ts": 0}))
     quiet = json.dumps({"common": {"mid": "b", "vc": "v1"}, "err": None, "ts": 0})
