@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 from footfall.cli.options import add_command, add_log_options, read_messages
 from footfall.models import bots, returns
-from footfall.operators import history, records
 
 
 def add_commands(commands) -> None:
@@ -26,7 +25,7 @@ def add_commands(commands) -> None:
 
 def _score_bots(spark: SparkSession, args: Namespace) -> None:
     """Score how likely each device in a log is a script, by a model from bot_device_model."""
-    devices = bots.behaviour(records.valid_records(read_messages(spark, args)))
+    devices = bots.behaviour(read_messages(spark, args))
     bots.predict(PipelineModel.load(args.model), devices).write.parquet(args.output)
 
 
@@ -34,5 +33,5 @@ def _score_returns(spark: SparkSession, args: Namespace) -> None:
     """Score how likely each recent device is to come back, by a model from device_return_model."""
     activity = spark.read.schema("dt string, mid string").parquet(args.activity)
     model = PipelineModel.load(args.model)
-    scored = returns.predict(model, history.active_days(activity), args.cutoff)
+    scored = returns.predict(model, activity, args.cutoff)
     scored.select("mid", "p_return").write.parquet(args.output)

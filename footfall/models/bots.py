@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import clock
 from footfall.models import classifier
-from footfall.operators.records import account, opens_session
+from footfall.operators.records import account, opens_session, valid_records
 from footfall.schemas import POSITION
 
 QUALITY = "bots bigint, people bigint, area_under_roc double"
@@ -52,10 +52,11 @@ def _routine() -> Column:
     return (agreement + assumed_pairs * _USUAL_ROUTINE) / (count * (count - 1) + assumed_pairs)
 
 
-def behaviour(valid_records: DataFrame) -> DataFrame:
-    """One row of features per device."""
-    stay_ms = F.get_json_object("msg_value", "$.page.stay_ms").try_cast("bigint")
-    once = valid_records.select(
+def behaviour(messages: DataFrame) -> DataFrame:
+    """One row of features per device that sent a valid record."""
+    stay_ms = F.col("stay_ms").try_cast("bigint")
+    parsed = valid_records(messages, also=["page.stay_ms"])
+    once = parsed.select(
         *POSITION,
         "mid",
         "ch",

@@ -1,12 +1,12 @@
 """Next week's daily active devices per area and channel, from trend and weekday."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import clock
-from footfall.operators.history import WEEK_DAYS, device_days, on_calendar
+from footfall.operators.history import WEEK_DAYS, dated_between, device_days, on_calendar
 
 # Forecasts below this are numerical noise or negative, and become 0.
 _SMALLEST_FORECAST = 1e-6
@@ -26,9 +26,9 @@ def next_week(writes: DataFrame, first_day: date, weeks: int) -> DataFrame:
 
     elapsed = F.datediff("day", F.lit(first_day))
     week, weekday = F.floor(elapsed / WEEK_DAYS), elapsed % WEEK_DAYS
+    training = dated_between(writes, first_day, first_day + timedelta(weeks * WEEK_DAYS - 1))
     fits = (
-        on_calendar(device_days(writes, "ar", "ch"))
-        .where(week.between(0, weeks - 1))
+        on_calendar(device_days(training, "ar", "ch"))
         .groupBy("ar", "ch")
         .agg(
             (F.sum(week - middle) / spread).alias("weekly_slope"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.models import classifier
+from footfall.operators.history import active_days, dated_between
 
 RECENT_DAYS = 28
 HORIZON_DAYS = 7
@@ -16,15 +17,17 @@ TRAINING_WEEKS = 3
 _FEATURES = ("log_silence", "last_week", "log_days", "momentum", "tenure", "rate", "missed_visits")
 
 
-def histories(active_days: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
+def histories(activity: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """Per cutoff and device active in the four weeks up to it: features, and if it ``returned``.
 
-    Only ``returned`` looks past the cutoff.
+    ``activity`` is any table with ``dt`` and ``mid``. Only ``returned`` looks past the cutoff.
     """
+    first, last = min(cutoffs) - timedelta(RECENT_DAYS - 1), max(cutoffs) + timedelta(HORIZON_DAYS)
     age = F.col("age")
     past = F.when(age >= 0, age)
     seen = (
-        active_days.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        active_days(dated_between(activity, first, last))
+        .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
         .withColumn("age", F.datediff("cutoff", "day"))
         .where(age.between(-HORIZON_DAYS, RECENT_DAYS - 1))
         .groupBy("mid", "cutoff")
@@ -51,13 +54,17 @@ def histories(active_days: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     )
 
 
-def train(active_days: DataFrame, cutoff: date) -> PipelineModel:
-    """Learn from earlier cutoffs whose following week had ended by ``cutoff``."""
-    earlier = [cutoff - timedelta(days=HORIZON_DAYS * n) for n in range(1, TRAINING_WEEKS + 1)]
-    return classifier.fit(histories(active_days, earlier), "returned", _FEATURES)
+def train(activity: DataFrame, cutoff: date, weeks: int = TRAINING_WEEKS) -> PipelineModel:
+    """Learn from the last ``weeks`` weekly cutoffs whose following week had ended by ``cutoff``.
+
+    Each gives one labelled row per recently active device. More weeks mean more rows, but older
+    habits, and cutoffs near the start of the history see less than four weeks of it.
+    """
+    earlier = [cutoff - timedelta(days=HORIZON_DAYS * n) for n in range(1, weeks + 1)]
+    return classifier.fit(histories(activity, earlier), "returned", _FEATURES)
 
 
-def predict(model: PipelineModel, active_days: DataFrame, cutoff: date) -> DataFrame:
+def predict(model: PipelineModel, activity: DataFrame, cutoff: date) -> DataFrame:
     """Each recently active device's ``p_return`` at ``cutoff``, beside whether it ``returned``."""
-    scored = classifier.score(model, histories(active_days, [cutoff]), "p_return")
+    scored = classifier.score(model, histories(activity, [cutoff]), "p_return")
     return scored.select("mid", "p_return", "returned")

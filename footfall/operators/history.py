@@ -4,6 +4,8 @@ Writes are reduced to one row per device and day before any window is applied, s
 a device holds at most one row per calendar day, however busy the device is.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def on_calendar(rows: DataFrame) -> DataFrame:
     return rows.withColumn("day", clock.calendar_day(F.col("dt"))).dropna(subset="day").drop("dt")
 
 
+def dated_between(rows: DataFrame, first: date, last: date) -> DataFrame:
+    """The rows from one ``dt`` to another. Comparing the texts lets the filter reach the scan."""
+    return rows.where(F.col("dt").between(first.isoformat(), last.isoformat()))
+
+
 def active_days(writes: DataFrame) -> DataFrame:
     """The distinct (mid, day) pairs."""
     return on_calendar(writes.select(*DEVICE_DAY)).distinct()

@@ -17,7 +17,7 @@ from footfall.storage.table import small_frame
 BLOCK_BITS = 16
 
 # Up to this depth Spark cuts a ranking down within each task before it shuffles.
-_PRUNED_DEPTH = 1000
+PRUNED_DEPTH = 1000
 
 
 def block_of(sequence: str) -> Column:
@@ -88,7 +88,7 @@ def number_rows(
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], depth: int, name: str) -> DataFrame:
     """The first ``depth`` of all rows by a total ``order``, numbered from 1."""
-    if depth > _PRUNED_DEPTH:
+    if depth > PRUNED_DEPTH:
         numbered, _ = number_rows(rows, order, name)
         return numbered.where(F.col(name) <= depth)
     # Each task keeps only its best rows, and only the best of those are numbered.
@@ -132,7 +132,7 @@ def top_within(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], depth: int, name: str
 ) -> DataFrame:
     """The first ``depth`` rows of each non-null key by a total ``order``, numbered from 1."""
-    if depth <= _PRUNED_DEPTH:
+    if depth <= PRUNED_DEPTH:
         place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
         top = rows.withColumn(name, place).where(F.col(name) <= depth)
         return top.withColumn(name, F.col(name).cast("bigint"))

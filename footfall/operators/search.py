@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.defaults import HIGHLIGHT_TAGS, PAGE_SIZE
 from footfall.functions.terms import highlight, shared_terms, terms
-from footfall.operators.ordering import number_rows, top_rows, top_within
+from footfall.operators.ordering import PRUNED_DEPTH, number_rows, top_rows, top_within
 from footfall.operators.skew import lookup, salted_join, with_group_totals
 from footfall.storage.scratch import materialize
 
@@ -92,6 +92,7 @@ def postings(documents: DataFrame) -> DataFrame:
             (F.min("place") + 1).alias("first_place"),
         )
     )
+    entries = materialize(entries, "postings")
     return with_group_totals(entries, ["term"], spread_by=["doc_id"], term_movies=(F.sum, F.lit(1)))
 
 
@@ -120,8 +121,18 @@ def _pages(searches: DataFrame, documents: DataFrame) -> DataFrame:
     term's documents are ranked once, and a search meets only as many of them as it pages through,
     however common its words are.
     """
-    deepest = searches.agg(F.max("depth")).first()[0] or 0
+    usual = F.when(F.col("depth") <= PRUNED_DEPTH, F.col("depth"))
+    shallow, deepest = (depth or 0 for depth in searches.agg(F.max(usual), F.max("depth")).first())
     order = _hit_order(F.col("ascending"))
+
+    def ranked(rows: DataFrame, key: list[str], depth: str, name: str) -> DataFrame:
+        """Each key's rows down to its own ``depth``. Only the deep keys need a full sort."""
+        top = top_within(rows.where(F.col(depth) <= shallow), key, order, shallow, name)
+        if deepest > shallow:
+            deep = top_within(rows.where(F.col(depth) > shallow), key, order, deepest, name)
+            top = top.unionByName(deep)
+        return top.where(F.col(name) <= F.col(depth))
+
     asked = searches.withColumn("term", F.explode("terms")).drop("terms")
 
     wanted = asked.groupBy("term", "ascending").agg(F.max("depth").alias("wanted"))
@@ -133,10 +144,8 @@ def _pages(searches: DataFrame, documents: DataFrame) -> DataFrame:
     def tier(place: str) -> Column:
         return F.length(F.bin(place))
 
-    heads = (
-        top_within(listed, ["term", "ascending"], order, deepest, "place")
-        .where(F.col("place") <= F.col("wanted"))
-        .select("term", "ascending", tier("place").alias("tier"), "place", "doc_id", "score")
+    heads = ranked(listed, ["term", "ascending"], "wanted", "place").select(
+        "term", "ascending", tier("place").alias("tier"), "place", "doc_id", "score"
     )
     tiers = asked.withColumn("tier", F.explode(F.sequence(F.lit(1), tier("depth"))))
     candidates = (
@@ -145,11 +154,8 @@ def _pages(searches: DataFrame, documents: DataFrame) -> DataFrame:
         .select("search_id", "ascending", "skip", "depth", "doc_id", "score")
         .distinct()
     )
-    return (
-        top_within(candidates, ["search_id"], order, deepest, "hit")
-        .where((F.col("hit") > F.col("skip")) & (F.col("hit") <= F.col("depth")))
-        .select("search_id", "hit", "doc_id")
-    )
+    hits = ranked(candidates, ["search_id"], "depth", "hit")
+    return hits.where(F.col("hit") > F.col("skip")).select("search_id", "hit", "doc_id")
 
 
 def answer_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.models import bots, forecast, returns, segments
-from footfall.operators import history, records
 from footfall.sources.catalog import read_table, read_topic
 from footfall.storage.scratch import materialize, new_folder
 from footfall.storage.table import Table, small_frame
@@ -15,13 +14,20 @@ log = logging.getLogger(__name__)
 
 
 def device_return_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = date(2024, 2, 18)
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: date = date(2024, 2, 18),
+    training_weeks: int = returns.TRAINING_WEEKS,
 ) -> DataFrame:
-    """The chance, as known at ``cutoff``, that each recent device comes back within a week."""
-    active_days = history.active_days(read_table(spark, data_dir, "index_writes"))
-    model = returns.train(active_days, cutoff)
+    """The chance, as known at ``cutoff``, that each recent device comes back within a week.
+
+    The model learns from the outcomes of the last ``training_weeks`` weeks.
+    """
+    writes = read_table(spark, data_dir, "index_writes")
+    model = returns.train(writes, cutoff, training_weeks)
     model.save(output or new_folder(spark, "return-model"))
-    return returns.predict(model, active_days, cutoff)
+    return returns.predict(model, writes, cutoff)
 
 
 def bot_device_model(
@@ -32,8 +38,7 @@ def bot_device_model(
 ) -> DataFrame:
     """Score how likely each device is a script; labels from ``hold_out_from`` on only test it."""
     output = output or new_folder(spark, "bot-model")
-    devices = bots.behaviour(records.valid_records(read_topic(spark, data_dir)))
-    devices = materialize(devices, "behaviour")
+    devices = materialize(bots.behaviour(read_topic(spark, data_dir)), "behaviour")
     verdicts = bots.verdicts(read_table(spark, data_dir, "device_labels"), hold_out_from)
     model = bots.train(devices, verdicts)
     model.save(f"{output}/model")

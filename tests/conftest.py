@@ -5,6 +5,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from footfall.operators import ordering, skew
 from footfall.schemas import APP_LOG
@@ -37,6 +38,8 @@ def spark():
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -72,6 +75,19 @@ def as_if_large(spark, monkeypatch):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """Collects every DataFrame that is written as Parquet."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return frames
+
+
 class Inbox(FolderLog):
     """A landing folder that a test adds messages to."""
 
@@ -82,7 +98,9 @@ class Inbox(FolderLog):
 
     def add(self, *messages: dict) -> None:
         self._files += 1
-        write_parquet(self._folder / f"{self._files}.parquet", messages, APP_LOG)
+        # A running stream must not see the file before it is whole.
+        write_parquet(self._folder / "_landing", messages, APP_LOG)
+        (self._folder / "_landing").rename(self._folder / f"{self._files}.parquet")
 
 
 @pytest.fixture

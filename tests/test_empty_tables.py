@@ -1,7 +1,6 @@
 """No query fails on tables without rows, and none plans a step that cannot scale."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from footfall.plans import all_queries
 from tests.support import write_tables
@@ -14,19 +13,6 @@ def empty_data(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
-def written(monkeypatch) -> list:
-    """Collects every DataFrame that is written as Parquet."""
-    frames, write = [], DataFrameWriter.parquet
-
-    def note_and_write(writer, path):
-        frames.append(writer._df)
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
-    return frames
-
-
 @pytest.mark.parametrize("name", all_queries())
 def test_query_returns_no_rows_by_a_plan_that_scales(spark, empty_data, written, name):
     result = all_queries()[name](spark, empty_data)

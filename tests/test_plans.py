@@ -35,3 +35,23 @@ def test_topic_reaches_the_scan_and_messages_are_parsed_once(spark, odd_data, na
     plan = plan_of(spark, odd_data, name)
     assert plan.count("FileScan") == plan.count("from_json(") == 1
     assert "EqualTo(topic,ODS_BASE_LOG)" in plan
+
+
+def test_forecast_reads_only_its_training_days(spark, odd_data):
+    execution = all_queries()["dau_forecast"](spark, odd_data)._jdf.queryExecution()
+    plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    assert "GreaterThanOrEqual(dt,2024-01-01), LessThanOrEqual(dt,2024-02-25)" in plan
+
+
+def test_term_table_scans_and_splits_the_names_once(spark, odd_data, written):
+    all_queries()["movie_term_table"](spark, odd_data)
+    plans = "".join(rows._jdf.queryExecution().sparkPlan().toString() for rows in written)
+    assert len(re.findall(r"FileScan parquet \[[^]]*name#", plans)) == 1
+
+
+def test_deep_searches_leave_the_others_on_the_pruned_plan(spark, odd_data, written):
+    all_queries()["movie_search_batch"](spark, odd_data)
+    plans = [rows._jdf.queryExecution().sparkPlan().toString() for rows in written]
+    assert sum("WindowGroupLimit" in plan for plan in plans) == 2
+    sorts = [plan for plan in plans if "rangepartitioning" in plan]
+    assert len(sorts) == 2 and all(re.search(r"(wanted|depth)#\d+L > \d+", plan) for plan in sorts)
