@@ -17,6 +17,7 @@ from footfall.streaming.dau_jobs import BatchCountJob, EmitJob, IndexJob, SeenSt
 from footfall.streaming.job import StreamJob, StreamSettings
 from footfall.streaming.landing import LandingJob
 from footfall.streaming.stateful_jobs import (
+    BoundedStateJob,
     DashboardJob,
     LateCutoffJob,
     NewDevicesJob,
@@ -88,7 +89,7 @@ def _add_source_options(parser: ArgumentParser) -> None:
     source.add_argument("--log-folder", metavar="FOLDER", help="read Parquet files as they land")
     source.add_argument("--replay", metavar="TABLE", help="play a stored log back in arrival order")
     options.add_argument(
-        "--partitions", type=int, help="with --brokers: how many, if some have no stored offset"
+        "--partitions", type=int, help="with --brokers: how many, if the topic has grown"
     )
     options.add_argument("--slices", type=int, default=2, help="with --replay: how many batches")
     add_pass_through(options, "--source-option", "an option of Spark's Kafka or file source")
@@ -111,6 +112,15 @@ def _add_job_options(parser: ArgumentParser, job: type[StreamJob]) -> None:
     add("--batch-seconds", type=int, default=defaults.BATCH_SECONDS)
     add("--drain", action="store_true", help="stop at the end of the log")
     add("--monitor", action="store_true", help="record the health of each batch")
+    if issubclass(job, OffsetSavingJob):
+        add("--offset-journal", metavar="TABLE", help="keep every save, for the offset reports")
+    if issubclass(job, BoundedStateJob):
+        add(
+            "--partition-lag-hours",
+            type=int,
+            default=defaults.PARTITION_LAG_HOURS,
+            help="how long state waits for a trailing partition (default: %(default)s)",
+        )
     if issubclass(job, RecordJob):
         add("--strict", action="store_true", help="fail on an invalid record")
     if issubclass(job, SeenStateJob):

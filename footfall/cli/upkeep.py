@@ -5,11 +5,12 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from footfall import defaults
+from footfall import defaults, schemas
 from footfall.cli.options import add_command, add_log_options, read_messages
 from footfall.operators.offsets import offsets_since
 from footfall.sinks import daily_index
 from footfall.sinks.offset_store import OffsetStore
+from footfall.storage.snapshots import Snapshots
 from footfall.streaming.day_sets import DaySets
 
 
@@ -19,9 +20,13 @@ def add_commands(commands) -> None:
     compact.add_argument("--output", required=True, metavar="TABLE")
     compact.add_argument("--days", nargs="+", metavar="YYYYMMDD", help="default: all")
 
-    offsets = add_command(commands, "compact-offsets", _compact_offsets)
+    offsets = add_command(commands, "import-offsets", _import_offsets)
+    offsets.add_argument("--offset-journal", required=True, metavar="TABLE")
     offsets.add_argument("--offset-store", required=True, metavar="TABLE")
-    offsets.add_argument("--output", required=True, metavar="TABLE", help="the new store")
+
+    superseded = add_command(commands, "list-superseded", _list_superseded)
+    superseded.add_argument("--folder", help="a streaming job's")
+    superseded.add_argument("--registry", metavar="FOLDER")
 
     dump = add_command(commands, "dump-day-sets", _dump_day_sets)
     dump.add_argument("--day-sets", required=True, metavar="FOLDER")
@@ -40,10 +45,23 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     daily_index.compact(journal.writes(args.days), args.output)
 
 
-def _compact_offsets(spark: SparkSession, args: Namespace) -> None:
-    """Start a new offset store with the current entries of one that has grown long."""
-    if not OffsetStore(spark, args.output).seed(OffsetStore(spark, args.offset_store).commits()):
-        raise SystemExit(f"{args.output} holds offsets already")
+def _import_offsets(spark: SparkSession, args: Namespace) -> None:
+    """Give the groups that an offset store does not know yet their last commits in a journal."""
+    commits = spark.read.schema(schemas.OFFSET_COMMITS).parquet(args.offset_journal)
+    OffsetStore(spark, args.offset_store).seed(commits)
+
+
+def _list_superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of state that earlier runs left and that nothing will read again."""
+    folders, versioned = [], [args.registry] if args.registry else []
+    if args.folder:
+        folders += DaySets(spark, f"{args.folder}/day_sets").superseded()
+        folders += daily_index.IndexJournal(spark, f"{args.folder}/index").superseded()
+        versioned.append(f"{args.folder}/counts_pending")
+    for snapshots in (Snapshots(spark, path, schema="") for path in versioned):
+        folders += map(snapshots.folder, sorted(snapshots.versions())[:-2])
+    for folder in folders:
+        print(folder)
 
 
 def _dump_day_sets(spark: SparkSession, args: Namespace) -> None:

@@ -11,6 +11,9 @@ ZONE = "UTC"
 BATCH_SECONDS = 5
 SET_TTL_SECONDS = 24 * 3600
 
+# How far one partition may trail the others, in arrival time, before state is released without it.
+PARTITION_LAG_HOURS = 6
+
 # A daily index is named by this prefix and its day as yyyyMMdd.
 INDEX_PREFIX = "dau_info_"
 

@@ -34,23 +34,21 @@ def current_documents(writes: DataFrame) -> DataFrame:
     return last_per(journal, DOCUMENT_KEY, ["write_id"], version=F.count_distinct("write_id"))
 
 
+def documents_per_day(documents: DataFrame) -> dict[str, int]:
+    return dict(sorted(documents.groupBy("index_day").count().collect()))
+
+
 def upsert(target: DataFrame, source: DataFrame) -> DataFrame:
-    """Both sides' documents, the source's replacing the target's, each with its ``outcome``."""
+    """Both sides' documents, the source's replacing the target's."""
+    kept = target.join(source, list(DOCUMENT_KEY), "left_anti")
+    return kept.unionByName(source.select(*DOCUMENT_COLUMNS))
 
-    def packed(documents: DataFrame, name: str) -> DataFrame:
-        return documents.select(*DOCUMENT_KEY, F.struct(*DOCUMENT_COLUMNS).alias(name))
 
-    outcome = (
-        F.when(F.col("new").isNull(), "kept")
-        .when(F.col("old").isNull(), "inserted")
-        .otherwise("replaced")
-    )
-    return (
-        packed(target, "old")
-        .join(packed(source, "new"), list(DOCUMENT_KEY), "full")
-        .select(F.coalesce("new", "old").alias("document"), outcome.alias("outcome"))
-        .select("document.*", "outcome")
-    )
+def outcomes(target: DataFrame, source: DataFrame) -> DataFrame:
+    """The key of each source document, and its ``outcome``: ``inserted`` or ``replaced``."""
+    known = target.select(*DOCUMENT_KEY, F.lit("replaced").alias("outcome"))
+    keys = source.select(*DOCUMENT_KEY)
+    return keys.join(known, list(DOCUMENT_KEY), "left").fillna({"outcome": "inserted"})
 
 
 def bulk_report(writes: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs.index_merge import merge_log
 from footfall.operators import indexing
-from footfall.schemas import DOCUMENT_KEY, INDEX_DOCUMENT
+from footfall.schemas import INDEX_DOCUMENT
 from footfall.sinks.bulk_files import read_bulk_files, write_bulk_files
 from footfall.sinks.daily_index import DailyIndexes, compact
 from footfall.sources.catalog import read_table, read_topic
@@ -27,8 +27,8 @@ def index_upsert_merge(spark: SparkSession, data_dir: str, output: str | None =
     indexes = DailyIndexes(spark, f"{output}/indexes")
     if indexes.documents().isEmpty():
         indexes.replace_days(indexing.current_documents(_writes(spark, data_dir)))
-    changes = merge_log(read_topic(spark, data_dir), indexes, f"{output}/quarantine")
-    return indexes.documents().join(changes, list(DOCUMENT_KEY), "left").fillna({"outcome": "kept"})
+    outcomes = merge_log(read_topic(spark, data_dir), indexes, f"{output}/quarantine")
+    return indexes.with_outcomes(outcomes)
 
 
 def index_bulk_report(spark: SparkSession, data_dir: str) -> DataFrame:

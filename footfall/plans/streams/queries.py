@@ -89,7 +89,7 @@ def dau_live_service_job(
     the service ends with the log. ``footfall stream index`` connects the same job to both.
     """
     job = IndexJob(spark, _with_store(spark, data_dir, output), index_day="clock")
-    job.serve(_replay(job, data_dir, slices=1))
+    job.serve(_replay(job, data_dir, slices=3))
     return job.index.documents()
 
 
@@ -100,7 +100,10 @@ def dau_crash_recovery_job(
     folder = output or new_folder(spark, "stream")
     settings = _whole_log(spark, folder, offset_store=f"{folder}/offset_store")
     job = IndexJob(spark, settings)
-    run_recovery_drill(spark, settings, _replay(job, data_dir, slices=3), job.index)
+    batches_before = job.ledger.batches()
+    crashes = run_recovery_drill(spark, settings, _replay(job, data_dir, slices=3), job.index)
+    if crashes != 2 and job.ledger.batches() > batches_before:
+        raise RuntimeError(f"the drill crashed the job {crashes} times instead of twice")
     return job.index.documents()
 
 

@@ -1,7 +1,8 @@
 """Daily indexes as Parquet tables. A document's id within its day's index is its device."""
 
-from collections.abc import Iterable
-from typing import Protocol
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,36 +10,139 @@ from pyspark.sql import functions as F
 from footfall.operators import indexing
 from footfall.operators.dedup import last_per
 from footfall.schemas import DOCUMENT_KEY, INDEX_DOCUMENT
+from footfall.storage import files
 from footfall.storage.scratch import Scratch, materialize
-from footfall.storage.table import Table
+from footfall.storage.table import Table, small_frame
+
+_WRITE = f"{INDEX_DOCUMENT}, write_id bigint"
 
 
 class IndexSink(Protocol):
     """Anything that a stream can upsert its documents into."""
 
-    def upsert(self, documents: DataFrame, write_id: int) -> None:
-        """Store documents, one per key, over those of lower write ids. Repeating is harmless."""
+    def upsert(self, documents: DataFrame, write_id: int) -> Mapping[str, int]:
+        """Store documents, one per key, over those of lower write ids. Repeating is harmless.
+
+        Returns how many went to each day's index.
+        """
+
+    def next_write_id(self) -> int:
+        """An id above those of all writes so far."""
+
+
+class _Part(NamedTuple):
+    """What the writes from ``first`` to ``last`` left in one day, after ``tier`` folds."""
+
+    first: int
+    last: int
+    tier: int
 
 
 class IndexJournal:
-    """Daily indexes for frequent small upserts, each of which costs only its own size.
+    """Daily indexes for frequent small upserts by one writer at a time.
 
-    An upsert is a subfolder of its day, which a repeat of it replaces. Reading resolves each key
-    to its last write; ``compact`` stores that outcome for readers that want a plain table.
+    An upsert adds a *part* to each of its days. ``fold_every`` parts of one tier are folded into
+    one of the next, and a day that ``quiet_writes`` upserts have passed by into a single part with
+    one row per key. Reading resolves each key to its last write.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"{INDEX_DOCUMENT}, write_id bigint"
-        self._table = Table(spark, path, schema, split_by=("index_day", "write_id"))
-
-    def upsert(self, documents: DataFrame, write_id: int) -> None:
-        self._table.replace_splits(documents, write_id=write_id)
+    def __init__(
+        self, spark: SparkSession, path: str, fold_every: int = 24, quiet_writes: int = 720
+    ):
+        self._spark, self._path = spark, path
+        self._fold_every, self._quiet_writes = fold_every, quiet_writes
+        self._own = files.OwnFolders(spark)
+        self._open_days: dict[str, list[_Part]] | None = None
+
+    def next_write_id(self) -> int:
+        return max((part.last + 1 for day in self._days() for part in self._stored(day)), default=0)
+
+    def upsert(self, documents: DataFrame, write_id: int) -> Mapping[str, int]:
+        draft = self._own.make(f"{self._path}/_draft-{uuid.uuid4().hex}")
+        try:
+            staged = Table(self._spark, draft, _WRITE, split_by=("index_day",))
+            staged.append(documents.withColumn("write_id", F.lit(write_id)))
+            saved = indexing.documents_per_day(staged.read())
+            for day in saved:
+                # A repeated upsert finds its part there, on its own or in a fold.
+                if all(part.last < write_id for part in self._stored(day)):
+                    folder = self._folder(day, _Part(write_id, write_id, 0))
+                    files.make_folder(self._spark, folder.rpartition("/")[0])
+                    self._own.publish(f"{draft}/index_day={day}", folder)
+        finally:
+            self._own.remove(draft)
+        self._tidy(saved, write_id)
+        return saved
 
     def writes(self, index_days: Iterable[str] | None = None) -> DataFrame:
-        return self._table.read() if index_days is None else self._table.read_days(index_days)
-
-    def documents(self) -> DataFrame:
-        return last_per(self.writes(), DOCUMENT_KEY, ["write_id"]).drop("write_id")
+        """The writes to all days or some, less those that a fold found overwritten."""
+        days = self._days() if index_days is None else index_days
+        return self._read([self._folder(day, part) for day in days for part in self._parts(day)])
+
+    def documents(self, index_days: Iterable[str] | None = None) -> DataFrame:
+        """The current documents of all days or some. A day of one part needs no shuffle."""
+        settled, unsettled = [], []
+        for day in self._days() if index_days is None else index_days:
+            folders = [self._folder(day, part) for part in self._parts(day)]
+            (settled if len(folders) == 1 else unsettled).extend(folders)
+        resolved = last_per(self._read(unsettled), DOCUMENT_KEY, ["write_id"])
+        return self._read(settled).union(resolved).drop("write_id")
+
+    def superseded(self) -> list[str]:
+        """The folders of the parts that folds have replaced."""
+        return [
+            self._folder(day, part)
+            for day in self._days()
+            for part in sorted({*self._stored(day)} - {*self._parts(day)})
+        ]
+
+    def _tidy(self, written_days: Iterable[str], write_id: int) -> None:
+        if self._open_days is None:
+            self._open_days, written_days = {}, self._days()
+        self._open_days |= {day: self._parts(day) for day in written_days}
+        for day, parts in list(self._open_days.items()):
+            if len(parts) > 1 and write_id - parts[-1].last >= self._quiet_writes:
+                parts[:] = [self._fold(day, parts)]
+            while len(newest := parts[-self._fold_every :]) == self._fold_every:
+                if newest[0].tier > newest[-1].tier:
+                    break
+                parts[-self._fold_every :] = [self._fold(day, newest)]
+            if len(parts) <= 1:
+                del self._open_days[day]
+
+    def _fold(self, day: str, parts: Sequence[_Part]) -> _Part:
+        folded = _Part(parts[0].first, parts[-1].last, parts[0].tier + 1)
+        folders = [self._folder(day, part) for part in parts]
+        current = last_per(self._read(folders), DOCUMENT_KEY, ["write_id"]).drop("index_day")
+        with self._own.drafting(self._folder(day, folded)) as draft:
+            current.write.mode("append").parquet(draft)
+        for folder in folders:
+            self._own.remove(folder)
+        return folded
+
+    def _days(self) -> list[str]:
+        return [name.removeprefix("index_day=") for name in files.names_in(self._spark, self._path)]
+
+    def _stored(self, day: str) -> list[_Part]:
+        names = files.names_in(self._spark, f"{self._path}/index_day={day}")
+        return [_Part(*map(int, name.removeprefix("part=").split("_"))) for name in names]
+
+    def _parts(self, day: str) -> list[_Part]:
+        """The parts that no fold covers, oldest first."""
+        parts = []
+        for part in sorted(self._stored(day), key=lambda part: (part.first, -part.last)):
+            if not parts or part.first > parts[-1].last:
+                parts.append(part)
+        return parts
+
+    def _folder(self, day: str, part: _Part) -> str:
+        return f"{self._path}/index_day={day}/part={part.first}_{part.last}_{part.tier}"
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return small_frame(self._spark, [], _WRITE)
+        rows = self._spark.read.schema(_WRITE).option("basePath", self._path).parquet(*folders)
+        return rows.select(*indexing.DOCUMENT_COLUMNS, "write_id")
 
 
 def compact(writes: DataFrame, path: str) -> DataFrame:
@@ -69,6 +173,14 @@ class DailyIndexes:
         with Scratch(documents.sparkSession, "upsert") as scratch:
             source = scratch.materialize(documents)
             target = self._table.read_days(self._table.days_in(source))
-            merged = materialize(indexing.upsert(target, source), "merged-days")
-        self._table.replace_splits(merged)
-        return merged.where(F.col("outcome") != "kept").select(*DOCUMENT_KEY, "outcome")
+            outcomes = materialize(indexing.outcomes(target, source), "outcomes")
+            self._table.replace_splits(indexing.upsert(target, source))
+        return outcomes
+
+    def with_outcomes(self, outcomes: DataFrame) -> DataFrame:
+        """All documents after a merge, those that it did not touch being ``kept``."""
+        touched = F.col("index_day").isin(self._table.days_in(outcomes))
+        documents = self.documents()
+        merged = documents.where(touched).join(outcomes, list(DOCUMENT_KEY), "left")
+        every_day = merged.unionByName(documents.where(~touched), allowMissingColumns=True)
+        return every_day.fillna({"outcome": "kept"})

@@ -1,5 +1,9 @@
 """Records as lines of text, in files or on the console."""
 
+import sys
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
@@ -11,4 +15,12 @@ def write_lines(rows: DataFrame, line: str, split_by: str, path: str) -> None:
 
 def print_lines(rows: DataFrame, line: str) -> None:
     """Print one column of every row on the standard output of the executor that holds it."""
-    rows.select(line).foreach(lambda row: print(row[0], flush=True))
+
+    def print_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sys.stdout.write("".join(f"{text}\n" for text in batch[line].to_pylist()))
+            sys.stdout.flush()
+            yield batch[:0]
+
+    lines = rows.select(line)
+    lines.mapInArrow(print_batches, lines.schema).write.format("noop").mode("append").save()

@@ -1,55 +1,82 @@
 """The offset store that consumer groups share."""
 
-from collections.abc import Mapping
+import hashlib
+import io
+import json
+import time
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from footfall.operators.offsets import group_offsets, stored_offsets
+from footfall.operators.offsets import stored_offsets
 from footfall.schemas import OFFSET_COMMITS
-from footfall.storage.table import Table
+from footfall.storage import files
+from footfall.storage.table import Table, as_parquet
 
 
 class OffsetStore:
-    """One entry per topic, group and partition, kept as a journal in which the last commit wins.
+    """One entry per topic, group and partition, in one small Parquet file per topic and group.
 
-    Saving only adds a file, so it cannot damage other entries or collide with another group, and
-    the lag and rewind reports can read the store directly.
-    """
+    A save reads its group's file and puts the changed one in its place. So the last save wins
+    whoever makes it, no group can disturb another, and the store does not grow with the saves.
+    Only saves to one group at the very same instant can miss each other's partitions.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._journal = Table(spark, path, OFFSET_COMMITS)
-        self._last_commit: int | None = None
+    If a ``journal`` is named, every save is also added to it, for the rewind and stall reports.
+    """
 
-    def commits(self) -> DataFrame:
-        return self._journal.read()
+    def __init__(self, spark: SparkSession, path: str, journal: str | None = None):
+        self._spark = spark
+        self._entries = Table(spark, path, OFFSET_COMMITS)
+        self._journal = Table(spark, journal, OFFSET_COMMITS) if journal else None
 
     def entries(self) -> DataFrame:
-        return stored_offsets(self.commits())
+        """The latest commit of every entry."""
+        return self._entries.read()
 
-    def seed(self, commits: DataFrame) -> bool:
-        """Fill an empty store with the current entries of another journal; tells if it did."""
-        empty = self.commits().isEmpty()
-        if empty:
-            self._journal.append(stored_offsets(commits))
-        return empty
+    def seed(self, commits: DataFrame) -> None:
+        """Take over a journal's current entries, for the groups that have saved nothing yet."""
+        groups = defaultdict(list)
+        # There is one row per partition and consumer group.
+        for entry in stored_offsets(commits).toArrow().to_pylist():
+            groups[entry["topic"], entry["group_id"]].append(entry)
+        for (topic, group), entries in groups.items():
+            if not self._read(topic, group):
+                self._write(topic, group, entries)
 
     def load(self, topic: str, group: str) -> dict[int, int]:
         """A group's offsets by partition of the topic; empty if it never saved any."""
-        stored = group_offsets(self.commits(), topic, group)
-        return dict(stored.select("partition_id", "until_offset").collect())
+        return {n: entry["until_offset"] for n, entry in self._read(topic, group).items()}
 
     def save(self, topic: str, group: str, offsets: Mapping[int, int]) -> None:
-        """Overwrite a group's entries for some partitions of the topic, as one commit."""
-        if self._last_commit is None:
-            self._last_commit = self.commits().agg(F.max("commit_id")).first()[0] or 0
-        self._last_commit += 1
-        commit = {
-            "commit_id": self._last_commit,
-            "topic": topic,
-            "group_id": group,
-            "committed_at": datetime.now(UTC),
+        """Overwrite a group's entries for some partitions of the topic, all or none of them."""
+        if not offsets:
+            return
+        entries = self._read(topic, group)
+        # Ids rise within a group whatever the clock says. It only keeps the groups' ids apart.
+        first_id = max([time.time_ns(), *(entry["commit_id"] + 1 for entry in entries.values())])
+        shared = {"topic": topic, "group_id": group, "committed_at": datetime.now(UTC)}
+        commits = {
+            partition: shared | {"commit_id": n, "partition_id": partition, "until_offset": offset}
+            for n, (partition, offset) in enumerate(offsets.items(), first_id)
         }
-        rows = (commit | {"partition_id": n, "until_offset": end} for n, end in offsets.items())
-        self._journal.append_few(rows)
+        self._write(topic, group, (entries | commits).values())
+        if self._journal:
+            self._journal.append_few(commits.values())
+
+    def _file(self, topic: str, group: str) -> str:
+        name = hashlib.sha256(json.dumps([topic, group]).encode()).hexdigest()[:32]
+        return f"{self._entries.path}/group-{name}.parquet"
+
+    def _read(self, topic: str, group: str) -> dict[int, dict]:
+        file = self._file(topic, group)
+        if not files.exists(self._spark, file):
+            return {}
+        entries = pq.ParquetFile(io.BytesIO(files.read_bytes(self._spark, file))).read()
+        return {entry["partition_id"]: entry for entry in entries.to_pylist()}
+
+    def _write(self, topic: str, group: str, entries: Iterable[Mapping]) -> None:
+        content = as_parquet(entries, OFFSET_COMMITS)
+        files.update_bytes(self._spark, self._file(topic, group), content)

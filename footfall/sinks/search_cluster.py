@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.defaults import INDEX_PREFIX
+from footfall.operators.indexing import documents_per_day
+from footfall.storage.scratch import cached
 
 
 @dataclass(frozen=True)
@@ -21,14 +23,19 @@ class SearchCluster:
     index_prefix: str = INDEX_PREFIX
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def upsert(self, documents: DataFrame, write_id: int) -> None:
+    def upsert(self, documents: DataFrame, write_id: int) -> Mapping[str, int]:
         """Put documents into their daily indexes. The cluster orders writes without ``write_id``.
 
         The device is the document id, so a retried task or a replayed batch overwrites what it
         sent before.
         """
         keyed = {"es.mapping.id": "mid", "es.mapping.exclude": "index_day"}
-        self._write(documents, self.index_prefix + "{index_day}", keyed)
+        with cached(documents):
+            self._write(documents, self.index_prefix + "{index_day}", keyed)
+            return documents_per_day(documents)
+
+    def next_write_id(self) -> int:
+        return 0
 
     def append(self, documents: DataFrame, index: str) -> None:
         """Add documents that have no id to an index.
@@ -42,9 +49,13 @@ class SearchCluster:
     def matching(
         self, spark: SparkSession, index: str, phrase: str, score_field: str = "score"
     ) -> DataFrame:
-        """The (doc_id, name, score) of the documents whose name the cluster matches to a phrase."""
+        """The (doc_id, name, score) of the documents whose name the cluster matches to a phrase.
+
+        The connector scrolls through every shard on its own, so it takes no sort and no page.
+        """
         query = json.dumps({"query": {"match": {"name": phrase}}})
-        options = self._options({"es.query": query, "es.read.metadata": "true"})
+        asked = {"es.query": query, "es.read.field.include": f"name,{score_field}"}
+        options = self._options(asked | {"es.read.metadata": "true"})
         found = spark.read.format("es").options(**options).load(index)
         score = F.col(score_field).cast("double").alias("score")
         return found.select(F.col("_metadata")["_id"].alias("doc_id"), "name", score)

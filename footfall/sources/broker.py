@@ -7,15 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.sources.streams import LogSource, Start
+from footfall.sources.streams import LogSource, Offsets, Start
 
 
 class BrokerLog(LogSource):
     """A Kafka topic. The ``spark-sql-kafka`` package must be on the class path.
 
-    Given any start offset, Spark wants one for every partition. ``partitions``, their number, is
-    needed only if the topic has more than the stored offsets suggest. ``options`` go to the
-    source, for security settings or a rate limit.
+    Given any start offset, Spark wants one for every partition, and refuses to start otherwise.
+    The jobs store one for each, so ``partitions``, their number, is needed only if the topic has
+    grown since. ``options`` go to the source, for security settings or a rate limit.
     """
 
     # Kafka's stand-ins for a partition's first offset and for its end.
@@ -36,9 +36,17 @@ class BrokerLog(LogSource):
         """The value of the source's ``startingOffsets`` option."""
         if not start.offsets:
             return start.reset
-        partitions = range(self._partitions or max(start.offsets) + 1)
-        reset = self._RESET_OFFSETS[start.reset]
-        return json.dumps({start.topic: {n: start.offsets.get(n, reset) for n in partitions}})
+        known = max(start.offsets) + 1
+        if self._partitions is not None and self._partitions < known:
+            raise ValueError(
+                f"{start.topic} cannot have {self._partitions} partitions: "
+                f"an offset is stored for partition {known - 1}"
+            )
+        resets = dict.fromkeys(range(self._partitions or known), self._RESET_OFFSETS[start.reset])
+        return json.dumps({start.topic: resets | start.offsets})
+
+    def assigned(self, start: Start, batch_end: Mapping) -> Offsets:
+        return start.offsets | {int(n): end for n, end in batch_end.get(start.topic, {}).items()}
 
     def stream(self, start: Start) -> DataFrame:
         reader = self._spark.readStream.format("kafka").options(**self._options)

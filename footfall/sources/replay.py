@@ -51,6 +51,9 @@ class ReplayedLog(FolderLog):
             self.deliver_more()
         return self._landing()
 
+    def holds_back(self) -> bool:
+        return bool(files.names_in(self._spark, self._waiting))
+
     def deliver_more(self) -> None:
         if spans := files.names_in(self._spark, self._waiting):
             first = min(spans, key=lambda name: int(name.removeprefix("span=")))

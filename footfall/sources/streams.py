@@ -55,6 +55,17 @@ class LogSource(ABC):
     def backlog(self, start: Start, progress: Mapping, last_arrival: datetime | None) -> int:
         """The messages left waiting, given the source's ``progress`` and the last arrival read."""
 
+    def assigned(self, start: Start, batch_end: Mapping) -> Offsets:
+        """Where the consumer stands in every partition, even in those that have brought nothing.
+
+        ``batch_end`` is how Spark's source described the end of the current batch.
+        """
+        return start.offsets
+
+    def holds_back(self) -> bool:
+        """Whether ``deliver_more`` has anything left to deliver."""
+        return False
+
     def deliver_more(self) -> None:
         """Make further messages available after a batch, if the source holds any back."""
 

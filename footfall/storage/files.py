@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import SparkSession
 
@@ -39,38 +40,65 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small new file, which appears under its name only once it is whole."""
-    folder, _, name = path.rpartition("/")
-    pending = f"{folder}/.{name}.pending"
-    system, location = _locate(spark, pending)
+def _write_pending(system, location, content: bytes) -> None:
     stream = system.create(location)
     try:
         stream.write(content)
     finally:
         stream.close()
+
+
+def _pending(path: str) -> str:
+    return f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.pending"
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file, which appears under its name only once it is whole."""
+    pending = _pending(path)
+    _write_pending(*_locate(spark, pending), content)
     move(spark, pending, path)
 
 
+def update_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give a small file new content. A reader finds the old or the new, never a mixture."""
+    system, pending = _locate(spark, _pending(path))
+    target, hadoop = _locate(spark, path)[1], spark._jvm.org.apache.hadoop.fs
+    if system.getUri().getScheme() == "file":
+        # Its checksum would be a second file, which cannot change at the same instant.
+        system = system.getRawFileSystem()
+    _write_pending(system, pending, content)
+    if not system.rename(pending, target):
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(pending, target, options)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode()
+
+
 class OwnFolders:
     """Folders that this process created. Nothing else can be removed through the library."""
 
+    # Shared by all instances, as a job that is restarted within the process is a new object.
+    _made: ClassVar[set[str]] = set()
+
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._made: set[str] = set()
 
     def make(self, folder: str) -> str:
         """Create a folder. One that is already there stays somebody else's."""
@@ -85,17 +113,25 @@ class OwnFolders:
         draft = self.make(f"{folder.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
         try:
             yield draft
-            move(self._spark, draft, folder)
-            self._made.add(folder)
+            self.publish(draft, folder)
         finally:
             self.remove(draft)
 
+    def publish(self, draft: str, folder: str) -> None:
+        """Give a folder that this process has filled a name that is not taken."""
+        move(self._spark, draft, folder)
+        if self._owns(draft):
+            self._made.add(folder)
+
     def remove(self, folder: str) -> None:
-        """Remove a folder if ``make`` created it, and leave it alone otherwise."""
-        if folder in self._made:
+        """Remove a folder if this process created it or its parent, and leave it otherwise."""
+        if self._owns(folder):
             system, location = _locate(self._spark, folder)
             system.delete(location, True)
-            self._made.remove(folder)
+            self._made.discard(folder)
+
+    def _owns(self, folder: str) -> bool:
+        return folder in self._made or folder.rpartition("/")[0] in self._made
 
     def remove_on_exit(self, folder: str) -> None:
         """As ``remove``, but when the application ends."""

@@ -1,7 +1,7 @@
 """Numbered versions of a table, for state that a replayed batch must find as it was."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,17 +22,17 @@ class Snapshots:
         self._own = files.OwnFolders(spark)
 
     def has(self, version: int) -> bool:
-        return files.exists(self._spark, self._folder(version))
+        return files.exists(self._spark, self.folder(version))
 
     def latest(self) -> int | None:
-        return max(self._versions(), default=None)
+        return max(self.versions(), default=None)
 
     def read(self, *versions: int) -> DataFrame:
         """The rows of all the given versions; no versions, no rows."""
         if not versions:
             return small_frame(self._spark, [], self._schema)
         reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*map(self._folder, versions))
+        return reader.parquet(*map(self.folder, versions))
 
     def read_latest(self) -> DataFrame:
         version = self.latest()
@@ -40,30 +40,36 @@ class Snapshots:
 
     def stream(self, version: int) -> DataFrame:
         """A version as a stream that delivers all its rows in the first batch."""
-        return self._spark.readStream.schema(self._schema).parquet(self._folder(version))
+        return self._spark.readStream.schema(self._schema).parquet(self.folder(version))
 
     def note(self, version: int) -> dict:
         """The few facts that were stored with a version's rows."""
-        return json.loads(files.read_text(self._spark, f"{self._folder(version)}/{_NOTE}"))
-
-    def write_once(self, version: int, rows: DataFrame, note: Mapping | None = None) -> DataFrame:
+        return json.loads(files.read_text(self._spark, f"{self.folder(version)}/{_NOTE}"))
+
+    def write_once(
+        self,
+        version: int,
+        rows: DataFrame,
+        note: Mapping | None = None,
+        split_by: Sequence[str] = (),
+    ) -> DataFrame:
         """Store ``rows`` and a ``note`` unless that version exists; returns what is stored."""
-        folder = self._folder(version)
+        folder = self.folder(version)
         if not self.has(version):
             with self._own.drafting(folder) as draft:
-                rows.write.mode("append").parquet(draft)
+                rows.write.partitionBy(*split_by).mode("append").parquet(draft)
                 if note is not None:
                     files.write_text(self._spark, f"{draft}/{_NOTE}", json.dumps(note))
         return self._spark.read.schema(rows.schema).parquet(folder)
 
     def release(self, before: int) -> None:
-        """Remove the older versions that this object wrote. Those of earlier runs stay."""
-        for version in self._versions():
+        """Remove the older versions that this process wrote. Those of earlier ones stay."""
+        for version in self.versions():
             if version < before:
-                self._own.remove(self._folder(version))
+                self._own.remove(self.folder(version))
 
-    def _versions(self) -> list[int]:
+    def versions(self) -> list[int]:
         return [int(name.removeprefix(_PREFIX)) for name in files.names_in(self._spark, self._path)]
 
-    def _folder(self, version: int) -> str:
+    def folder(self, version: int) -> str:
         return f"{self._path}/{_PREFIX}{version}"

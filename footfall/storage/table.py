@@ -25,6 +25,13 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> Da
     return spark.createDataFrame(_to_arrow(rows, fields), fields)
 
 
+def as_parquet(rows: Iterable[Mapping], schema: str) -> bytes:
+    """The content of a Parquet file with a few rows of bookkeeping."""
+    content = io.BytesIO()
+    pq.write_table(_to_arrow(rows, StructType.fromDDL(schema)), content)
+    return content.getvalue()
+
+
 @dataclass
 class Table:
     """A folder of Parquet files, with one level of subfolders per ``split_by`` column.
@@ -65,10 +72,8 @@ class Table:
 
     def append_few(self, rows: Iterable[Mapping]) -> None:
         """Add a few rows of bookkeeping to a table without splits: atomically, and in no job."""
-        content = io.BytesIO()
-        pq.write_table(_to_arrow(rows, self._fields), content)
         file = f"{self.path}/part-{uuid.uuid4().hex}.parquet"
-        files.write_bytes(self.spark, file, content.getvalue())
+        files.write_bytes(self.spark, file, as_parquet(rows, self.schema))
 
     def replace_splits(self, rows: DataFrame, **fixed: str | int | None) -> None:
         """Replace the subfolders that ``rows`` fall in and leave all others alone.

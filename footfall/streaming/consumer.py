@@ -3,12 +3,16 @@
 from abc import abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from footfall.functions.conditions import any_of
 from footfall.operators import records
 from footfall.schemas import POSITION, REJECT
+from footfall.sources.streams import LogSource
 from footfall.storage.scratch import cached
 from footfall.streaming.job import StreamJob, StreamSettings
 from footfall.streaming.ledger import Ledger, partition_ranges
@@ -27,14 +31,34 @@ class OffsetSavingJob(StreamJob):
         super().__init__(spark, settings)
         self.ledger = Ledger(spark, self.path("ledger"))
 
+    def start(self, source: LogSource, **trigger: str | bool) -> StreamingQuery:
+        start, group = self.first_start(source), self.settings.group
+        self._assigned = partial(source.assigned, start)
+        if self.offset_store:
+            # Should no batch ever come, a successor must still go on from here.
+            stored = self.offset_store.load(start.topic, group)
+            unsaved = {n: offset for n, offset in start.offsets.items() if n not in stored}
+            self.offset_store.save(start.topic, group, unsaved)
+        return super().start(source, **trigger)
+
     def plan(self, messages: DataFrame) -> DataFrame:
         return messages.select(*POSITION)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         self._commit(batch_id, partition_ranges(rows), {})
 
+    def _reread(self, batch_id: int, ranges: Sequence[Row]) -> dict[int, range]:
+        """The offsets of a batch that lie below those that earlier batches reached."""
+        reached = self.ledger.reached_before(batch_id)
+        return {
+            n: range(row.from_offset, min(row.until_offset, reached[n]))
+            for row in ranges
+            if row.from_offset < reached.get(n := row.partition_id, row.from_offset)
+        }
+
     def _commit(self, batch_id: int, ranges: Sequence[Row], counts: Mapping) -> None:
-        reached = self.ledger.record(batch_id, ranges, counts)
+        assigned = self._assigned(self.planned(batch_id).source_end)
+        reached = self.ledger.record(batch_id, ranges, counts, assigned)
         if self.offset_store:
             self.offset_store.save(self.settings.topic, self.settings.group, reached)
 
@@ -43,7 +67,7 @@ class OffsetSavingJob(StreamJob):
 class Batch:
     """A micro-batch's ``parsed`` messages and facts about them; a replay has the same ones.
 
-    ``rereads`` tells that it goes back to offsets below those that earlier batches reached.
+    ``reread`` has, by partition, the offsets that earlier batches may have brought already.
     ``started_ms`` is the wall clock when the batch was first planned. It and ``last_arrival_us``
     are None if the batch has no messages.
     """
@@ -52,7 +76,7 @@ class Batch:
     parsed: DataFrame
     rejected: int
     openings: int
-    rereads: bool
+    reread: Mapping[int, range]
     started_ms: int | None
     last_arrival_us: int | None
 
@@ -62,17 +86,21 @@ class Batch:
         return self.parsed.where(records.is_valid())
 
 
-def write_new_messages(table: BatchTable, rows: DataFrame, batch: Batch) -> None:
-    """Add rows to a table that holds each position once.
+def write_new_messages(
+    table: BatchTable, rows: DataFrame, batch_id: int, reread: Mapping[int, range]
+) -> None:
+    """Add rows to a table that holds each position's rows once.
 
-    An offset above all earlier ones cannot be in the table, so no state per message is needed:
-    the table is consulted only for the rare batch that goes back.
+    An offset above all earlier ones cannot be in the table, so no state per message is needed.
+    Only the ``reread`` offsets are looked up, and only in the days that their rows belong to.
     """
     rows = rows.select(*table.columns).distinct()
-    if batch.rereads:
-        earlier = table.by_batch().where(F.col("batch_id") < batch.id)
-        rows = rows.join(earlier, ["partition_id", "msg_offset"], "left_anti")
-    table.write(rows, batch.id)
+    if reread:
+        offset, partition = F.col("msg_offset"), F.col("partition_id")
+        again = any_of([(partition == n) & offset.between(r[0], r[-1]) for n, r in reread.items()])
+        earlier = table.by_batch(beside=rows.where(again)).where(F.col("batch_id") < batch_id)
+        rows = rows.join(earlier.where(again), ["partition_id", "msg_offset"], "left_anti")
+    table.write(rows, batch_id)
 
 
 class RecordJob(OffsetSavingJob):
@@ -121,14 +149,12 @@ class RecordJob(OffsetSavingJob):
         self._commit(batch_id, ranges, counts)
 
     def _describe(self, batch_id: int, rows: DataFrame, ranges: Sequence[Row]) -> Batch:
-        reached = self.ledger.reached_before(batch_id)
-        seen_before = [row for row in ranges if row.partition_id in reached]
         return Batch(
             batch_id,
             rows,
             rejected=sum(row.rejected for row in ranges),
             openings=sum(row.openings for row in ranges),
-            rereads=any(row.from_offset < reached[row.partition_id] for row in seen_before),
+            reread=self._reread(batch_id, ranges),
             started_ms=max((row.started_ms for row in ranges), default=None),
             last_arrival_us=max((row.last_arrival_us for row in ranges), default=None),
         )
@@ -137,4 +163,4 @@ class RecordJob(OffsetSavingJob):
         if self.settings.strict:
             first = rejects.select(*POSITION, "reason").orderBy(*POSITION).first()
             raise records.InvalidRecordError(*first)
-        write_new_messages(self.quarantine, rejects, batch)
+        write_new_messages(self.quarantine, rejects, batch.id, batch.reread)

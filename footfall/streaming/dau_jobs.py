@@ -4,6 +4,7 @@ They differ in what becomes of the openings that pass.
 """
 
 from collections.abc import Mapping
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from footfall.operators.records import is_valid, opens_session
 from footfall.schemas import ACTIVITY_COLUMNS, ARRIVAL_ORDER, DEVICE_DAY
 from footfall.sinks.daily_index import IndexJournal, IndexSink
 from footfall.sinks.lines import print_lines, write_lines
+from footfall.storage import files
 from footfall.streaming.consumer import Batch, RecordJob
 from footfall.streaming.day_sets import DaySets
 from footfall.streaming.job import StreamSettings
@@ -65,9 +67,15 @@ class IndexJob(SeenStateJob):
 
     def deliver(self, batch: Batch) -> Mapping:
         documents = indexing.route(self._first_openings(batch, *ACTIVITY_COLUMNS), self._day(batch))
-        # Unlike the batch id, the batch's time keeps rising when a job starts over.
-        self.index.upsert(documents, write_id=batch.started_ms)
-        return {"saved": dict(sorted(documents.groupBy("index_day").count().collect()))}
+        return {"saved": self.index.upsert(documents, self._first_write_id + batch.id)}
+
+    @cached_property
+    def _first_write_id(self) -> int:
+        """Batch ids start over with a new folder, so they count on from the index's last write."""
+        pinned = self.path("first_write_id")
+        if not files.exists(self.spark, pinned):
+            files.write_text(self.spark, pinned, str(self.index.next_write_id()))
+        return int(files.read_text(self.spark, pinned))
 
     def _day(self, batch: Batch) -> Column:
         instants = {

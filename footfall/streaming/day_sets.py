@@ -5,100 +5,111 @@ whole set alive (see ``operators.expiry``), and one state key per day would put
 task. So the members are tables that each batch joins with and adds to:
 
 * ``added``: the openings that passed in a batch, which are its new members;
-* ``folded``: the members of many earlier versions, which it supersedes.
+* ``folded``: the members of many earlier versions, in a folder per set and sorted by a hash.
 
-Beside them, each batch notes when each set expires. Like offsets, which have one entry per
-partition, that note does not grow with the traffic: it has one entry per day, and a ``ts`` can
-name only 115,741 days.
+Beside them, each batch notes when each set expires and which versions hold its members. Like
+offsets, which have one entry per partition, that note does not grow with the traffic: it has one
+entry per day, and a ``ts`` can name only 115,741 days. A batch reads only the sets that it has
+openings for, and a lapsed set's folders are released without rewriting any other.
 
 A batch looks only at what earlier batches added, and its replay returns the same openings again.
 So a crash cannot leave a device marked as seen whose record was never delivered.
 """
 
-import itertools
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.defaults import SET_TTL_SECONDS
+from footfall.functions.conditions import any_of
 from footfall.operators.dedup import first_per
-from footfall.operators.expiry import MEMBER, set_periods, with_lifetime
+from footfall.operators.expiry import set_periods, with_lifetime
 from footfall.schemas import ARRIVAL_ORDER
+from footfall.storage import files
 from footfall.storage.snapshots import Snapshots
 from footfall.storage.table import small_frame
 from footfall.streaming.consumer import Batch
 
-_MEMBERS = "dt string, lifetime bigint, mid string"
+# Lifetimes are numbered across all days, so a lapsed member never matches a later one.
+_MEMBER = ["lifetime", "mid"]
+_MEMBERS = "lifetime bigint, mid string"
 _SEED = -1
 
 # The 8-byte hashes of a batch's devices are broadcast if it has at most this many openings, and
-# the stored sets are made of so many times more.
+# the sets that it touches are made of so many times more.
 _SMALL_BATCH = 2_000_000
 _LARGER_BY = 4
 
+# So many of a batch's openings are looked up one by one, in folds made of so many times more.
+_LOOKUPS = 256
+OPENINGS_PER_LOOKUP = 50_000
+
 # No less than one day or period takes in a broadcast.
 _ENTRY_BYTES = 64
 
 
+def _hash() -> Column:
+    return F.xxhash64("mid")
+
+
 class _Set(NamedTuple):
-    """A lifetime is named by its first arrival, so a lapsed member never matches a later one."""
+    """Its members are in some ``added`` versions, and in ``folds`` given as (version, tier)."""
 
     lifetime: int
     expires_us: int
-    openings: int
+    openings: int = 0
     seeded: bool = False
+    added: tuple[int, ...] = ()
+    folds: tuple[tuple[int, int], ...] = ()
 
-    def renewed(self, expires_us: int, openings: int) -> "_Set":
+    def renewed(self, expires_us: int, openings: int, version: int) -> "_Set":
         """The set after more openings. Their expiry replaces a seeded one, whatever that was.
 
         Otherwise it only moves on, so that a partition which trails the others cannot shorten it.
         """
         expiry = expires_us if self.seeded else max(expires_us, self.expires_us)
-        return _Set(self.lifetime, expiry, self.openings + openings)
+        added = tuple(dict.fromkeys((*self.added, version)))
+        return _Set(self.lifetime, expiry, self.openings + openings, False, added, self.folds)
 
 
 @dataclass
 class _State:
-    """The standing ``sets`` after a batch, and the versions that hold their members."""
+    """The standing ``sets`` after a batch, and how many ``lifetimes`` have begun."""
 
     sets: dict[str, _Set] = field(default_factory=dict)
-    folded: list[int] = field(default_factory=list)
-    added: list[int] = field(default_factory=list)
-    stored_openings: int = 0
+    lifetimes: int = 0
 
     @classmethod
     def from_note(cls, note: dict) -> Self:
-        return cls(**note | {"sets": {dt: _Set(*entry) for dt, entry in note["sets"].items()}})
-
-    def standing_openings(self) -> int:
-        return sum(day.openings for day in self.sets.values())
-
-    def mostly_lapsed(self) -> bool:
-        return self.stored_openings > 2 * self.standing_openings()
+        return cls({dt: _Set(*entry) for dt, entry in note["sets"].items()}, note["lifetimes"])
 
-    def advance(self, periods: Iterable[Row], now_us: int | None) -> list[dict]:
-        """Take in a batch's periods, let sets lapse, and return each period's lifetime."""
-        lifetimes = []
+    def after(
+        self, periods: Iterable[Row], now_us: int | None, version: int
+    ) -> tuple["_State", list[dict]]:
+        """Take in a batch's periods and let sets lapse. Also returns each period's lifetime."""
+        sets, lifetimes, numbered = dict(self.sets), self.lifetimes, []
         for dt, period, openings, first_us, expires_us in sorted(periods):
-            day = self.sets.get(dt)
+            day = sets.get(dt)
             if day is None or day.expires_us <= first_us:
-                day = _Set(first_us, expires_us, 0)
-            self.sets[dt] = day.renewed(expires_us, openings)
-            self.stored_openings += openings
-            lifetimes.append({"dt": dt, "period": period, "lifetime": day.lifetime})
+                day, lifetimes = _Set(lifetimes, expires_us), lifetimes + 1
+            sets[dt] = day.renewed(expires_us, openings, version)
+            numbered.append(
+                {"dt": dt, "period": period, "lifetime": day.lifetime, "openings": openings}
+            )
         if now_us is not None:
-            self.sets = {dt: day for dt, day in self.sets.items() if day.expires_us > now_us}
-        return lifetimes
+            sets = {dt: day for dt, day in sets.items() if day.expires_us > now_us}
+        return _State(sets, lifetimes), numbered
 
 
 class DaySets:
     """The day sets of one job.
 
-    Every ``fold_every`` batches, their additions are folded into one version. All members are
-    rewritten only after as many such folds, or once most of them may have lapsed.
+    Every ``fold_every`` batches, each set's additions are folded. As many folds of one tier make
+    one of the next, so a member is rewritten only a few times in its life.
     """
 
     def __init__(
@@ -111,98 +122,163 @@ class DaySets:
         self._spark = spark
         self._ttl_seconds = ttl_seconds
         self._fold_every = fold_every
+        self._folded_path = f"{path}/folded"
         self._added = Snapshots(spark, f"{path}/added", _MEMBERS)
-        self._folded = Snapshots(spark, f"{path}/folded", _MEMBERS)
-        self._counts: dict[tuple[Snapshots, int], list[Row]] = {}
+        self._folded = Snapshots(spark, self._folded_path, _MEMBERS)
+        self._counts: dict[str, dict[int, int]] = {}
+        self._in_use: set[str] | None = None
 
     def seed(self, seen: DataFrame) -> None:
         """Start from a dump of (dt, mid, expires_at), unless there is state already."""
-        if self._added.latest() is not None:
+        if self._added.latest() is not None or self._folded.has(_SEED):
             return
         days = seen.groupBy("dt").agg(F.unix_micros(F.max("expires_at")), F.count("*")).collect()
-        sets = {dt: _Set(_SEED, expiry, rows, seeded=True) for dt, expiry, rows in days}
-        state = _State(sets, added=[_SEED])
-        state.stored_openings = state.standing_openings()
-        members = seen.select("dt", F.lit(_SEED).cast("bigint").alias("lifetime"), "mid")
-        self._added.write_once(_SEED, members.distinct(), asdict(state))
+        sets = {
+            dt: _Set(lifetime, expiry, rows, seeded=True, folds=((_SEED, _SEED),))
+            for lifetime, (dt, expiry, rows) in enumerate(sorted(days))
+        }
+        members = seen.join(F.broadcast(self._listing(sets)), "dt").select(_MEMBER).distinct()
+        self._write_fold(_SEED, members, _State(sets, len(sets)))
 
     def dump(self) -> DataFrame:
         """The (dt, mid, expires_at) of the members of all sets that have not lapsed."""
-        members = self._standing_members(self._latest_state())
-        return members.select("dt", "mid", F.timestamp_micros("expires_us").alias("expires_at"))
+        sets = self._state(self._latest()).sets
+        members = self._read_added(sets.values()).union(self._read_folds(sets.values()))
+        return members.join(F.broadcast(self._listing(sets)), "lifetime").select(
+            "dt", "mid", F.timestamp_micros("expires_us").alias("expires_at")
+        )
 
     def size(self) -> int:
-        """The number of rows in a ``dump``. A version never changes, so it is counted only once."""
-        state = self._latest_state()
-        versions = [(self._folded, n) for n in state.folded]
-        versions += [(self._added, n) for n in state.added]
-        self._counts = {version: self._count(*version) for version in versions}
-        standing = {(dt, day.lifetime) for dt, day in state.sets.items()}
-        counts = itertools.chain.from_iterable(self._counts.values())
-        return sum(members for dt, lifetime, members in counts if (dt, lifetime) in standing)
+        """The number of rows in a ``dump``. A folder never changes, so it is counted only once."""
+        sets = self._state(self._latest()).sets.values()
+        parts = [(self._added.folder(n), day.lifetime) for day in sets for n in day.added]
+        parts += [(self._folded.folder(n), day.lifetime) for day in sets for n, _ in day.folds]
+        self._counts = {folder: self._count(folder) for folder in dict(parts)}
+        return sum(self._counts[folder].get(lifetime, 0) for folder, lifetime in parts)
 
     def admit(self, openings: DataFrame, batch: Batch) -> DataFrame:
         """Add a batch's openings to the sets and return those whose device was new."""
-        state = self._state(batch.id - 1)
-        self._release(committed=state)
-        known = self._members(state)
-        if batch.openings <= min(_SMALL_BATCH, state.stored_openings // _LARGER_BY):
-            # The sets dwarf a short batch; this way they are scanned but not shuffled.
-            hashes = F.broadcast(openings.select(F.xxhash64("mid").alias("_hash")))
-            known = known.join(hashes, F.xxhash64("mid") == F.col("_hash"), "left_semi")
+        before = self._state(batch.id - 1)
+        self._release(before, batch.id - 1)
         periods = set_periods(openings, self._ttl_seconds).collect()
-        lifetimes = state.advance(periods, batch.last_arrival_us)
+        state, periods = before.after(periods, batch.last_arrival_us, batch.id)
         numbered = with_lifetime(
             openings,
-            small_frame(self._spark, lifetimes, "dt string, period bigint, lifetime bigint"),
+            small_frame(self._spark, periods, "dt string, period bigint, lifetime bigint"),
             self._ttl_seconds,
-            periods_bytes=len(lifetimes) * _ENTRY_BYTES,
+            periods_bytes=len(periods) * _ENTRY_BYTES,
         )
-        new = first_per(numbered, MEMBER, ARRIVAL_ORDER).join(known, list(MEMBER), "left_anti")
-
-        state.added.append(batch.id)
+        known = self._known(numbered, periods, before)
+        new = first_per(numbered, _MEMBER, ARRIVAL_ORDER).join(known, _MEMBER, "left_anti")
         passed = self._added.write_once(batch.id, new, asdict(state))
-        if state.mostly_lapsed() or len(state.folded) > self._fold_every:
-            self._fold_all(state, batch.id)
-        elif len(state.added) >= self._fold_every:
-            self._fold_additions(state, batch.id)
+        if (batch.id + 1) % self._fold_every == 0:
+            self._fold(state, batch.id)
         return passed.select(*openings.columns)
 
+    def superseded(self) -> list[str]:
+        """The folders that no batch will read again, even if the latest is replayed."""
+        committed = max(self._latest() - 1, _SEED)
+        return self._unused(self._folders_of(self._state(committed), committed), committed)
+
+    def _known(self, openings: DataFrame, periods: Iterable[Mapping], state: _State) -> DataFrame:
+        """Members among which are all those that ``openings`` can match."""
+        asked = defaultdict(int)
+        for period in periods:
+            asked[period["lifetime"]] += period["openings"]
+        touched = [day for day in state.sets.values() if day.lifetime in asked]
+
+        # Late records touch earlier days thinly. Their few hashes spare most pages of the folds.
+        thin, thick, lookups = [], [], 0
+        for day in sorted(touched, key=lambda day: asked[day.lifetime]):
+            few = day.folds and asked[day.lifetime] * OPENINGS_PER_LOOKUP <= day.openings
+            lookups += asked[day.lifetime] if few else 0
+            (thin if few and lookups <= _LOOKUPS else thick).append(day)
+        known = self._read_added(touched).union(self._read_folds(thick))
+        if thin:
+            late = openings.where(F.col("lifetime").isin([day.lifetime for day in thin]))
+            sought = [F.col("hash") == value for (value,) in set(late.select(_hash()).collect())]
+            known = known.union(self._read_folds(thin, any_of(sought)))
+
+        stored = sum(day.openings for day in touched)
+        if sum(asked.values()) <= min(_SMALL_BATCH, stored // _LARGER_BY):
+            # The sets dwarf a short batch; this way they are scanned but not shuffled.
+            hashes = F.broadcast(openings.select(_hash().alias("sought")))
+            known = known.join(hashes, _hash() == F.col("sought"), "left_semi")
+        return known
+
+    def _read_added(self, sets: Iterable[_Set]) -> DataFrame:
+        sets = [day for day in sets if day.added]
+        rows = self._added.read(*sorted({version for day in sets for version in day.added}))
+        return rows.where(F.col("lifetime").isin([day.lifetime for day in sets]))
+
+    def _read_folds(self, sets: Iterable[_Set], condition: Column | None = None) -> DataFrame:
+        if not (folders := [self._fold_folder(day, n) for day in sets for n, _ in day.folds]):
+            return self._folded.read()
+        reader = self._spark.read.schema(f"{_MEMBERS}, hash bigint")
+        rows = reader.option("basePath", self._folded_path).parquet(*folders)
+        return (rows if condition is None else rows.where(condition)).select(_MEMBER)
+
+    def _fold_folder(self, day: _Set, version: int) -> str:
+        return f"{self._folded.folder(version)}/lifetime={day.lifetime}"
+
+    def _fold(self, state: _State, version: int) -> None:
+        sets, sources = dict(state.sets), []
+        for dt, day in state.sets.items():
+            if day.added:
+                kept, tier = list(day.folds), 0
+                while [fold[1] for fold in kept].count(tier) >= max(self._fold_every - 1, 1):
+                    kept, tier = [fold for fold in kept if fold[1] != tier], tier + 1
+                sources.append(day._replace(folds=[fold for fold in day.folds if fold not in kept]))
+                sets[dt] = day._replace(added=(), folds=(*kept, (version, tier)))
+        members = self._read_added(sources).union(self._read_folds(sources))
+        self._write_fold(version, members, replace(state, sets=sets))
+
+    def _write_fold(self, version: int, members: DataFrame, state: _State) -> None:
+        hashed = members.hint("rebalance", "lifetime").withColumn("hash", _hash())
+        ordered = hashed.sortWithinPartitions("lifetime", "hash")
+        self._folded.write_once(version, ordered, asdict(state), split_by=["lifetime"])
+
     def _state(self, version: int) -> _State:
-        versions = self._folded if self._folded.has(version) else self._added
-        if version == _SEED and not versions.has(_SEED):
-            return _State()
-        return _State.from_note(versions.note(version))
-
-    def _latest_state(self) -> _State:
-        latest = self._added.latest()
-        return self._state(_SEED if latest is None else latest)
-
-    def _count(self, versions: Snapshots, number: int) -> list[Row]:
-        if (versions, number) in self._counts:
-            return self._counts[versions, number]
-        return versions.read(number).groupBy("dt", "lifetime").count().collect()
-
-    def _fold_all(self, state: _State, version: int) -> None:
-        after = _State(state.sets, folded=[version], stored_openings=state.standing_openings())
-        members = self._standing_members(state).select(*MEMBER)
-        self._folded.write_once(version, members, asdict(after))
-
-    def _fold_additions(self, state: _State, version: int) -> None:
-        after = replace(state, folded=[*state.folded, version], added=[])
-        members = self._added.read(*state.added).hint("rebalance")
-        self._folded.write_once(version, members, asdict(after))
-
-    def _members(self, state: _State) -> DataFrame:
-        return self._folded.read(*state.folded).unionByName(self._added.read(*state.added))
-
-    def _standing_members(self, state: _State) -> DataFrame:
-        days = ({"dt": dt, **day._asdict()} for dt, day in state.sets.items())
-        standing = small_frame(self._spark, days, "dt string, lifetime bigint, expires_us bigint")
-        return self._members(state).join(F.broadcast(standing), ["dt", "lifetime"])
-
-    def _release(self, committed: _State) -> None:
-        """Remove what a committed batch's fold superseded. Only later batches can be replayed."""
-        if committed.folded:
-            self._folded.release(before=committed.folded[0])
-            self._added.release(before=committed.folded[-1] + 1)
+        if self._folded.has(version):
+            return _State.from_note(self._folded.note(version))
+        return _State() if version == _SEED else _State.from_note(self._added.note(version))
+
+    def _latest(self) -> int:
+        return max([_SEED, *self._added.versions()])
+
+    def _listing(self, sets: Mapping[str, _Set]) -> DataFrame:
+        days = ({"dt": dt, **day._asdict()} for dt, day in sets.items())
+        return small_frame(self._spark, days, "dt string, lifetime bigint, expires_us bigint")
+
+    def _count(self, folder: str) -> dict[int, int]:
+        if folder in self._counts:
+            return self._counts[folder]
+        members = self._spark.read.schema(_MEMBERS).parquet(folder)
+        return dict(members.groupBy("lifetime").count().collect())
+
+    def _folders_of(self, state: _State, version: int) -> set[str]:
+        """The folders that hold the note or any member of the state after batch ``version``."""
+        folders = {self._added.folder(version), self._folded.folder(version)}
+        for day in state.sets.values():
+            folders.update(map(self._added.folder, day.added))
+            for fold, _ in day.folds:
+                folders |= {self._folded.folder(fold), self._fold_folder(day, fold)}
+        return folders
+
+    def _unused(self, in_use: set[str], version: int) -> list[str]:
+        folders = [self._added.folder(n) for n in self._added.versions() if n <= version]
+        for fold in (self._folded.folder(n) for n in self._folded.versions() if n <= version):
+            sets = files.names_in(self._spark, fold) if fold in in_use else []
+            folders += [fold, *(f"{fold}/{name}" for name in sets)]
+        return [folder for folder in folders if folder not in in_use]
+
+    def _release(self, committed: _State, version: int) -> None:
+        """Remove what a committed batch left unused. Only later batches can be replayed."""
+        in_use = self._folders_of(committed, version)
+        if self._in_use is None:
+            unused = self._unused(in_use, version)
+        else:
+            unused = sorted(self._in_use - in_use)
+        for folder in unused:
+            files.OwnFolders(self._spark).remove(folder)
+        self._in_use = in_use

@@ -1,10 +1,12 @@
 """What all streaming jobs share: settings, the start position, and running them."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from concurrent import futures
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,8 +26,12 @@ class StreamSettings:
 
     ``folder`` holds the job's checkpoint, state and tables, which belong together: to start over,
     use a new folder. A new job starts at the offsets that ``group`` has in the ``offset_store``,
-    and by ``reset`` where it has none or if ``resume`` is off. With ``strict``, an invalid record
-    fails the job instead of going to quarantine. With ``monitor``, batch health is recorded.
+    and by ``reset`` where it has none or if ``resume`` is off. Its saves are also added to the
+    ``offset_journal``, if there is one. With ``strict``, an invalid record fails the job instead of
+    going to quarantine. With ``monitor``, batch health is recorded.
+
+    Jobs that release their state wait ``partition_lag_hours`` for a partition that trails the
+    others in arrival time. What comes later still goes to a side table.
     """
 
     folder: str
@@ -34,13 +40,22 @@ class StreamSettings:
     zone: str = defaults.ZONE
     reset: Reset = "latest"
     offset_store: str | None = None
+    offset_journal: str | None = None
     resume: bool = True
     batch_seconds: int = defaults.BATCH_SECONDS
     set_ttl_seconds: int = defaults.SET_TTL_SECONDS
+    partition_lag_hours: int = defaults.PARTITION_LAG_HOURS
     strict: bool = False
     monitor: bool = False
 
 
+class PlannedBatch(NamedTuple):
+    """What Spark enters in the checkpoint before it runs a batch."""
+
+    watermark_ms: int
+    source_end: dict
+
+
 class StreamJob(ABC):
     """A job is a streaming plan over the messages and a way to write each of its batches.
 
@@ -57,7 +72,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.settings = settings
         store = settings.offset_store
-        self.offset_store = OffsetStore(spark, store) if store else None
+        self.offset_store = OffsetStore(spark, store, settings.offset_journal) if store else None
         self.health = HealthMonitor(spark, self.path("health"), settings.batch_seconds)
 
     def path(self, name: str) -> str:
@@ -97,7 +112,7 @@ class StreamJob(ABC):
 
     def start(self, source: LogSource, **trigger: str | bool) -> StreamingQuery:
         """Start the job with one of Spark's triggers, for callers that manage the query."""
-        messages = source.stream(self._first_start(source)).select(*self.reads)
+        messages = source.stream(self.first_start(source)).select(*self.reads)
         if self.settings.monitor:
             messages = self.health.observe(messages)
         return (
@@ -109,7 +124,12 @@ class StreamJob(ABC):
             .start()
         )
 
-    def _first_start(self, source: LogSource) -> Start:
+    def planned(self, batch_id: int) -> PlannedBatch:
+        entry = files.read_text(self.spark, self.path(f"checkpoint/offsets/{batch_id}"))
+        _, metadata, source_end, *_ = entry.splitlines()
+        return PlannedBatch(json.loads(metadata)["batchWatermarkMs"], json.loads(source_end))
+
+    def first_start(self, source: LogSource) -> Start:
         """Where the job first started. It is decided once; from then on the checkpoint leads.
 
         Deciding anew would skip what arrived during a stop, and would empty the replay of a batch
@@ -159,4 +179,4 @@ class StreamJob(ABC):
 
     def _record_health(self, query: StreamingQuery, source: LogSource) -> None:
         if self.settings.monitor:
-            self.health.record(query, source, self._first_start(source))
+            self.health.record(query, source, self.first_start(source))

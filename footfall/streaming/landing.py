@@ -23,4 +23,5 @@ class LandingJob(RecordJob):
 
     def deliver(self, batch: Batch) -> None:
         kind = F.when(opens_session(), "opening").when(F.col("has_page"), "view").otherwise("other")
-        write_new_messages(self.landed, batch.records.withColumn("kind", kind), batch)
+        rows = batch.records.withColumn("kind", kind)
+        write_new_messages(self.landed, rows, batch.id, batch.reread)

@@ -39,8 +39,11 @@ class Ledger:
     def reports(self) -> DataFrame:
         return self._spark.read.schema(BATCH_REPORT).json(self._path)
 
+    def batches(self) -> int:
+        return len(files.names_in(self._spark, self._path))
+
     def reached_before(self, batch_id: int) -> Offsets:
-        """For each partition that an earlier batch read, its highest offset plus one."""
+        """For each partition, the next offset to read after the earlier batches."""
         if files.exists(self._spark, self._file(batch_id + 1)):
             raise RuntimeError(f"{self._path} is ahead of the job's checkpoint; use a new folder")
         if batch_id == 0:
@@ -48,12 +51,17 @@ class Ledger:
         report = json.loads(files.read_text(self._spark, self._file(batch_id - 1)))
         return {int(partition): offset for partition, offset in report["reached"].items()}
 
-    def record(self, batch_id: int, ranges: Sequence[Row], counts: Mapping) -> Offsets:
-        """Enter a batch, unless this is its replay, and return the offsets reached with it."""
+    def record(
+        self, batch_id: int, ranges: Sequence[Row], counts: Mapping, assigned: Offsets
+    ) -> Offsets:
+        """Enter a batch, unless this is its replay, and return the offsets reached with it.
+
+        They cover all ``assigned`` partitions, also those from which nothing was ever read.
+        """
         reached = self.reached_before(batch_id)
-        for row in ranges:
-            known = reached.get(row.partition_id, row.until_offset)
-            reached[row.partition_id] = max(known, row.until_offset)
+        read = ((row.partition_id, row.until_offset) for row in ranges)
+        for partition, offset in (*assigned.items(), *read):
+            reached[partition] = max(reached.get(partition, offset), offset)
 
         counts = {"messages": sum(row.messages for row in ranges), **counts}
         log.info("batch %d: %s", batch_id, counts)

@@ -1,5 +1,7 @@
 """A drill that crashes the index job at its two most delicate points and restarts it."""
 
+from collections.abc import Mapping
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,19 +16,30 @@ class DrillCrash(RuntimeError):
 
 
 class _CrashingIndex:
-    """Fails the second upsert before it writes, and the fourth after it has written."""
+    """Fails the second upsert before it writes, and the fourth after it has written.
+
+    A log too short for that has its remaining crashes in its last batch.
+    """
 
-    def __init__(self, index: IndexSink):
-        self._index = index
-        self._upserts = 0
+    def __init__(self, index: IndexSink, source: LogSource):
+        self._index, self._source = index, source
+        self._upserts = self._crashes = 0
 
-    def upsert(self, documents: DataFrame, write_id: int) -> None:
+    def upsert(self, documents: DataFrame, write_id: int) -> Mapping[str, int]:
         self._upserts += 1
-        if self._upserts == 2:
-            raise DrillCrash("devices are marked as seen, but their documents are not written")
-        self._index.upsert(documents, write_id)
-        if self._upserts == 4:
-            raise DrillCrash("documents are written, but their offsets are not saved")
+        self._crash(1, "devices are marked as seen, but their documents are not written")
+        saved = self._index.upsert(documents, write_id)
+        self._crash(2, "documents are written, but their offsets are not saved")
+        return saved
+
+    def next_write_id(self) -> int:
+        return self._index.next_write_id()
+
+    def _crash(self, number: int, situation: str) -> None:
+        due = self._upserts == 2 * number or not self._source.holds_back()
+        if due and self._crashes == number - 1:
+            self._crashes = number
+            raise DrillCrash(situation)
 
 
 def run_recovery_drill(
@@ -36,7 +49,7 @@ def run_recovery_drill(
 
     Each restart is a new job that knows only what is stored. Returns the crashes survived.
     """
-    crashing = _CrashingIndex(index)
+    crashing = _CrashingIndex(index, source)
     crashes = 0
     while True:
         try:

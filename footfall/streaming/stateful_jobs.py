@@ -1,48 +1,88 @@
 """Jobs that remember what they have seen in Spark's state store, one small row per key."""
 
+from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import clock
 from footfall.operators import records
 from footfall.operators.dedup import first_per
+from footfall.operators.skew import salted_join
 from footfall.schemas import ARRIVAL_ORDER, DEVICE_DAY
 from footfall.storage.scratch import cached
 from footfall.storage.snapshots import Snapshots
 from footfall.streaming.job import StreamJob, StreamSettings
 from footfall.streaming.tables import BatchTable, CountTable
 
-# How far, in arrival time, one partition may trail the others before its records are too late
-# for state that has been released. The health table counts any that are.
-PARTITION_LAG_HOURS = 6
+
+def _touched_keys(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """In update mode, the first row by arrival of each key that a batch has, and if it ``is_new``.
+
+    Unlike ``dropDuplicates``, an aggregation picks the same row in every run and thins out a busy
+    key before the shuffle. A key is new if the times of its first and its latest batch are equal.
+    """
+    timed = stream.withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return first_per(timed, key, ARRIVAL_ORDER, is_new=is_new).drop("batch_time")
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's first row by arrival, in the batch in which the key first occurs (update mode).
+    """Each key's first row by arrival, in the batch in which the key first occurs."""
+    return _touched_keys(stream, key).where("is_new").drop("is_new")
 
-    Unlike ``dropDuplicates``, an aggregation picks the same row in every run and thins out a busy
-    key before the shuffle. It emits a key in every batch that touches it; comparing the times of
-    the key's first and latest batch keeps only the first of those.
+
+class BoundedStateJob(StreamJob):
+    """Finds each key's first row, and lets a watermark release the keys of closed windows.
+
+    Spark drops a row whose window has closed without a word. So the messages also bypass the
+    state, and the few that are older than the watermark are looked for among the keys it touched.
     """
-    firsts = first_per(
-        stream.withColumn("batch_time", F.current_timestamp()),
-        key,
-        ARRIVAL_ORDER,
-        is_new=F.min("batch_time") == F.max("batch_time"),
-    )
-    return firsts.where("is_new").select(*stream.columns)
 
+    output_mode = "update"
+    key: tuple[str, ...]
+
+    @abstractmethod
+    def keyed(self, messages: DataFrame) -> DataFrame:
+        """Rows with a watermarked window in their ``key``, which holds no nulls."""
+
+    @abstractmethod
+    def earliest_time_ms(self, arrived_at: Column) -> Column:
+        """No row of a message with this arrival has an earlier watermarked time."""
+
+    @abstractmethod
+    def publish(self, firsts: DataFrame, overdue: DataFrame | None, batch_id: int) -> None:
+        """Write the rows of new keys, and any that came after their state was released."""
+
+    def plan(self, messages: DataFrame) -> DataFrame:
+        bypass = messages.select(F.struct("*").alias("message"))
+        touched = _touched_keys(self.keyed(messages), self.key)
+        return touched.unionByName(bypass, allowMissingColumns=True)
 
-class LateCutoffJob(StreamJob):
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        from_state = F.col("message").isNull()
+        watermark_ms = self.planned(batch_id).watermark_ms
+        trails = self.earliest_time_ms(F.col("message.arrived_at")) < watermark_ms
+        with cached(rows.where(from_state | trails)) as kept:
+            touched, trailing = kept.where(from_state), kept.where(~from_state)
+            overdue = None
+            if trailing.count():
+                suspects = self.keyed(trailing.select("message.*"))
+                keys = touched.select(*self.key)
+                overdue = salted_join(suspects, keys, self.key, ["msg_offset"], "anti").distinct()
+            self.publish(touched.where("is_new").drop("is_new", "message"), overdue, batch_id)
+
+
+class LateCutoffJob(BoundedStateJob):
     """Daily active devices with bounded state: a day is open for ``wait_days`` before and after.
 
     Each device-day with an opening in that time goes to ``devices``, and every other opening to
-    ``diverted``. Days close by the broker's clock, so no device's clock can close one early.
+    ``diverted``. Days close by the broker's clock, so no device's clock can close one early. An
+    opening in time is diverted too if its partition trails so far that its day has been released.
     """
 
-    output_mode = "update"
+    key = ("open", *DEVICE_DAY, "diverted")
 
     def __init__(self, spark: SparkSession, settings: StreamSettings, wait_days: int = 1):
         super().__init__(spark, settings)
@@ -57,31 +97,33 @@ class LateCutoffJob(StreamJob):
             "arrived_at timestamp",
         )
 
-    def plan(self, messages: DataFrame) -> DataFrame:
+    def keyed(self, messages: DataFrame) -> DataFrame:
         zone, wait = self.settings.zone, self._wait_days
         event_day, arrival_day = clock.day_of(F.col("ts"), zone), clock.arrival_day(zone)
         on_time = F.col("on_time")
         # State is keyed by the window of arrivals in which its day is open, so the watermark
         # releases it when the day closes. A diverted opening is a key of its own.
         centre = F.when(on_time, event_day).otherwise(arrival_day)
-        own_position = F.when(~on_time, F.concat_ws(":", "partition_id", "msg_offset"))
-        openings = (
+        own_position = F.when(on_time, "").otherwise(F.concat_ws(":", "partition_id", "msg_offset"))
+        return (
             records.openings(messages, zone)
             .withColumn("on_time", F.abs(F.datediff(arrival_day, event_day)) <= wait)
             .withColumn("local_arrival", F.from_utc_timestamp("arrived_at", zone))
-            .withWatermark("local_arrival", f"{PARTITION_LAG_HOURS} hours")
+            .withWatermark("local_arrival", f"{self.settings.partition_lag_hours} hours")
             .withColumn("open", F.window("local_arrival", f"{2 * wait + 1} days", "1 day"))
             .where(clock.day_of(F.unix_millis("open.start")) == F.date_sub(centre, wait))
             .select("open", *DEVICE_DAY, own_position.alias("diverted"), *ARRIVAL_ORDER, "ts")
         )
-        return first_arrivals(openings, ["open", *DEVICE_DAY, "diverted"])
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        on_time = F.col("diverted").isNull()
-        with cached(rows):
-            devices = rows.where(on_time).withColumnRenamed("arrived_at", "first_arrival")
-            self.devices.write(devices, batch_id)
-            self.diverted.write(rows.where(~on_time), batch_id)
+    def earliest_time_ms(self, arrived_at: Column) -> Column:
+        return F.unix_millis(F.from_utc_timestamp(arrived_at, self.settings.zone))
+
+    def publish(self, firsts: DataFrame, overdue: DataFrame | None, batch_id: int) -> None:
+        on_time = F.col("diverted") == ""
+        devices = firsts.where(on_time).withColumnRenamed("arrived_at", "first_arrival")
+        self.devices.write(devices, batch_id)
+        late = firsts.where(~on_time)
+        self.diverted.write(late if overdue is None else late.unionByName(overdue), batch_id)
 
 
 class DashboardJob(StreamJob):
@@ -106,14 +148,15 @@ class DashboardJob(StreamJob):
         self.counts.add(rows, batch_id)
 
 
-class OnlineDevicesJob(StreamJob):
+class OnlineDevicesJob(BoundedStateJob):
     """Exact ``counts`` of the devices that sent anything in sliding windows of their own clock.
 
     Records whose clock is more than ``clock_error_minutes`` from their arrival are ignored. A
     window's count is published as it grows, and its state released when nothing can add to it.
+    A record whose partition trails so far that its window has been released goes to ``overdue``.
     """
 
-    output_mode = "update"
+    key = ("window", "mid")
 
     def __init__(
         self,
@@ -127,25 +170,30 @@ class OnlineDevicesJob(StreamJob):
         self._window = (f"{window_minutes} minutes", f"{slide_minutes} minutes")
         self._clock_error_minutes = clock_error_minutes
         self.counts = CountTable(spark, self.path("counts"), "dt string, window_start timestamp")
+        schema = "partition_id bigint, msg_offset bigint, mid string, window_start timestamp"
+        self.overdue = BatchTable(spark, self.path("overdue"), schema)
 
-    def plan(self, messages: DataFrame) -> DataFrame:
+    def keyed(self, messages: DataFrame) -> DataFrame:
         clock_error_us = F.abs(F.col("ts") * 1000 - F.unix_micros("arrived_at"))
         # The fastest clock that counts is this far ahead of the slowest.
-        patience = 2 * self._clock_error_minutes + 60 * PARTITION_LAG_HOURS
-        sightings = (
+        patience = 2 * self._clock_error_minutes + 60 * self.settings.partition_lag_hours
+        return (
             records.valid_records(messages)
             .where(clock_error_us <= self._clock_error_minutes * 60_000_000)
             .withColumn("event_time", F.timestamp_millis("ts"))
             .withWatermark("event_time", f"{patience} minutes")
             .select(F.window("event_time", *self._window), "mid", *ARRIVAL_ORDER)
         )
+
+    def earliest_time_ms(self, arrived_at: Column) -> Column:
+        return F.unix_millis(arrived_at) - self._clock_error_minutes * 60_000
+
+    def publish(self, firsts: DataFrame, overdue: DataFrame | None, batch_id: int) -> None:
         start = F.col("window.start")
         day = clock.day_text(clock.day_of(F.unix_millis(start), self.settings.zone))
-        newcomers = first_arrivals(sightings, ["window", "mid"])
-        return newcomers.select(day.alias("dt"), start.alias("window_start"))
-
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.counts.add(rows, batch_id)
+        self.counts.add(firsts.select(day.alias("dt"), start.alias("window_start")), batch_id)
+        if overdue is not None:
+            self.overdue.write(overdue.withColumn("window_start", start), batch_id)
 
 
 class NewDevicesJob(StreamJob):

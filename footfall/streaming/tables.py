@@ -24,9 +24,11 @@ class BatchTable:
     def read(self) -> DataFrame:
         return self.by_batch().drop("batch_id")
 
-    def by_batch(self) -> DataFrame:
-        """The rows, each with the ``batch_id`` that wrote it."""
-        return self._table.read()
+    def by_batch(self, beside: DataFrame | None = None) -> DataFrame:
+        """The rows with the ``batch_id`` that wrote each: all, or those in the days of others."""
+        if beside is None or self._table.split_by == ("batch_id",):
+            return self._table.read()
+        return self._table.read_days(self._table.days_in(beside))
 
 
 class CountTable:

@@ -9,6 +9,7 @@ from footfall.cli import build_parser, main
 from footfall.plans import all_queries
 from footfall.schemas import APP_LOG
 from footfall.sinks.offset_store import OffsetStore
+from footfall.storage.files import OwnFolders
 from footfall.streaming.ledger import Ledger
 from tests.support import message, rows_of, view, write_parquet
 
@@ -90,16 +91,28 @@ def test_days_outside_the_range_are_not_replaced_by_a_partial_log(spark, log, tm
     assert list(tmp_path.glob("archive/arrival_day=*")) == []
 
 
-def test_compacted_offset_store_holds_the_last_commit_of_each_entry(spark, tmp_path):
-    old = OffsetStore(spark, f"{tmp_path}/old")
-    old.save("T", "g", {0: 9, 1: 4})
-    old.save("T", "g", {0: 2})
-    command = f"compact-offsets --offset-store {tmp_path}/old --output {tmp_path}/new"
-    run(command)
-    commits = OffsetStore(spark, f"{tmp_path}/new").commits()
-    assert rows_of(commits, "partition_id", "until_offset") == [(0, 2), (1, 4)]
-    with pytest.raises(SystemExit, match="holds offsets already"):
-        run(command)
+def test_imported_offsets_are_the_last_commits_and_overwrite_none(spark, tmp_path):
+    old = OffsetStore(spark, f"{tmp_path}/old", journal=f"{tmp_path}/journal")
+    new = OffsetStore(spark, f"{tmp_path}/new")
+    for group, offsets in [("g", {0: 9, 1: 4}), ("g", {0: 2}), ("moved", {0: 1})]:
+        old.save("T", group, offsets)
+    new.save("T", "moved", {0: 8})
+    run(f"import-offsets --offset-journal {tmp_path}/journal --offset-store {tmp_path}/new")
+    assert (new.load("T", "g"), new.load("T", "moved")) == ({0: 2, 1: 4}, {0: 8})
+
+
+def test_state_that_an_earlier_process_left_is_listed_and_not_removed(
+    spark, inbox, tmp_path, monkeypatch, capsys
+):
+    job, source = f"{tmp_path}/job", f"--log-folder {tmp_path}/inbox --reset earliest --drain"
+    for offset, hours in enumerate([1, 73, 145]):
+        monkeypatch.setattr(OwnFolders, "_made", set())
+        inbox.add(message(offset, view("a", hours), hours))
+        run(f"stream seen-state {source} --folder {job}")
+    capsys.readouterr()
+    run(f"list-superseded --folder {job}")
+    [listed] = capsys.readouterr().out.split()
+    assert listed == f"{job}/day_sets/added/version=0" and Path(listed).exists()
 
 
 @pytest.mark.parametrize(

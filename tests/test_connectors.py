@@ -99,6 +99,7 @@ def test_search_of_a_cluster_shows_its_best_hit_and_appends_under_new_ids(
     )
 
     assert json.loads(source["es.query"]) == {"query": {"match": {"name": "sea"}}}
+    assert source["es.read.field.include"] == "name,rating"
     assert (source["path"], sink["path"], sink["es.mapping.id"]) == ("movies", "added", "doc_id")
     shown = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
     assert shown[1:] == ["|1  |x     |Red <span color='red'>Sea</span>|"]
@@ -111,12 +112,19 @@ def test_broker_start_lists_every_partition(spark, reset, stand_in_offset):
         option = BrokerLog(spark, "", partitions).starting_offsets(Start(TOPIC, offsets, reset))
         return json.loads(option)[TOPIC]
 
-    assert listed({1: 7, 5: 9}, partitions=2) == {"0": stand_in_offset, "1": 7}
+    with pytest.raises(ValueError, match="an offset is stored for partition 5"):
+        listed({1: 7, 5: 9}, partitions=2)
+    assert listed({0: 7, 2: 9}) == {"0": 7, "1": stand_in_offset, "2": 9}
     assert listed({0: 7}, partitions=2) == {"0": 7, "1": stand_in_offset}
     assert listed({1: 7}) == {"0": stand_in_offset, "1": 7}
     assert BrokerLog(spark, "").starting_offsets(Start(TOPIC, {}, reset)) == reset
 
 
+def test_broker_tells_where_quiet_and_new_partitions_stand(spark):
+    start, batch_end = Start(TOPIC, {0: 3, 1: 7}, "latest"), {TOPIC: {"0": 5, "2": 40}}
+    assert BrokerLog(spark, "").assigned(start, batch_end) == {0: 5, 1: 7, 2: 40}
+
+
 def test_broker_backlog_is_the_distance_to_the_latest_offsets(spark):
     progress = {"endOffset": {TOPIC: {"0": 5, "1": 9}}, "latestOffset": {TOPIC: {"0": 8, "1": 9}}}
     assert BrokerLog(spark, "").backlog(Start(TOPIC, {}, "latest"), progress, None) == 3

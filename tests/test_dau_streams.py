@@ -1,6 +1,8 @@
 """The daily-active-device streams: expiry, offsets, restarts and crashes."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pytest
@@ -14,7 +16,9 @@ from footfall.sinks.daily_index import IndexJournal
 from footfall.sinks.offset_store import OffsetStore
 from footfall.sources.catalog import read_table, read_topic
 from footfall.sources.replay import ReplayedLog
+from footfall.storage.snapshots import Snapshots
 from footfall.storage.table import small_frame
+from footfall.streaming import day_sets
 from footfall.streaming.dau_jobs import BatchCountJob, EmitJob, IndexJob, SeenStateJob
 from footfall.streaming.day_sets import DaySets
 from footfall.streaming.recovery_drill import run_recovery_drill
@@ -101,20 +105,23 @@ def test_batch_that_fails_saves_no_offsets_and_its_replay_doubles_nothing(
 
 
 def test_crash_after_the_offsets_are_saved_loses_nothing(spark, inbox, settings, forget_commit):
+    journalled = settings(offset_journal=f"{settings().folder}/saves")
     inbox.add(message(0, view("a", 1), 1))
-    EmitJob(spark, settings()).drain(inbox)
+    EmitJob(spark, journalled).drain(inbox)
     forget_commit(0)
 
-    job = EmitJob(spark, settings())
+    job = EmitJob(spark, journalled)
     job.drain(inbox)
     assert rows_of(job.emitted.read(), "mid") == [("a",)]
-    assert rows_of(job.offset_store.entries(), "until_offset", "commits") == [(1, 2)]
+    assert rows_of(job.offset_store.entries(), "until_offset") == [(1,)]
+    assert rows_of(spark.read.parquet(journalled.offset_journal), "until_offset") == [(1,), (1,)]
 
 
 def test_any_opening_keeps_its_set_alive_and_a_full_day_of_silence_empties_it(
     spark, inbox, settings
 ):
-    job = EmitJob(spark, settings())
+    journal = f"{settings().folder}/saves"
+    job = EmitJob(spark, settings(offset_journal=journal))
     seen = [{"dt": "2024-03-01", "mid": mid, "expires_at": at(500)} for mid in "ab"]
     job.day_sets.seed(small_frame(spark, seen, SEEN_DEVICES))
     inbox.add(message(0, view("b", 1), 1), message(1, view("b", 1), 24.9))
@@ -124,7 +131,7 @@ def test_any_opening_keeps_its_set_alive_and_a_full_day_of_silence_empties_it(
 
     assert rows_of(job.emitted.read(), "msg_offset") == [(3,)]
     assert rows_of(job.day_sets.dump()) == [("2024-03-01", "a", at(97))]
-    assert rows_of(job.offset_store.commits(), "until_offset") == [(2,), (5,)]
+    assert rows_of(spark.read.parquet(journal), "until_offset") == [(2,), (5,)]
 
 
 def test_opening_from_a_trailing_partition_does_not_bring_the_expiry_forward(
@@ -138,10 +145,10 @@ def test_opening_from_a_trailing_partition_does_not_bring_the_expiry_forward(
 
 
 def test_superseded_and_lapsed_state_is_released(spark, inbox, settings, tmp_path):
-    job = SeenStateJob(spark, settings())
-    job.day_sets = DaySets(spark, str(tmp_path / "sets"), fold_every=2)
     sizes = []
     for offset, (mid, hours) in enumerate([("a", 1), ("b", 2), ("c", 3), ("d", 30), ("d", 31)]):
+        job = SeenStateJob(spark, settings())
+        job.day_sets = DaySets(spark, str(tmp_path / "sets"), fold_every=3)
         inbox.add(message(offset, view(mid, hours), hours))
         job.drain(inbox)
         sizes.append(job.day_sets.dump().count())
@@ -156,21 +163,44 @@ def test_regular_folds_rewrite_only_recent_members_and_forget_none(
     spark, log_of, settings, tmp_path
 ):
     job = EmitJob(spark, settings())
-    job.day_sets = DaySets(spark, str(tmp_path / "sets"), fold_every=2)
-    log = log_of(*(message(n, view(mid, n), n) for n, mid in enumerate("abcdaebcd")))
-    source = job.replay_of(log, slices=9)
+    job.day_sets = DaySets(spark, str(tmp_path / "sets"), fold_every=3)
+    log = log_of(*(message(n, view(mid, n), n) for n, mid in enumerate("abacdaebcd")))
+    source = job.replay_of(log, slices=10)
 
     def folds() -> list[tuple]:
         return rows_of(spark.read.parquet(f"{tmp_path}/sets/folded"), "version", "mid")
 
-    for _ in range(4):
+    for _ in range(6):
         job.step(source)
-    assert folds() == [(1, "a"), (1, "b"), (3, "c"), (3, "d")]
+    assert folds() == [(2, "a"), (2, "b"), (5, "c"), (5, "d")]
     job.drain(source)
-    assert folds() == [(6, mid) for mid in "abcde"]
+    assert folds() == [(8, mid) for mid in "abcde"]
     assert rows_of(job.emitted.read(), "mid") == [(mid,) for mid in "abcde"]
 
 
+def test_batch_reads_only_the_standing_sets_that_it_touches(spark, inbox, settings, monkeypatch):
+    monkeypatch.setattr(day_sets, "OPENINGS_PER_LOOKUP", 2)
+    # In this order the sets are: untouched, lapsed, touched by one opening, touched by two.
+    expiries = {"2024-02-27": 50, "2024-02-28": 0, "2024-02-29": 50, "2024-03-01": 50}
+    seen = ({"dt": d, "mid": m, "expires_at": at(h)} for d, h in expiries.items() for m in "ab")
+    job = EmitJob(spark, settings())
+    job.day_sets.seed(small_frame(spark, seen, SEEN_DEVICES))
+    views = [view("a", -30), view("a", -5), view("a", 1), view("c", 1)]
+    inbox.add(*(message(n, text, 1) for n, text in enumerate(views)))
+    reads, write_once = [], Snapshots.write_once
+
+    def note_and_write(versions, number, rows, note):
+        reads.append((rows.inputFiles(), rows._jdf.queryExecution().sparkPlan().toString()))
+        return write_once(versions, number, rows, note)
+
+    monkeypatch.setattr(Snapshots, "write_once", note_and_write)
+    job.drain(inbox)
+    [(paths, plan)] = reads
+    assert {path.split("/")[-2] for path in paths} == {"lifetime=2", "lifetime=3"}
+    assert plan.count("EqualTo(hash,") == 1
+    assert rows_of(job.emitted.read(), "msg_offset") == [(0,), (3,)]
+
+
 def test_lapsed_members_that_are_still_stored_do_not_count_as_seen(spark, inbox, settings):
     job = EmitJob(spark, settings())
     today = [message(n, view(f"m{n}", 30), 30) for n in range(1, 6)]
@@ -214,7 +244,7 @@ def test_new_job_takes_over_from_saved_offsets_and_dumped_sets(spark, inbox, set
     new.day_sets.seed(old.day_sets.dump())
     new.drain(inbox)
     assert rows_of(new.ledger.reports(), "messages") == [(2,)]
-    assert rows_of(new.index.writes(), "mid", "hr") == [("a", "01"), ("b", "02")]
+    assert rows_of(new.index.writes(), "mid", "hr", "write_id") == [("a", "01", 0), ("b", "02", 1)]
 
 
 def test_latest_skips_what_is_there_at_the_first_start_and_nothing_after(spark, inbox, settings):
@@ -228,6 +258,24 @@ def test_latest_skips_what_is_there_at_the_first_start_and_nothing_after(spark,
     assert rows_of(job.emitted.read(), "mid") == [("0:11",), ("1:12",), ("2:0",)]
 
 
+@pytest.mark.parametrize("any_traffic", [False, True])
+def test_successor_reads_a_partition_that_was_quiet(spark, inbox, settings, tmp_path, any_traffic):
+    inbox.add(*(message(0, view("old", 1), 1, partition) for partition in (0, 1)))
+    job = EmitJob(spark, settings(reset="latest"))
+    if any_traffic:
+        job.drain(inbox)
+        inbox.add(message(1, view("busy", 1), 1, partition=0))
+        job.drain(inbox)
+    else:
+        job.drain(job.replay_of(spark.read.parquet(f"{tmp_path}/inbox")))
+    assert job.offset_store.load(TOPIC, GROUP) == {0: 1 + any_traffic, 1: 1}
+
+    inbox.add(*(message(5, view(f"new{partition}", 2), 2, partition) for partition in (0, 1)))
+    successor = EmitJob(spark, settings(reset="latest", folder=f"{tmp_path}/new"))
+    successor.drain(inbox)
+    assert rows_of(successor.emitted.read(), "mid") == [("new0",), ("new1",)]
+
+
 def test_by_arrival_day_a_late_opening_replaces_the_current_document(spark, inbox, settings):
     job = IndexJob(spark, settings(), index_day="arrival")
     for offset, event_hours in enumerate([25, 23]):
@@ -255,14 +303,60 @@ def test_strict_job_stops_at_an_invalid_record_and_names_it(spark, inbox, settin
     assert job.offset_store.load(TOPIC, GROUP) == {}
 
 
-def test_live_service_names_its_indexes_by_the_wall_clock(spark, odd_rows, odd_data):
+def test_live_service_names_its_indexes_by_the_wall_clock(spark, odd_rows, odd_data, tmp_path):
     started = datetime.now(UTC)
-    documents = rows_of(queries.dau_live_service_job(spark, odd_data), "index_day", "mid")
+    index = queries.dau_live_service_job(spark, odd_data, str(tmp_path))
+    documents = rows_of(index, "index_day", "mid")
+    assert len(list(tmp_path.glob("ledger/*.json"))) == 3
     assert {day for day, _ in documents} <= {f"{started:%Y%m%d}", f"{datetime.now(UTC):%Y%m%d}"}
     unread = brute_force.unread(odd_rows["app_log"], odd_rows["offset_commits"])
     assert {mid for _, mid in documents} == {row["mid"] for row in brute_force.openings(unread)}
 
 
+def test_service_takes_files_as_they_land_until_it_is_stopped(spark, inbox, settings):
+    inbox.add()
+    job = IndexJob(spark, settings(batch_seconds=1))
+    with ThreadPoolExecutor(1) as thread:
+        service = thread.submit(job.serve, inbox)
+        try:
+            for offset, mid in enumerate("aba"):
+                inbox.add(message(offset, view(mid, 1), 1))
+                deadline = time.monotonic() + 120
+                while job.offset_store.load(TOPIC, GROUP) != {0: offset + 1}:
+                    assert not service.done() and time.monotonic() < deadline
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+        service.result()
+    assert rows_of(job.index.documents(), "mid") == [("a",), ("b",)]
+
+
+def test_drill_crashes_twice_even_in_a_log_of_one_batch(spark, log_of, settings):
+    job = IndexJob(spark, settings())
+    source = job.replay_of(log_of(message(0, view("a", 1), 1)))
+    assert run_recovery_drill(spark, settings(), source, job.index) == 2
+    assert rows_of(job.index.writes(), "mid") == [("a",)]
+
+
+def test_console_gets_one_write_for_a_batch_of_lines(spark, inbox, settings, monkeypatch, capsys):
+    printers, map_in_arrow = [], type(spark.range(0)).mapInArrow
+
+    def note_and_map(lines, printer, schema):
+        printers.append((printer, lines.toArrow().combine_chunks().to_batches()))
+        return map_in_arrow(lines, printer, schema)
+
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", note_and_map)
+    inbox.add(*(message(n, view(mid, 1), 1) for n, mid in enumerate("aba")))
+    EmitJob(spark, settings(), to_console=True).drain(inbox)
+
+    [(printer, batches)] = printers
+    assert [len(batch) for batch in printer(batches)] == [0]
+    lines = map(json.loads, capsys.readouterr().out.splitlines())
+    assert sorted(line["common"]["mid"] + line["hr"] for line in lines) == ["a01", "b01"]
+
+
 def test_health_shows_the_backlog_shrinking_and_the_size_of_the_state(spark, odd_rows, odd_data):
     log = [row for row in odd_rows["app_log"] if row["topic"] == TOPIC]
     sets = brute_force.DaySets()

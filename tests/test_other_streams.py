@@ -1,5 +1,7 @@
 """Landing and the jobs that use Spark's state store: redeliveries, replays and released state."""
 
+import pytest
+
 from footfall.storage.table import small_frame
 from footfall.streaming.landing import LandingJob
 from footfall.streaming.stateful_jobs import (
@@ -8,6 +10,7 @@ from footfall.streaming.stateful_jobs import (
     NewDevicesJob,
     OnlineDevicesJob,
 )
+from footfall.streaming.tables import BatchTable
 from tests.support import at, message, rows_of, view
 
 
@@ -33,6 +36,27 @@ def test_landing_takes_a_redelivered_message_once_and_a_straggler_too(
     assert rejects == [(6, "bad_ts", "{}")]
 
 
+def test_redelivery_is_looked_up_in_its_own_day_and_offsets(spark, inbox, settings, monkeypatch):
+    first = [message(n, view("a", 24 * n), 72) for n in range(3)]
+    inbox.add(*first)
+    job = LandingJob(spark, settings())
+    job.drain(inbox)
+    reads, write = [], BatchTable.write
+
+    def note_and_write(table, rows, batch_id):
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        reads.append((rows.inputFiles(), plan))
+        write(table, rows, batch_id)
+
+    monkeypatch.setattr(BatchTable, "write", note_and_write)
+    inbox.add(first[1], message(3, view("a", 48), 72))
+    job.drain(inbox)
+    [(paths, plan)] = reads
+    assert {path.split("/")[-3] for path in paths} == {"dt=2024-03-02"}
+    assert "GreaterThanOrEqual(msg_offset,1), LessThanOrEqual(msg_offset,2)" in plan
+    assert rows_of(job.landed.read(), "msg_offset") == [(0,), (1,), (2,), (3,)]
+
+
 def test_replayed_dashboard_batch_counts_no_device_twice(spark, inbox, settings, forget_commit):
     inbox.add(message(0, view("a", 1, ch="web"), 1))
     DashboardJob(spark, settings()).drain(inbox)
@@ -65,6 +89,32 @@ def test_late_cutoff_diverts_openings_and_releases_closed_days(spark, inbox, set
     assert (final_health(job).state_rows, final_health(job).dropped_as_late) == (1, 0)
 
 
+@pytest.mark.parametrize(("lag_hours", "table"), [(6, "diverted"), (12, "devices")])
+def test_opening_from_a_trailing_partition_is_stored_or_diverted(
+    spark, inbox, settings, lag_hours, table
+):
+    for offset in (0, 1):
+        inbox.add(message(offset, view("ahead", 56), 56))
+        LateCutoffJob(spark, settings(partition_lag_hours=lag_hours)).drain(inbox)
+    trailing = [message(n, view(mid, 24 * n), 47, 1) for n, mid in enumerate(["closed", "open"])]
+    inbox.add(*trailing, *trailing)
+    job = LateCutoffJob(spark, settings(partition_lag_hours=lag_hours))
+    job.drain(inbox)
+
+    assert ("closed",) in rows_of(getattr(job, table).read(), "mid")
+    both = rows_of(job.devices.read(), "mid") + rows_of(job.diverted.read(), "mid")
+    assert sorted(both) == [("ahead",), ("closed",), ("open",)]
+
+
+def test_record_for_a_released_window_is_kept_as_overdue(spark, inbox, settings):
+    job = OnlineDevicesJob(spark, settings(partition_lag_hours=0))
+    for offset, (hours, partition) in enumerate([(9, 0), (9, 0), (1, 1)]):
+        inbox.add(message(offset, view("a", hours), hours, partition))
+        job.drain(inbox)
+    assert rows_of(job.overdue.read()) == [(1, 2, "a", at(11 / 12)), (1, 2, "a", at(1))]
+    assert rows_of(job.counts.read(), "devices") == [(1,), (1,)]
+
+
 def test_late_cutoff_closes_days_at_local_midnight(spark, inbox, settings):
     inbox.add(message(0, view("a", 1), 15.9), message(1, view("b", 1), 16))
     job = LateCutoffJob(spark, settings(zone="Asia/Shanghai"), wait_days=0)

@@ -1,15 +1,19 @@
-"""Bulk files, compaction, the registry and the search tables."""
+"""The offset store, index journal, bulk files, the registry and the search tables."""
 
 import json
+import time
 
 import pytest
 
-from footfall.operators import indexing, records, search
+from footfall.operators import indexing, offsets, records, search
+from footfall.schemas import INDEX_DOCUMENT
 from footfall.sinks.bulk_files import read_bulk_files, write_bulk_files
-from footfall.sinks.daily_index import compact
+from footfall.sinks.daily_index import IndexJournal, compact
 from footfall.sinks.documents import SubmissionTable, TermTable
+from footfall.sinks.offset_store import OffsetStore
 from footfall.sinks.registry import DeviceRegistry
 from footfall.sources.catalog import read_table, read_topic
+from footfall.storage.table import small_frame
 from tests.support import rows_of
 
 
@@ -18,6 +22,47 @@ def writes(spark, odd_data):
     return read_table(spark, odd_data, "index_writes")
 
 
+def test_last_save_wins_whoever_makes_it_and_the_store_does_not_grow(
+    spark, log_of, tmp_path, monkeypatch
+):
+    first, second = (OffsetStore(spark, f"{tmp_path}/store", f"{tmp_path}/saves") for _ in "ab")
+    first.save("T", "other", {0: 1})
+    for store, offset in [(first, 10), (second, 20), (second, 50)]:
+        store.save("T", "g", {0: offset, 1: offset})
+    monkeypatch.setattr(time, "time_ns", lambda: 0)
+    first.save("T", "g", {0: 40})
+
+    assert (second.load("T", "g"), second.load("T", "other")) == ({0: 40, 1: 50}, {0: 1})
+    assert (first.entries().count(), len(list((tmp_path / "store").iterdir()))) == (3, 2)
+    saves = spark.read.parquet(f"{tmp_path}/saves")
+    assert len(set(rows_of(saves, "commit_id"))) == 8
+    moves = offsets.rewinds(log_of(), saves)
+    assert rows_of(moves, "partition_id", "previous_offset", "until_offset") == [(0, 50, 40)]
+
+
+def test_journal_keeps_few_parts_and_folds_a_quiet_day_to_one_row_per_key(spark, tmp_path):
+    def upsert(day: str, write_id: int) -> IndexJournal:
+        journal = IndexJournal(spark, str(tmp_path), fold_every=3, quiet_writes=2)
+        rows = [{"index_day": day, "mid": "ab"[write_id % 2], "ts": write_id}]
+        assert journal.upsert(small_frame(spark, rows, INDEX_DOCUMENT), write_id) == {day: 1}
+        return journal
+
+    def parts() -> int:
+        return len(list(tmp_path.glob("index_day=20240301/*")))
+
+    for write_id in (0, 1, 2, 2, 3, 4):
+        journal = upsert("20240301", write_id)
+    assert parts() == 3
+    assert rows_of(journal.documents(), "mid", "ts") == [("a", 4), ("b", 3)]
+
+    for write_id in (5, 6):
+        journal = upsert("20240302", write_id)
+    assert (parts(), journal.next_write_id()) == (1, 7)
+    assert rows_of(journal.writes(["20240301"]), "mid", "ts") == [("a", 4), ("b", 3)]
+    closed = journal.documents(["20240301"])
+    assert "Exchange" not in closed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_bulk_files_hold_whole_pairs_of_lines(spark, writes, tmp_path):
     documents = indexing.current_documents(writes.where("index_day >= '20240228'"))
     write_bulk_files(documents, f"{tmp_path}/bulk", documents_per_file=3)
@@ -44,11 +89,12 @@ def test_registry_ignores_the_order_and_repetition_of_merges(spark, odd_data, wr
     openings = records.openings(read_topic(spark, odd_data))
     results = []
     for name, merges in {"once": [writes, openings], "often": [openings, writes, openings]}.items():
-        registry = DeviceRegistry(spark, f"{tmp_path}/{name}")
         for sightings in merges:
+            registry = DeviceRegistry(spark, f"{tmp_path}/{name}")
             registry.merge(sightings)
         results.append(rows_of(registry.read()))
     assert results[0] == results[1]
+    assert len(list(tmp_path.glob("often/version=*"))) == 2
 
 
 def test_submissions_get_new_ids_that_stay(spark, odd_data, tmp_path):

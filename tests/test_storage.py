@@ -53,9 +53,9 @@ def test_finished_version_is_kept_and_an_unfinished_one_is_redone(spark, tmp_pat
 
 
 def test_release_removes_only_what_this_run_wrote(spark, tmp_path):
-    Snapshots(spark, str(tmp_path), "id bigint").write_once(0, spark.range(1))
-    versions = Snapshots(spark, str(tmp_path), "id bigint")
+    spark.range(1).write.parquet(f"{tmp_path}/version=0")
     for version in (0, 1, 2):
+        versions = Snapshots(spark, str(tmp_path), "id bigint")
         versions.write_once(version, spark.range(1))
     versions.release(before=2)
     assert [versions.has(version) for version in (0, 1, 2)] == [True, False, True]
