@@ -190,7 +190,7 @@ def embedding_groups(
         linked = steps.materialize(
             found.groupBy(F.col("node").alias("id"))
             .agg(F.sum("links").alias("links"))
-            .join(components(found.drop("links")), "id", "left")
+            .join(components(found.drop("links"), steps), "id", "left")
             .withColumnRenamed("id", "original")
         )
         component = F.coalesce("component", "original")

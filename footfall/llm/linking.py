@@ -49,16 +49,16 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _stars(ids, unite(np.arange(len(ids)), *ends))
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, steps: Steps) -> DataFrame:
     """Label the graph of stored ``links`` (node, other): (id, component), but for lowest nodes.
 
-    Tasks first contract a bounded share of the links each, which saves most of the passes.
+    Tasks contract a bounded share of the links each into stars. If there are several shares,
+    large-star and small-star passes then join the stars across them.
     """
-    tasks = max(1, math.ceil(links.count() / LINKS_PER_TASK))
-    contracted = links.repartitionByRange(tasks, "other", "node").mapInArrow(
-        _contract, "node bigint, other bigint"
-    )
-    return connected_components(contracted).withColumnRenamed("node", "id")
+    shares = max(1, math.ceil(links.count() / LINKS_PER_TASK))
+    stars = links.repartition(shares).mapInArrow(_contract, "node bigint, other bigint")
+    labels = connected_components(stars) if shares > 1 else steps.materialize(stars)
+    return labels.toDF("id", "component")
 
 
 def with_originals(rows: DataFrame, steps: Steps) -> DataFrame:
@@ -115,7 +115,7 @@ def _link_rows(rows: pa.RecordBatch, sizes: np.ndarray, linker: Linker) -> pa.Re
         nearest += reach
 
 
-def _link_tiles(tiles: DataFrame, items: DataFrame, linker: Linker) -> DataFrame:
+def _link_tiles(tiles: DataFrame, items: DataFrame | None, linker: Linker) -> DataFrame:
     key, limit = ("group", "low", "high"), SLICE_BYTES
 
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,8 +125,9 @@ def _link_tiles(tiles: DataFrame, items: DataFrame, linker: Linker) -> DataFrame
                 part = rows.slice(starts[some.start], sizes[some].sum())
                 yield _link_rows(part, sizes[some], linker)
 
-    filled = items.join(tiles.select(*key, "id", "label", "bytes").hint("shuffle_hash"), "id")
-    return by_key(filled, *key).mapInArrow(link, "node bigint, other bigint")
+    if items is not None:
+        tiles = items.join(tiles.select(*key, "id", "label", "bytes").hint("shuffle_hash"), "id")
+    return by_key(tiles, *key).mapInArrow(link, "node bigint, other bigint")
 
 
 def _slices_for(load: Column) -> Column:
@@ -156,13 +157,14 @@ def _remaining_tiles(members: DataFrame, steps: Steps) -> DataFrame:
 
 
 def connect_within_groups(
-    members: DataFrame, items: DataFrame, linker: Linker, steps: Steps
+    members: DataFrame, linker: Linker, steps: Steps, items: DataFrame | None = None
 ) -> DataFrame:
     """The ``components`` of all the links between rows that share a group.
 
-    ``members`` has (group, id, bytes), and ``items`` the so many bytes that ``linker`` needs of
-    each id. A large group is first dealt into slices twice over, which connects a mass of near
-    copies in linear time. Only the rows outside that mass are then compared with all others.
+    ``members`` has (group, id, bytes), and the so many bytes that ``linker`` needs, unless they
+    are to be fetched from ``items`` by id. A large group is first dealt into slices twice over,
+    which connects a mass of near copies in linear time. Only the rows outside that mass are then
+    compared with all others.
     """
     members = members.withColumn("load", F.greatest("bytes", F.lit(SLICE_BYTES // SLICE_ROWS)))
     groups = steps.materialize(
@@ -177,15 +179,12 @@ def connect_within_groups(
         .withColumn("low", F.explode(deals))
         .withColumns({"high": slice_of("slices", "low"), "label": F.col("id")})
     )
-    found = components(steps.materialize(_link_tiles(tiles, items, linker)))
+    found = components(steps.materialize(_link_tiles(tiles, items, linker)), steps)
 
     large = groups.where("slices > 1")
     if large.count() == 0:
         return found
-    labelled = steps.materialize(
-        lookup(members, large, ["group"], ["id"])
-        .join(found, "id", "left")
-        .withColumn("label", F.coalesce("component", "id"))
-    )
+    crowds = lookup(lookup(members, large, ["group"], ["id"]), found, ["id"], ["group"], "left")
+    labelled = steps.materialize(crowds.withColumn("label", F.coalesce("component", "id")))
     further = _link_tiles(_remaining_tiles(labelled, steps), items, linker)
-    return components(steps.materialize(further.union(found)))
+    return components(steps.materialize(further.union(found)), steps)

@@ -38,10 +38,7 @@ _MISS_CHANCE = 1e-6
 # Sets are sketched in parts that stay in the processor's cache, and the sketches merged.
 _PART_SIZE = 1 << 15
 
-_SKETCHED = (
-    "id bigint, n_shingles bigint, n_bytes bigint, digest binary, registers binary, "
-    "bands array<bigint>"
-)
+_SKETCHED = "id bigint, n_shingles bigint, digest binary, registers binary, bands array<bigint>"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -80,7 +77,6 @@ def _sketch_documents(
             {
                 "id": chunk["id"],
                 "n_shingles": sizes,
-                "n_bytes": chunk["n_bytes"],
                 "digest": pa.array(digests, pa.binary()),
                 "registers": rows_as_binaries(registers),
                 "bands": pa.array(list(keys), pa.list_(pa.int64())),
@@ -140,26 +136,25 @@ def near_duplicate_groups(
         _sketch_documents, width=shingle_words, band_width=_band_width(percent / 100)
     )
     with Steps(documents.sparkSession, "near-duplicates") as steps:
-        measured = texts.withColumn("n_bytes", F.octet_length("text").cast("bigint"))
-        rows = with_originals(steps.materialize(measured.mapInArrow(summarise, _SKETCHED)), steps)
+        rows = with_originals(steps.materialize(texts.mapInArrow(summarise, _SKETCHED)), steps)
         distinct = rows.where("id = original AND n_shingles > 0")
         sketches = distinct.select("id", "n_shingles", "registers")
 
         in_bands = distinct.select(
             F.explode("bands").alias("group"), "id", F.lit(2 * REGISTERS).alias("bytes")
         )
-        nearby = connect_within_groups(
-            in_bands, sketches, partial(_by_sketches, percent=percent), steps
-        )
-        lowest = nearby.select(F.col("component").alias("id"), "component").distinct()
-        in_neighbourhoods = steps.materialize(
-            nearby.union(lowest)
-            .join(distinct, "id")
-            .selectExpr("component AS group", "id", "n_bytes AS bytes", "n_shingles", "registers")
+        plausible = partial(_by_sketches, percent=percent)
+        nearby = connect_within_groups(in_bands, plausible, steps, items=sketches)
+
+        in_neighbourhoods = (
+            nearby.select(F.explode(F.array("id", "component")).alias("id"), "component")
+            .groupBy("id")
+            .agg(F.min("component").alias("group"))
+            .join(sketches, "id")
         )
+        with_texts = texts.join(in_neighbourhoods.hint("shuffle_hash"), "id")
         verified = connect_within_groups(
-            in_neighbourhoods.select("group", "id", "bytes"),
-            texts.join(in_neighbourhoods.select(sketches.columns).hint("shuffle_hash"), "id"),
+            steps.materialize(with_texts.withColumn("bytes", F.octet_length("text"))),
             partial(_by_full_sets, percent=percent, width=shingle_words),
             steps,
         ).withColumnRenamed("id", "original")
