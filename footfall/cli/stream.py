@@ -14,8 +14,9 @@ from footfall.sources.folder import FolderLog
 from footfall.sources.streams import LogSource
 from footfall.streaming.consumer import OffsetSavingJob, RecordJob
 from footfall.streaming.dau_jobs import BatchCountJob, EmitJob, IndexJob, SeenStateJob
+from footfall.streaming.handover import CopyJob
 from footfall.streaming.job import StreamJob, StreamSettings
-from footfall.streaming.landing import LandingJob
+from footfall.streaming.landing import LandingJob, SplitJob
 from footfall.streaming.stateful_jobs import (
     BoundedStateJob,
     DashboardJob,
@@ -62,6 +63,8 @@ def add_commands(commands) -> None:
     add("batch-counts", BatchCountJob, "count openings and new devices per batch")
     add("offsets", OffsetSavingJob, "follow the log and save the group's offsets")
     add("landing", LandingJob, "land each valid message once in a typed table")
+    add("split", SplitJob, "land launches, views, errors, actions and shown items apart")
+    add("copy", CopyJob, "store each message once as it is")
     add("dashboard", DashboardJob, "keep device counts by day, hour, area and channel")
     add("online", OnlineDevicesJob, "count devices in sliding ten-minute windows")
 

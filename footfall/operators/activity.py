@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from footfall.defaults import ZONE
 from footfall.functions import clock
-from footfall.operators.records import account
+from footfall.operators.records import account, opens_session
+from footfall.operators.visits import IDLE_MINUTES
 from footfall.schemas import DEVICE_DAY, POSITION
 
 WAIT_HOURS = (0, 1, 6, 24, 72, 168)
@@ -129,3 +130,34 @@ def clock_repair(openings: DataFrame, zone: str = ZONE) -> DataFrame:
             F.count_if(before & ~after).alias("lost"),
         )
     )
+
+
+def uncounted_devices(valid_records: DataFrame, idle_minutes: int = IDLE_MINUTES) -> DataFrame:
+    """The device-days with records but no opening, which the count of active devices lacks.
+
+    ``reason`` is ``no_view`` without any page view, ``past_midnight`` if the day's first view
+    continues a session of the day before, and otherwise ``opening_missing``.
+    """
+    view_ts = F.when(F.col("has_page"), F.col("ts"))
+    days = (
+        valid_records.withColumn("opens", opens_session())
+        .select(*POSITION, *DEVICE_DAY, "ts", "has_page", "opens")
+        .distinct()
+        .groupBy(*DEVICE_DAY)
+        .agg(
+            F.count("*").alias("records"),
+            F.min("ts").alias("first_ts"),
+            F.bool_or("opens").alias("counted"),
+            F.min(view_ts).alias("first_view"),
+            F.max(view_ts).alias("last_view"),
+        )
+    )
+    # The window sees one row per day of a device.
+    view_before = F.lag("last_view").over(Window.partitionBy("mid").orderBy("dt"))
+    reason = (
+        F.when(F.col("first_view").isNull(), "no_view")
+        .when(F.col("first_view") - view_before <= idle_minutes * 60_000, "past_midnight")
+        .otherwise("opening_missing")
+    )
+    missing = days.withColumn("reason", reason).where("NOT counted")
+    return missing.select(*DEVICE_DAY, "reason", "records", "first_ts")

@@ -25,6 +25,11 @@ class InvalidRecordError(ValueError):
         self.reason = reason
 
 
+def epoch_ms(text: Column) -> Column:
+    """The instant that a text of 1 to 13 digits stands for, else null."""
+    return F.when(text.rlike(r"\A[0-9]{1,13}\z"), text.try_cast("bigint"))
+
+
 def _as_texts(names: Sequence[str]) -> str:
     return ", ".join(f"`{name}` string" for name in names)
 
@@ -69,10 +74,9 @@ def parse(
     # As a plain column, the parse would be copied into every filter on one of its fields.
     # Filters do not pass a generator, so exploding a list of one parses each message once.
     parsed_once = F.explode(F.array(parsed))
-    epoch_ms = F.when(fields["ts"].rlike(r"\A[0-9]{1,13}\z"), fields["ts"].try_cast("bigint"))
     return (
         messages.withColumn("_envelope", parsed_once)
-        .withColumn("ts", epoch_ms)
+        .withColumn("ts", epoch_ms(fields["ts"]))
         .select(
             *messages.columns,
             F.when(~valid, diagnosis).alias("reason"),

@@ -88,3 +88,8 @@ def dau_clock_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def dau_expiry_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a day's devices each expiry time would count twice, to choose one."""
     return expiry.expiry_tradeoff(_openings(spark, data_dir))
+
+
+def dau_uncounted_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices that used the app on a day but sent no opening, with the reason."""
+    return activity.uncounted_devices(records.valid_records(read_topic(spark, data_dir)))

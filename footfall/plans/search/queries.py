@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.defaults import PAGE_SIZE, SEARCH_PHRASE
 from footfall.operators import search
 from footfall.sinks.documents import SubmissionTable, TermTable
+from footfall.sinks.request_files import RequestFiles
 from footfall.sources.catalog import read_table
 from footfall.storage.scratch import materialize, new_folder
 
@@ -74,3 +75,18 @@ def movie_search_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searched phrases that find no movie, and how often each was asked."""
     requests = read_table(spark, data_dir, "search_requests")
     return search.unanswered_phrases(requests, _movies(spark, data_dir))
+
+
+def search_request_export(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    searched_field: str = "name",
+    sort_field: str = "score",
+    returned_fields: Sequence[str] = ("name", "score"),
+) -> DataFrame:
+    """Write each search as a search cluster's request; returns what the files hold."""
+    files = RequestFiles(spark, output or new_folder(spark, "requests"))
+    searches = read_table(spark, data_dir, "search_requests")
+    files.write(searches, searched_field, sort_field, returned_fields)
+    return files.read()

@@ -4,6 +4,8 @@ The replay delivers the log in a few spans of arrival time, one per batch. Some
 job after the first span and restart it from its checkpoint, as a deployment would.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from footfall.sources.replay import ReplayedLog
 from footfall.storage.scratch import new_folder
 from footfall.streaming.consumer import OffsetSavingJob
 from footfall.streaming.dau_jobs import BatchCountJob, EmitJob, IndexJob, SeenStateJob
+from footfall.streaming.handover import consume_all
 from footfall.streaming.job import StreamJob, StreamSettings
-from footfall.streaming.landing import LandingJob
+from footfall.streaming.landing import LandingJob, SplitJob
 from footfall.streaming.recovery_drill import run_recovery_drill
 from footfall.streaming.stateful_jobs import (
     DashboardJob,
@@ -122,6 +125,30 @@ def offset_save_merge(spark: SparkSession, data_dir: str, output: str | None = N
     return after.select(*OFFSET_ENTRY, "until_offset", "previous_offset", saved.alias("saved"))
 
 
+def offset_handover_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    handover: datetime = datetime(2024, 3, 7, tzinfo=UTC),
+) -> DataFrame:
+    """Run every group up to the ``handover``, then a successor that knows only the offset store."""
+    settings = _with_store(spark, data_dir, output)
+    groups, log = (read_table(spark, data_dir, name) for name in ("subscriptions", "app_log"))
+
+    def run(number: int, seen: DataFrame) -> DataFrame:
+        read = consume_all(groups, seen, settings.offset_store, f"{settings.folder}/run{number}")
+        return read.select("group_id", "topic", F.lit(number).alias("run_no"), *read.columns[2:])
+
+    return run(1, log.where(F.col("arrived_at") < handover)).union(run(2, log))
+
+
+def log_split_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Split the log into tables of launches, page views, errors, actions and shown items."""
+    job = SplitJob(spark, _whole_log(spark, output))
+    _drain_with_restart(job, data_dir)
+    return job.overview()
+
+
 def stream_log_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land every valid message exactly once in a typed table split by event day."""
     job = LandingJob(spark, _whole_log(spark, output))

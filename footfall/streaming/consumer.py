@@ -112,6 +112,8 @@ class RecordJob(OffsetSavingJob):
     # fields of openings, so that routine messages need no parsing.
     needs_text = False
     openings_only = False
+    # Further fields for ``records.parse`` to add.
+    also: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
@@ -125,7 +127,7 @@ class RecordJob(OffsetSavingJob):
         """
 
     def plan(self, messages: DataFrame) -> DataFrame:
-        parsed = records.parse(messages, self.settings.zone, self.openings_only)
+        parsed = records.parse(messages, self.settings.zone, self.openings_only, self.also)
         if not self.needs_text:
             parsed = records.without_valid_text(parsed)
         # In a stream the current time is the batch's, which the checkpoint keeps for a replay.

@@ -1,9 +1,12 @@
-"""Landing the log as a typed table."""
+"""Landing the log as typed tables."""
 
-from pyspark.sql import SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.records import opens_session
+from footfall.operators.sections import ALSO, SECTIONS
 from footfall.schemas import ACTIVITY
 from footfall.streaming.consumer import Batch, RecordJob, write_new_messages
 from footfall.streaming.job import StreamSettings
@@ -25,3 +28,39 @@ class LandingJob(RecordJob):
         kind = F.when(opens_session(), "opening").when(F.col("has_page"), "view").otherwise("other")
         rows = batch.records.withColumn("kind", kind)
         write_new_messages(self.landed, rows, batch.id, batch.reread)
+
+
+class SplitJob(RecordJob):
+    """Appends each object of a record's sections once to the section's table, split by its day."""
+
+    needs_text = True
+    also = ALSO
+
+    def __init__(self, spark: SparkSession, settings: StreamSettings):
+        super().__init__(spark, settings)
+        self.tables = {
+            section: BatchTable(spark, self.path(section.name), section.schema, split_by=["dt"])
+            for section in SECTIONS
+        }
+
+    def deliver(self, batch: Batch) -> None:
+        for section, table in self.tables.items():
+            rows = section.rows(batch.records, self.settings.zone)
+            write_new_messages(table, rows, batch.id, batch.reread)
+
+    def overview(self) -> DataFrame:
+        """The rows of all the tables, each with its ``section`` and its ``label``."""
+        parts = (
+            table.read().select(
+                "partition_id",
+                "msg_offset",
+                F.lit(section.name).alias("section"),
+                "place",
+                "mid",
+                F.col(section.texts[0]).alias("label"),
+                "dt",
+                "ts",
+            )
+            for section, table in self.tables.items()
+        )
+        return reduce(DataFrame.union, parts)

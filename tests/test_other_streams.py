@@ -1,9 +1,12 @@
 """Landing and the jobs that use Spark's state store: redeliveries, replays and released state."""
 
+import json
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from footfall.storage.table import small_frame
-from footfall.streaming.landing import LandingJob
+from footfall.streaming.landing import LandingJob, SplitJob
 from footfall.streaming.stateful_jobs import (
     DashboardJob,
     LateCutoffJob,
@@ -57,6 +60,36 @@ def test_redelivery_is_looked_up_in_its_own_day_and_offsets(spark, inbox, settin
     assert rows_of(job.landed.read(), "msg_offset") == [(0,), (1,), (2,), (3,)]
 
 
+def test_split_takes_only_objects_and_survives_a_crash_between_its_tables(
+    spark, inbox, settings, monkeypatch
+):
+    record = {
+        "common": {"mid": "a", "model": "X"},
+        "start": '{"entry":"in a string"}',
+        "page": {},
+        "err": {"code": 1.5, "ts": 9},
+        "actions": [None, {"kind": "tap", "ts": "86400000"}, '{"kind":"text"}', {"ts": 1.5}, [{}]],
+        "shown": {"item": "no list"},
+        "ts": 5,
+    }
+    text = json.dumps(record).replace("1.5", "1.50")
+    inbox.add(message(0, text), message(0, text))
+    job = SplitJob(spark, settings())
+    monkeypatch.setattr(list(job.tables.values())[3], "write", lambda *batch: 1 / 0)
+    with pytest.raises(StreamingQueryException, match="division by zero"):
+        job.drain(inbox)
+
+    inbox.add(message(0, text))
+    job = SplitJob(spark, settings())
+    job.drain(inbox)
+    assert rows_of(job.overview(), "section", "place", "label", "dt", "ts") == [
+        ("actions", 2, "tap", "1970-01-02", 86_400_000),
+        ("actions", 4, None, "1970-01-01", 5),
+        ("err", 0, "1.50", "1970-01-01", 5),
+        ("page", 0, None, "1970-01-01", 5),
+    ]
+
+
 def test_replayed_dashboard_batch_counts_no_device_twice(spark, inbox, settings, forget_commit):
     inbox.add(message(0, view("a", 1, ch="web"), 1))
     DashboardJob(spark, settings()).drain(inbox)

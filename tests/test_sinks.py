@@ -6,12 +6,13 @@ import time
 import pytest
 
 from footfall.operators import indexing, offsets, records, search
-from footfall.schemas import INDEX_DOCUMENT
+from footfall.schemas import INDEX_DOCUMENT, SEARCH_REQUESTS
 from footfall.sinks.bulk_files import read_bulk_files, write_bulk_files
 from footfall.sinks.daily_index import IndexJournal, compact
 from footfall.sinks.documents import SubmissionTable, TermTable
 from footfall.sinks.offset_store import OffsetStore
 from footfall.sinks.registry import DeviceRegistry
+from footfall.sinks.request_files import RequestFiles
 from footfall.sources.catalog import read_table, read_topic
 from footfall.storage.table import small_frame
 from tests.support import rows_of
@@ -80,6 +81,27 @@ def test_bulk_files_hold_whole_pairs_of_lines(spark, writes, tmp_path):
     assert pairs == documents.count() == read_bulk_files(spark, f"{tmp_path}/bulk").count()
 
 
+def test_requests_carry_match_sort_page_and_fields(spark, tmp_path):
+    names = ("request_id", "query_text", "sort_order", "page_from", "page_size")
+    sound = [(1, ' "Réd"\n海\\', "asc", 3, 0), (2, "", "ASC", None, None)]
+    unsound = [(3, None, None, 0, 1), (4, "a", None, -1, 1), (5, "a", None, None, -1)]
+    rows = (dict(zip(names, row)) for row in sound + unsound)
+    files = RequestFiles(spark, str(tmp_path))
+    files.write(small_frame(spark, rows, SEARCH_REQUESTS), "title", "rating", ["title"])
+
+    first, second = rows_of(files.read())
+    assert (first[:5], second[:5]) == (sound[0], (2, "", "desc", 0, 2))
+    assert json.loads(first[5]) == {
+        "query": {"match": {"title": sound[0][1]}},
+        "sort": [{"rating": {"order": "asc"}}],
+        "from": 3,
+        "size": 0,
+        "_source": ["title"],
+    }
+    reasons = rows_of(files.quarantine.read(), "request_id", "reason")
+    assert reasons == [(3, "no_text"), (4, "negative_from"), (5, "negative_size")]
+
+
 def test_compacting_again_leaves_the_same_rows(writes, tmp_path):
     once = rows_of(compact(writes, str(tmp_path)))
     assert rows_of(compact(writes, str(tmp_path))) == once
