@@ -49,6 +49,26 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return coded.indices.to_numpy(), coded.dictionary.to_numpy()
 
 
+def rank_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct hashes in order. Returns each element's number, and a place of each.
+
+    Sorting with the places in the lowest bits is several times faster than an indirect sort, and
+    leaves that next to nothing to do.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = np.bitwise_and(tagged, low, out=tagged).view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes.take(order)
+    begins = np.append(True, ordered[1:] != ordered[:-1])
+    numbers = np.empty(len(hashes), np.int32)
+    numbers[order] = np.cumsum(begins, dtype=np.int32) - 1
+    return numbers, order.compress(begins)
+
+
 def flatten(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries end to end, and the size of each. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

@@ -9,17 +9,20 @@ mass r(h) reserved for shorter histories follows from c(h) by Heaps' law. Every
 of plain counts, and the followers of a frequent history never have to be gathered in one place.
 """
 
+import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 
-from footfall.llm.arrays import GOLDEN_RATIO, mix
+from footfall.llm.arrays import GOLDEN_RATIO, mix, rank_hashes
 
 # The token that ends a text. As a history it stands for the start of the next.
 END = 0
+NO_GRAM = 0
 _EMPTY_HISTORY = 0
-_LANE_TOKENS = 128
+_LANE_TOKENS = 32
 
 
 @dataclass(frozen=True)
@@ -35,40 +38,45 @@ class Smoothing:
 class Grams:
     """The distinct n-grams of one length in a run of tokens.
 
-    Each has its ``history`` and its ``suffix`` among the n-grams one shorter, its last ``token``
-    and a ``key`` that is the same in every run. ``ending_at`` names the one that ends at each
-    place, or is -1 where it would reach into the text before.
+    Each has its ``history`` and its ``suffix`` among the n-grams one shorter, and a last ``token``.
     """
 
     history: np.ndarray
     suffix: np.ndarray
     token: np.ndarray
-    key: np.ndarray
-    ending_at: np.ndarray
+
+
+def gram_keys(tokens: np.ndarray, vocabulary: np.ndarray) -> Iterator[np.ndarray]:
+    """For lengths 1, 2 and so on, an even hash of the n-gram that ends at each place.
+
+    ``tokens`` begin with END and index the even hashes in ``vocabulary``. The key is NO_GRAM where
+    an n-gram would reach into the text before.
+    """
+    keys = words = vocabulary.take(tokens)
+    yield keys
+    blocked = np.zeros(0, np.int64)
+    while True:
+        keys = mix(np.roll(keys, 1) * GOLDEN_RATIO + words) << np.uint64(1)
+        missing = np.append(0, blocked + 1) % len(tokens)
+        keys[missing] = NO_GRAM
+        yield keys
+        blocked = np.union1d(missing, np.flatnonzero(tokens == END))
 
 
 def grams_of(tokens: np.ndarray, vocabulary: np.ndarray, order: int) -> list[Grams]:
-    """The n-grams up to ``order`` of tokens that begin with END and index ``vocabulary``."""
+    """The n-grams up to ``order``: single tokens as in ``vocabulary``, longer ones by key."""
     numbers = np.arange(len(vocabulary), dtype=np.int32)
-    grams = [Grams(np.zeros_like(numbers), np.zeros_like(numbers), numbers, vocabulary, tokens)]
-    for length in range(2, order + 1):
-        shorter = grams[-1]
-        grows = (shorter.ending_at[:-1] >= 0) & ((tokens[:-1] != END) | (length == 2))
-        places = np.flatnonzero(grows) + 1
-        found, pairs = pd.factorize(_labels(shorter.ending_at[places - 1], tokens[places]))
-        example = np.empty(len(pairs), np.int32)
-        example[found] = places
-        history, token = shorter.ending_at[example - 1], tokens[example]
-        ending_at = np.full(len(tokens), -1, np.int32)
-        ending_at[places] = found
-        key = mix(shorter.key[history] * GOLDEN_RATIO + vocabulary[token])
-        grams.append(Grams(history, shorter.ending_at[example], token, key, ending_at))
+    grams, shorter = [Grams(np.zeros_like(numbers), np.zeros_like(numbers), numbers)], tokens
+    for keys in itertools.islice(gram_keys(tokens, vocabulary), 1, order):
+        ending_at, places = rank_hashes(keys)
+        grams.append(Grams(shorter.take(places - 1), shorter.take(places), tokens.take(places)))
+        shorter = ending_at
     return grams
 
 
 def _labels(states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """One well-spread integer for each pair."""
-    return mix(states.astype(np.uint64) << np.uint64(32) | tokens.astype(np.uint64))
+    return (states << 32 | tokens).view(np.uint64) * GOLDEN_RATIO
 
 
 class BackoffAutomaton:
@@ -80,7 +88,7 @@ class BackoffAutomaton:
         """``counts`` has each n-gram's count in training, and ``base`` each token's chance."""
         self._order = len(grams)
         # States are numbered by length: the empty history, single tokens, pairs and so on.
-        first_state = np.cumsum([1] + [len(level.key) for level in grams[:-1]])
+        first_state = np.cumsum([1] + [len(level.token) for level in grams[:-1]])
         known = (counts[0] > 0) & (self._order > 1)
         target = np.where(known, first_state[0] + grams[0].token, _EMPTY_HISTORY)
         self._start, chance = target[END], base
@@ -97,11 +105,13 @@ class BackoffAutomaton:
             penalties.append(np.log10(reserved / total))
 
             count = counts[shorter + 1]
-            chance = (count + reserved[level.history] * chance[level.suffix]) / total[level.history]
-            target = target[level.suffix]
+            chance = count + reserved.take(level.history) * chance.take(level.suffix)
+            chance /= total.take(level.history)
             if shorter + 2 < self._order:
                 own = first_state[shorter + 1] + np.arange(len(count))
                 target = np.where(level.token == END, self._start, own)
+            else:
+                target = target.take(level.suffix)
             seen = np.flatnonzero(count)
             labels.append(_labels(first_state[shorter] + level.history[seen], level.token[seen]))
             targets.append(target[seen])
@@ -115,17 +125,17 @@ class BackoffAutomaton:
         reached, weights = np.empty_like(states), np.zeros(len(states))
         lanes = np.arange(len(states))
         while len(lanes):
-            empty = states == _EMPTY_HISTORY
-            done = lanes[empty]
-            reached[done] = self._token_targets[tokens[done]]
-            weights[done] += self._token_weights[tokens[done]]
-            lanes, states = lanes[~empty], states[~empty]
+            if (empty := states == _EMPTY_HISTORY).any():
+                done = lanes[empty]
+                reached[done] = self._token_targets[tokens[done]]
+                weights[done] += self._token_weights[tokens[done]]
+                lanes, states = lanes[~empty], states[~empty]
 
-            arcs = self._arcs.get_indexer(_labels(states, tokens[lanes]))
+            arcs = self._arcs.get_indexer(_labels(states, tokens.take(lanes)))
             failed = arcs < 0
             done, arcs = lanes[~failed], arcs[~failed]
-            reached[done] = self._targets[arcs]
-            weights[done] += self._weights[arcs]
+            reached[done] = self._targets.take(arcs)
+            weights[done] += self._weights.take(arcs)
             lanes, states = lanes[failed], states[failed]
             weights[lanes] += self._penalties[states]
             states = self._fallbacks[states]

@@ -6,21 +6,20 @@ over all blocks back. From those it builds the part of the automaton that it nee
 A frequent n-gram is sent once per block, so it weighs on its shard no more than a rare one.
 """
 
+import itertools
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import GOLDEN_RATIO, factorize, in_chunks, runs_of, starts_of
-from footfall.llm.automaton import END, BackoffAutomaton, Smoothing, grams_of
+from footfall.llm.arrays import GOLDEN_RATIO, factorize, in_chunks, rank_hashes, runs_of, starts_of
+from footfall.llm.automaton import END, NO_GRAM, BackoffAutomaton, Smoothing, gram_keys, grams_of
 from footfall.llm.corpus import spread
-from footfall.llm.steps import Steps, store
+from footfall.llm.steps import Steps, shuffle_tasks, store
 from footfall.llm.words import split_words
 
 BLOCK_BYTES = 3 << 20
@@ -56,7 +55,8 @@ def _make_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.R
         words = split_words(chunk["text"])
         bounds = np.append(starts_of(words.counts), len(words.hashes))
         # An end comes first, and so gets the number END.
-        tokens, vocabulary = factorize(np.insert(words.hashes, bounds, GOLDEN_RATIO))
+        hashes = np.insert(words.hashes, bounds, GOLDEN_RATIO)
+        tokens, vocabulary = factorize(hashes << np.uint64(1))
         whole = [0, len(chunk)]
         yield pa.record_batch(
             {
@@ -81,30 +81,31 @@ def _ask(batches: Iterable[pa.RecordBatch], length: int, shards: int) -> Iterato
         for row in range(len(batch)):
             [block] = batch.slice(row, 1).to_pylist()
             tokens, vocabulary, sizes = _open(block)
-            grams = grams_of(tokens, vocabulary, length)[-1]
-            in_training = grams.ending_at[1:][np.repeat(block["trained"], sizes)]
-            counts = np.bincount(in_training[in_training >= 0], minlength=len(grams.key))
-            order = np.argsort(grams.key)
-            keys, counts = grams.key[order], counts[order]
+            keys = next(itertools.islice(gram_keys(tokens, vocabulary), length - 1, None))
+            # Keys are even, which leaves their lowest bit to tell whether they count.
+            counted = np.append(False, np.repeat(block["trained"], sizes)) & (keys != NO_GRAM)
+            flagged = np.sort(keys | counted)
+            flags = flagged & np.uint64(1)
+            starts, _ = runs_of(keys := flagged - flags)
+            keys, counts = keys[starts], np.add.reduceat(flags, starts)
             shard = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
             parts = [slice(start, start + size) for start, size in zip(*runs_of(shard))]
-            if parts:
-                yield pa.record_batch(
-                    {
-                        "shard": pa.array([int(shard[part.start]) for part in parts], pa.int32()),
-                        "block": [block["block"]] * len(parts),
-                        "keys": [_pack(np.diff(keys[p], prepend=np.uint64(0))) for p in parts],
-                        "counts": [_pack(counts[part]) for part in parts],
-                    }
-                )
+            yield pa.record_batch(
+                {
+                    "shard": pa.array([int(shard[part.start]) for part in parts], pa.int32()),
+                    "block": [block["block"]] * len(parts),
+                    "keys": [keys[part].tobytes() for part in parts],
+                    "counts": [_pack(counts[part]) for part in parts],
+                }
+            )
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    keys = [np.cumsum(_unpack(packed, np.uint64)) for packed in questions["keys"].to_pylist()]
+    keys = [np.frombuffer(part, np.uint64) for part in questions["keys"].to_pylist()]
     counts = [_unpack(packed, np.float64) for packed in questions["counts"].to_pylist()]
-    numbers, _ = pd.factorize(np.concatenate(keys))
+    numbers, _ = rank_hashes(np.concatenate(keys))
     sums = np.bincount(numbers, np.concatenate(counts)).astype(np.int64)
-    answers = np.split(sums[numbers], np.cumsum([len(part) for part in keys])[:-1])
+    answers = np.split(sums.take(numbers), np.cumsum([len(part) for part in keys])[:-1])
     once = np.arange(len(questions)) == 0
     return pa.table(
         {
@@ -123,11 +124,10 @@ def _score(
     [block] = blocks.to_pylist()
     tokens, vocabulary, sizes = _open(block)
     grams = grams_of(tokens, vocabulary, order)
-    counts = [np.zeros(len(level.key), np.int64) for level in grams]
-    for length, (level, count) in enumerate(zip(grams, counts), start=1):
-        parts = answers.filter(pc.field("length") == length).sort_by("shard")["counts"].to_pylist()
-        if parts:
-            count[np.argsort(level.key)] = np.concatenate([_unpack(p, np.int64) for p in parts])
+    parts = answers.sort_by([("length", "ascending"), ("shard", "ascending")])["counts"]
+    by_key = np.concatenate([_unpack(part, np.int64) for part in parts.to_pylist()])
+    counts = np.split(by_key, np.cumsum([len(level.token) for level in grams])[:-1])
+    counts[0] = counts[0][rank_hashes(vocabulary)[0]]
     base = (counts[0] + smoothing.added) / mass
     weights = BackoffAutomaton(grams, counts, base, smoothing).traverse(tokens)
     starts = starts_of(sizes)
@@ -166,12 +166,13 @@ def score_documents(
     with Steps(documents.sparkSession, "language-model") as steps:
         pack = partial(_make_blocks, limit=BLOCK_BYTES)
         blocks = steps.materialize(texts.mapInArrow(pack, _BLOCKS))
-        # With a shard for every two blocks, shards stay of one size however large the corpus is.
-        shards = blocks.count() // 2 + 1
+        # With a shard for every three blocks, shards stay of one size however large the corpus.
+        shards = blocks.count() // 3 + 1
+        tasks = min(3 * shards, shuffle_tasks(documents))
         answers = [
             steps.materialize(
                 blocks.mapInArrow(partial(_ask, length=length, shards=shards), _QUESTIONS)
-                .repartitionById(shards, "shard")
+                .repartitionById(min(shards, tasks), "shard")
                 .groupBy("shard")
                 .applyInArrow(_answer, _ANSWERS)
             ).withColumn("length", F.lit(length))
@@ -184,7 +185,6 @@ def score_documents(
         def score(block: pa.Table, counts: pa.Table) -> pa.Table:
             return _score(block, counts, order, smoothing, mass)
 
-        tasks = max(shards, documents.sparkSession.sparkContext.defaultParallelism)
         replies = reduce(DataFrame.union, answers).repartition(tasks, "block").groupBy("block")
         paired = blocks.repartition(tasks, "block").groupBy("block").cogroup(replies)
         scores = store(paired.applyInArrow(score, _SCORES), "language-model-scores")

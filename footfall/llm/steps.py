@@ -42,10 +42,13 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return Steps(rows.sparkSession, label).materialize(rows)
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def by_key(rows: DataFrame, *key: str) -> DataFrame:
     """Bring the rows of each key together, for a task that streams through whole groups.
 
     The number of tasks is fixed, as adaptive execution would size them by bytes and not by work.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
+    return rows.repartition(shuffle_tasks(rows), *key).sortWithinPartitions(*key)
