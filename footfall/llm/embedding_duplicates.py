@@ -6,12 +6,17 @@
    nearly all pairs. Only codes move for this.
 3. Vectors are fetched for the pairs that remain, and their cosines computed exactly. A task passes
    on each row's number of links and one link, not the pairs.
+
+A mass of near copies would make that quadratic. So a bounded sample is searched for such masses,
+and each gets a *ball* of half the threshold's angle. Any two rows in a ball are certain to be
+linked, so they are counted instead of compared, and only meet the rows outside it.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +30,17 @@ from footfall.llm.linking import SLICE_ROWS, components, in_tiles, slice_of, uni
 from footfall.llm.steps import Steps, by_key, store
 from footfall.operators.skew import lookup
 
+SAMPLE_ROWS = 2048
+
+_NO_BALL = -1
 _BUCKET_ROWS = 256
 _CONFIDENCE_DEVIATIONS = 4.5
 
 _TILE = ("group", "low", "high")
-_CODED = "id bigint, copies bigint, size int, codes binary, factors binary, buckets array<bigint>"
+_CODED = (
+    "id bigint, copies bigint, size int, ball int, codes binary, factors binary, "
+    "buckets array<bigint>"
+)
 _SUSPECTS = "group bigint, low bigint, high bigint, slice bigint, band int, id bigint"
 
 
@@ -41,14 +52,16 @@ class _Search:
     band_bits: int
     bands: int
     seed: int
+    centres: list[np.ndarray]
     _codecs: dict[int, Codec] = field(default_factory=dict)
 
     @classmethod
-    def among(cls, vectors: int, threshold: float, miss_chance: float, seed: int) -> "_Search":
-        bits = math.ceil(math.log2(max(vectors / _BUCKET_ROWS, 1)))
+    def among(cls, vectors: DataFrame, threshold: float, miss_chance: float, seed: int) -> Self:
+        rows = vectors.count()
+        bits = math.ceil(math.log2(max(rows / _BUCKET_ROWS, 1)))
         agree = (1 - math.acos(threshold) / math.pi) ** bits
         bands = 1 if agree == 1 else math.ceil(math.log(miss_chance) / math.log(1 - agree))
-        return cls(threshold, bits, bands, seed)
+        return cls(threshold, bits, bands, seed, _centres(vectors, rows, threshold))
 
     def codec(self, size: int) -> Codec:
         if size not in self._codecs:
@@ -63,14 +76,22 @@ class _Search:
         band_names = mix(np.arange(self.bands, dtype=np.uint64) + np.uint64(size << 32))
         return mix(patterns + band_names).view(np.int64)
 
+    def balls(self, units: np.ndarray) -> np.ndarray:
+        balls = np.full(len(units), _NO_BALL, np.int32)
+        for ball, centre in enumerate(self.centres):
+            if len(centre) == units.shape[1]:
+                balls[units @ centre > math.cos(math.acos(self.threshold) / 2) + 1e-9] = ball
+        return balls
+
     def undecided(self, tile: pa.RecordBatch) -> np.ndarray:
         """The pairs of a tile, lower id first, whose upper confidence bound reaches the goal."""
         codec = self.codec(tile["size"][0].as_py())
         factors = binaries_as_rows(tile["factors"], np.float32)
         bounds = codec.estimates(binaries_as_rows(tile["codes"], np.uint8), factors)
         bounds += _CONFIDENCE_DEVIATIONS * codec.deviations(factors, self.threshold)
-        ids, slices = tile["id"].to_numpy(), tile["slice"].to_numpy()
+        ids, slices, balls = (tile[name].to_numpy() for name in ("id", "slice", "ball"))
         pairs = (bounds >= self.threshold - 1e-4) & (ids[:, None] < ids)
+        pairs &= (balls[:, None] != balls) | (balls == _NO_BALL)
         return pairs if tile["low"][0] == tile["high"][0] else pairs & (slices[:, None] != slices)
 
 
@@ -80,19 +101,43 @@ def _scaled(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
+def _units(vectors: pa.Array) -> np.ndarray:
+    rows = _scaled(vectors)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _by_size(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    sizes = batch["vector"].value_lengths().to_numpy()
+    for size in np.unique(sizes).tolist():
+        yield size, batch.filter(sizes == size)
+
+
+def _centres(vectors: DataFrame, rows: int, threshold: float) -> list[np.ndarray]:
+    """The middles of the groups that, going by a sample, are larger than a slice."""
+    sample = vectors.select("id", "vector").orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).toArrow()
+    fewest, centres = max(SLICE_ROWS * len(sample) / max(rows, 1), 8), []
+    for batch in sample.combine_chunks().to_batches():
+        for _, some in _by_size(batch):
+            units = _units(some["vector"])
+            near = units @ units.T >= threshold
+            while (group := near[near.sum(axis=1).argmax()].copy()).sum() >= fewest:
+                middle = units[group].sum(axis=0)
+                centres.append(middle / np.linalg.norm(middle))
+                near[:, group] = False
+    return centres
+
+
 def _encode(batches: Iterable[pa.RecordBatch], search: _Search) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes = batch["vector"].value_lengths().to_numpy()
-        for size in np.unique(sizes).tolist():
-            rows = batch.filter(sizes == size)
-            units = _scaled(rows["vector"])
-            units /= np.linalg.norm(units, axis=1, keepdims=True)
+        for size, rows in _by_size(batch):
+            units = _units(rows["vector"])
             codes, factors = search.codec(size).encode(units)
             yield pa.record_batch(
                 {
                     "id": rows["id"],
                     "copies": rows["copies"],
                     "size": np.full(len(rows), size, np.int32),
+                    "ball": search.balls(units),
                     "codes": rows_as_binaries(codes),
                     "factors": rows_as_binaries(factors),
                     "buckets": pa.array(list(search.buckets(units)), pa.list_(pa.int64())),
@@ -100,6 +145,40 @@ def _encode(batches: Iterable[pa.RecordBatch], search: _Search) -> Iterator[pa.R
             )
 
 
+def _dealt_to_tiles(coded: DataFrame, steps: Steps) -> DataFrame:
+    """Tiles with every pair of each bucket, but those inside a large bucket's fullest ball."""
+    members = coded.select(
+        F.posexplode("buckets").alias("band", "group"), "id", "size", "ball", "codes", "factors"
+    )
+    fullest = F.max(F.when(F.col("ball") != _NO_BALL, F.struct("count", "ball")))
+    inside = F.coalesce(fullest["count"], F.lit(0))
+    large = steps.materialize(
+        members.groupBy("group", "ball")
+        .count()
+        .groupBy("group")
+        .agg(
+            fullest["ball"].alias("fullest"),
+            F.ceil(inside / SLICE_ROWS).alias("inner"),
+            F.greatest(F.ceil((F.sum("count") - inside) / SLICE_ROWS), F.lit(1)).alias("outer"),
+        )
+        .where(F.col("inner") + F.col("outer") > 1)
+    )
+    rows = lookup(members, large, ["group"], ["id"], "left").fillna({"inner": 0, "outer": 1})
+    in_ball, outer = F.col("ball") == F.col("fullest"), F.col("outer")
+    place = F.when(in_ball, outer + slice_of("inner")).otherwise(slice_of(outer))
+    partners = F.when(in_ball, outer).otherwise(outer + F.col("inner"))
+    return in_tiles(rows.withColumn("slice", place), partners).drop("fullest", "inner", "outer")
+
+
+def _links_in_balls(coded: DataFrame) -> DataFrame:
+    inside = coded.where(F.col("ball") != _NO_BALL)
+    # The sample bounds the number of balls.
+    balls = inside.groupBy("ball").agg(F.min("id").alias("other"), F.sum("copies").alias("all"))
+    return inside.join(F.broadcast(balls), "ball").select(
+        "id", "other", F.col("all") - F.col("copies")
+    )
+
+
 def _tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, sizes in whole_groups(batches, _TILE):
         for start, size in zip(starts_of(sizes)[sizes > 1], sizes[sizes > 1]):
@@ -161,32 +240,21 @@ def embedding_groups(
     with Steps(embeddings.sparkSession, "embedding-duplicates") as steps:
         rows = with_originals(vectors, steps)
         distinct = rows.where("id = original AND digest IS NOT NULL")
-        search = _Search.among(embeddings.count(), threshold, miss_chance, seed)
+        search = _Search.among(distinct, threshold, miss_chance, seed)
         coded = steps.materialize(
             distinct.select("id", "copies", "vector").mapInArrow(
                 partial(_encode, search=search), _CODED
             )
         )
 
-        members = coded.select(
-            F.posexplode("buckets").alias("band", "group"), "id", "size", "codes", "factors"
-        )
-        large = steps.materialize(
-            members.groupBy("group")
-            .agg(F.ceil(F.count("*") / SLICE_ROWS).alias("slices"))
-            .where("slices > 1")
-        )
-        slices = F.coalesce("slices", F.lit(1))
-        sliced = lookup(members, large, ["group"], ["id"], "left")
-        tiles = in_tiles(sliced.withColumn("slice", slice_of(slices)), slices).drop("slices")
+        tiles = _dealt_to_tiles(coded, steps)
         suspects = by_key(tiles, *_TILE).mapInArrow(partial(_screen, search=search), _SUSPECTS)
 
         filled = vectors.drop("digest").join(coded, "id").join(suspects, "id")
-        found = steps.materialize(
-            by_key(filled, *_TILE).mapInArrow(
-                partial(_recompute, search=search), "node bigint, other bigint, links bigint"
-            )
+        found = by_key(filled, *_TILE).mapInArrow(
+            partial(_recompute, search=search), "node bigint, other bigint, links bigint"
         )
+        found = steps.materialize(found.union(_links_in_balls(coded)) if search.centres else found)
         linked = steps.materialize(
             found.groupBy(F.col("node").alias("id"))
             .agg(F.sum("links").alias("links"))
