@@ -29,23 +29,23 @@ class Criteria:
     """What makes a leak, and how it is searched for.
 
     A document leaks an item if one stretch of it has ``copied`` of the item's words in order, or
-    ``paraphrased`` of them and ``answered`` of the answer's. Items of fewer than ``min_words``
-    occur by chance and are never leaks. The benchmark is searched for in blocks of ``block_chars``,
-    which bound what tasks are sent, each in a latent space of ``rank`` fitted in ``passes``.
+    ``paraphrased`` of them and ``answered`` of the answer's, or ``quoted_words`` without a gap.
+    Items of fewer than ``min_words`` occur by chance and are never leaks. Places are looked at if
+    they reach ``cosine`` times that of a copy. The benchmark is searched for in blocks of
+    ``block_chars``, which bound what tasks are sent, each in a latent space of ``rank`` dimensions
+    that is fitted in so many ``passes`` over the corpus.
     """
 
     copied: float = 0.7
     paraphrased: float = 0.5
     answered: float = 0.65
+    quoted_words: int = 13
     min_words: int = 5
     cosine: float = 0.4
     rank: int = 64
     passes: int = 1
     block_chars: int = 250_000
 
-    def met_by(self, overlap: float, answered: bool) -> bool:
-        return overlap >= (self.paraphrased if answered else self.copied)
-
 
 def common_lengths(pattern: Sequence[int], texts: Iterable[Sequence[int]]) -> Iterator[int]:
     """The length of the longest common subsequence with each text, a table row per integer."""
@@ -68,22 +68,32 @@ def _by_text(words: Words) -> list[np.ndarray]:
     return np.split(words.hashes, starts_of(words.counts)[1:])
 
 
+def _runs(words: list, length: int) -> Iterator[tuple]:
+    return zip(*(words[start:] for start in range(length)))
+
+
 def _inspect(
-    item: list, answer: list, text: np.ndarray, near: int, least: float
-) -> tuple[float, float]:
-    """The most of an item that a stretch of twice its length has, and how much of the answer.
+    item: list, answer: list, text: np.ndarray, near: int, criteria: Criteria
+) -> tuple[float, bool] | None:
+    """The overlap and whether the answer is given, if the item leaks at about ``near``.
 
-    The item would begin at about ``near``. Less than ``least`` of it may be reported as none.
+    The overlap is the most of the item that a stretch of twice its length has in order.
     """
     slack = PASSAGE_WORDS + len(item) // 2
     starts = range(max(near - slack, 0), max(near, 0) + slack, max(len(item) // 2, 1))
-    [anywhere] = common_lengths(item, [text[starts[0] : starts[-1] + 2 * len(item)].tolist()])
-    if anywhere < least * len(item):
-        return 0.0, 0.0
+    region = text[starts[0] : starts[-1] + 2 * len(item)].tolist()
+    [anywhere] = common_lengths(item, [region])
+    run = criteria.quoted_words
+    quoted = anywhere >= run and not set(_runs(item, run)).isdisjoint(_runs(region, run))
+    if not quoted and anywhere < min(criteria.paraphrased, criteria.copied) * len(item):
+        return None
+
     stretches = (text[start : start + 2 * len(item)].tolist() for start in starts)
     common, start = max(zip(common_lengths(item, stretches), starts))
     [given] = common_lengths(answer, [text[start : start + 2 * (len(item) + len(answer))].tolist()])
-    return common / len(item), given / len(answer)
+    overlap, answered = common / len(item), given >= criteria.answered * len(answer)
+    leaks = quoted or overlap >= (criteria.paraphrased if answered else criteria.copied)
+    return (overlap, answered) if leaks else None
 
 
 def _find_leaks(
@@ -92,7 +102,6 @@ def _find_leaks(
     sought = _split(item.text for item in items)
     item_starts, questions = starts_of(sought.counts), _by_text(sought)
     answers = _by_text(_split(item.answer for item in items))
-    least = min(criteria.paraphrased, criteria.copied)
     for chunk in in_chunks(batches):
         words = split_words(chunk["text"], AT_PUNCTUATION)
         here, there = index.search(words, criteria.cosine)
@@ -103,10 +112,10 @@ def _find_leaks(
         for (row, item), group in itertools.groupby(candidates.T.tolist(), lambda c: c[:2]):
             question = questions[item].tolist()
             answer = answers[item].tolist() or question[-max(len(question) // 4, 4) :]
-            findings = (_inspect(question, answer, texts[row], near, least) for *_, near in group)
-            judged = ((overlap, given >= criteria.answered) for overlap, given in findings)
-            if passed := [finding for finding in judged if criteria.met_by(*finding)]:
-                leaks.append((chunk["doc_id"][row].as_py(), items[item].item_id, *max(passed)))
+            nears = (near for _, _, near in group)
+            findings = (_inspect(question, answer, texts[row], near, criteria) for near in nears)
+            if worst := max(filter(None, findings), default=None):
+                leaks.append((chunk["doc_id"][row].as_py(), items[item].item_id, *worst))
         if leaks:
             types = pa.int64(), pa.int64(), pa.float64(), pa.bool_()
             names = ["doc_id", "item_id", "overlap", "answered"]
