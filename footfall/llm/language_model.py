@@ -149,7 +149,7 @@ def score_documents(
     """Learn from the documents for which ``trains`` holds, and score all of them.
 
     Tokens are the words between ASCII white space, A to Z lower-cased, and then one end. N-grams
-    are told apart by 64-bit hashes, and none is pruned. Returns for each row:
+    are told apart by 63-bit hashes, and none is pruned. Returns for each row:
 
     - ``doc_id``, and whether it ``trained`` the model; it did not where ``trains`` is null;
     - ``n_tokens``, of which ``n_known`` occur among the ``train_tokens``;

@@ -61,8 +61,14 @@ def _cue_words(index: DataFrame, share: float) -> list[str]:
     return sorted(cues)
 
 
+def _closest() -> Column:
+    """The best of some matches: the closest, then the longest, then the first by name."""
+    order = F.struct(-F.col("dice"), -F.col("shared"), "license")
+    return F.min_by(F.struct("license", "dice", "shared"), order).alias("closest")
+
+
 def _matches(texts: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
-    """The closest template of each passage that has one: (doc_id, license, dice)."""
+    """The closest template of each passage that has one: (doc_id, license, dice, shared)."""
     share = threshold / (2 - threshold) - 1e-9
     lines, paragraphs = F.split("text", r"\R"), F.split("text", r"\n[^\p{L}\p{N}\n]*\n")
     every_passage = F.array_union(F.concat(lines, paragraphs), F.array("text"))
@@ -72,16 +78,17 @@ def _matches(texts: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
         .toDF("doc_id", "passage", "text")
     )
     size, template_size = F.col("size"), F.col("template_size")
-    closest = F.max_by("license", F.struct("dice", -F.col("template")))
     return (
         _with_bigrams(passages)
         .join(F.broadcast(index), "bigram")
         .where((size >= share * template_size) & (template_size >= share * size))
         .groupBy("doc_id", "passage", "template", "license")
-        .agg((2 * F.count("*") / F.max(size + template_size)).alias("dice"))
+        .agg(F.count("*").alias("shared"), F.max(size + template_size).alias("sizes"))
+        .withColumn("dice", 2 * F.col("shared") / F.col("sizes"))
         .where(F.col("dice") >= threshold)
         .groupBy("doc_id", "passage")
-        .agg(closest.alias("license"), F.max("dice").alias("dice"))
+        .agg(_closest())
+        .select("doc_id", "closest.*")
     )
 
 
@@ -91,9 +98,9 @@ def scan_licenses(
     """Find the licences that a passage of each document matches with ``threshold`` or more.
 
     Returns a row per document: ``doc_id``, the closest ``license`` with its ``dice``, both null if
-    there is none, and all its sorted ``licenses``. Ties go to the first name. Null, blank and
-    one-word texts match nothing, and long ones are scanned in full. Null and repeated ids are
-    settled by ``one_per_id``, other columns are ignored, and no rows give no rows.
+    there is none, and all its sorted ``licenses``. Ties go to the longer match, then the first
+    name. Null, blank and one-word texts match nothing, and long ones are scanned in full. Null and
+    repeated ids are settled by ``one_per_id``, other columns are ignored, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -102,11 +109,8 @@ def scan_licenses(
     found = (
         _matches(texts_of(documents), index, threshold)
         .groupBy("doc_id")
-        .agg(
-            F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license"),
-            F.max("dice").alias("dice"),
-            F.sort_array(F.collect_set("license")).alias("licenses"),
-        )
+        .agg(_closest(), F.sort_array(F.collect_set("license")).alias("licenses"))
+        .select("doc_id", "closest.license", "closest.dice", "licenses")
     )
     return (
         documents.select("doc_id")
