@@ -157,12 +157,8 @@ def confirm_matches(matches: DataFrame, texts: DataFrame, min_bytes: int = 200)
 
     ``spans`` lists the maximal runs of repeated bytes as (start, stop), counted from zero.
     """
-    anchors = (
-        matches.repartition("doc_id")
-        .distinct()
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("position", "least", "most")).alias("anchors"))
-    )
+    places = F.collect_set(F.struct("position", "least", "most"))
+    anchors = matches.repartition("doc_id").groupBy("doc_id").agg(places.alias("anchors"))
     with Steps(texts.sparkSession, "repeats") as steps:
         pieces = steps.materialize(
             texts.join(anchors.hint("shuffle_hash"), "doc_id").mapInArrow(
@@ -187,7 +183,10 @@ def confirm_matches(matches: DataFrame, texts: DataFrame, min_bytes: int = 200)
             pieces = results.where("core IS NOT NULL")
             if crowded.count() == 0:
                 break
-        spans = reduce(DataFrame.union, found).selectExpr(
+        # The index itself has compared the strings of periodic text.
+        echoed = matches.where("echo > 0").withColumn("least", F.col("least") - F.col("echo"))
+        covered = (rows.select("doc_id", "position", "least", "most") for rows in [*found, echoed])
+        spans = reduce(DataFrame.union, covered).selectExpr(
             "doc_id", "position - most AS start", f"position - least + {min_bytes} AS stop"
         )
         return store(_maximal(spans), "repeated-spans")

@@ -30,11 +30,13 @@ from footfall.llm.arrays import (
 )
 from footfall.llm.steps import Steps, freeing_shuffles
 from footfall.storage import files
+from footfall.storage.scratch import cached
 
 PREFIX_BYTES = 32
 
-# The strings anchored at ``position`` begin from ``least`` to ``most`` bytes before it.
-SUFFIXES = "prefix binary, doc_id bigint, position int, least int, most int"
+# The strings anchored at ``position`` begin from ``least`` to ``most`` bytes before it. In periodic
+# text they then come again and again for ``echo`` bytes, and only their last return is indexed too.
+SUFFIXES = "prefix binary, doc_id bigint, position int, least int, most int, echo int"
 # ``first`` marks a row of every prefix, and ``tied`` every row whose prefix may come twice.
 _LEVEL = f"{SUFFIXES}, first boolean, tied boolean"
 
@@ -43,8 +45,16 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 def _anchors(data: np.ndarray, choices: int) -> np.ndarray:
-    """For each position, the one among the next ``choices`` whose eight bytes hash lowest."""
+    """For each position, the one among the next ``choices`` whose eight bytes hash lowest.
+
+    Those whose bytes recur within their prefix come last, or every period would be an anchor.
+    """
     best = eight_bytes_at(data) * GOLDEN_RATIO
+    short = (best >> np.uint64(48)).astype(np.uint16)
+    recurs = np.zeros(len(best), bool)
+    for period in range(1, PREFIX_BYTES - 7):
+        recurs[:-period] |= short[:-period] == short[period:]
+    best[recurs] |= np.uint64(1 << 63)
     best &= ~_LOW_HALF
     best |= np.arange(len(best), dtype=np.uint64)
     covered = 1
@@ -55,6 +65,19 @@ def _anchors(data: np.ndarray, choices: int) -> np.ndarray:
     return best.astype(np.int32)
 
 
+def _echoes(
+    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, alike: np.ndarray
+) -> np.ndarray:
+    """Which stretches of ``data`` are ``alike`` the one before them, and have the same bytes."""
+    width = sizes.max()
+    stretches = sliding_window_view(np.pad(data, (0, width)), width)
+    candidates, echoes = np.flatnonzero(alike) + 1, np.zeros(len(starts), bool)
+    for some in np.array_split(candidates, len(candidates) // 4096 + 1):
+        differs = stretches[starts[some]] != stretches[starts[some - 1]]
+        echoes[some] = ~(differs & (np.arange(width) < sizes[some, None])).any(axis=1)
+    return echoes
+
+
 def _anchored_suffixes(
     batches: Iterable[pa.RecordBatch], min_bytes: int
 ) -> Iterator[pa.RecordBatch]:
@@ -70,13 +93,23 @@ def _anchored_suffixes(
         starts, lengths = starts[inside], lengths[inside]
         positions = anchors[starts]
         owners = np.searchsorted(ends, positions, side="right")
+        least, most = positions - (starts + lengths - 1), positions - starts
+
+        alike = (np.diff(owners) == 0) & (np.diff(least) == 0) & (np.diff(most) == 0)
+        firsts = np.flatnonzero(~_echoes(data, starts, lengths + min_bytes - 1, alike))
+        lasts = np.append(firsts[1:], len(positions)) - 1
+        echo = np.zeros(len(positions), np.int32)
+        echo[firsts] = positions[lasts] - positions[firsts]
+        kept = np.union1d(firsts, lasts)
+        positions, owners = positions[kept], owners[kept]
         yield pa.record_batch(
             {
                 "prefix": rows_as_binaries(sliding_window_view(data, PREFIX_BYTES)[positions]),
                 "doc_id": chunk["doc_id"].take(owners),
                 "position": (positions - (ends - sizes)[owners]).astype(np.int32),
-                "least": (positions - (starts + lengths - 1)).astype(np.int32),
-                "most": (positions - starts).astype(np.int32),
+                "least": least[kept].astype(np.int32),
+                "most": most[kept].astype(np.int32),
+                "echo": echo[kept],
             }
         )
 
@@ -141,7 +174,9 @@ class SuffixIndex:
         levels = self.levels()
         new = Level(sum(level.batches for level in levels), 1)
         sample = partial(_anchored_suffixes, min_bytes=self.min_bytes)
-        self._write(new, texts.mapInArrow(sample, SUFFIXES))
+        # Sorting reads its input twice, the first time to choose the ranges.
+        with cached(texts.mapInArrow(sample, SUFFIXES)) as suffixes:
+            self._write(new, suffixes)
 
         batch = self.read(new)
         found = [batch.where("tied")]
