@@ -1,7 +1,7 @@
 """Counting the tokens of a byte-level BPE tokenizer, with all words of a batch merging in step.
 
 Texts are cut into pre-tokens, and the distinct ones held as one ragged array of symbols. In each
-round, every pre-token merges all occurrences of its own lowest-ranked pair. One with no ranked pair
+step, every pre-token merges all occurrences of its own lowest-ranked pair. One with no ranked pair
 left drops out, and its symbols are its tokens.
 """
 

@@ -39,7 +39,7 @@ _WINDOWS_AT_ONCE = 1024
 # A vocabulary has the features that tell the classes apart best by the G-test, and the commonest.
 _LEAST_G, _TELLING_FEATURES, _COMMON_FEATURES = 12.0, 20_000, 30
 _CLEAN_WEIGHT = 20
-_ROUNDS, _STEPS_PER_ROUND, _BATCH_WINDOWS = 3, 60, 96
+_PHASES, _STEPS_PER_PHASE, _BATCH_WINDOWS = 3, 60, 96
 _NETWORK_RATE, _EMBEDDING_RATE = 0.03, 0.005
 # The chance that a text is labelled toxic for nothing that its windows show. Allowing for it keeps
 # such labels from being pinned on harmless words.
@@ -200,7 +200,7 @@ def train(texts: pa.Array, toxic: np.ndarray, odds: float = 1.0, seed: int = 0)
         weights |= dict.fromkeys(_KINDS, np.zeros((0, _EMBEDDING_SIZE), np.float32))
         return ToxicityModel(dict.fromkeys(_KINDS, np.zeros(0, np.uint64)), weights)
 
-    # Embeddings start from the count ratios, which also point out the first round's windows.
+    # Embeddings start from the count ratios, which also point out the first phase's windows.
     vocabularies = {}
     for kind in _KINDS:
         vocabularies[kind], evidence = _choose_features(texts, toxic, kind)
@@ -212,12 +212,12 @@ def train(texts: pa.Array, toxic: np.ndarray, odds: float = 1.0, seed: int = 0)
 
     optimiser = Adam(weights)
     labels = toxic[encoded.windows.owners]
-    for done in range(_ROUNDS):
+    for done in range(_PHASES):
         worst = encoded.worst(encoded.logits(weights) if done else verdicts)
         # Any window of a clean text is clean, so some are drawn at random as well.
         pools = worst[toxic], worst[~toxic], np.flatnonzero(~labels)
         slowed = {name: rate / (done + 1) for name, rate in rates.items()}
-        for _ in range(_STEPS_PER_ROUND):
+        for _ in range(_STEPS_PER_PHASE):
             batch = np.concatenate([random.choice(pool, _BATCH_WINDOWS // 3) for pool in pools])
             optimiser.step(_learn(encoded, encoded.windows[batch], labels[batch], weights), slowed)
     # A third of each batch was toxic.
