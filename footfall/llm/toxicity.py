@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import (
     eight_bytes_at,
     factorize,
+    mix,
     owners_of,
     ranges,
+    rank_hashes,
     runs_of,
     starts_of,
     text_slices,
 )
 from footfall.llm.corpus import spread, texts_of
+from footfall.llm.near_duplicates import shingle_sets
 from footfall.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 from footfall.llm.words import AT_PUNCTUATION, Windows, Words, split_words, windows_over
 from footfall.storage.scratch import cached
@@ -38,7 +41,7 @@ _EMBEDDING_SIZE, _UNITS = 8, 8
 _WINDOWS_AT_ONCE = 1024
 # A vocabulary has the features that tell the classes apart best by the G-test, and the commonest.
 _LEAST_G, _TELLING_FEATURES, _COMMON_FEATURES = 12.0, 20_000, 30
-_CLEAN_WEIGHT = 20
+_WORDS_PER_TEXT, _CLEAN_WEIGHT = 3, 20
 _PHASES, _STEPS_PER_PHASE, _BATCH_WINDOWS = 3, 60, 96
 _NETWORK_RATE, _EMBEDDING_RATE = 0.03, 0.005
 # The chance that a text is labelled toxic for nothing that its windows show. Allowing for it keeps
@@ -138,38 +141,51 @@ class ToxicityModel:
         return toxicity(text)
 
 
+def _unalike(texts: pa.Array) -> pa.Array:
+    """The texts less their near copies, whose ordinary words would all seem telling."""
+    seen, kept = set(), []
+    for some in text_slices(texts):
+        for shingles in shingle_sets(texts[some], 3):
+            lowest = set(shingles[:8].tolist())
+            kept.append(2 * len(lowest & seen) <= len(lowest))
+            seen |= lowest
+    return texts.filter(kept)
+
+
 def _keys_by_text(texts: pa.Array, kind: str) -> Iterator[np.ndarray]:
-    """The distinct features of each text."""
+    """The features of each text, once for each distinct word that has them, up to a few times."""
     for some in text_slices(texts):
         words = split_words(texts[some], AT_PUNCTUATION)
-        keys, holders = _features(words, np.arange(len(words.hashes)))[kind]
+        owners = owners_of(words.counts)
+        _, firsts = rank_hashes(mix(words.hashes + owners.astype(np.uint64)))
+        keys, holders = _features(words, firsts)[kind]
         numbers, distinct = factorize(keys)
-        pairs = np.sort(owners_of(words.counts)[holders] << 32 | numbers)
-        yield distinct[pairs[runs_of(pairs)[0]].astype(np.int32)]
+        pairs = np.sort(owners[firsts][holders] << 32 | numbers)
+        yield distinct[pairs[ranges(0, runs_of(pairs)[1]) < _WORDS_PER_TEXT].astype(np.int32)]
 
 
-def _choose_features(texts: pa.Array, toxic: np.ndarray, kind: str) -> tuple[np.ndarray, ...]:
+def _choose_features(clean: pa.Array, toxic: pa.Array, kind: str) -> tuple[np.ndarray, ...]:
     """The keys of a vocabulary, and how strongly each speaks for toxicity."""
     tallies = [
-        pc.value_counts(pa.chunked_array(_keys_by_text(texts.filter(side), kind), pa.uint64()))
-        for side in (~toxic, toxic)
+        pc.value_counts(pa.chunked_array(_keys_by_text(texts, kind), pa.uint64()))
+        for texts in (clean, toxic)
     ]
     numbers, keys = factorize(np.concatenate([tally.field("values") for tally in tallies]))
     held = np.zeros((2, len(keys)))
     for side, places in enumerate(np.split(numbers, [len(tallies[0])])):
         held[side, places] = tallies[side].field("counts")
-    sizes = np.array([[(~toxic).sum()], [toxic.sum()]])
-    g_statistic = 0
-    for observed in (held, sizes - held):
-        expected = observed.sum(axis=0) * sizes / len(toxic)
-        g_statistic += 2 * (observed * np.log((observed + 1e-9) / (expected + 1e-9))).sum(axis=0)
+    sizes = np.array([[len(clean)], [len(toxic)]])
+    expected = np.outer(held.sum(axis=1), held.sum(axis=0)) / max(held.sum(), 1)
+    g_statistic = 2 * (held * np.log((held + 1e-9) / (expected + 1e-9))).sum(axis=0)
     telling = np.argsort(-g_statistic, kind="stable")[:_TELLING_FEATURES]
     common = np.argsort(-held.sum(axis=0), kind="stable")[:_COMMON_FEATURES]
     chosen = np.union1d(telling[g_statistic[telling] >= _LEAST_G], common)
     # One window can condemn a text, so a feature must be all but absent from clean ones.
     in_clean, in_toxic = held[:, chosen] / sizes
-    ratios = (in_toxic + 1 / len(toxic)) / (_CLEAN_WEIGHT * in_clean + 1 / len(toxic))
-    return keys[chosen], np.maximum(np.log(ratios), 0)
+    ratios = (in_toxic + 1 / sizes.sum()) / (_CLEAN_WEIGHT * in_clean + 1 / sizes.sum())
+    # Among so many features, one that barely passes the test mostly does so by chance.
+    trust = 1 - _LEAST_G / np.maximum(g_statistic[chosen], _LEAST_G)
+    return keys[chosen], trust * np.maximum(np.log(ratios), 0)
 
 
 def _learn(encoded: _Encoded, windows: Windows, toxic: np.ndarray, weights: Weights) -> Weights:
@@ -187,6 +203,19 @@ def _learn(encoded: _Encoded, windows: Windows, toxic: np.ndarray, weights: Weig
     return gradients
 
 
+def _calibration(logits: np.ndarray, toxic: np.ndarray, odds: float) -> np.ndarray:
+    """Platt's slope and shift, which turn the texts' worst logits into odds for such a corpus."""
+    counts = np.where(toxic, toxic.sum(), (~toxic).sum())
+    targets = np.where(toxic, counts + 1, 1) / (counts + 2)
+    shares = np.where(toxic, odds, 1) / counts
+    inputs, line = np.stack([logits, np.ones(len(logits))]), np.zeros(2)
+    for _ in range(25):
+        scores = sigmoid(line @ inputs)
+        curvature = inputs * shares * scores * (1 - scores) @ inputs.T + 1e-6 * np.eye(2)
+        line -= np.linalg.solve(curvature, inputs @ (shares * (scores - targets)))
+    return line
+
+
 def train(texts: pa.Array, toxic: np.ndarray, odds: float = 1.0, seed: int = 0) -> ToxicityModel:
     """Fit the network to labelled texts, for a corpus in which texts are toxic at these ``odds``.
 
@@ -201,9 +230,9 @@ def train(texts: pa.Array, toxic: np.ndarray, odds: float = 1.0, seed: int = 0)
         return ToxicityModel(dict.fromkeys(_KINDS, np.zeros(0, np.uint64)), weights)
 
     # Embeddings start from the count ratios, which also point out the first phase's windows.
-    vocabularies = {}
+    vocabularies, classes = {}, [_unalike(texts.filter(side)) for side in (~toxic, toxic)]
     for kind in _KINDS:
-        vocabularies[kind], evidence = _choose_features(texts, toxic, kind)
+        vocabularies[kind], evidence = _choose_features(*classes, kind)
         weights[kind] = random.normal(0, 0.01, (len(evidence), _EMBEDDING_SIZE)).astype(np.float32)
         weights[kind][:, 0] = evidence / 4
     encoded = _Encoded(texts, vocabularies)
@@ -212,16 +241,23 @@ def train(texts: pa.Array, toxic: np.ndarray, odds: float = 1.0, seed: int = 0)
 
     optimiser = Adam(weights)
     labels = toxic[encoded.windows.owners]
+    worst, blame = encoded.worst(verdicts), np.ones((~toxic).sum())
     for done in range(_PHASES):
-        worst = encoded.worst(encoded.logits(weights) if done else verdicts)
         # Any window of a clean text is clean, so some are drawn at random as well.
         pools = worst[toxic], worst[~toxic], np.flatnonzero(~labels)
+        shape = _STEPS_PER_PHASE, _BATCH_WINDOWS // len(pools)
+        chances = None, blame / blame.sum(), None
         slowed = {name: rate / (done + 1) for name, rate in rates.items()}
-        for _ in range(_STEPS_PER_PHASE):
-            batch = np.concatenate([random.choice(pool, _BATCH_WINDOWS // 3) for pool in pools])
+        draws = [random.choice(pool, shape, p=p) for pool, p in zip(pools, chances)]
+        for batch in np.hstack(draws):
             optimiser.step(_learn(encoded, encoded.windows[batch], labels[batch], weights), slowed)
-    # A third of each batch was toxic.
-    weights["offset"] += np.log(2 * odds)
+        logits = encoded.logits(weights).astype(np.float64)
+        worst = encoded.worst(logits)
+        blame = sigmoid(logits[worst[~toxic]]) + 0.01
+
+    slope, shift = _calibration(logits[worst], toxic, odds)
+    weights["output"] *= slope
+    weights["offset"][:] = slope * weights["offset"] + shift
     return ToxicityModel(vocabularies, weights)
 
 
