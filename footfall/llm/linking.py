@@ -19,6 +19,8 @@ from footfall.operators.skew import lookup
 
 SLICE_ROWS = 512
 SLICE_BYTES = 2 << 20
+# Comparing all slices of a group with each other pays only up to so many.
+SIFTED_SLICES = 16
 LINKS_PER_TASK = 1_000_000
 _PAIRS_AT_ONCE = 1 << 16
 
@@ -157,14 +159,19 @@ def _remaining_tiles(members: DataFrame, steps: Steps) -> DataFrame:
 
 
 def connect_within_groups(
-    members: DataFrame, linker: Linker, steps: Steps, items: DataFrame | None = None
+    members: DataFrame,
+    linker: Linker,
+    sift: Callable[[DataFrame], DataFrame],
+    steps: Steps,
+    items: DataFrame | None = None,
 ) -> DataFrame:
     """The ``components`` of all the links between rows that share a group.
 
     ``members`` has (group, id, bytes), and the so many bytes that ``linker`` needs, unless they
     are to be fetched from ``items`` by id. A large group is first dealt into slices twice over,
     which connects a mass of near copies in linear time. Only the rows outside that mass are then
-    compared with all others.
+    compared with all others. Where those could be many, ``sift`` first gets their (id, label), and
+    returns the ids that may have a link to another label.
     """
     members = members.withColumn("load", F.greatest("bytes", F.lit(SLICE_BYTES // SLICE_ROWS)))
     groups = steps.materialize(
@@ -182,9 +189,13 @@ def connect_within_groups(
     found = components(steps.materialize(_link_tiles(tiles, items, linker)), steps)
 
     large = groups.where("slices > 1")
-    if large.count() == 0:
+    (most_slices,) = large.agg(F.max("slices")).first()
+    if most_slices is None:
         return found
     crowds = lookup(lookup(members, large, ["group"], ["id"]), found, ["id"], ["group"], "left")
     labelled = steps.materialize(crowds.withColumn("label", F.coalesce("component", "id")))
+    if most_slices > SIFTED_SLICES:
+        hopeful = sift(labelled.select("id", "label").distinct())
+        labelled = steps.materialize(labelled.join(hopeful, "id", "semi"))
     further = _link_tiles(_remaining_tiles(labelled, steps), items, linker)
     return components(steps.materialize(further.union(found)), steps)

@@ -4,6 +4,9 @@
 2. Documents that agree on a band of registers are compared by the joint likelihood of their
    sketches. Those that may be similar enough form *neighbourhoods*. No text moves for this.
 3. Within each neighbourhood, links are verified on the full sets.
+
+A passage that very many documents share puts them into one bucket. Before such a crowd is compared,
+it loses the documents with too many shingles of their own to be linked with any of the others.
 """
 
 import hashlib
@@ -118,6 +121,33 @@ def _by_full_sets(rows: pa.RecordBatch, percent: int, width: int) -> Callable:
     return linked
 
 
+def _list_shingles(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for chunk in in_chunks(batches):
+        sets = [shingles.view(np.int64) for shingles in shingle_sets(chunk["text"], width)]
+        listed = pa.array(sets, pa.list_(pa.int64()))
+        yield chunk.select(["id", "label"]).append_column("shingles", listed)
+
+
+def _mostly_shared(
+    labels: DataFrame, texts: DataFrame, percent: int, width: int, steps: Steps
+) -> DataFrame:
+    """The ids of which ``percent`` of the shingles also occur under some other label."""
+    sets = texts.join(labels.hint("shuffle_hash"), "id").mapInArrow(
+        partial(_list_shingles, width=width), "id bigint, label bigint, shingles array<bigint>"
+    )
+    held = steps.materialize(sets.withColumn("size", F.size("shingles"))).select(
+        "id", "label", "size", F.explode("shingles").alias("shingle")
+    )
+    shared = held.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("shared"))
+    return (
+        lookup(held, steps.materialize(shared.where("shared")), ["shingle"], ["id"], "semi")
+        .groupBy("id", "size")
+        .count()
+        .where(100 * F.col("count") >= percent * F.col("size").cast("bigint"))
+        .select("id")
+    )
+
+
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -143,8 +173,11 @@ def near_duplicate_groups(
         in_bands = distinct.select(
             F.explode("bands").alias("group"), "id", F.lit(2 * REGISTERS).alias("bytes")
         )
+        sift = partial(
+            _mostly_shared, texts=texts, percent=percent, width=shingle_words, steps=steps
+        )
         plausible = partial(_by_sketches, percent=percent)
-        nearby = connect_within_groups(in_bands, plausible, steps, items=sketches)
+        nearby = connect_within_groups(in_bands, plausible, sift, steps, items=sketches)
 
         in_neighbourhoods = (
             nearby.select(F.explode(F.array("id", "component")).alias("id"), "component")
@@ -156,6 +189,7 @@ def near_duplicate_groups(
         verified = connect_within_groups(
             steps.materialize(with_texts.withColumn("bytes", F.octet_length("text"))),
             partial(_by_full_sets, percent=percent, width=shingle_words),
+            sift,
             steps,
         ).withColumnRenamed("id", "original")
 

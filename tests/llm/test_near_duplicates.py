@@ -48,8 +48,10 @@ def test_groups_equal_brute_force_on_odd_texts(documents_of):
     assert {12: 11, 13: 13, 15: 14, 100: 81}.items() <= {row[0]: row[2] for row in expected}.items()
 
 
-def test_groups_far_larger_than_a_task_lose_no_link(documents_of, monkeypatch):
+@pytest.mark.parametrize("sifted_slices", [1, 1000])
+def test_groups_far_larger_than_a_task_lose_no_link(documents_of, monkeypatch, sifted_slices):
     monkeypatch.setattr(linking, "SLICE_ROWS", 16)
+    monkeypatch.setattr(linking, "SIFTED_SLICES", sifted_slices)
     original, passage = prose(1, 100), prose(2, 60)
     texts = {n: reworded(original, n, n % 4) for n in range(1, 160)}
     texts |= {200 + n: f"{passage} {prose(10 + n // 2, n)}" for n in range(60)}
@@ -58,6 +60,23 @@ def test_groups_far_larger_than_a_task_lose_no_link(documents_of, monkeypatch):
     assert rows_of(near_duplicate_groups(documents_of(texts))) == expected
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_buckets_of_documents_that_only_share_a_passage_are_not_compared(documents_of, monkeypatch):
+    monkeypatch.setattr(linking, "SLICE_ROWS", 2)
+    dealt, in_tiles = [], linking.in_tiles
+
+    def count_and_deal(members, partners):
+        dealt.append(members.count())
+        return in_tiles(members, partners)
+
+    monkeypatch.setattr(linking, "in_tiles", count_and_deal)
+    texts = {n: f"{prose(1, 70)} {prose(10 + n // 2, 30)} {n}" for n in range(200)}
+    found = near_duplicate_groups(documents_of(texts))
+    assert rows_of(found, "doc_id", "component_id") == [(n, n - n % 2) for n in texts]
+    from_buckets, *from_neighbourhoods = dealt
+    assert from_buckets == 0 and sum(from_neighbourhoods) < len(texts) / 2
+
+
 def test_components_do_not_depend_on_how_the_links_are_shared_out(spark, monkeypatch):
     monkeypatch.setattr(linking, "LINKS_PER_TASK", 15)
     links = np.random.default_rng(0).integers(0, 70, (45, 2)).tolist()
