@@ -16,7 +16,17 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import GOLDEN_RATIO, factorize, in_chunks, rank_hashes, runs_of, starts_of
+from footfall.llm.arrays import (
+    GOLDEN_RATIO,
+    binaries,
+    factorize,
+    flatten,
+    in_chunks,
+    ranges,
+    rank_hashes,
+    runs_of,
+    starts_of,
+)
 from footfall.llm.automaton import END, NO_GRAM, BackoffAutomaton, Smoothing, gram_keys, grams_of
 from footfall.llm.corpus import spread
 from footfall.llm.steps import Steps, shuffle_tasks, store
@@ -36,18 +46,39 @@ _SCORES = (
 )
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress unsigned integers, their bytes sorted by significance so that zeros run."""
-    narrow = values.astype(np.min_scalar_type(values.max()))
-    planes = narrow.view(np.uint8).reshape(len(narrow), -1).T.tobytes()
-    header = np.array([len(narrow), narrow.itemsize], np.uint32).tobytes()
-    return header + pa.compress(planes, "zstd", asbytes=True)
+def _pack(tokens: np.ndarray) -> bytes:
+    """Compress 32-bit integers, their bytes sorted by significance so that zeros run."""
+    planes = tokens.view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
+
+
+def _as_varints(counts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Runs of so many counts as binaries, seven bits to a byte. A set top bit means more follow."""
+    large = np.flatnonzero(counts >= 128)
+    more = (np.frexp(counts[large])[1] - 1) // 7
+    owners, digits = np.repeat(large, more), ranges(1, more)
+    rest = counts[owners] >> 7 * digits
+    first, later = ((part & 127).astype(np.uint8) for part in (counts, rest))
+    first[large] |= 128
+    later[rest >= 128] |= 128
+    extra = np.diff(np.searchsorted(owners, np.cumsum(sizes)), prepend=0)
+    return binaries(np.insert(first, owners + 1, later), sizes + extra)
 
 
-def _unpack(packed: bytes, dtype: type) -> np.ndarray:
-    count, width = np.frombuffer(packed, np.uint32, 2).tolist()
-    planes = np.frombuffer(pa.decompress(packed[8:], count * width, "zstd"), np.uint8)
-    return planes.reshape(width, count).T.copy().view(f"u{width}").ravel().astype(dtype)
+def _from_varints(packed: pa.ChunkedArray) -> np.ndarray:
+    """The counts of all the binaries, end to end."""
+    data, _ = flatten(packed.combine_chunks())
+    later = np.flatnonzero(data >= 128) + 1
+    counts = (np.delete(data, later) & 127).astype(np.int64)
+    owners = later - np.arange(1, len(later) + 1)
+    digits = ranges(1, runs_of(owners)[1])
+    np.add.at(counts, owners, (data[later] & 127).astype(np.int64) << 7 * digits)
+    return counts
 
 
 def _make_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
@@ -71,7 +102,7 @@ def _make_blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.R
 
 def _open(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's tokens, the hashes that they stand for, and the tokens of each document."""
-    tokens = _unpack(block["tokens"], np.int32)
+    tokens = _unpack(block["tokens"])
     sizes = np.diff(np.flatnonzero(tokens == END))
     return tokens, np.frombuffer(block["vocabulary"], np.uint64), sizes
 
@@ -87,31 +118,29 @@ def _ask(batches: Iterable[pa.RecordBatch], length: int, shards: int) -> Iterato
             flagged = np.sort(keys | counted)
             flags = flagged & np.uint64(1)
             starts, _ = runs_of(keys := flagged - flags)
-            keys, counts = keys[starts], np.add.reduceat(flags, starts)
+            keys, counts = keys[starts], np.add.reduceat(flags, starts).view(np.int64)
             shard = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-            parts = [slice(start, start + size) for start, size in zip(*runs_of(shard))]
+            starts, lengths = runs_of(shard)
             yield pa.record_batch(
                 {
-                    "shard": pa.array([int(shard[part.start]) for part in parts], pa.int32()),
-                    "block": [block["block"]] * len(parts),
-                    "keys": [keys[part].tobytes() for part in parts],
-                    "counts": [_pack(counts[part]) for part in parts],
+                    "shard": shard[starts].astype(np.int32),
+                    "block": np.full(len(starts), block["block"]),
+                    "keys": binaries(keys, keys.itemsize * lengths),
+                    "counts": _as_varints(counts, lengths),
                 }
             )
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    keys = [np.frombuffer(part, np.uint64) for part in questions["keys"].to_pylist()]
-    counts = [_unpack(packed, np.float64) for packed in questions["counts"].to_pylist()]
-    numbers, _ = rank_hashes(np.concatenate(keys))
-    sums = np.bincount(numbers, np.concatenate(counts)).astype(np.int64)
-    answers = np.split(sums.take(numbers), np.cumsum([len(part) for part in keys])[:-1])
+    keys, sizes = flatten(questions["keys"].combine_chunks())
+    numbers, _ = rank_hashes(keys.view(np.uint64))
+    sums = np.bincount(numbers, _from_varints(questions["counts"])).astype(np.int64)
     once = np.arange(len(questions)) == 0
     return pa.table(
         {
             "shard": questions["shard"],
             "block": questions["block"],
-            "counts": [_pack(part) for part in answers],
+            "counts": _as_varints(sums.take(numbers), sizes // 8),
             "distinct": once * np.count_nonzero(sums),
             "total": once * sums.sum(),
         }
@@ -125,8 +154,7 @@ def _score(
     tokens, vocabulary, sizes = _open(block)
     grams = grams_of(tokens, vocabulary, order)
     parts = answers.sort_by([("length", "ascending"), ("shard", "ascending")])["counts"]
-    by_key = np.concatenate([_unpack(part, np.int64) for part in parts.to_pylist()])
-    counts = np.split(by_key, np.cumsum([len(level.token) for level in grams])[:-1])
+    counts = np.split(_from_varints(parts), np.cumsum([len(level.token) for level in grams])[:-1])
     counts[0] = counts[0][rank_hashes(vocabulary)[0]]
     base = (counts[0] + smoothing.added) / mass
     weights = BackoffAutomaton(grams, counts, base, smoothing).traverse(tokens)

@@ -22,6 +22,7 @@ ROWS = [
     (7, "the the the the"),
     (None, "of the unseen"),
     (8, prose(1, 20_000)),
+    (70, "spam " * 20_000),
     (9, reworded(prose(1, 300), 1, 60)),
     *((n, prose(n % 20, n)) for n in range(10, 70)),
 ]
