@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# So many ids are sent to every task; more make the documents move instead.
+BROADCAST_IDS = 1_000_000
+
 # Spark gives a task 4 MB of a file at least, which is minutes of work for some operators.
 _LEAST_SPLIT_BYTES = 4 << 20
 _LEAST_TASK_BYTES = 256 << 10
@@ -51,6 +54,7 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``unwanted``, with their columns as they are."""
+    """The documents whose ``doc_id`` is not in a stored table, with their columns as they are."""
     ids = unwanted.select(F.col("doc_id").alias("unwanted_id"))
+    ids = ids.hint("broadcast" if ids.count() <= BROADCAST_IDS else "shuffle_hash")
     return documents.join(ids, documents["doc_id"] == ids["unwanted_id"], "left_anti")
