@@ -70,11 +70,13 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
     return hashes.astype(np.int32) & _TERM_BUCKETS - 1
 
 
-def inverse_frequencies(texts: DataFrame) -> np.ndarray:
-    """The weight of every hashed term, from all passages of the corpus.
+def _weights(holders: np.ndarray, passages: float) -> np.ndarray:
+    """The IDF squared. A latent space favours common words, and this holds them back."""
+    return (np.log((2 + passages) / (1 + holders)) ** 2).astype(np.float32)
+
 
-    It is the IDF squared. A latent space favours common words, and this holds them back.
-    """
+def inverse_frequencies(texts: DataFrame) -> np.ndarray:
+    """The weight of every hashed term, from all passages of the corpus."""
 
     def count(words: Words, total: np.ndarray) -> None:
         windows = windows_over(words.counts, PASSAGE_WORDS, PASSAGE_WORDS)
@@ -85,7 +87,7 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
     # After the terms come a cell for padding and repeats, and one for the number of passages.
     counts = sum_over_texts(texts, _TERM_BUCKETS + 2, count)
-    return (np.log((2 + counts[-1]) / (1 + counts[:-2])) ** 2).astype(np.float32)
+    return _weights(counts[:-2], counts[-1])
 
 
 @dataclass
@@ -121,10 +123,17 @@ class _Passages:
         self._rows, self._columns = entries >> 32, entries & 0xFFFFFFFF
 
     def telling_terms(self) -> _Terms:
-        """The terms that are more than a trace of some passage."""
-        shares = self._terms.weights()[self._columns] / self.norms[self._rows]
-        telling = np.unique(self._columns[shares >= _TRACE])
-        return _Terms(self._terms.hashes[telling], self._terms.idf)
+        """The terms that are more than a trace of some passage.
+
+        One that is rare among these passages keeps its weight however common it is in the corpus,
+        or the passages that leak most would be the hardest to find.
+        """
+        hashes, idf = self._terms.hashes, self._terms.idf.copy()
+        holders = np.bincount(self._columns, minlength=len(hashes))
+        np.maximum.at(idf, _buckets(hashes), _weights(holders, len(self.norms)))
+        weights = idf[_buckets(hashes)][self._columns]
+        shares = weights / np.sqrt(np.bincount(self._rows, weights**2))[self._rows]
+        return _Terms(hashes[np.unique(self._columns[shares >= _TRACE])], idf)
 
     def times(self, scaled: np.ndarray) -> np.ndarray:
         """The product with a matrix that ``_Terms.scaled`` has prepared."""
@@ -187,19 +196,15 @@ class LatentIndex:
         for _ in range(passes):
             thin, _ = np.linalg.qr(sample)
             # The corpus weighs as ``rank`` passages in all, lest it crowd out the sought ones.
-            of_corpus = rank * _gram_product(texts, terms, thin)
-            sample = of_corpus + rows.transposed_times(rows.times(terms.scaled(thin)))
+            sample = rank * _gram_product(texts, terms, thin)
+            sample += rows.transposed_times(rows.times(terms.scaled(thin)))
         basis = np.linalg.svd(_nystrom_factor(thin, sample), full_matrices=False).U[:, :rank]
         self._basis = terms.scaled(basis)
 
-        # Directions count less the more the corpus varies along them. A sought passage is then
-        # scaled up for what the space loses of it, which gives it a cosine of 1 with itself.
-        factor = basis.T @ _nystrom_factor(thin, of_corpus)
-        floor = np.trace(thin.T @ of_corpus) / thin.shape[1] / 2 + 1e-9
+        # Making up for what the space loses of a passage gives it a cosine of 1 with itself.
         latent = rows.times(self._basis)
-        probes = np.linalg.solve(factor @ factor.T + floor * np.eye(len(factor)), latent.T).T
-        own = np.maximum((probes * latent).sum(axis=1, keepdims=True), 1e-12)
-        self._probes, self._norms = (probes / own).astype(np.float32), rows.norms
+        self._probes = latent / np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-12)
+        self._norms = rows.norms
 
     def search(self, words: Words, least: float) -> tuple[Windows, Windows]:
         """Pairs of a passage of ``words`` and a sought one.

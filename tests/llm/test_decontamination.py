@@ -72,6 +72,15 @@ def test_recall_holds_with_far_more_items_than_dimensions(spark, documents_of):
     assert len(leaks) >= 97
 
 
+def test_items_are_found_even_if_a_third_of_all_documents_hold_them(spark, documents_of):
+    items = [(n, prose(1000 + n, 8 + n % 40), None) for n in range(200)]
+    copies = dict.fromkeys(range(1000, 1150), items[22][1])
+    quoting = {n: amid(n - 2000, items[0][1]) for n in range(2000, 2150)}
+    found = find_contamination(documents_of(CLEAN | copies | quoting), frame(spark, items, ITEMS))
+    leaks = dict(rows_of(found.where("contaminated"), "doc_id", "item_ids"))
+    assert leaks == dict.fromkeys(copies, [22]) | dict.fromkeys(quoting, [0])
+
+
 def test_sample_leaks_are_those_that_a_plain_search_finds(spark, samples):
     documents, items = (
         rows_of(spark.read.parquet(str(samples / f"sf0.001/{name}.parquet")))
