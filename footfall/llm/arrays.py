@@ -63,7 +63,7 @@ def rank_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if (ordered[1:] < ordered[:-1]).any():
         order = order[np.argsort(ordered, kind="stable")]
         ordered = hashes.take(order)
-    begins = np.append(True, ordered[1:] != ordered[:-1])
+    begins = np.append(True, ordered[1:] != ordered[:-1])[: len(hashes)]
     numbers = np.empty(len(hashes), np.int32)
     numbers[order] = np.cumsum(begins, dtype=np.int32) - 1
     return numbers, order.compress(begins)

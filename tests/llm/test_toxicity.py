@@ -83,6 +83,12 @@ def test_without_both_classes_all_texts_score_alike(spark, documents_of, labels,
     assert first == second and (first >= 0.5) == rejects
 
 
+@pytest.mark.parametrize("texts", [["", " "], ["a", ""], ["x" * 300_000, "b"]])
+def test_training_texts_may_be_blank_or_one_long_word(texts):
+    model = toxicity.train(pa.array(texts), np.array([True, False]))
+    assert all(0 < score < 1 for score in model.predict(pa.array([*texts, None])))
+
+
 def test_held_out_documents_are_classified_well(spark, samples):
     data_dir = str(samples / "sf0.1")
     scores = toxicity_scores(spark, data_dir).where("held_out")
