@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -38,7 +39,7 @@ _KINDS = ("words", "grams")
 # Short n-grams are taken from all over a word, and long ones, its stems, from its beginning.
 _GRAM_BYTES, _STEM_BYTES = (4, 5), (6, 7, 8)
 _EMBEDDING_SIZE, _UNITS = 8, 8
-_WINDOWS_AT_ONCE = 1024
+_WINDOWS_AT_ONCE, _WORDS_AT_ONCE, _TALLY_BYTES = 1024, 16_384, 256 << 10
 # A vocabulary has the features that tell the classes apart best by the G-test, and the commonest.
 _LEAST_G, _TELLING_FEATURES, _COMMON_FEATURES = 12.0, 20_000, 30
 _WORDS_PER_TEXT, _CLEAN_WEIGHT = 3, 20
@@ -49,8 +50,10 @@ _NETWORK_RATE, _EMBEDDING_RATE = 0.03, 0.005
 _UNEXPLAINED = 0.1
 
 
-def _features(words: Words, chosen: np.ndarray) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """The keys of the features of some words, and which of those words has each."""
+def _features(words: Words, chosen: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of one kind of features of some words, and which of those words has each."""
+    if kind == "words":
+        return words.hashes[chosen], np.arange(len(chosen))
     starts, sizes, lanes = words.starts[chosen], words.sizes[chosen], eight_bytes_at(words.data)
     keys, holders = [], []
     for length in _GRAM_BYTES + _STEM_BYTES:
@@ -58,10 +61,18 @@ def _features(words: Words, chosen: np.ndarray) -> dict[str, tuple[np.ndarray, n
         counts = np.clip(sizes + 3 - length, 0, 1 if length in _STEM_BYTES else None)
         keys.append(lanes[ranges(starts - 1, counts)] & np.uint64((1 << 8 * length) - 1))
         holders.append(owners_of(counts))
-    return {
-        "words": (words.hashes[chosen], np.arange(len(chosen))),
-        "grams": (np.concatenate(keys), np.concatenate(holders)),
-    }
+    return np.concatenate(keys), np.concatenate(holders)
+
+
+def _known_features(
+    words: Words, chosen: np.ndarray, kind: str, vocabulary: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``vocabulary`` of each word's features, end to end, and how many each has."""
+    keys, holders = _features(words, chosen, kind)
+    found = pc.index_in(keys, pa.array(vocabulary)).fill_null(-1).to_numpy()
+    known = np.flatnonzero(found >= 0)
+    known = known[np.argsort(holders[known], kind="stable")]
+    return found[known], np.bincount(holders[known], minlength=len(chosen))
 
 
 class _Encoded:
@@ -75,12 +86,12 @@ class _Encoded:
         examples = np.empty(len(distinct), np.int64)
         examples[self._numbers] = np.arange(len(self._numbers))
         self._entries = {}
-        for kind, (keys, holders) in _features(words, examples).items():
-            found = pc.index_in(keys, pa.array(vocabularies[kind])).fill_null(-1).to_numpy()
-            known = np.flatnonzero(found >= 0)
-            known = known[np.argsort(holders[known], kind="stable")]
-            counts = np.bincount(holders[known], minlength=len(distinct) + 1)
-            self._entries[kind] = found[known], starts_of(counts), counts
+        shares = np.array_split(examples, len(examples) // _WORDS_AT_ONCE + 1)
+        for kind, vocabulary in vocabularies.items():
+            parts = [_known_features(words, some, kind, vocabulary) for some in shares]
+            features, counts = map(np.concatenate, zip(*parts))
+            counts = np.append(counts, 0)
+            self._entries[kind] = features, starts_of(counts), counts
 
     def all_words(self) -> np.ndarray:
         return np.arange(self._padding + 1)
@@ -152,28 +163,25 @@ def _unalike(texts: pa.Array) -> pa.Array:
     return texts.filter(kept)
 
 
-def _keys_by_text(texts: pa.Array, kind: str) -> Iterator[np.ndarray]:
-    """The features of each text, once for each distinct word that has them, up to a few times."""
-    for some in text_slices(texts):
+def _tally(texts: pa.Array, kind: str) -> pd.Series:
+    """By key, the distinct words of each text that have a feature, but only a few per text."""
+    total = pd.Series(0.0, np.zeros(0, np.uint64))
+    for some in text_slices(texts, _TALLY_BYTES):
         words = split_words(texts[some], AT_PUNCTUATION)
         owners = owners_of(words.counts)
         _, firsts = rank_hashes(mix(words.hashes + owners.astype(np.uint64)))
-        keys, holders = _features(words, firsts)[kind]
+        keys, holders = _features(words, firsts, kind)
         numbers, distinct = factorize(keys)
         pairs = np.sort(owners[firsts][holders] << 32 | numbers)
-        yield distinct[pairs[ranges(0, runs_of(pairs)[1]) < _WORDS_PER_TEXT].astype(np.int32)]
+        counted = pairs[ranges(0, runs_of(pairs)[1]) < _WORDS_PER_TEXT].astype(np.int32)
+        total = total.add(pd.Series(np.bincount(counted), distinct).sort_index(), fill_value=0)
+    return total
 
 
 def _choose_features(clean: pa.Array, toxic: pa.Array, kind: str) -> tuple[np.ndarray, ...]:
     """The keys of a vocabulary, and how strongly each speaks for toxicity."""
-    tallies = [
-        pc.value_counts(pa.chunked_array(_keys_by_text(texts, kind), pa.uint64()))
-        for texts in (clean, toxic)
-    ]
-    numbers, keys = factorize(np.concatenate([tally.field("values") for tally in tallies]))
-    held = np.zeros((2, len(keys)))
-    for side, places in enumerate(np.split(numbers, [len(tallies[0])])):
-        held[side, places] = tallies[side].field("counts")
+    tallies = _tally(clean, kind).align(_tally(toxic, kind), fill_value=0)
+    keys, held = tallies[0].index.to_numpy(), np.stack(tallies)
     sizes = np.array([[len(clean)], [len(toxic)]])
     expected = np.outer(held.sum(axis=1), held.sum(axis=0)) / max(held.sum(), 1)
     g_statistic = 2 * (held * np.log((held + 1e-9) / (expected + 1e-9))).sum(axis=0)

@@ -17,6 +17,7 @@ from footfall.llm.arrays import (
 )
 
 _SPACE = 0x20
+_SPANS_AT_ONCE = 1 << 15
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -32,8 +33,12 @@ AT_PUNCTUATION = _folding(string.whitespace + string.punctuation)
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, which depends on all of them and on nothing else."""
-    lanes = eight_bytes_at(data)
+    lanes, shares = eight_bytes_at(data), len(starts) // _SPANS_AT_ONCE + 1
+    spans = zip(np.array_split(starts, shares), np.array_split(sizes, shares))
+    return np.concatenate([_hash_lanes(lanes, *some) for some in spans])
 
+
+def _hash_lanes(lanes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     def lane(position: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         return lanes[position] & _LOW_BYTES[np.minimum(remaining, 8)]
 
