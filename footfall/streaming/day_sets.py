@@ -44,8 +44,9 @@ _SEED = -1
 _SMALL_BATCH = 2_000_000
 _LARGER_BY = 4
 
-# So many of a batch's openings are looked up one by one, in folds made of so many times more.
-_LOOKUPS = 256
+# In up to so many sets, so many openings are looked up one by one, if the set is made of so many
+# times more.
+_THIN_SETS, _LOOKUPS = 16, 256
 OPENINGS_PER_LOOKUP = 50_000
 
 # No less than one day or period takes in a broadcast.
@@ -188,16 +189,19 @@ class DaySets:
         touched = [day for day in state.sets.values() if day.lifetime in asked]
 
         # Late records touch earlier days thinly. Their few hashes spare most pages of the folds.
-        thin, thick, lookups = [], [], 0
-        for day in sorted(touched, key=lambda day: asked[day.lifetime]):
-            few = day.folds and asked[day.lifetime] * OPENINGS_PER_LOOKUP <= day.openings
-            lookups += asked[day.lifetime] if few else 0
-            (thin if few and lookups <= _LOOKUPS else thick).append(day)
+        thin, thick = [], []
+        for day in sorted(touched, key=lambda day: -day.openings):
+            few = asked[day.lifetime] <= min(_LOOKUPS, day.openings // OPENINGS_PER_LOOKUP)
+            (thin if few and day.folds and len(thin) < _THIN_SETS else thick).append(day)
         known = self._read_added(touched).union(self._read_folds(thick))
         if thin:
             late = openings.where(F.col("lifetime").isin([day.lifetime for day in thin]))
-            sought = [F.col("hash") == value for (value,) in set(late.select(_hash()).collect())]
-            known = known.union(self._read_folds(thin, any_of(sought)))
+            sought = set(late.select("lifetime", _hash()).collect())
+            for day in thin:
+                own = [value for lifetime, value in sought if lifetime == day.lifetime]
+                # The list is quick to test a row against, but only equalities skip pages.
+                wanted = F.col("hash").isin(own) & any_of([F.col("hash") == value for value in own])
+                known = known.union(self._read_folds([day], wanted))
 
         stored = sum(day.openings for day in touched)
         if sum(asked.values()) <= min(_SMALL_BATCH, stored // _LARGER_BY):
