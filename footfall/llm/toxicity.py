@@ -5,7 +5,6 @@ character n-grams, which carry over to inflections never seen in training. A tex
 its worst window. Labels are given for whole texts, so training too learns from each text's worst.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
