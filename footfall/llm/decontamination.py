@@ -1,10 +1,12 @@
 """Finding benchmark items in a corpus, word for word or paraphrased.
 
-Latent semantic retrieval proposes places, and two checks on the words there decide: the longest
-common subsequence with the item, and whether the item's answer is given away too.
+Latent semantic retrieval proposes places, and a count of shared words adds those it overlooks.
+Two checks on the words there decide: the longest common subsequence with the item, and whether the
+item's answer is given away too.
 """
 
-import itertools
+import heapq
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -18,6 +20,7 @@ from footfall.llm.arrays import in_chunks, starts_of
 from footfall.llm.corpus import one_per_id, texts_of, without
 from footfall.llm.latent_space import PASSAGE_WORDS, LatentIndex, inverse_frequencies
 from footfall.llm.steps import store
+from footfall.llm.stretches import SharedWords, merged
 from footfall.llm.words import AT_PUNCTUATION, Words, split_words
 from footfall.storage.table import small_frame
 
@@ -30,10 +33,15 @@ class Criteria:
 
     A document leaks an item if one stretch of it has ``copied`` of the item's words in order, or
     ``paraphrased`` of them and ``answered`` of the answer's, or ``quoted_words`` without a gap.
-    Items of fewer than ``min_words`` occur by chance and are never leaks. Places are looked at if
-    they reach ``cosine`` times that of a copy. The benchmark is searched for in blocks of
-    ``block_chars``, which bound what tasks are sent, each in a latent space of ``rank`` dimensions
-    that is fitted in so many ``passes`` over the corpus.
+    A stretch is twice as long as the item, and for the answer twice as long as both. Items of
+    fewer than ``min_words`` occur by chance and are never leaks.
+
+    Half of an item and its end can be words like "is" and "the", which any text has. So where the
+    end stands in for a missing answer, ``paraphrased`` applies if the shared words together are as
+    rare as the corpus's rarest term, or else near passages that reach ``cosine`` times that of a
+    copy. The benchmark is searched for in blocks of ``block_chars``, which bound what tasks are
+    sent, each in a latent space of ``rank`` dimensions that is fitted in so many ``passes`` over
+    the corpus.
     """
 
     copied: float = 0.7
@@ -73,49 +81,87 @@ def _runs(words: list, length: int) -> Iterator[tuple]:
 
 
 def _inspect(
-    item: list, answer: list, text: np.ndarray, near: int, criteria: Criteria
+    item: list,
+    answer: list,
+    text: np.ndarray,
+    starts: range,
+    alike: bool,
+    rarity: dict[int, float],
+    criteria: Criteria,
 ) -> tuple[float, bool] | None:
-    """The overlap and whether the answer is given, if the item leaks at about ``near``.
+    """The overlap and whether the answer is given, for the worst leak from one of ``starts``.
 
-    The overlap is the most of the item that a stretch of twice its length has in order.
+    The overlap is the share of the item that a stretch has in order. No stretch has more than a
+    region around it, so the worst region is halved until it is a single stretch.
     """
-    slack = PASSAGE_WORDS + len(item) // 2
-    starts = range(max(near - slack, 0), max(near, 0) + slack, max(len(item) // 2, 1))
-    region = text[starts[0] : starts[-1] + 2 * len(item)].tolist()
-    [anywhere] = common_lengths(item, [region])
-    run = criteria.quoted_words
-    quoted = anywhere >= run and not set(_runs(item, run)).isdisjoint(_runs(region, run))
-    if not quoted and anywhere < min(criteria.paraphrased, criteria.copied) * len(item):
-        return None
-
-    stretches = (text[start : start + 2 * len(item)].tolist() for start in starts)
-    common, start = max(zip(common_lengths(item, stretches), starts))
-    [given] = common_lengths(answer, [text[start : start + 2 * (len(item) + len(answer))].tolist()])
-    overlap, answered = common / len(item), given >= criteria.answered * len(answer)
-    leaks = quoted or overlap >= (criteria.paraphrased if answered else criteria.copied)
-    return (overlap, answered) if leaks else None
+    run, regions = criteria.quoted_words, []
+    backed = alike or bool(answer)
+    answer = answer or item[-max(len(item) // 4, 4) :]
+
+    def judge(first: int, last: int) -> None:
+        end = last + 2 * len(item)
+        region = text[first:end].tolist()
+        [common] = common_lengths(item, [region])
+        overlap = common / len(item)
+        certain = overlap >= criteria.copied or (
+            common >= run and not set(_runs(item, run)).isdisjoint(_runs(region, run))
+        )
+        possible = overlap >= criteria.paraphrased and (
+            backed or sum(map(rarity.get, (Counter(item) & Counter(region)).elements())) >= 1
+        )
+        if certain or possible:
+            [given] = common_lengths(answer, [text[first : end + 2 * len(answer)].tolist()])
+            answered = given >= criteria.answered * len(answer)
+            if certain or answered:
+                heapq.heappush(regions, (-overlap, not answered, last - first, first))
+
+    judge(starts[0], starts[-1])
+    while regions:
+        negated, unanswered, more, first = heapq.heappop(regions)
+        if not more:
+            return -negated, not unanswered
+        judge(first, first + more // 2)
+        judge(first + more // 2 + 1, first + more)
+    return None
+
+
+def _latent_places(index: LatentIndex, sought: Words, words: Words, cosine: float) -> np.ndarray:
+    """The starts around where an item would begin, if a passage is like one of the item's."""
+    here, there = index.search(words, cosine)
+    near = here.starts - (there.starts - starts_of(sought.counts)[there.owners])
+    bounds = starts_of(words.counts)[here.owners], np.cumsum(words.counts)[here.owners] - 1
+    slack = PASSAGE_WORDS + sought.counts[there.owners] // 2
+    first, last = near - slack, np.maximum(near + PASSAGE_WORDS, bounds[0]) + slack
+    places = np.array([there.owners, np.clip(first, *bounds), np.clip(last, *bounds)])
+    return merged(places[:, here.lengths > 0])
 
 
 def _find_leaks(
-    batches: Iterable[pa.RecordBatch], items: list[Row], index: LatentIndex, criteria: Criteria
+    batches: Iterable[pa.RecordBatch],
+    items: list[Row],
+    index: LatentIndex,
+    shared: SharedWords,
+    criteria: Criteria,
 ) -> Iterator[pa.RecordBatch]:
     sought = _split(item.text for item in items)
-    item_starts, questions = starts_of(sought.counts), _by_text(sought)
-    answers = _by_text(_split(item.answer for item in items))
+    questions, answers = _by_text(sought), _by_text(_split(item.answer for item in items))
+    inspect = partial(_inspect, rarity=shared.rarity, criteria=criteria)
     for chunk in in_chunks(batches):
         words = split_words(chunk["text"], AT_PUNCTUATION)
-        here, there = index.search(words, criteria.cosine)
-        offsets = here.starts - starts_of(words.counts)[here.owners]
-        places = (offsets - (there.starts - item_starts[there.owners])) // PASSAGE_WORDS + 1
-        candidates = np.unique([here.owners, there.owners, places * PASSAGE_WORDS], axis=1)
-        texts, leaks = _by_text(words), []
-        for (row, item), group in itertools.groupby(candidates.T.tolist(), lambda c: c[:2]):
-            question = questions[item].tolist()
-            answer = answers[item].tolist() or question[-max(len(question) // 4, 4) :]
-            nears = (near for _, _, near in group)
-            findings = (_inspect(question, answer, texts[row], near, criteria) for near in nears)
-            if worst := max(filter(None, findings), default=None):
-                leaks.append((chunk["doc_id"][row].as_py(), items[item].item_id, *worst))
+        proposed = _latent_places(index, sought, words, criteria.cosine)
+        counted = merged(*shared.search(words))
+        texts, worst = _by_text(words), {}
+        for places, alike in (proposed, True), (counted, False):
+            rows = np.searchsorted(np.cumsum(words.counts), places[1], side="right")
+            places[1:] -= starts_of(words.counts)[rows]
+            for row, item, first, last in zip(rows.tolist(), *places.tolist()):
+                question, answer = questions[item].tolist(), answers[item].tolist()
+                if leak := inspect(question, answer, texts[row], range(first, last + 1), alike):
+                    worst[row, item] = max(leak, worst.get((row, item), leak))
+        leaks = [
+            (chunk["doc_id"][row].as_py(), items[item].item_id, *leak)
+            for (row, item), leak in worst.items()
+        ]
         if leaks:
             types = pa.int64(), pa.int64(), pa.float64(), pa.bool_()
             names = ["doc_id", "item_id", "overlap", "answered"]
@@ -147,7 +193,8 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFr
     for items in _item_blocks(benchmark, criteria):
         sought = _split(item.text for item in items)
         index = LatentIndex(sought, texts, idf, criteria.rank, criteria.passes)
-        search = partial(_find_leaks, items=items, index=index, criteria=criteria)
+        shared = SharedWords(sought, idf, min(criteria.paraphrased, criteria.copied))
+        search = partial(_find_leaks, items=items, index=index, shared=shared, criteria=criteria)
         found.append(store(texts.mapInArrow(search, _LEAKS), "leaks"))
     return reduce(DataFrame.union, found)
 

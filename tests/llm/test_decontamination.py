@@ -72,6 +72,48 @@ def test_recall_holds_with_far_more_items_than_dimensions(spark, documents_of):
     assert len(leaks) >= 97
 
 
+def worst_stretch(item: str, text: str) -> tuple[float, bool] | None:
+    """The overlap and whether the answer is given, from a look at every stretch."""
+    question, words, leaks = item.split(), text.split(), []
+    answer = question[-max(len(question) // 4, 4) :]
+    if max(common_lengths(question, [words])) < 0.5 * len(question):
+        return None
+    for start in range(len(words)):
+        [common] = common_lengths(question, [words[start:][: 2 * len(question)]])
+        [given] = common_lengths(answer, [words[start:][: 2 * len(question + answer)]])
+        overlap, answered = common / len(question), given >= 0.65 * len(answer)
+        if overlap >= (0.5 if answered else 0.7):
+            leaks.append((overlap, answered))
+    return max(leaks, default=None)
+
+
+def test_paraphrases_are_found_without_the_rarest_words_or_spread_out(spark, documents_of):
+    items, texts = [(n, prose(1000 + n, 10 + n % 45), None) for n in range(90)], {}
+    for n, item, _ in items:
+        words = item.split()
+        rarest = sorted(range(len(words)), key=lambda place: -len(words[place]))
+        gone = rarest[: len(words) * (25, 30, 45)[n % 3] // 100]
+        kept = [f"x{n}y{place}" if place in gone else word for place, word in enumerate(words)]
+        texts[n] = amid(n, (" " if n % 4 else " well ").join(kept))
+    expected = [(n, [n], *leak) for n, item, _ in items if (leak := worst_stretch(item, texts[n]))]
+    assert 60 < len(expected) < 90
+    # Only common words are left of item 2, and a clean text matches it by chance too.
+    assert any(worst_stretch(items[2][1], text) for text in CLEAN.values())
+    expected.remove((2, [2], 7 / 12, True))
+
+    found = find_contamination(documents_of(texts | CLEAN), frame(spark, items, ITEMS))
+    assert rows_of(found.where("contaminated").drop("contaminated")) == expected
+
+
+def test_an_answer_leaks_beside_only_the_common_words_of_its_question(spark, documents_of):
+    items = [(n, prose(1000 + n, 30), None) for n in range(1, 100)]
+    items.append((0, "is the quorl of a blint in the vesk frumious", "forty two"))
+    loose = "is the one of a kind in the end good"
+    texts = {1: amid(1, f"{loose} forty two"), 2: amid(2, loose)}
+    found = find_contamination(documents_of(texts | CLEAN), frame(spark, items, ITEMS))
+    assert rows_of(found.where("contaminated")) == [(1, True, [0], 0.6, True)]
+
+
 def test_items_are_found_even_if_a_third_of_all_documents_hold_them(spark, documents_of):
     items = [(n, prose(1000 + n, 8 + n % 40), None) for n in range(200)]
     copies = dict.fromkeys(range(1000, 1150), items[22][1])
