@@ -1,6 +1,6 @@
 """Finding benchmark items in a corpus, word for word or paraphrased.
 
-Latent semantic retrieval proposes places, and a count of shared words adds those it overlooks.
+Latent semantic retrieval proposes places, and shared words and runs add those it overlooks.
 Two checks on the words there decide: the longest common subsequence with the item, and whether the
 item's answer is given away too.
 """
@@ -20,7 +20,7 @@ from footfall.llm.arrays import in_chunks, starts_of
 from footfall.llm.corpus import one_per_id, texts_of, without
 from footfall.llm.latent_space import PASSAGE_WORDS, LatentIndex, inverse_frequencies
 from footfall.llm.steps import store
-from footfall.llm.stretches import SharedWords, merged
+from footfall.llm.stretches import SharedRuns, SharedWords, merged
 from footfall.llm.words import AT_PUNCTUATION, Words, split_words
 from footfall.storage.table import small_frame
 
@@ -146,10 +146,11 @@ def _find_leaks(
     sought = _split(item.text for item in items)
     questions, answers = _by_text(sought), _by_text(_split(item.answer for item in items))
     inspect = partial(_inspect, rarity=shared.rarity, criteria=criteria)
+    quotes = SharedRuns(sought, criteria.quoted_words)
     for chunk in in_chunks(batches):
         words = split_words(chunk["text"], AT_PUNCTUATION)
         proposed = _latent_places(index, sought, words, criteria.cosine)
-        counted = merged(*shared.search(words))
+        counted = merged(*shared.search(words), *quotes.search(words))
         texts, worst = _by_text(words), {}
         for places, alike in (proposed, True), (counted, False):
             rows = np.searchsorted(np.cumsum(words.counts), places[1], side="right")

@@ -1,4 +1,4 @@
-"""Where in some texts a sought one can be, by counts of words that overlook no place.
+"""Where in some texts a sought one can be, by counts and runs of words that overlook no place.
 
 A *stretch* is a part of a text with twice the words of the sought one, or fewer at the text's end.
 Places are matrices with a column each: the sought text, and the first and the last word at which
@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from footfall.llm.arrays import owners_of, ranges, slices_of, starts_of
+from footfall.llm.arrays import GOLDEN_RATIO, owners_of, ranges, slices_of, starts_of
 from footfall.llm.words import Words
 
 _HITS_AT_ONCE = 1 << 19
@@ -74,3 +74,29 @@ class SharedWords:
             first = np.maximum(end + 1 - self._widths[sought], text_starts[end])
             same = (enough < len(at)) & (sought.take(enough, mode="clip") == sought)
             yield merged(np.array([sought, first, at])[:, same & (first <= at)])
+
+
+class SharedRuns:
+    """Finds every stretch that has ``length`` consecutive words of a sought text."""
+
+    def __init__(self, sought: Words, length: int):
+        self._length, self._widths = length, 2 * sought.counts
+        hashes, owners, _ = self._runs(sought)
+        self._postings = _Postings(hashes, owners)
+
+    def _runs(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hash, the text and the first word of every run."""
+        hashes = np.zeros(max(len(words.hashes) - self._length + 1, 0), np.uint64)
+        for step in range(self._length):
+            hashes *= GOLDEN_RATIO
+            hashes += words.hashes[step : step + len(hashes)]
+        numbers = np.maximum(words.counts - self._length + 1, 0)
+        starts = ranges(starts_of(words.counts), numbers)
+        return hashes[starts], owners_of(numbers), starts
+
+    def search(self, words: Words) -> Iterator[np.ndarray]:
+        hashes, owners, starts = self._runs(words)
+        for sought, run in self._postings.hits(hashes):
+            at, text_starts = starts[run], starts_of(words.counts)[owners[run]]
+            first = np.maximum(at + self._length - self._widths[sought], text_starts)
+            yield merged(np.array([sought, first, at]))

@@ -114,6 +114,19 @@ def test_an_answer_leaks_beside_only_the_common_words_of_its_question(spark, doc
     assert rows_of(found.where("contaminated")) == [(1, True, [0], 0.6, True)]
 
 
+def test_thirteen_words_in_a_row_leak_at_every_offset_and_twelve_do_not(spark, documents_of):
+    items = [(n, prose(1000 + n, 80), None) for n in range(100)]
+    texts, expected = {}, []
+    for n, item, _ in items[:4]:
+        for offset in range(80 - 12):
+            doc_id, run = 1000 * (n + 1) + 3 * offset, item.split()[offset : offset + 13]
+            texts[doc_id], texts[doc_id + 1] = amid(offset, " ".join(run)), " ".join(run)
+            texts[doc_id + 2] = amid(offset, " ".join(["so", *run[1:], "so"]))
+            expected += [(doc_id, [n]), (doc_id + 1, [n])]
+    found = find_contamination(documents_of(texts | CLEAN), frame(spark, items, ITEMS))
+    assert rows_of(found.where("contaminated"), "doc_id", "item_ids") == expected
+
+
 def test_items_are_found_even_if_a_third_of_all_documents_hold_them(spark, documents_of):
     items = [(n, prose(1000 + n, 8 + n % 40), None) for n in range(200)]
     copies = dict.fromkeys(range(1000, 1150), items[22][1])
