@@ -4,6 +4,10 @@ Each line, each paragraph and the whole of a document is a *passage*. Passages a
 normalised to sets of word bigrams, and compared by the Dice coefficient 2 |A & B| / (|A| + |B|).
 For that to reach t, neither set can be smaller than t / (2 - t) of the other, and the passage must
 have that share of the template's bigrams. Both bounds prune, and neither loses a match.
+
+A licence amid other text is found in a *window*: consecutive bigrams that begin and end with one of
+the template's, up to (2 - t) / t times as many as it has. A window counts as no smaller than the
+template, lest "This work is licensed under the" match by itself. So it needs t of its bigrams.
 """
 
 import math
@@ -12,8 +16,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.corpus import one_per_id, texts_of
+from footfall.llm.corpus import BROADCAST_IDS, one_per_id, texts_of
 from footfall.llm.license_templates import TEMPLATES
+from footfall.llm.steps import store
 
 # Templates are broadcast. This is room for every licence that SPDX lists.
 MAX_TEMPLATE_CHARS = 8 << 20
@@ -25,17 +30,23 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(spelled, F.lit(r"[a-z\p{L}\p{N}]+"), 0)
 
 
-def _with_bigrams(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by a row for each distinct ``bigram``, with their number as ``size``."""
+def _in_bigrams(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by all its ``bigrams`` in order."""
     length = F.greatest(F.size("words") - 1, F.lit(0))
     firsts, seconds = F.slice("words", 1, length), F.slice("words", 2, length)
-    bigrams = F.array_distinct(F.zip_with(firsts, seconds, lambda a, b: F.concat_ws(" ", a, b)))
+    bigrams = F.zip_with(firsts, seconds, lambda a, b: F.concat_ws(" ", a, b))
+    worded = rows.withColumn("words", _words("text"))
+    return worded.withColumn("bigrams", bigrams).drop("text", "words")
+
+
+def _with_bigrams(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by a row for each distinct ``bigram``: ``size`` of ``length`` in all."""
     return (
-        rows.withColumn("words", _words("text"))
-        .withColumn("bigrams", bigrams)
+        _in_bigrams(rows)
+        .withColumns({"length": F.size("bigrams"), "bigrams": F.array_distinct("bigrams")})
         .withColumn("size", F.size("bigrams"))
         .withColumn("bigram", F.explode_outer("bigrams"))
-        .drop("text", "words", "bigrams")
+        .drop("bigrams")
     )
 
 
@@ -92,10 +103,91 @@ def _matches(texts: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _window_starts(
+    texts: DataFrame, index: DataFrame, wordings: DataFrame, threshold: float
+) -> DataFrame:
+    """Each ``start`` that has enough bigrams of a ``template`` within its ``reach``."""
+    share = threshold - 1e-9
+    needed = F.ceil(share * F.col("template_size")).cast("int")
+
+    def has_enough(place: Column, number: Column) -> Column:
+        return F.get("places", number + needed - 1) < place + F.col("reach")
+
+    cued = texts.where(F.arrays_overlap(_words("text"), F.lit(_cue_words(index, share))))
+    starts = F.explode(F.filter("places", has_enough))
+    return (
+        _in_bigrams(cued)
+        .select("doc_id", F.posexplode_outer("bigrams").alias("place", "bigram"))
+        .join(F.broadcast(index), "bigram")
+        .groupBy("doc_id", "template")
+        .agg(F.sort_array(F.collect_list("place")).alias("places"))
+        .join(F.broadcast(wordings), "template")
+        .select("doc_id", "template", "reach", starts.alias("start"))
+    )
+
+
+def _windows(texts: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
+    """For each template and ``start``, the matching window of the greatest ``strength``.
+
+    That is Dice times the shared bigrams, so a whole licence with a name filled in beats a shorter
+    licence that it contains word for word.
+    """
+    reach = F.floor(F.max("length") * (2 - threshold) / threshold + 1e-9).cast("int")
+    wordings = index.groupBy("template", "license", "template_size").agg(
+        F.collect_list("bigram").alias("wording"), reach.alias("reach")
+    )
+    starts = store(_window_starts(texts, index, wordings, threshold), "license_starts")
+    by_document = (
+        starts.groupBy("doc_id")
+        .agg(F.collect_list(F.struct("template", "start", "reach")).alias("starts"))
+        .hint("broadcast" if starts.count() <= BROADCAST_IDS else "shuffle_hash")
+    )
+
+    def with_span(at: Column) -> Column:
+        return at.withField("span", F.slice("bigrams", at["start"] + 1, at["reach"]))
+
+    # Both arrays keep the order of first appearance, so a place in them counts distinct bigrams.
+    seen, in_common = F.array_distinct("span"), F.array_intersect("seen", "wording")
+    size = F.greatest(F.array_position("seen", F.col("last")), "template_size")
+    end = F.col("start") + F.array_position("span", F.col("last"))
+    strength = F.col("dice") * F.col("shared")
+    window = F.struct(strength.alias("strength"), "dice", "shared", end.alias("end"))
+    return (
+        _in_bigrams(texts.join(by_document, "doc_id"))
+        .select("doc_id", F.inline(F.transform("starts", with_span)))
+        .join(F.broadcast(wordings.drop("reach")), "template")
+        .withColumn("seen", seen)
+        .select("*", F.posexplode(in_common).alias("earlier", "last"))
+        .withColumn("shared", F.col("earlier") + 1)
+        .where(F.col("shared") >= (threshold - 1e-9) * F.col("template_size"))
+        .withColumn("dice", 2 * F.col("shared") / (size + F.col("template_size")))
+        .where(F.col("dice") >= threshold)
+        .groupBy("doc_id", "template", "license", "start")
+        .agg(F.max(window).alias("window"))
+        .select("doc_id", "license", "start", "window.*")
+    )
+
+
+def _strongest(windows: DataFrame) -> DataFrame:
+    """Take windows from the strongest down, but for those that overlap one already taken."""
+
+    def take(taken: Column, new: Column) -> Column:
+        apart = F.forall(taken, lambda old: (old.end <= new.start) | (new.end <= old.start))
+        return F.when(apart, F.concat(taken, F.array(new))).otherwise(taken)
+
+    ranked = F.struct(-F.col("strength"), "license", "start", "end", "dice", "shared")
+    return (
+        windows.groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(ranked)).alias("ranked"))
+        .select("doc_id", F.inline(F.aggregate("ranked", F.slice("ranked", 1, 0), take)))
+        .select("doc_id", "license", "dice", "shared")
+    )
+
+
 def scan_licenses(
     documents: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, threshold: float = 0.8
 ) -> DataFrame:
-    """Find the licences that a passage of each document matches with ``threshold`` or more.
+    """Find the licences that some passage or window matches with ``threshold`` or more.
 
     Returns a row per document: ``doc_id``, the closest ``license`` with its ``dice``, both null if
     there is none, and all its sorted ``licenses``. Ties go to the longer match, then the first
@@ -106,8 +198,10 @@ def scan_licenses(
         raise ValueError("threshold must be above 0 and at most 1")
     documents = one_per_id(documents)
     index = _template_bigrams(documents.sparkSession, templates)
+    texts = texts_of(documents)
     found = (
-        _matches(texts_of(documents), index, threshold)
+        _matches(texts, index, threshold)
+        .unionByName(_strongest(_windows(texts, index, threshold)))
         .groupBy("doc_id")
         .agg(_closest(), F.sort_array(F.collect_set("license")).alias("licenses"))
         .select("doc_id", "closest.license", "closest.dice", "licenses")

@@ -1,4 +1,4 @@
-"""Licence scans against comparing every passage with every template."""
+"""Licence scans against comparing every passage and window with every template."""
 
 import re
 
@@ -10,9 +10,32 @@ from tests.llm.corpora import prose, reworded, with_clashing_columns
 from tests.support import rows_of
 
 
-def bigrams(text: str) -> set:
+def in_bigrams(text: str) -> list:
     words = re.findall(r"[^\W_]+", text.lower())
-    return set(zip(words, words[1:]))
+    return list(zip(words, words[1:]))
+
+
+def bigrams(text: str) -> set:
+    return set(in_bigrams(text))
+
+
+def closest_window(text: str, threshold: float) -> float:
+    own, windows, taken = in_bigrams(text), [], []
+    for name, wordings in TEMPLATES.items():
+        for wording in map(in_bigrams, wordings):
+            template, reach = set(wording), int(len(wording) * (2 - threshold) / threshold + 1e-9)
+            for start in (place for place, bigram in enumerate(own) if bigram in template):
+                seen, shared = set(), 0
+                for end, bigram in enumerate(own[start : start + reach], start + 1):
+                    shared += bigram in template and bigram not in seen
+                    seen.add(bigram)
+                    dice = 2 * shared / (max(len(seen), len(template)) + len(template))
+                    if dice >= threshold:
+                        windows.append((-dice * shared, name, start, end, dice))
+    for _, _, start, end, dice in sorted(windows):
+        if all(end <= first or beyond <= start for first, beyond, _ in taken):
+            taken.append((start, end, dice))
+    return max((dice for *_, dice in taken), default=0)
 
 
 def test_notices_and_headers_are_recognised_in_odd_rows(documents_of):
@@ -42,6 +65,31 @@ def test_notices_and_headers_are_recognised_in_odd_rows(documents_of):
     ]
 
 
+def test_licences_are_found_amid_other_text(documents_of):
+    # The notices and their holder are made up for the test.
+    header = re.sub(r"\n(?=\d\.)", "\n\n", TEMPLATES["BSD-3-Clause"][1])
+    named = header.replace("the copyright holder nor", "Acme nor")
+    texts = {
+        1: "Copyright (c) 2020 Acme Inc. All rights reserved.",
+        2: "You may copy this page freely. Released under the MIT License.",
+        3: " ".join([prose(1, 50), *TEMPLATES["MIT"][1].split(), prose(2, 50)]),
+        4: f"{prose(3, 2000)}\n{header}\n{prose(4, 150)}",
+        5: f"{named}\n{prose(5, 150)}",
+        6: f"{prose(6, 30)} This work is licensed under CC BY-NC 4.0. All rights reserved.",
+        7: f"This work is licensed under the terms below. {prose(7, 30)}",
+    }
+    reserved = "LicenseRef-All-Rights-Reserved"
+    assert rows_of(scan_licenses(documents_of(texts))) == [
+        (1, reserved, 1.0, [reserved]),
+        (2, "MIT", 1.0, ["MIT"]),
+        (3, "MIT", 1.0, ["MIT"]),
+        (4, "BSD-3-Clause", 1.0, ["BSD-3-Clause"]),
+        (5, "BSD-3-Clause", pytest.approx(0.99, abs=0.01), ["BSD-3-Clause"]),
+        (6, "CC-BY-NC-4.0", 1.0, ["CC-BY-NC-4.0", reserved]),
+        (7, None, None, []),
+    ]
+
+
 @pytest.mark.parametrize("threshold", [0.6, 0.8])
 def test_pruning_loses_no_match(documents_of, threshold):
     wordings = [text.split() for texts in TEMPLATES.values() for text in texts]
@@ -56,6 +104,7 @@ def test_pruning_loses_no_match(documents_of, threshold):
         max(2 * len(own & other) / (len(own) + len(other)) for other in templates)
         for own in map(bigrams, texts)
     ]
+    best = [max(dice, closest_window(text, threshold)) for dice, text in zip(best, texts)]
     expected = [(n, dice if dice >= threshold else None) for n, dice in enumerate(best)]
     found = scan_licenses(documents_of(enumerate(texts)), threshold=threshold)
     assert rows_of(found, "doc_id", "dice") == expected
