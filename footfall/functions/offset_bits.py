@@ -13,10 +13,14 @@ def word() -> Column:
     return F.col("msg_offset").bitwiseAND(-64).alias("word")
 
 
+def bit() -> Column:
+    """The bit that stands for ``msg_offset`` in its word."""
+    return F.expr("shiftleft(1L, int(msg_offset & 63))")
+
+
 def bits(where: Column | None = None) -> Column:
     """An aggregate over rows of one word: a bit for each offset, or for each ``where`` it holds."""
-    bit = F.expr("shiftleft(1L, int(msg_offset & 63))")
-    return F.bit_or(bit if where is None else F.when(where, bit).otherwise(0))
+    return F.bit_or(bit() if where is None else F.when(where, bit()).otherwise(0))
 
 
 def count(where: Column | None = None) -> Column:
@@ -24,6 +28,15 @@ def count(where: Column | None = None) -> Column:
     return F.bit_count(bits(where))
 
 
+def repeated() -> Column:
+    """An aggregate over rows of one word: bits that cover every offset with several rows.
+
+    They are exact unless an offset has three rows or more. Then they are all of the word's bits.
+    """
+    even = bits().bitwiseXOR(F.bit_xor(bit()))
+    return F.when(F.count("*") == count() + F.bit_count(even), even).otherwise(bits())
+
+
 def total(size: Column) -> Column:
     """An aggregate over rows of one word: the sum of a message's ``size``, each offset once."""
     # Rows at one offset are copies, so the set has at most 64 entries.

@@ -4,13 +4,20 @@ Winners are picked by aggregation, so every task discards its losers before the
 that holds a large share of the rows costs no more than any other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions import offset_bits
 from footfall.schemas import ACTIVITY_COLUMNS, ARRIVAL_ORDER, DEVICE_DAY, EVENT_ORDER
-from footfall.storage.scratch import materialize
+from footfall.storage.scratch import cached, materialize
+
+# Shuffling this many messages costs less than the jobs that find the repeated ones among them.
+FEW_MESSAGES = 100_000
+# The most words of 64 offsets, at 24 bytes each, that are broadcast for holding a repeat.
+MOST_REPEATED_WORDS = 1_000_000
 
 
 def _pick(
@@ -56,6 +63,29 @@ def flag_first_arrivals(openings: DataFrame) -> DataFrame:
     return flagged.select(*position, "mid", "dt", "is_new")
 
 
+@contextmanager
+def flagged_repeats(messages: DataFrame, count: int) -> Iterator[DataFrame]:
+    """A topic's ``count`` messages with ``may_repeat``, false only for a position's sole row.
+
+    Only bits for the offsets are shuffled to find that out. Every message is flagged if they are
+    few, or if the repeats are too many to broadcast.
+    """
+    if count > FEW_MESSAGES:
+        bits = F.col("repeated")
+        words = messages.groupBy("partition_id", offset_bits.word())
+        repeats = words.agg(offset_bits.repeated().alias("repeated")).where(bits != 0)
+        with cached(repeats):
+            if repeats.count() <= MOST_REPEATED_WORDS:
+                flag = F.coalesce(bits, F.lit(0)).bitwiseAND(offset_bits.bit()) != 0
+                yield (
+                    messages.select("*", offset_bits.word())
+                    .join(F.broadcast(repeats), ["partition_id", "word"], "left")
+                    .select(*messages.columns, flag.alias("may_repeat"))
+                )
+                return
+    yield messages.withColumn("may_repeat", F.lit(True))
+
+
 def distinct_messages(log: DataFrame) -> DataFrame:
     """The first arrival of each text in each topic.
 

@@ -1,12 +1,13 @@
 """A stored log as a stream, for a job that has to catch up on what the broker has dropped."""
 
 import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.sources.folder import FolderLog
-from footfall.sources.streams import Start
+from footfall.sources.streams import LogSource, Start
 from footfall.storage import files
 
 # The most rows of a span that one core has to cache.
@@ -21,6 +22,23 @@ def _arrival_ms() -> Column:
     return F.unix_millis("arrived_at")
 
 
+def _lowest(starts: Sequence[Start]) -> Start:
+    """The start that covers several pinned ones. Without an offset, a partition is read whole."""
+    partitions = set.intersection(*(set(start.offsets) for start in starts))
+    offsets = {n: min(start.offsets[n] for start in starts) for n in partitions}
+    return Start(starts[0].topic, offsets, "earliest")
+
+
+class _Delivered(FolderLog):
+    """One job's view of the spans that a shared replay has delivered so far."""
+
+    ends = True
+    is_read = False
+
+    def release(self) -> None:
+        self.is_read = True
+
+
 class ReplayedLog(FolderLog):
     """A stored log played back in order of arrival, whatever the order of its rows and files.
 
@@ -42,15 +60,26 @@ class ReplayedLog(FolderLog):
         self._own = files.OwnFolders(self._spark)
 
     def stream(self, start: Start) -> DataFrame:
-        if not files.exists(self._spark, self._waiting):
-            # Only the run that makes the copy may remove it.
-            self._own.make(self._path)
-            self._copy(self._from(self._log, start))
-        files.make_folder(self._spark, self._path)
-        if not files.names_in(self._spark, self._path):
-            self.deliver_more()
+        self._begin(start)
         return self._landing()
 
+    def shared(self, starts: Sequence[Start]) -> Iterator[Sequence[LogSource]]:
+        """Play one copy to several jobs on a topic, which have pinned their ``starts`` on this log.
+
+        Yields, span by span, a source for each job to drain. If one of them was stopped before its
+        end, so is the replay, and the copy stays for a restart.
+        """
+        self._begin(_lowest(starts))
+        while True:
+            sources = [_Delivered(self._spark, self._path) for _ in starts]
+            yield sources
+            if not all(source.is_read for source in sources):
+                return
+            if not self.holds_back():
+                break
+            self.deliver_more()
+        self.release()
+
     def holds_back(self) -> bool:
         return bool(files.names_in(self._spark, self._waiting))
 
@@ -66,6 +95,15 @@ class ReplayedLog(FolderLog):
     def _retained(self) -> DataFrame:
         return self._log
 
+    def _begin(self, start: Start) -> None:
+        if not files.exists(self._spark, self._waiting):
+            # Only the run that makes the copy may remove it.
+            self._own.make(self._path)
+            self._copy(self._from(self._log, start))
+        files.make_folder(self._spark, self._path)
+        if not files.names_in(self._spark, self._path):
+            self.deliver_more()
+
     def _copy(self, messages: DataFrame) -> None:
         ends, file_rows = self._spans(messages, self._slices)
         ended = F.filter(F.lit(ends).cast("array<bigint>"), lambda end: end < _arrival_ms())

@@ -37,7 +37,7 @@ class Table:
     """A folder of Parquet files, with one level of subfolders per ``split_by`` column.
 
     Split columns must not hold nulls. Rows are ordered by ``sort_by`` within each file. A table
-    that was never written reads as empty.
+    that was never written reads as empty. Without a ``compression``, the session's is used.
     """
 
     spark: SparkSession
@@ -45,6 +45,7 @@ class Table:
     schema: str
     split_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    compression: str | None = None
 
     def __post_init__(self) -> None:
         self._fields = StructType.fromDDL(self.schema)
@@ -93,7 +94,8 @@ class Table:
             rows = rows.hint("rebalance", *varying)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.split_by, *self.sort_by)
-        return rows.write.partitionBy(*self.split_by)
+        writer = rows.write.partitionBy(*self.split_by)
+        return writer.option("compression", self.compression) if self.compression else writer
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:

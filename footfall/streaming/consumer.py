@@ -1,7 +1,7 @@
 """Jobs that account for every message: ranges recorded, rejects set aside, offsets saved last."""
 
 from abc import abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.conditions import any_of
 from footfall.operators import records
+from footfall.operators.dedup import flagged_repeats
 from footfall.schemas import POSITION, REJECT
 from footfall.sources.streams import LogSource
 from footfall.storage.scratch import cached
@@ -74,6 +75,7 @@ class Batch:
 
     id: int
     parsed: DataFrame
+    accepted: int
     rejected: int
     openings: int
     reread: Mapping[int, range]
@@ -87,20 +89,29 @@ class Batch:
 
 
 def write_new_messages(
-    table: BatchTable, rows: DataFrame, batch_id: int, reread: Mapping[int, range]
+    table: BatchTable,
+    messages: DataFrame,
+    count: int,
+    batch_id: int,
+    reread: Mapping[int, range],
+    unpack: Callable[[DataFrame], DataFrame] = lambda messages: messages,
 ) -> None:
-    """Add rows to a table that holds each position's rows once.
+    """Add the rows that ``count`` messages ``unpack`` to, once for each position.
 
     An offset above all earlier ones cannot be in the table, so no state per message is needed.
     Only the ``reread`` offsets are looked up, and only in the days that their rows belong to.
+    They and the batch's own repeats are shuffled to be compared; the rest go straight to the table.
     """
-    rows = rows.select(*table.columns).distinct()
-    if reread:
-        offset, partition = F.col("msg_offset"), F.col("partition_id")
-        again = any_of([(partition == n) & offset.between(r[0], r[-1]) for n, r in reread.items()])
-        earlier = table.by_batch(beside=rows.where(again)).where(F.col("batch_id") < batch_id)
-        rows = rows.join(earlier.where(again), ["partition_id", "msg_offset"], "left_anti")
-    table.write(rows, batch_id)
+    offset, partition = F.col("msg_offset"), F.col("partition_id")
+    again = any_of([(partition == n) & offset.between(r[0], r[-1]) for n, r in reread.items()])
+    in_doubt = F.col("may_repeat") | again
+    with flagged_repeats(messages, count) as flagged:
+        new = unpack(flagged.where(~in_doubt)).select(*table.columns)
+        rows = unpack(flagged.where(in_doubt)).select(*table.columns).distinct()
+        if reread:
+            earlier = table.by_batch(beside=rows.where(again)).where(F.col("batch_id") < batch_id)
+            rows = rows.join(earlier.where(again), ["partition_id", "msg_offset"], "left_anti")
+        table.write(new.unionByName(rows), batch_id)
 
 
 class RecordJob(OffsetSavingJob):
@@ -154,6 +165,7 @@ class RecordJob(OffsetSavingJob):
         return Batch(
             batch_id,
             rows,
+            accepted=sum(row.messages - row.rejected for row in ranges),
             rejected=sum(row.rejected for row in ranges),
             openings=sum(row.openings for row in ranges),
             reread=self._reread(batch_id, ranges),
@@ -165,4 +177,4 @@ class RecordJob(OffsetSavingJob):
         if self.settings.strict:
             first = rejects.select(*POSITION, "reason").orderBy(*POSITION).first()
             raise records.InvalidRecordError(*first)
-        write_new_messages(self.quarantine, rejects, batch.id, batch.reread)
+        write_new_messages(self.quarantine, rejects, batch.rejected, batch.id, batch.reread)

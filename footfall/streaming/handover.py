@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import groupby
 
 from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 
 from footfall.operators.offsets import partition_bounds
 from footfall.schemas import APP_LOG, OFFSET_ENTRY, PARTITION
+from footfall.sources.replay import ReplayedLog
+from footfall.sources.streams import Start
 from footfall.storage.table import small_frame
 from footfall.streaming.consumer import OffsetSavingJob, write_new_messages
 from footfall.streaming.job import StreamSettings
 from footfall.streaming.ledger import partition_ranges
 from footfall.streaming.tables import BatchTable
 
+_TOPICS_AT_ONCE = 8
 _GROUPS_AT_ONCE = 8
 _STAND = "topic string, group_id string, partition_id bigint, start bigint, until_offset bigint"
 
@@ -26,14 +30,16 @@ class CopyJob(OffsetSavingJob):
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         super().__init__(spark, settings)
-        self.messages = BatchTable(spark, self.path("messages"), APP_LOG)
+        # Raw JSON takes about half the room that it would with Spark's default, Snappy.
+        self.messages = BatchTable(spark, self.path("messages"), APP_LOG, compression="zstd")
 
     def plan(self, messages: DataFrame) -> DataFrame:
         return messages
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         ranges = partition_ranges(rows)
-        write_new_messages(self.messages, rows, batch_id, self._reread(batch_id, ranges))
+        if count := sum(row.messages for row in ranges):
+            write_new_messages(self.messages, rows, count, batch_id, self._reread(batch_id, ranges))
         self._commit(batch_id, ranges, {})
 
 
@@ -42,29 +48,44 @@ def consume_all(
 ) -> DataFrame:
     """Drain ``log`` with a new job for each subscription, started from the offset store alone.
 
+    The jobs on a topic stream one replay of it, each from its own offsets and into its own table.
     Returns per group and partition of the log the range of offsets covered, and the ``records``.
     """
     spark = log.sparkSession
 
-    def consume(number: int, subscription: Row) -> tuple[list[dict], DataFrame]:
+    def new_job(number: int, subscription: Row) -> CopyJob:
         topic, group = subscription.topic, subscription.group_id
         reset = "earliest" if subscription.reset_policy == "earliest" else "latest"
         options = {"reset": reset, "offset_store": offset_store}
-        job = CopyJob(spark, StreamSettings(f"{folder}/{number}", topic, group, **options))
-        source = job.replay_of(log, slices=1)
-        job.drain(source)
-        starts, entry = job.first_start(source).offsets, {"topic": topic, "group_id": group}
+        return CopyJob(spark, StreamSettings(f"{folder}/{number}", topic, group, **options))
+
+    def outcome(job: CopyJob, start: Start) -> tuple[list[dict], DataFrame]:
+        topic, group = job.settings.topic, job.settings.group
+        entry = {"topic": topic, "group_id": group}
         stands = [
-            entry | {"partition_id": n, "start": starts.get(n), "until_offset": end}
+            entry | {"partition_id": n, "start": start.offsets.get(n), "until_offset": end}
             for n, end in job.offset_store.load(topic, group).items()
         ]
         return stands, job.messages.read().withColumn("group_id", F.lit(group))
 
+    def consume(number: int, jobs: list[CopyJob]) -> list[tuple[list[dict], DataFrame]]:
+        replay = ReplayedLog(log.select(*CopyJob.reads), f"{folder}/replay/{number}", slices=1)
+        starts = list(threads.map(lambda job: job.first_start(replay), jobs))
+        for sources in replay.shared(starts):
+            list(threads.map(CopyJob.drain, jobs, sources))
+        return list(threads.map(outcome, jobs, starts))
+
     # PySpark would set up the way back from a batch to Python in each thread at once.
     ensure_callback_server_started(spark.sparkContext._gateway)
     groups = subscriptions.orderBy("topic", "group_id").collect()
-    with ThreadPoolExecutor(_GROUPS_AT_ONCE) as threads:
-        results = list(threads.map(consume, range(len(groups)), groups))
+    with (
+        ThreadPoolExecutor(_GROUPS_AT_ONCE) as threads,
+        ThreadPoolExecutor(_TOPICS_AT_ONCE) as replays,
+    ):
+        jobs = threads.map(new_job, range(len(groups)), groups)
+        topics = [list(own) for _, own in groupby(jobs, lambda job: job.settings.topic)]
+        by_topic = replays.map(consume, range(len(topics)), topics)
+        results = [result for own in by_topic for result in own]
 
     stands = small_frame(spark, (stand for own, _ in results for stand in own), _STAND)
     read = (rows.select(*OFFSET_ENTRY) for rows in [stands.limit(0), *(m for _, m in results)])

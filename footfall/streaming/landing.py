@@ -1,6 +1,6 @@
 """Landing the log as typed tables."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ class LandingJob(RecordJob):
     def deliver(self, batch: Batch) -> None:
         kind = F.when(opens_session(), "opening").when(F.col("has_page"), "view").otherwise("other")
         rows = batch.records.withColumn("kind", kind)
-        write_new_messages(self.landed, rows, batch.id, batch.reread)
+        write_new_messages(self.landed, rows, batch.accepted, batch.id, batch.reread)
 
 
 class SplitJob(RecordJob):
@@ -45,8 +45,8 @@ class SplitJob(RecordJob):
 
     def deliver(self, batch: Batch) -> None:
         for section, table in self.tables.items():
-            rows = section.rows(batch.records, self.settings.zone)
-            write_new_messages(table, rows, batch.id, batch.reread)
+            unpack = partial(section.rows, zone=self.settings.zone)
+            write_new_messages(table, batch.records, batch.accepted, batch.id, batch.reread, unpack)
 
     def overview(self) -> DataFrame:
         """The rows of all the tables, each with its ``section`` and its ``label``."""

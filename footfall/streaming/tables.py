@@ -14,9 +14,17 @@ from footfall.storage.table import Table
 class BatchTable:
     """An append-only table. Each batch has subfolders of its own, which its replay replaces."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, split_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        split_by: Sequence[str] = (),
+        compression: str | None = None,
+    ):
         self.columns = StructType.fromDDL(schema).names
-        self._table = Table(spark, path, f"batch_id bigint, {schema}", (*split_by, "batch_id"))
+        schema, split_by = f"batch_id bigint, {schema}", (*split_by, "batch_id")
+        self._table = Table(spark, path, schema, split_by, compression=compression)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         self._table.replace_splits(rows, batch_id=batch_id)

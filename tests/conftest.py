@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from footfall.operators import ordering, skew
+from footfall.operators import dedup, ordering, skew
 from footfall.schemas import APP_LOG
 from footfall.session import build_session
 from footfall.sources.folder import FolderLog
@@ -64,6 +64,7 @@ def as_if_large(spark, monkeypatch):
     """Makes small tables take the paths of large ones: many chunks and blocks, no broadcasts."""
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(ordering, "BLOCK_BITS", 3)
+    monkeypatch.setattr(dedup, "FEW_MESSAGES", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
