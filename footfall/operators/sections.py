@@ -1,5 +1,6 @@
 """The nested parts of a record as rows: launches, page views, errors, actions and shown items."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -7,13 +8,24 @@ from pyspark.sql import functions as F
 
 from footfall.defaults import ZONE
 from footfall.functions import clock, json_text
-from footfall.operators.records import epoch_ms
+from footfall.functions.conditions import any_of
+from footfall.operators.records import epoch_ms, is_valid
 from footfall.schemas import COMMON_FIELDS
 
 _WHERE_AND_WHEN = "partition_id bigint, msg_offset bigint, place int, dt string, ts bigint"
 _SHARED = (*COMMON_FIELDS, "model")
 
 
+def _as_texts(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} string" for name in names)
+
+
+def _with_object(rows: DataFrame, parsed: Column, names: Sequence[str]) -> DataFrame:
+    # Unless the parse is a column of its own, Spark repeats it for each field that is taken.
+    fields = {name: F.col("object")[name] for name in names}
+    return rows.withColumn("object", parsed).withColumns(fields)
+
+
 @dataclass(frozen=True)
 class Section:
     """A top-level object, or with ``is_list`` an array of them. Its first field is its label."""
@@ -30,33 +42,43 @@ class Section:
         own += [f"{name} bigint" for name in self.numbers]
         return ", ".join([_WHERE_AND_WHEN, *own])
 
+    @property
+    def fields(self) -> tuple[str, ...]:
+        return (*self.texts, *self.numbers)
+
     def rows(self, valid_records: DataFrame, zone: str = ZONE) -> DataFrame:
-        """A row for each of the section's objects in records that were parsed with ``ALSO``.
+        """A row for each of the section's objects in records that come from ``with_page_fields``.
 
         ``place`` is 0, or in an array the object's position among all elements, from 1.
         """
-        names, text = (*self.texts, *self.numbers, "ts"), F.col("msg_value")
+        if self.name == "page":
+            objects = valid_records.where("has_page").withColumn("index", F.lit(0))
+        else:
+            objects = self._objects(valid_records)
+        ts = F.coalesce(epoch_ms(F.col("object.ts")), "ts") if self.has_own_time else F.col("ts")
+        return objects.select(
+            "partition_id",
+            "msg_offset",
+            (F.col("index") + int(self.is_list)).alias("place"),
+            clock.day_text(clock.day_of(ts, zone)).alias("dt"),
+            ts.alias("ts"),
+            *_SHARED,
+            *self.texts,
+            *(F.col(name).try_cast("bigint").alias(name) for name in self.numbers),
+        )
+
+    def _objects(self, valid_records: DataFrame) -> DataFrame:
+        """Each ``object`` beside its record, with its ``index`` and its fields as columns."""
+        names, text = (*self.fields, "ts"), F.col("msg_value")
         values = self._elements(json_text.with_exact_numbers(text, names))
         # A string that holds an object reads just like one. Only the outline tells them apart.
         shapes = F.when(text.rlike(r'"(?:\{|\\u007[bB])'), self._elements(json_text.outline(text)))
-        fields = F.from_json("value", ", ".join(f"{name} string" for name in names))
-        ts = F.coalesce(epoch_ms(fields["ts"]), "ts") if self.has_own_time else F.col("ts")
-        present = F.col("has_page") if self.name == "page" else F.isnotnull(self.name)
         return (
-            valid_records.where(present)
+            valid_records.where(F.isnotnull(self.name))
             .withColumn("shapes", shapes)
             .select("*", F.posexplode(values).alias("index", "value"))
             .where(F.coalesce(F.get("shapes", F.col("index")), "value").startswith("{"))
-            .select(
-                "partition_id",
-                "msg_offset",
-                (F.col("index") + int(self.is_list)).alias("place"),
-                clock.day_text(clock.day_of(ts, zone)).alias("dt"),
-                ts.alias("ts"),
-                *_SHARED,
-                *(fields[name].alias(name) for name in self.texts),
-                *(fields[name].try_cast("bigint").alias(name) for name in self.numbers),
-            )
+            .transform(_with_object, F.from_json("value", _as_texts(names)), self.fields)
         )
 
     def _elements(self, text: Column) -> Column:
@@ -65,9 +87,11 @@ class Section:
         return F.array(F.from_json(text, f"{self.name} string")[self.name])
 
 
+_PAGE = Section("page", ("page_id", "last_page_id", "item", "dark"), ("stay_ms",))
+
 SECTIONS = (
     Section("start", ("entry",), ("load_ms",)),
-    Section("page", ("page_id", "last_page_id", "item", "dark"), ("stay_ms",)),
+    _PAGE,
     Section("err", ("code", "msg")),
     Section("actions", ("kind",), is_list=True, has_own_time=True),
     Section("shown", ("item",), ("slot",), is_list=True),
@@ -75,3 +99,21 @@ SECTIONS = (
 
 # What the first parse must add, so that a section looks only at the records that have it.
 ALSO = ("common.model", "start", "err", "actions", "shown")
+
+
+def with_page_fields(parsed: DataFrame) -> DataFrame:
+    """Add all fields of the page to messages that were parsed with ``ALSO``.
+
+    A record without another section is then done with its text, which is dropped to keep a cached
+    batch small. Rejects keep theirs.
+    """
+    names, text = (*_PAGE.fields, "ts"), F.col("msg_value")
+    exact = json_text.with_exact_numbers(text, names)
+    # A valid record's page is an object, so it needs no outline.
+    page = F.from_json(exact, f"page struct<{_as_texts(_PAGE.fields)}>")["page"]
+    has_more = any_of([F.isnotnull(section.name) for section in SECTIONS if section != _PAGE])
+    return (
+        _with_object(parsed, F.when(is_valid() & F.col("has_page"), page), _PAGE.fields)
+        .withColumn("msg_value", F.when(~is_valid() | has_more, text))
+        .drop("object")
+    )

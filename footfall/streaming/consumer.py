@@ -90,13 +90,12 @@ class Batch:
 
 def write_new_messages(
     table: BatchTable,
-    messages: DataFrame,
-    count: int,
+    flagged: DataFrame,
     batch_id: int,
     reread: Mapping[int, range],
     unpack: Callable[[DataFrame], DataFrame] = lambda messages: messages,
 ) -> None:
-    """Add the rows that ``count`` messages ``unpack`` to, once for each position.
+    """Add the rows that messages from ``flagged_repeats`` ``unpack`` to, once for each position.
 
     An offset above all earlier ones cannot be in the table, so no state per message is needed.
     Only the ``reread`` offsets are looked up, and only in the days that their rows belong to.
@@ -105,13 +104,12 @@ def write_new_messages(
     offset, partition = F.col("msg_offset"), F.col("partition_id")
     again = any_of([(partition == n) & offset.between(r[0], r[-1]) for n, r in reread.items()])
     in_doubt = F.col("may_repeat") | again
-    with flagged_repeats(messages, count) as flagged:
-        new = unpack(flagged.where(~in_doubt)).select(*table.columns)
-        rows = unpack(flagged.where(in_doubt)).select(*table.columns).distinct()
-        if reread:
-            earlier = table.by_batch(beside=rows.where(again)).where(F.col("batch_id") < batch_id)
-            rows = rows.join(earlier.where(again), ["partition_id", "msg_offset"], "left_anti")
-        table.write(new.unionByName(rows), batch_id)
+    new = unpack(flagged.where(~in_doubt)).select(*table.columns)
+    rows = unpack(flagged.where(in_doubt)).select(*table.columns).distinct()
+    if reread:
+        earlier = table.by_batch(beside=rows.where(again)).where(F.col("batch_id") < batch_id)
+        rows = rows.join(earlier.where(again), ["partition_id", "msg_offset"], "left_anti")
+    table.write(new.unionByName(rows), batch_id)
 
 
 class RecordJob(OffsetSavingJob):
@@ -177,4 +175,5 @@ class RecordJob(OffsetSavingJob):
         if self.settings.strict:
             first = rejects.select(*POSITION, "reason").orderBy(*POSITION).first()
             raise records.InvalidRecordError(*first)
-        write_new_messages(self.quarantine, rejects, batch.rejected, batch.id, batch.reread)
+        with flagged_repeats(rejects, batch.rejected) as flagged:
+            write_new_messages(self.quarantine, flagged, batch.id, batch.reread)

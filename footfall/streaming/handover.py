@@ -8,6 +8,7 @@ from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.dedup import flagged_repeats
 from footfall.operators.offsets import partition_bounds
 from footfall.schemas import APP_LOG, OFFSET_ENTRY, PARTITION
 from footfall.sources.replay import ReplayedLog
@@ -39,7 +40,8 @@ class CopyJob(OffsetSavingJob):
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         ranges = partition_ranges(rows)
         if count := sum(row.messages for row in ranges):
-            write_new_messages(self.messages, rows, count, batch_id, self._reread(batch_id, ranges))
+            with flagged_repeats(rows, count) as flagged:
+                write_new_messages(self.messages, flagged, batch_id, self._reread(batch_id, ranges))
         self._commit(batch_id, ranges, {})
 
 

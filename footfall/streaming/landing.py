@@ -5,8 +5,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.dedup import flagged_repeats
 from footfall.operators.records import opens_session
-from footfall.operators.sections import ALSO, SECTIONS
+from footfall.operators.sections import ALSO, SECTIONS, with_page_fields
 from footfall.schemas import ACTIVITY
 from footfall.streaming.consumer import Batch, RecordJob, write_new_messages
 from footfall.streaming.job import StreamSettings
@@ -27,7 +28,8 @@ class LandingJob(RecordJob):
     def deliver(self, batch: Batch) -> None:
         kind = F.when(opens_session(), "opening").when(F.col("has_page"), "view").otherwise("other")
         rows = batch.records.withColumn("kind", kind)
-        write_new_messages(self.landed, rows, batch.accepted, batch.id, batch.reread)
+        with flagged_repeats(rows, batch.accepted) as flagged:
+            write_new_messages(self.landed, flagged, batch.id, batch.reread)
 
 
 class SplitJob(RecordJob):
@@ -43,10 +45,14 @@ class SplitJob(RecordJob):
             for section in SECTIONS
         }
 
+    def plan(self, messages: DataFrame) -> DataFrame:
+        return with_page_fields(super().plan(messages))
+
     def deliver(self, batch: Batch) -> None:
-        for section, table in self.tables.items():
-            unpack = partial(section.rows, zone=self.settings.zone)
-            write_new_messages(table, batch.records, batch.accepted, batch.id, batch.reread, unpack)
+        with flagged_repeats(batch.records, batch.accepted) as flagged:
+            for section, table in self.tables.items():
+                unpack = partial(section.rows, zone=self.settings.zone)
+                write_new_messages(table, flagged, batch.id, batch.reread, unpack)
 
     def overview(self) -> DataFrame:
         """The rows of all the tables, each with its ``section`` and its ``label``."""
