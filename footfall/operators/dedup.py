@@ -5,7 +5,8 @@ that holds a large share of the rows costs no more than any other.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,23 +64,46 @@ def flag_first_arrivals(openings: DataFrame) -> DataFrame:
     return flagged.select(*position, "mid", "dt", "is_new")
 
 
+def offset_words(messages: DataFrame, *totals: Column) -> DataFrame:
+    """A row per partition and word of a topic's offsets: its ``repeated`` bits and ``totals``."""
+    words = messages.groupBy("partition_id", offset_bits.word())
+    return words.agg(offset_bits.repeated().alias("repeated"), *totals)
+
+
+def holds_repeat() -> Column:
+    """Whether one of the ``offset_words`` has an offset with several rows."""
+    return F.col("repeated") != 0
+
+
+class Repeats(NamedTuple):
+    """The ``offset_words`` that hold a repeat, and their ``number``."""
+
+    words: DataFrame
+    number: int
+
+
+@contextmanager
+def _find_repeats(messages: DataFrame) -> Iterator[Repeats]:
+    with cached(offset_words(messages).where(holds_repeat())) as words:
+        yield Repeats(words, words.count())
+
+
 @contextmanager
-def flagged_repeats(messages: DataFrame, count: int) -> Iterator[DataFrame]:
+def flagged_repeats(
+    messages: DataFrame, count: int, known: Repeats | None = None
+) -> Iterator[DataFrame]:
     """A topic's ``count`` messages with ``may_repeat``, false only for a position's sole row.
 
-    Only bits for the offsets are shuffled to find that out. Every message is flagged if they are
-    few, or if the repeats are too many to broadcast.
+    Only bits for the offsets are shuffled to find that out, unless the repeats are ``known``. Every
+    message is flagged if they are few, or if the repeats are too many to broadcast.
     """
     if count > FEW_MESSAGES:
-        bits = F.col("repeated")
-        words = messages.groupBy("partition_id", offset_bits.word())
-        repeats = words.agg(offset_bits.repeated().alias("repeated")).where(bits != 0)
-        with cached(repeats):
-            if repeats.count() <= MOST_REPEATED_WORDS:
-                flag = F.coalesce(bits, F.lit(0)).bitwiseAND(offset_bits.bit()) != 0
+        with nullcontext(known) if known else _find_repeats(messages) as repeats:
+            if repeats.number <= MOST_REPEATED_WORDS:
+                flag = F.coalesce("repeated", F.lit(0)).bitwiseAND(offset_bits.bit()) != 0
                 yield (
                     messages.select("*", offset_bits.word())
-                    .join(F.broadcast(repeats), ["partition_id", "word"], "left")
+                    .join(F.broadcast(repeats.words), ["partition_id", "word"], "left")
                     .select(*messages.columns, flag.alias("may_repeat"))
                 )
                 return

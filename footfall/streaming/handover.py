@@ -8,19 +8,21 @@ from pyspark.java_gateway import ensure_callback_server_started
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.dedup import flagged_repeats
+from footfall.operators.dedup import Repeats, flagged_repeats, holds_repeat, offset_words
 from footfall.operators.offsets import partition_bounds
 from footfall.schemas import APP_LOG, OFFSET_ENTRY, PARTITION
 from footfall.sources.replay import ReplayedLog
 from footfall.sources.streams import Start
+from footfall.storage.scratch import cached
 from footfall.storage.table import small_frame
 from footfall.streaming.consumer import OffsetSavingJob, write_new_messages
 from footfall.streaming.job import StreamSettings
-from footfall.streaming.ledger import partition_ranges
+from footfall.streaming.ledger import partition_ranges, range_totals
 from footfall.streaming.tables import BatchTable
 
 _TOPICS_AT_ONCE = 8
 _GROUPS_AT_ONCE = 8
+_BOUNDS = "topic string, partition_id bigint, from_offset bigint"
 _STAND = "topic string, group_id string, partition_id bigint, start bigint, until_offset bigint"
 
 
@@ -38,10 +40,16 @@ class CopyJob(OffsetSavingJob):
         return messages
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        ranges = partition_ranges(rows)
-        if count := sum(row.messages for row in ranges):
-            with flagged_repeats(rows, count) as flagged:
-                write_new_messages(self.messages, flagged, batch_id, self._reread(batch_id, ranges))
+        # One scan gives both the ranges and the repeats; only a row per 64 offsets is kept of it.
+        with cached(offset_words(rows, *range_totals())) as kept:
+            # Reading those few rows needs no more tasks than reading the batch does.
+            words = kept.coalesce(max(rows.rdd.getNumPartitions(), 1))
+            ranges = partition_ranges(words, subtotals=True, repeats=F.count_if(holds_repeat()))
+            repeats = Repeats(words.where(holds_repeat()), sum(row.repeats for row in ranges))
+            if count := sum(row.messages for row in ranges):
+                reread = self._reread(batch_id, ranges)
+                with flagged_repeats(rows, count, repeats) as flagged:
+                    write_new_messages(self.messages, flagged, batch_id, reread)
         self._commit(batch_id, ranges, {})
 
 
@@ -72,14 +80,19 @@ def consume_all(
 
     def consume(number: int, jobs: list[CopyJob]) -> list[tuple[list[dict], DataFrame]]:
         replay = ReplayedLog(log.select(*CopyJob.reads), f"{folder}/replay/{number}", slices=1)
-        starts = list(threads.map(lambda job: job.first_start(replay), jobs))
+        topic = jobs[0].settings.topic
+        ends = {row.partition_id: row.until_offset for row in bounds if row.topic == topic}
+        starts = list(threads.map(lambda job: job.first_start(replay, ends), jobs))
         for sources in replay.shared(starts):
             list(threads.map(CopyJob.drain, jobs, sources))
         return list(threads.map(outcome, jobs, starts))
 
     # PySpark would set up the way back from a batch to Python in each thread at once.
     ensure_callback_server_started(spark.sparkContext._gateway)
-    groups = subscriptions.orderBy("topic", "group_id").collect()
+    groups = subscriptions.coalesce(1).sortWithinPartitions("topic", "group_id").collect()
+    # One scan, with a row per partition, serves the start of every group and the result.
+    subscribed = F.col("topic").isin(list({row.topic for row in groups}))
+    bounds = partition_bounds(log.where(subscribed)).collect()
     with (
         ThreadPoolExecutor(_GROUPS_AT_ONCE) as threads,
         ThreadPoolExecutor(_TOPICS_AT_ONCE) as replays,
@@ -93,7 +106,7 @@ def consume_all(
     read = (rows.select(*OFFSET_ENTRY) for rows in [stands.limit(0), *(m for _, m in results)])
     counts = reduce(DataFrame.union, read).groupBy(*OFFSET_ENTRY).count()
     return (
-        stands.join(partition_bounds(log).drop("until_offset"), list(PARTITION))
+        stands.join(small_frame(spark, map(Row.asDict, bounds), _BOUNDS), list(PARTITION))
         .join(counts, list(OFFSET_ENTRY), "left")
         .select(
             "group_id",

@@ -15,7 +15,7 @@ from footfall import defaults
 from footfall.schemas import POSITION
 from footfall.sinks.offset_store import OffsetStore
 from footfall.sources.replay import ReplayedLog
-from footfall.sources.streams import LogSource, Reset, Start
+from footfall.sources.streams import LogSource, Offsets, Reset, Start
 from footfall.storage import files
 from footfall.streaming.health import HealthMonitor
 
@@ -129,18 +129,21 @@ class StreamJob(ABC):
         _, metadata, source_end, *_ = entry.splitlines()
         return PlannedBatch(json.loads(metadata)["batchWatermarkMs"], json.loads(source_end))
 
-    def first_start(self, source: LogSource) -> Start:
+    def first_start(self, source: LogSource, ends: Offsets | None = None) -> Start:
         """Where the job first started. It is decided once; from then on the checkpoint leads.
 
         Deciding anew would skip what arrived during a stop, and would empty the replay of a batch
-        that saved its offsets just before a crash.
+        that saved its offsets just before a crash. A caller that knows the ``ends`` of the topic's
+        partitions spares the source the search for them.
         """
         topic, pinned = self.settings.topic, self.path("start.json")
         if not files.exists(self.spark, pinned):
             resumes = self.offset_store and self.settings.resume
             stored = self.offset_store.load(topic, self.settings.group) if resumes else {}
-            start = source.pin(Start(topic, stored, self.settings.reset))
-            files.write_text(self.spark, pinned, start.to_json())
+            start = Start(topic, stored, self.settings.reset)
+            if ends is not None and start.reset == "latest":
+                start = Start(topic, ends | stored, "earliest")
+            files.write_text(self.spark, pinned, source.pin(start).to_json())
         start = Start.from_json(files.read_text(self.spark, pinned))
         if start.topic != topic:
             raise ValueError(f"{self.settings.folder} belongs to a job on topic {start.topic}")

@@ -21,11 +21,22 @@ BATCH_REPORT = (
 log = logging.getLogger(__name__)
 
 
-def partition_ranges(messages: DataFrame, **tallies: Column) -> list[Row]:
-    """One row per partition of a batch: its offset range, its ``messages`` and ``tallies``."""
+def range_totals() -> tuple[Column, ...]:
+    """The aggregates ``from_offset``, ``until_offset`` and ``messages`` of a group of messages."""
+    return *covered_range(), F.count("*").alias("messages")
+
+
+def partition_ranges(rows: DataFrame, subtotals: bool = False, **tallies: Column) -> list[Row]:
+    """One row per partition of a batch: its offset range, its ``messages`` and ``tallies``.
+
+    The ``rows`` are the messages, or with ``subtotals`` the ``range_totals`` of groups of them.
+    """
+    totals = range_totals()
+    if subtotals:
+        merges = {"from_offset": F.min, "until_offset": F.max, "messages": F.sum}
+        totals = (merge(name).alias(name) for name, merge in merges.items())
     named = (tally.alias(name) for name, tally in tallies.items())
-    per_partition = messages.groupBy("partition_id")
-    return per_partition.agg(*covered_range(), F.count("*").alias("messages"), *named).collect()
+    return rows.groupBy("partition_id").agg(*totals, *named).collect()
 
 
 class Ledger:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from footfall.defaults import TOPIC
 from footfall.operators import dedup
-from footfall.schemas import SUBSCRIPTIONS
+from footfall.schemas import APP_LOG, SUBSCRIPTIONS
 from footfall.sinks.offset_store import OffsetStore
 from footfall.sources import replay
 from footfall.storage.table import small_frame
 from footfall.streaming.handover import CopyJob, consume_all
-from tests.support import message, rows_of
+from tests.support import message, rows_of, write_parquet
 
 
 def shuffled_rows(plan) -> int:
@@ -62,6 +62,71 @@ def test_shared_copy_outlasts_the_crash_of_one_group(spark, consume, log_of, mon
     assert consume(log) == [("a", 0, 1, end, end - 1), ("b", 0, 3, end, end - 3)]
 
 
+def counting(rows, column: str):
+    """The same rows, and a counter of how many of them are read with that text column."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text, useArrow=False).asNondeterministic()
+    return rows.withColumn(column, counted(column)), reads
+
+
+def test_more_groups_do_not_scan_the_log_more_often(spark, tmp_path):
+    write_parquet(tmp_path / "log.parquet", [message(n, "{}") for n in range(3)], APP_LOG)
+
+    def rows_read(names: str) -> int:
+        log, reads = counting(spark.read.parquet(f"{tmp_path}/log.parquet"), "topic")
+        groups = small_frame(spark, ({"group_id": n, "topic": TOPIC} for n in names), SUBSCRIPTIONS)
+        read = consume_all(groups, log, f"{tmp_path}/{names}/store", f"{tmp_path}/{names}/run")
+        assert rows_of(read) == [(name, TOPIC, 0, 3, 3, 0) for name in names]
+        return reads.value
+
+    assert rows_read("abc") == rows_read("a")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_one_scan_of_a_batch_gives_its_ranges_and_repeats(spark, inbox, settings, monkeypatch):
+    job, before_writing = CopyJob(spark, settings()), []
+    write_batch = job.write_batch
+
+    def count_and_write(rows, batch_id):
+        rows, reads = counting(rows, "topic")
+        monkeypatch.setattr(job.messages, "write", lambda *_: before_writing.append(reads.value))
+        write_batch(rows.where(F.col("topic") == TOPIC), batch_id)
+
+    monkeypatch.setattr(job, "write_batch", count_and_write)
+    inbox.add(*(message(n, "{}") for n in (3, 3, 64, 200)))
+    job.drain(inbox)
+    report = job.ledger.reports().first()
+    assert (report.messages, report.ranges) == (4, [(0, 3, 201)])
+    assert before_writing == [4]
+
+
+@pytest.mark.parametrize("few_messages", [0, 100])
+def test_null_policies_idle_topics_and_repeated_positions(
+    spark, log_of, tmp_path, monkeypatch, few_messages
+):
+    monkeypatch.setattr(dedup, "FEW_MESSAGES", few_messages)
+    store = OffsetStore(spark, f"{tmp_path}/store")
+    store.save(TOPIC, "b", {0: 70, 9: 4})
+    store.save(TOPIC, "c", {0: 500})
+    rows = [("a", TOPIC, "earliest"), ("a", "IDLE", None), ("b", TOPIC, None), ("c", TOPIC, "")]
+    names = ("group_id", "topic", "reset_policy")
+    groups = small_frame(spark, (dict(zip(names, row)) for row in rows), SUBSCRIPTIONS)
+    copies = [message(5, None), message(70, "")] * 2
+    unlike = [message(2, text, partition=1) for text in (None, "{}")]
+    log = log_of(*copies, *unlike, message(900, "{}", topic="OTHER"), message(901, "", topic=None))
+
+    assert rows_of(consume_all(groups, log, f"{tmp_path}/store", f"{tmp_path}/run")) == [
+        ("a", TOPIC, 0, 5, 71, 2),
+        ("a", TOPIC, 1, 2, 3, 2),
+        ("b", TOPIC, 0, 70, 71, 1),
+        ("b", TOPIC, 1, 3, 3, 0),
+        ("c", TOPIC, 0, 500, 500, 0),
+        ("c", TOPIC, 1, 3, 3, 0),
+    ]
+    assert store.load(TOPIC, "b") == {0: 71, 1: 3, 9: 4}
+    assert store.load("IDLE", "a") == {}
+
+
 def test_large_batch_shuffles_only_its_repeats(spark, log_of, settings, monkeypatch):
     offsets = spark.range(120_000).union(spark.range(0, 120_000, 100)).toDF("msg_offset")
     log = offsets.crossJoin(F.broadcast(log_of(message(0, "{}")).drop("msg_offset")))
