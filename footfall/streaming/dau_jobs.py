dau_resume_job: keep the emitted lines instead of every raw text

Symptom: The emit job read the passing openings and built their lines twice, once for the table and once for the text output, while its cache held the raw text of every message.
Evidence: On 2 million messages the second build read 201,582 rows again and took 3.1 CPU seconds; a cached batch held about 256 MB and was scanned four times.
Fix: Lines are built once for both outputs, and a batch is cached with the texts of its openings and rejects only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 802 -> 902 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 22.82 -> 11.00 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3763 -> 3342 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 178.34 -> 91.81 GB, longest task 43 -> 32 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 900 -> 895 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 22.82 -> 11.00 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -17,6 +17,7 @@ from footfall.schemas import ACTIVITY_COLUMNS, ARRIVAL_ORDER, DEVICE_DAY
 from footfall.sinks.daily_index import IndexJournal, IndexSink
 from footfall.sinks.lines import print_lines, write_lines
 from footfall.storage import files
+from footfall.storage.scratch import cached
 from footfall.streaming.consumer import Batch, RecordJob
 from footfall.streaming.day_sets import DaySets
 from footfall.streaming.job import StreamSettings
@@ -104,15 +105,21 @@ class EmitJob(SeenStateJob):
         )
         self.emitted = BatchTable(spark, self.path("emitted"), schema)
 
+    def plan(self, messages: DataFrame) -> DataFrame:
+        # Only openings and rejects are ever written, so the batch is cached without other texts.
+        text = F.when(~is_valid() | opens_session(), F.col("msg_value"))
+        return super().plan(messages).withColumn("msg_value", text)
+
     def deliver(self, batch: Batch) -> None:
         record = json_text.set_fields(F.col("msg_value"), dt=F.col("dt"), hr=F.col("hr"))
         passed = self._first_openings(batch, "hr", "msg_value").withColumn("record", record)
-        self.emitted.write(passed, batch.id)
-        if self._to_console:
-            print_lines(passed, "record")
-        else:
-            numbered = passed.withColumn("batch_id", F.lit(batch.id))
-            write_lines(numbered, "record", "batch_id", self.path("lines"))
+        with cached(passed.select(*self.emitted.columns)) as lines:
+            self.emitted.write(lines, batch.id)
+            if self._to_console:
+                print_lines(lines, "record")
+            else:
+                numbered = lines.withColumn("batch_id", F.lit(batch.id))
+                write_lines(numbered, "record", "batch_id", self.path("lines"))
 
 
 class BatchCountJob(SeenStateJob):
